@@ -1,0 +1,170 @@
+"""The star schema as an analysis sees it: facts that can be labelled with any attribute of their dimensions."""
+
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from blotter.functions import calendar
+from blotter.functions.keys import PLAIN_KEYS, area_key
+from blotter.models import facts
+from blotter.models.dimensions import LABELS, ZONES
+from blotter.models.graph import (
+    AREA,
+    ATOMIC,
+    BLOCK_PROFILE,
+    CUMULATIVE,
+    DIMENSION_OF_KEY,
+    HOURLY,
+    LANDING_TABLE,
+    MODELS,
+    MONTHLY,
+    STAGING,
+)
+from blotter.operators.lookup import Lookup
+from blotter.sources.scratch import checkpoint
+from blotter.sources.tables import read_source
+from blotter.warehouse import Warehouse
+
+# Attributes that come from the dimension of a key.
+_LOOKED_UP = {
+    "crime_type_key": ("iucr", *LABELS),
+    "crime_category_key": ("primary_type",),
+    "location_key": ZONES,
+    "location_type_key": ("location_type",),
+    "block_key": ("block",),
+}
+
+# Attributes that follow from a column by the very expressions that define their dimension, without a join.
+_COMPUTED = {
+    "crime_date": {**calendar.DAY_ATTRIBUTES, "month_key": calendar.month_key},
+    "day_of_week": {"day_name": calendar.day_name, "is_weekend": calendar.is_weekend},
+    "month_key": {"first_day_of_month": calendar.first_day},
+    "first_day_of_month": calendar.MONTH_ATTRIBUTES,
+    "time_key": {**calendar.MINUTE_ATTRIBUTES, "hour_key": calendar.coarser_key},
+    "hour_key": {
+        "hour_24": lambda hour: hour,
+        "day_part": lambda hour: calendar.MINUTE_ATTRIBUTES["day_part"](hour * 100),
+        "hour_label": lambda hour: calendar.MINUTE_ATTRIBUTES["time_label"](hour * 100),
+        "is_midnight_hour": lambda hour: hour == 0,
+    },
+    "community_area": {"community_area_key": area_key},
+}
+
+# The keys that stand for exactly one value. The other two can be shared by members that spell alike.
+_NATURAL_VALUE = {"crime_type_key": "iucr", "crime_category_key": "primary_type", "block_key": "block"}
+
+
+def attribute_sources(columns: Iterable[str]) -> dict[str, str]:
+    """Every further attribute that can be reached from these columns, with the column that it comes from."""
+    columns, sources = set(columns), {}
+    for source, attributes in {**_LOOKED_UP, **_COMPUTED}.items():
+        if source in columns or source in sources:
+            sources |= {name: source for name in attributes if name not in columns and name not in sources}
+    return sources
+
+
+class Star(ABC):
+    """Dimensions and facts by name."""
+
+    # The facts that may answer a request, the cheapest first.
+    preferred_facts: tuple[str, ...]
+
+    def __init__(self):
+        self._members: dict[tuple[str, ...], Lookup] = {}
+
+    @abstractmethod
+    def table(self, name: str) -> DataFrame:
+        """A dimension or a fact."""
+
+    def labelled(self, fact: str, attributes: Iterable[str], coded_only: bool = False) -> DataFrame:
+        """A fact with these attributes; with ``coded_only``, just the incidents that have an offence code."""
+        rows = self.table(fact)
+        if coded_only and "crime_type_key" in rows.columns:
+            rows = rows.where(F.isnotnull("crime_type_key"))
+        return self.label(rows, attributes)
+
+    def label(self, rows: DataFrame, attributes: Iterable[str]) -> DataFrame:
+        """Add attributes to any rows that have the keys for them. No row is lost or doubled."""
+        sources = attribute_sources(rows.columns)
+        needed = set(attributes) - set(rows.columns)
+        if unknown := needed - set(sources):
+            raise LookupError(f"these rows have no dimension with {', '.join(sorted(unknown))}")
+        for name in reversed(sources):
+            if name in needed and sources[name] in sources:
+                needed.add(sources[name])
+        for source in dict.fromkeys(sources.values()):
+            names = [name for name in sources if name in needed and sources[name] == source]
+            if names and source in _LOOKED_UP:
+                rows = self._look_up(rows, source, names)
+            elif names:
+                rows = rows.withColumns({name: _COMPUTED[source][name](F.col(source)) for name in names})
+        return rows
+
+    def _look_up(self, rows: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
+        if (key, *names) not in self._members:
+            members = self.table(DIMENSION_OF_KEY[key]).select(key, *names)
+            if key not in _NATURAL_VALUE:
+                members = members.groupBy(key).agg(F.min(F.struct(*names)).alias("first")).select(key, "first.*")
+            self._members[key, *names] = Lookup.measure(members)
+        return self._members[key, *names].join(rows, [key])
+
+
+class StoredStar(Star):
+    """The marts of a warehouse as they are now, whatever is committed later."""
+
+    preferred_facts = (HOURLY, MONTHLY, AREA, BLOCK_PROFILE, ATOMIC, CUMULATIVE)
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__()
+        self._warehouse, self._versions = warehouse, dict(warehouse.tables)
+
+    def table(self, name: str) -> DataFrame:
+        return self._warehouse.scan(self._versions.get(name) or self._warehouse.version(name))
+
+
+class DerivedStar(Star):
+    """The star computed on demand from a landing table, for questions that are asked once.
+
+    It reads only the columns that a question needs. Keys stay unhashed, so most of them are their own
+    label, and the atomic fact keeps its zones and place type: only offence labels ever need a join.
+    """
+
+    preferred_facts = (ATOMIC, BLOCK_PROFILE, CUMULATIVE)
+
+    def __init__(self, landing: DataFrame):
+        super().__init__()
+        self._spark = landing.sparkSession
+        self._tables = {LANDING_TABLE: landing}
+
+    @classmethod
+    def of(cls, spark: SparkSession, data_dir: str) -> "DerivedStar":
+        """The star of a data folder's ``crimes``."""
+        return cls(read_source(spark, data_dir, LANDING_TABLE))
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = self._derive(name)
+        return self._tables[name]
+
+    def _derive(self, name: str) -> DataFrame:
+        """A model, without the scans that would only fetch what another of its inputs already holds."""
+        if name == ATOMIC:
+            place = F.col("location_description").alias("location_type")
+            return facts.fct_crimes(self.table(STAGING), *ZONES, place, keys=PLAIN_KEYS)
+        if name == AREA:
+            return facts.area_snapshot(self.table(ATOMIC), self.table("dim_crime_type"), PLAIN_KEYS)
+        if name == HOURLY:
+            weekdays = self._spark.range(1, 8, numPartitions=1).select(F.col("id").cast("int").alias("day_of_week"))
+            named = weekdays.withColumn("day_name", calendar.day_name(F.col("day_of_week")))
+            return facts.fct_hourly_crime_profile(self.table(ATOMIC), named)
+        if name == CUMULATIVE:
+            monthly = checkpoint(self.table(MONTHLY).drop("distinct_blocks"))
+            return facts.fct_crime_types_cumulative(monthly, monthly, monthly.select("crime_type_key").dropna().distinct())
+        return MODELS[name].rows(self._spark, self.table, PLAIN_KEYS)
+
+    def _look_up(self, rows: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
+        if list(names) == [_NATURAL_VALUE.get(key)]:
+            return rows.withColumn(names[0], F.col(key))
+        return super()._look_up(rows, key, names)

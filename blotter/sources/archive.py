@@ -1,0 +1,55 @@
+"""The export archive: one table that lists past CSV exports, and one that holds their records."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from blotter.operators.combine import union_all
+from blotter.operators.lookup import lookup
+from blotter.sources.files import Files
+from blotter.sources.scratch import scratch_folder
+from blotter.sources.tables import read_source
+
+
+@dataclass(frozen=True)
+class RestoredExport:
+    """An archived export as a file again, with the setting that it was loaded with."""
+
+    export_id: int
+    path: str
+    load_clean: str | None
+
+
+def read_archive(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """A data folder's list of exports, and their lines."""
+    return read_source(spark, data_dir, "export_files"), read_source(spark, data_dir, "export_lines")
+
+
+def restore_exports(exports: DataFrame, lines: DataFrame) -> tuple[str, list[RestoredExport]]:
+    """Write each archived export as ``export_<id>.csv`` into a new folder, so that its load can be replayed.
+
+    Returns the folder and the exports in their order of loading. A file has one writer, which streams
+    its records out of a sort that spills to disk.
+    """
+    spark = exports.sparkSession
+    headers = exports.select("export_id", F.coalesce("header_line", F.lit("")).alias("line_text"))
+    records = lookup(lines, exports.select("export_id"), ["export_id"], "inner")
+    scratch = scratch_folder(spark)
+    (
+        union_all([headers, records])
+        .repartition("export_id")
+        .sortWithinPartitions("export_id", F.asc_nulls_first("line_id"))
+        .select("export_id", "line_text")
+        .write.partitionBy("export_id")
+        .option("maxRecordsPerFile", 0)
+        .text(f"{scratch}/parts")
+    )
+    files, folder = Files(spark, scratch), f"{scratch}/exports"
+    files.make_folder(folder)
+    restored = []
+    for export_id, load_clean in sorted(exports.select("export_id", "load_clean").collect()):
+        (part,) = files.matching(f"{scratch}/parts/export_id={export_id}/part-*")
+        restored.append(RestoredExport(export_id, f"{folder}/export_{export_id}.csv", load_clean))
+        files.rename(part, restored[-1].path)
+    return folder, restored
