@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.analysis.measures import aggregate
-from blotter.analysis.star import Star
 from blotter.functions.numeric import exact_share
 from blotter.models.graph import ATOMIC, BLOCK_PROFILE
+from blotter.models.star import Star
 from blotter.operators.lookup import lookup
 from blotter.sources.scratch import checkpoint, checkpoint_observing
 

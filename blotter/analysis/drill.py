@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.analysis.measures import UnanswerableError, attributes_of
-from blotter.analysis.star import Star
 from blotter.functions.keys import is_unknown_area
 from blotter.models.graph import AREA, ATOMIC, CUMULATIVE, HOURLY, MONTHLY
+from blotter.models.star import Star
 from blotter.operators.combine import side_by_side
 from blotter.operators.lookup import lookup
 

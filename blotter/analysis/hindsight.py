@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.analysis.measures import aggregate
-from blotter.analysis.star import Star
 from blotter.functions.calendar import month_key
 from blotter.models.facts import COUNTS, summed_counts
+from blotter.models.star import Star
 from blotter.operators.combine import union_all
 from blotter.operators.lookup import Lookup
 from blotter.operators.series import densify, running_total
-from blotter.plans.merge import VERSION_ORDER
+from blotter.schemas import VERSION_ORDER
 from blotter.sources.scratch import checkpoint, checkpoint_observing
 
 _BEFORE_THE_FEED = 0

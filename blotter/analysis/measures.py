@@ -6,9 +6,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.analysis.star import Star, attribute_sources
 from blotter.models.facts import COUNTS
 from blotter.models.graph import AREA, ATOMIC, BLOCK_PROFILE, CUMULATIVE, FOREIGN_KEYS, HOURLY, MONTHLY
+from blotter.models.star import Star, attribute_sources
 
 # One value, a collection of values, or a function from the attribute's column to a condition.
 Condition = object | Collection | Callable[[Column], Column]

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from blotter.analysis import composition, drill, hindsight, rates, spatial, trends
 from blotter.analysis.measures import Request, UnanswerableError, aggregate
-from blotter.analysis.star import DerivedStar, Star, StoredStar
 from blotter.models.facts import COUNTS
-from blotter.models.graph import ATOMIC, STAGING
+from blotter.models.graph import STAGING
 from blotter.models.history import monthly_labels
-from blotter.operators.combine import one_row_each, union_all
-from blotter.operators.sampling import stratified_sample
+from blotter.models.star import DerivedStar, Star, StoredStar
+from blotter.operators.combine import melt, union_all
 from blotter.plans.build import scratch_build
 from blotter.sources.tables import literal_table, read_source
 
@@ -143,13 +142,6 @@ def bi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.dashboard_cube(DerivedStar.of(spark, data_dir))
 
 
-def stratified_bi_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A hundred weighted incidents of each year and category: small enough for a desktop, rare ones included."""
-    strata = ["year", "primary_type"]
-    incidents = DerivedStar.of(spark, data_dir).labelled(ATOMIC, strata).select("crime_id", *strata)
-    return stratified_sample(incidents, strata, "crime_id", 100).withColumnRenamed("stratum_size", "stratum_crimes")
-
-
 def monthly_historic_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly counts under the category name of the time and that of today."""
     star = DerivedStar.of(spark, data_dir)
@@ -174,9 +166,11 @@ def hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _figures(star: Star, title: str, request: Request) -> DataFrame:
     values = [F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit(""))) for name in request.by]
-    return request.answer(star).select(
+    figures = {name: F.col(name).cast("double") for name in request.measures}
+    return melt(request.answer(star), request.by, figures, "measure", "value").select(
         F.lit(title).alias("request"),
         F.lit(request.source(star)).alias("answered_from"),
         F.concat_ws("; ", *values).alias("cell"),
-        one_row_each({name: F.col(name).cast("double") for name in request.measures}, "measure", "value"),
+        "measure",
+        "value",
     )

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.analysis.measures import aggregate
-from blotter.analysis.star import Star
 from blotter.functions.keys import UNASSIGNED_AREA
 from blotter.models.facts import COUNTS, summed_counts
+from blotter.models.star import Star
 from blotter.operators.series import running_total
 
 CUBE_ATTRIBUTES = ("year", "primary_type", "community_area_key", "day_part")

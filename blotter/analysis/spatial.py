@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.keys import HEX_KEYS
 from blotter.functions.numeric import total
-from blotter.operators.combine import one_row_each
+from blotter.operators.combine import melt
 from blotter.operators.components import lowest_connected
 from blotter.operators.lookup import lookup
 from blotter.operators.medians import lower_median
@@ -20,9 +20,8 @@ def block_centres(staged: DataFrame) -> DataFrame:
     """Each block's median latitude and longitude, which stray coordinates cannot pull away."""
     located = F.isnotnull("latitude") & F.isnotnull("longitude")
     degrees = {axis: F.when(located, (F.col(axis) * _MICRODEGREES).cast("int")).otherwise(0) for axis in _AXES}
-    values = staged.where(F.isnotnull("block")).select(
-        "block", located.alias("is_located"), one_row_each(degrees, "axis", "value")
-    )
+    incidents = staged.where(F.isnotnull("block")).withColumn("is_located", located)
+    values = melt(incidents, ["block", "is_located"], degrees, "axis", "value")
     is_located = F.col("is_located")
     median = (F.col("median").cast("decimal(10,0)") / _MICRODEGREES).cast("decimal(9,6)")
     centres = (

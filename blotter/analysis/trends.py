@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.analysis.measures import aggregate
-from blotter.analysis.star import Star
 from blotter.functions.calendar import month_number
 from blotter.functions.keys import is_unknown_area
 from blotter.models.facts import COUNTS
 from blotter.models.graph import CUMULATIVE
+from blotter.models.star import Star
 from blotter.operators.series import earlier_total, periods_of
 
 BASELINE_MONTHS = 12

@@ -2,10 +2,10 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.ingest.records import is_export_header, list_faults, with_faults
+from blotter.ingest.archive import Archive
+from blotter.ingest.records import is_export_header, line_faults, list_faults
 from blotter.models.graph import LANDING_TABLE
 from blotter.operators.lookup import lookup
 from blotter.operators.versions import newest
@@ -25,18 +25,19 @@ class BackfillResult:
     quarantined: int
 
 
-def backfill(warehouse: Warehouse, exports: DataFrame, lines: DataFrame) -> BackfillResult:
+def backfill(warehouse: Warehouse, archive: Archive) -> BackfillResult:
     """Replace the landing table by the sound lines, and the quarantine table by the rest, in one commit.
 
     Of sound lines that share an id, the one from the latest export wins, and keeps its ``export_id``.
     """
-    headers = exports.select("export_id", is_export_header(F.col("header_line")).alias("has_header"))
+    headers = archive.exports.select("export_id", is_export_header(F.col("header_line")).alias("has_header"))
+    typed, faults = line_faults(archive.lines)
     reason = (
         F.when(F.isnull("has_header"), "the export is not listed")
         .when(~F.col("has_header"), "the export's header has the wrong width")
-        .otherwise(list_faults({column: F.col("faults")[column] for column in LANDING.names}))
+        .otherwise(list_faults(faults))
     )
-    judged = lookup(with_faults(lines), headers, ["export_id"]).withColumn("reason", reason)
+    judged = lookup(typed, headers, ["export_id"]).withColumn("reason", reason)
     faulty_text = F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text")
     judged, counts = checkpoint_observing(
         judged.select(*LANDING.names, "export_id", "line_id", faulty_text, "reason"),

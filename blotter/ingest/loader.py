@@ -2,14 +2,17 @@
 
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 
-from blotter.ingest.screening import MAX_FILES, TABLE, Status, screen_files
+from pyspark.sql import functions as F
+
+from blotter.ingest.screening import BAD_HEADER, Refusal, SoundExport, Status, screen_exports
 from blotter.models.graph import LANDING_TABLE
-from blotter.sources.csv_files import read_lines
-from blotter.sources.files import Files
+from blotter.operators.combine import row_counts, union_all
+from blotter.operators.lookup import Lookup
+from blotter.sources.csv_files import export_name, read_lines
 from blotter.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -17,6 +20,10 @@ log = logging.getLogger(__name__)
 # The values of the "clean" setting, in any case, that keep the table's rows.
 APPEND_SETTINGS = ("false", "0", "no")
 
+# Who holds an id is recorded in the bits of one bigint: one for the table, and one for each export of a pass.
+LOADS_PER_PASS = 62
+_CONFLICT = Refusal(Status.CONFLICT, "the table already holds some of its ids")
+
 
 class Mode(StrEnum):
     """What becomes of the rows that the table already has."""
@@ -32,7 +39,7 @@ class Mode(StrEnum):
 
 @dataclass(frozen=True)
 class Load:
-    """One CSV file to load."""
+    """One export to load: a CSV file, or a folder with the parts of one."""
 
     path: str
     mode: Mode = Mode.REPLACE
@@ -43,58 +50,86 @@ class LoadResult:
     """How a load ended, and how many rows the table had afterwards."""
 
     load: Load
-    status: Status
-    detail: str | None
-    rows_loaded: int
+    outcome: SoundExport | Refusal
     table_rows: int
 
+    @property
+    def status(self) -> Status:
+        """``loaded``, or the kind of fault."""
+        return self.outcome.status if isinstance(self.outcome, Refusal) else Status.LOADED
+
+    @property
+    def rows_loaded(self) -> int:
+        """The records that entered the table."""
+        return 0 if isinstance(self.outcome, Refusal) else self.outcome.records
+
+    def __str__(self) -> str:
+        detail = self.outcome.detail if isinstance(self.outcome, Refusal) else f"{self.rows_loaded} rows"
+        return f"{self.load.mode} {self.load.path}: {self.status}, {detail}; the table has {self.table_rows} rows"
+
 
 def load_exports(warehouse: Warehouse, loads: Sequence[Load]) -> list[LoadResult]:
     """Run the loads in order. One that fails changes nothing and does not stop the others.
 
-    A file is refused for a header of the wrong width, a value that does not fit its column, or an id
+    An export is refused for a header of the wrong width, a value that does not fit its column, or an id
     that is missing or repeated; when appending, also for an id that the table holds at that moment.
     """
+    started, results = time.monotonic(), []
     warehouse.create_landing()
-    groups = [loads[start : start + MAX_FILES] for start in range(0, len(loads), MAX_FILES)]
-    return [result for group in groups for result in _load_group(warehouse, group)]
-
-
-def _load_group(warehouse: Warehouse, loads: Sequence[Load]) -> list[LoadResult]:
-    """Screen all files together, after which each load is no more than a commit."""
-    started = time.monotonic()
-    uris = [_file_uri(warehouse, load.path) for load in loads]
-    paths = dict(zip(uris, (load.path for load in loads)))
-    files = list(paths)
-    stored = warehouse.read(LANDING_TABLE) if any(load.mode is Mode.APPEND for load in loads) else None
-    lines = read_lines(warehouse.spark, list(paths.values()))
-    screened = screen_files(warehouse, LANDING_TABLE, lines, files, stored)
-
-    results, contents, table_rows = [], {TABLE}, None
-    for load, position in zip(loads, map(files.index, uris)):
-        file = screened[position]
-        status, detail = file.refusal or Status.LOADED, file.detail
-        if status is Status.LOADED and load.mode is Mode.REPLACE:
-            warehouse.commit({LANDING_TABLE: file.data})
-            contents = {position}
-        elif status is Status.LOADED and file.shares_ids_with & contents:
-            status, detail = Status.CONFLICT, "the table already holds some of its ids"
-        elif status is Status.LOADED:
-            warehouse.commit({LANDING_TABLE: warehouse.version(LANDING_TABLE).plus(file.data)})
-            contents.add(position)
-        if status is Status.LOADED or table_rows is None:
-            table_rows = warehouse.read(LANDING_TABLE).count()
-        rows_loaded = file.records if status is Status.LOADED else 0
-        results.append(LoadResult(load, status, detail, rows_loaded, table_rows))
-        log.info("%s %s: %s; the table has %d rows", load.mode, load.path, detail or status, table_rows)
-
-    seconds, records = time.monotonic() - started, sum(file.records for file in screened)
-    log.info("read %d rows in %.1f s, %.0f rows per second", records, seconds, records / seconds)
+    for first in range(0, len(loads), LOADS_PER_PASS):
+        results += _load_together(warehouse, loads[first : first + LOADS_PER_PASS])
+    for result in results:
+        log.info("%s", result)
+    seconds, rows = time.monotonic() - started, sum(result.rows_loaded for result in results)
+    log.info("loaded %d rows in %.1f s, %.0f rows per second", rows, seconds, rows / seconds)
     return results
 
 
-def _file_uri(warehouse: Warehouse, path: str) -> str:
-    files = Files(warehouse.spark, path)
-    if not files.is_file(path):
-        raise FileNotFoundError(f"{path} is not a file")
-    return files.uri(path)
+def _load_together(warehouse: Warehouse, loads: Sequence[Load]) -> list[LoadResult]:
+    """Convert and compare all exports at once, after which each load is no more than a commit."""
+    lines = read_lines(warehouse.spark, [load.path for load in loads])
+    screened = screen_exports(warehouse, LANDING_TABLE, lines)
+    filled = {name: export for name, export in screened.items() if isinstance(export, SoundExport) and export.records}
+    rivals = _rivals(warehouse, filled) if filled and any(load.mode is Mode.APPEND for load in loads) else {}
+
+    holders, outcomes, versions = {LANDING_TABLE}, [], []
+    for load in loads:
+        name = export_name(warehouse.spark, load.path)
+        outcome = screened.get(name, BAD_HEADER)
+        if load.mode is Mode.APPEND and holders.intersection(rivals.get(name, ())):
+            outcome = _CONFLICT
+        elif isinstance(outcome, SoundExport) and load.mode is Mode.APPEND:
+            warehouse.commit({LANDING_TABLE: warehouse.version(LANDING_TABLE).plus(outcome.data)})
+            holders.add(name)
+        elif isinstance(outcome, SoundExport):
+            warehouse.commit({LANDING_TABLE: outcome.data})
+            holders = {name}
+        outcomes.append(outcome)
+        versions.append(warehouse.version(LANDING_TABLE))
+
+    distinct = {version.id: version for version in versions}
+    sizes = row_counts({version.id: warehouse.scan(version) for version in distinct.values()})
+    return list(map(LoadResult, loads, outcomes, [sizes[version.id] for version in versions]))
+
+
+def _rivals(warehouse: Warehouse, exports: Mapping[str, SoundExport]) -> dict[str, set[str]]:
+    """For each export, who holds any of its ids: the landing table, other exports and the export itself."""
+    holders = [LANDING_TABLE, *exports]
+    offered = union_all(
+        warehouse.scan(export.data).select("id", F.lit(1 << bit).cast("long").alias("holders"))
+        for bit, export in enumerate(exports.values(), start=1)
+    )
+    # New records have high ids, so their range alone lets the scan skip most of a large table.
+    lowest, highest = min(e.ids[0] for e in exports.values()), max(e.ids[-1] for e in exports.values())
+    stored = warehouse.read(LANDING_TABLE).where(F.col("id").between(lowest, highest)).select("id", F.lit(1))
+    stored = Lookup(offered.select("id"), sum(export.records for export in exports.values())).narrow(stored, ["id"])
+    shared = (
+        offered.union(stored)
+        .groupBy("id")
+        .agg(F.bit_or("holders").alias("holders"))
+        .selectExpr([f"bit_or(holders) FILTER (WHERE getbit(holders, {bit}) = 1)" for bit in range(1, len(holders))])
+    )
+    return {
+        name: {holder for bit, holder in enumerate(holders) if bits >> bit & 1}
+        for name, bits in zip(exports, shared.first(), strict=True)
+    }

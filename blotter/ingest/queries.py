@@ -4,25 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.ingest import records
+from blotter.ingest.archive import Archive
 from blotter.ingest.backfill import backfill
-from blotter.ingest.loader import Load, LoadResult, Mode, load_exports
+from blotter.ingest.loader import Mode
 from blotter.models.graph import LANDING_TABLE
 from blotter.schemas import LANDING
-from blotter.sources.archive import read_archive, restore_exports
 from blotter.sources.tables import literal_table, read_source
 from blotter.warehouse import Warehouse
 
 
-def replay_archive(warehouse: Warehouse, data_dir: str, mode: Mode | None = None) -> dict[int, LoadResult]:
-    """Load the archived exports in order: all in ``mode``, or each as its own setting says."""
-    _, exports = restore_exports(*read_archive(warehouse.spark, data_dir))
-    loads = [Load(export.path, mode or Mode.from_setting(export.load_clean)) for export in exports]
-    return {export.export_id: result for export, result in zip(exports, load_exports(warehouse, loads))}
-
-
 def landing_table_create(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the landing table, fill it, create it again, and describe its columns: nothing is lost."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.scratch(spark, listed=True)
     warehouse.create_landing()
     warehouse.overwrite(LANDING_TABLE, read_source(spark, data_dir, "crimes"))
     warehouse.reopened().create_landing()
@@ -69,20 +62,20 @@ def export_fault_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing table after each export in turn has tried to replace it."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    replay_archive(warehouse, data_dir, Mode.REPLACE)
+    Archive.of(spark, data_dir).replay(warehouse, Mode.REPLACE)
     return warehouse.read(LANDING_TABLE)
 
 
 def load_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing table after each export in turn has tried to add to it."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    replay_archive(warehouse, data_dir, Mode.APPEND)
+    Archive.of(spark, data_dir).replay(warehouse, Mode.APPEND)
     return warehouse.read(LANDING_TABLE)
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of loading each export in the mode that its setting selects."""
-    results = replay_archive(Warehouse.scratch(spark, data_dir), data_dir)
+    results = Archive.of(spark, data_dir).replay(Warehouse.scratch(spark, data_dir))
     rows = [(export_id, r.load.mode, r.status, r.rows_loaded, r.table_rows) for export_id, r in results.items()]
     return literal_table(
         spark, rows, "export_id bigint, load_mode string, status string, rows_loaded bigint, table_rows bigint"
@@ -92,9 +85,10 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing table after a backfill from all exports that sets faulty lines aside."""
     warehouse = Warehouse.scratch(spark)
-    backfill(warehouse, *read_archive(spark, data_dir))
+    backfill(warehouse, Archive.of(spark, data_dir))
     return warehouse.read(LANDING_TABLE)
 
 
 def _readable_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records.readable_lines(*read_archive(spark, data_dir))
+    archive = Archive.of(spark, data_dir)
+    return records.readable_lines(archive.exports, archive.lines)

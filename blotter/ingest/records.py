@@ -1,4 +1,9 @@
-"""Turning CSV records into landing rows, and naming what is wrong with those that do not fit."""
+"""Turning CSV records into landing rows, and naming what is wrong with those that do not fit.
+
+The expressions for all 21 columns take a while to put together, so they are built once and kept.
+"""
+
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +11,7 @@ from pyspark.sql.types import TimestampNTZType
 
 from blotter.functions.conversion import convert, is_blank
 from blotter.functions.csv import header_width, leading_field, split_record
+from blotter.operators.combine import melt
 from blotter.operators.lookup import lookup
 from blotter.schemas import EXPORT_WIDTH, LANDING, TEXT_LIMITS
 
@@ -15,20 +21,26 @@ def is_export_header(header: Column) -> Column:
     return header_width(header) == EXPORT_WIDTH
 
 
+def readable_lines(exports: DataFrame, lines: DataFrame) -> DataFrame:
+    """The archived lines of those exports whose header has the right width."""
+    readable = exports.where(is_export_header(F.col("header_line"))).select("export_id")
+    return lookup(lines, readable, ["export_id"], "left_semi")
+
+
 def with_raw_fields(records: DataFrame, text: str) -> DataFrame:
     """Add the struct ``raw``: the record's 21 landing fields as text."""
-    return records.withColumn("raw", split_record(F.col(text), LANDING.names))
+    return records.withColumn("raw", _raw_fields(text))
 
 
 def with_typed_fields(records: DataFrame, text: str) -> DataFrame:
     """Add ``raw`` and the 21 typed landing columns, which are null where a field does not convert."""
-    typed = {column.name: convert(F.col("raw")[column.name], column.dataType) for column in LANDING}
-    return with_raw_fields(records, text).withColumns(typed)
+    return with_raw_fields(records, text).withColumns({column: _typed(column) for column in LANDING.names})
 
 
+@cache
 def value_fault(column: str) -> Column:
     """``too_long``, ``malformed`` or null, for one column of ``with_typed_fields``."""
-    raw = F.col("raw")[column]
+    raw = F.col(f"raw.{column}")
     if column in TEXT_LIMITS:
         limit = TEXT_LIMITS[column]
         return F.when((F.octet_length(raw) > limit) & (F.length(raw) > limit), "too_long")
@@ -38,45 +50,55 @@ def value_fault(column: str) -> Column:
     return F.when(lost, "malformed")
 
 
-def with_faults(lines: DataFrame) -> DataFrame:
-    """Convert archived lines and add the struct ``faults``, with each column's fault or null.
+@cache
+def first_fault() -> Column:
+    """The leftmost faulty value of ``with_typed_fields`` as a text like ``ward: malformed``, or null."""
+    return F.coalesce(*_named({column: value_fault(column) for column in LANDING.names}))
+
+
+def list_faults(faults: dict[str, Column]) -> Column:
+    """The faults as one text like ``ward: malformed; block: too_long``, or null if there are none."""
+    return F.nullif(F.concat_ws("; ", *_named(faults)), F.lit(""))
+
+
+def line_faults(lines: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    """Archived lines with their typed fields, and for each column the expression of its fault or null.
 
     Besides the faults of any value, an id can be ``missing``, or ``repeated`` within its export.
     Repeats are found in a light pass over the ids, so the records themselves need no shuffle.
     """
-    line_id = convert(leading_field(F.col("line_text")), LANDING["id"].dataType)
-    uses = lines.groupBy("export_id", line_id.alias("id")).agg(F.count(line_id).alias("id_uses"))
-    typed = lookup(with_typed_fields(lines, "line_text"), uses.where(F.col("id_uses") > 1), ["export_id", "id"])
+    record_id = convert(leading_field(F.col("line_text")), LANDING["id"].dataType)
+    lines = lines.withColumn("record_id", record_id)
+    uses = lines.groupBy("export_id", "record_id").agg(F.count("record_id").alias("id_uses"))
+    marked = lookup(lines, uses.where(F.col("id_uses") > 1), ["export_id", "record_id"])
     faults = {column: value_fault(column) for column in LANDING.names}
     faults["id"] = (
         F.when(F.isnull("raw.id"), "missing").when(F.isnotnull("id_uses"), "repeated").otherwise(faults["id"])
     )
-    return typed.withColumn("faults", F.struct(*[fault.alias(column) for column, fault in faults.items()]))
+    return with_typed_fields(marked, "line_text"), faults
 
 
 def fault_report(lines: DataFrame) -> DataFrame:
     """One row for every field of the archived lines that would fail a load."""
-    fields = [
-        F.when(
-            F.col("faults")[column].isNotNull(),
-            F.struct(
-                F.lit(column).alias("column_name"),
-                F.col("raw")[column].alias("raw_value"),
-                F.col("faults")[column].alias("fault"),
-            ),
-        )
-        for column in LANDING.names
-    ]
-    return with_faults(lines).select("export_id", "line_id", F.inline(F.array_compact(F.array(*fields))))
+    typed, faults = line_faults(lines)
+    fields = {
+        column: F.when(fault.isNotNull(), F.struct(F.col(f"raw.{column}").alias("raw_value"), fault.alias("fault")))
+        for column, fault in faults.items()
+    }
+    line = ["export_id", "line_id"]
+    faulty = melt(typed, line, fields, "column_name", "field").where(F.isnotnull("field"))
+    return faulty.select(*line, "column_name", "field.*")
 
 
-def list_faults(faults: dict[str, Column]) -> Column:
-    """The faults as one text like ``ward: malformed; block: too_long``, or null if there are none."""
-    listed = F.concat_ws("; ", *[F.concat(F.lit(f"{column}: "), fault) for column, fault in faults.items()])
-    return F.nullif(listed, F.lit(""))
+@cache
+def _raw_fields(text: str) -> Column:
+    return split_record(F.col(text), LANDING.names)
 
 
-def readable_lines(exports: DataFrame, lines: DataFrame) -> DataFrame:
-    """The archived lines of those exports whose header has the right width."""
-    readable = exports.where(is_export_header(F.col("header_line"))).select("export_id")
-    return lookup(lines, readable, ["export_id"], "left_semi")
+@cache
+def _typed(column: str) -> Column:
+    return convert(F.col(f"raw.{column}"), LANDING[column].dataType)
+
+
+def _named(faults: dict[str, Column]) -> list[Column]:
+    return [F.concat(F.lit(f"{column}: "), fault) for column, fault in faults.items()]

@@ -1,22 +1,20 @@
-"""Converting and judging a group of export files in one pass, before any of them is published."""
+"""Converting and judging any number of exports in one pass, before any of them is published."""
 
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from enum import StrEnum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from blotter.ingest.records import is_export_header, list_faults, value_fault, with_typed_fields
-from blotter.operators.lookup import Lookup
+from blotter.ingest.records import first_fault, is_export_header, with_typed_fields
+from blotter.operators.counting import count_ids
 from blotter.schemas import EXPORT_WIDTH, LANDING
 from blotter.sources.csv_files import assemble_records, stable_splits
 from blotter.sources.store import TableStore, Version
 
-# Who holds an id is recorded in the bits of one bigint: one for each file, and one for the table.
-MAX_FILES = 62
-TABLE = MAX_FILES
-_SET_ASIDE = -1
+_HEADERS = "headers"
 
 
 class Status(StrEnum):
@@ -30,99 +28,70 @@ class Status(StrEnum):
 
 
 @dataclass(frozen=True)
-class ScreenedFile:
-    """A file's records, written but not yet visible, or the reason to refuse it."""
+class Refusal:
+    """Why an export cannot be loaded."""
 
-    records: int
-    data: Version | None = None
-    refusal: Status | None = None
-    detail: str | None = None
-    # Who holds any of its ids: files by their position in the group, itself included, and TABLE.
-    shares_ids_with: frozenset[int] = frozenset()
+    status: Status
+    detail: str
 
 
-def screen_files(
-    store: TableStore, table: str, lines: DataFrame, files: Sequence[str], stored: DataFrame | None = None
-) -> list[ScreenedFile]:
-    """Convert the ``lines`` of up to ``MAX_FILES`` files into one folder each, and judge every file.
+@dataclass(frozen=True)
+class SoundExport:
+    """An export's records, written but not yet visible, with the range of their ids."""
+
+    data: Version
+    records: int = 0
+    ids: range = range(0)
+
+
+BAD_HEADER = Refusal(Status.BAD_HEADER, f"the header does not have {EXPORT_WIDTH} fields")
 
-    The number of Spark jobs does not depend on the number of files. ``stored`` is the table whose ids
-    the files are to be compared with.
+
+def screen_exports(store: TableStore, table: str, lines: DataFrame) -> dict[str, SoundExport | Refusal]:
+    """Convert the ``lines`` into one new folder of ``table`` per export, and judge each export on its own.
+
+    The number of Spark jobs does not depend on the number of exports. An empty file is not mentioned.
     """
+    folder = store.new_folder(table)
     with stable_splits(store.spark):
-        rows = _judged_records(lines, files)
-        is_sound = ~F.col("is_header") & F.isnull("problem")
-        written = store.write(table, rows, F.when(is_sound, F.col("position")).otherwise(_SET_ASIDE), gather=False)
-
-    is_record = ~F.col("is_header")
-    summaries = store.scan(written).groupBy("position").agg(
-        F.bool_or(F.col("is_header") & F.isnull("problem")).alias("has_header"),
-        F.count_if(is_record).alias("records"),
-        F.min(F.when(is_record & F.isnotnull("problem"), F.struct("line_no", "problem"))).alias("first_fault"),
-        F.min("id").alias("low"),
-        F.max("id").alias("high"),
-    )
-    found = {summary.position: summary for summary in summaries.collect()}
-    sound = {position: s for position, s in found.items() if s.has_header and not s.first_fault}
-    ids = _compare_ids(store.scan(written.only(sound)), list(sound.values()), stored)
-
-    def verdict(position: int) -> ScreenedFile:
-        summary = found.get(position)
-        records = summary.records if summary else 0
-        if not (summary and summary.has_header):
-            return ScreenedFile(records, None, Status.BAD_HEADER, f"the header does not have {EXPORT_WIDTH} fields")
-        if summary.first_fault:
-            return ScreenedFile(records, None, Status.BAD_VALUE, "line {}: {}".format(*summary.first_fault))
-        distinct, holders = ids.get(position, (0, frozenset()))
-        if distinct < records:
-            return ScreenedFile(records, None, Status.BAD_KEY, f"{records - distinct} ids are missing or repeated")
-        data = replace(written.only([position]).unpartitioned(), schema=LANDING)
-        return ScreenedFile(records, data, shares_ids_with=holders)
-
-    return [verdict(position) for position in range(len(files))]
-
-
-def _judged_records(lines: DataFrame, files: Sequence[str]) -> DataFrame:
-    records = with_typed_fields(assemble_records(lines), "text")
-    is_header = F.col("line_no") == 1
-    problem = (
-        F.when(~F.col("is_whole"), "a quote is not closed")
-        .when(is_header, F.when(~is_export_header(F.col("text")), "wrong width"))
-        .otherwise(list_faults({column: value_fault(column) for column in LANDING.names}))
-    )
-    position = F.array_position(F.array(*map(F.lit, files)), F.col("file")).cast("int") - 1
-    return records.select(
-        *LANDING.names,
-        F.col("file").alias("export_file"),
-        position.alias("position"),
-        "line_no",
-        is_header.alias("is_header"),
-        problem.alias("problem"),
-    )
+        rows = _judged_records(lines)
+        rows.write.partitionBy("part").parquet(folder)
+    written = store.spark.read.schema(rows.schema).parquet(folder)
+    findings = defaultdict(list)
+    for finding in count_ids(written, "id", ["export", "part", "problem"]).collect():
+        findings[finding.export].append(finding)
+    return {export: _verdict(found, folder) for export, found in findings.items()}
 
 
-def _compare_ids(records: DataFrame, summaries: list, stored: DataFrame | None) -> dict[int, tuple]:
-    """For each file with ids: how many distinct ones it has, and who holds any of them."""
-    summaries = [summary for summary in summaries if summary.low is not None]
-    if not summaries:
-        return {}
-    claims = records.where(F.isnotnull("id")).select("id", "position")
-    if stored is not None:
-        # New records have high ids, so the range alone lets the scan skip most of a large table.
-        in_range = F.col("id").between(min(s.low for s in summaries), max(s.high for s in summaries))
-        held = stored.where(in_range).select("id", F.lit(TABLE).alias("position"))
-        offered = Lookup(claims.select("id"), sum(summary.records for summary in summaries))
-        claims = claims.unionByName(offered.join(held, ["id"], "left_semi") if offered.is_small else held)
-    holders = claims.groupBy("id").agg(F.expr("bit_or(shiftleft(1L, position)) AS holders"))
-    per_file = (
-        holders.groupBy("holders")
-        .count()
-        .withColumn("position", F.explode(F.sequence(F.lit(0), F.lit(MAX_FILES - 1))))
-        .where(F.getbit("holders", "position") == 1)
-        .groupBy("position")
-        .agg(F.sum("count"), F.bit_or("holders"))
+def _judged_records(lines: DataFrame) -> DataFrame:
+    is_header, text = F.col("is_header"), F.col("text")
+    problem = (
+        F.when(~F.col("is_whole"), "a quote is not closed")
+        .when(~F.is_valid_utf8(text), "not UTF-8")
+        .when(is_header, F.when(~is_export_header(text), "wrong width"))
+        .otherwise(first_fault())
     )
-    return {
-        position: (distinct, frozenset(holder for holder in range(TABLE + 1) if bits >> holder & 1))
-        for position, distinct, bits in per_file.collect()
-    }
+    part = F.when(is_header, _HEADERS).otherwise(F.hex(F.xxhash64("export")))
+    records = with_typed_fields(assemble_records(lines), "text")
+    return records.select(*LANDING.names, "export", problem.alias("problem"), part.alias("part"))
+
+
+def _verdict(findings: Sequence[Row], folder: str) -> SoundExport | Refusal:
+    """Judge an export by one finding on its header, one per kind of problem and one on its sound records."""
+    if not any(finding.part == _HEADERS and not finding.problem for finding in findings):
+        return BAD_HEADER
+    if faults := sorted(_describe(finding) for finding in findings if finding.problem):
+        return Refusal(Status.BAD_VALUE, "; ".join(faults))
+    records = next((finding for finding in findings if finding.part != _HEADERS), None)
+    if records is None:
+        return SoundExport(Version(LANDING))
+    if records.distinct_ids < records.rows:
+        missing, repeats = records.rows - records.ids, records.ids - records.distinct_ids
+        return Refusal(Status.BAD_KEY, f"missing ids: {missing}; repeats of an id: {repeats}")
+    data = Version(LANDING, {f"{folder}/part={records.part}": None})
+    return SoundExport(data, records.rows, range(records.lowest, records.highest + 1))
+
+
+def _describe(finding: Row) -> str:
+    example = "" if finding.lowest is None else f", lowest id: {finding.lowest}"
+    return f"{finding.problem} (records: {finding.rows}{example})"

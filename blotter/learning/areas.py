@@ -1,11 +1,13 @@
 """The community area of incidents that lack one, by a vote of the known incidents most like them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.calendar import month_key
 from blotter.functions.keys import UNASSIGNED_AREA
-from blotter.operators.lookup import Lookup
+from blotter.operators.lookup import lookup
 
 CELL_FEET = 330
 
@@ -38,28 +40,37 @@ def impute_areas(staged: DataFrame, first_held_out_month: int) -> DataFrame:
         }
     )
     is_training = is_known & ~F.col("is_holdout")
-    clues = F.inline(F.array_compact(F.array(*[_clue(rank, columns) for rank, columns in enumerate(CLUES)])))
+    incident = ["crime_id", "is_holdout", "community_area"]
+    clues = _with_clues(incidents.where(~is_training), incident).drop("rank")
+    return (
+        lookup(clues, _winners(incidents.where(is_training)), ["clue"])
+        .groupBy(*incident)
+        .agg(F.min_by("winner", "rank").alias("predicted_area"))
+    )
+
 
-    votes = F.col("count")
-    winners = Lookup.measure(
-        incidents.where(is_training)
-        .select(clues, "community_area")
+def _winners(training: DataFrame) -> DataFrame:
+    """Each clue's commonest area, the lowest of equals. Incidents that are alike in every clue vote together."""
+    columns, votes = sorted({column for clue in CLUES for column in clue}), F.col("votes")
+    alike = training.groupBy(*columns, "community_area").count()
+    return (
+        _with_clues(alike, ["community_area", "count"])
         .groupBy("rank", "clue", "community_area")
-        .count()
+        .agg(F.sum("count").alias("votes"))
         .where((F.col("rank") > 0) | (votes >= MIN_VOTES_WITHIN_BLOCK))
         .groupBy("rank", "clue")
         .agg(F.min_by("community_area", F.struct(-votes, "community_area")).alias("winner"))
     )
-    incident = ["crime_id", "is_holdout", "community_area"]
-    return (
-        winners.join(incidents.where(~is_training).select(*incident, clues), ["rank", "clue"])
-        .groupBy(*incident)
-        .agg(F.min_by("winner", F.when(F.isnotnull("winner"), F.col("rank"))).alias("predicted_area"))
-    )
 
 
-def _clue(rank: int, columns: tuple[str, ...]) -> Column:
-    complete = F.lit(True)
-    for column in columns:
-        complete &= F.isnotnull(column)
-    return F.when(complete, F.struct(F.lit(rank).alias("rank"), F.xxhash64(F.lit(rank), *columns).alias("clue")))
+def _with_clues(rows: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """One row for each ``clue`` that a row has in full, as a hash, with its ``rank`` in ``CLUES``."""
+
+    def clue(rank: int, columns: Sequence[str]) -> Column:
+        complete = F.lit(True)
+        for column in columns:
+            complete &= F.isnotnull(column)
+        return F.when(complete, F.xxhash64(F.lit(rank), *columns))
+
+    clues = F.array(*[clue(rank, columns) for rank, columns in enumerate(CLUES)])
+    return rows.select(*kept, F.posexplode(clues).alias("rank", "clue")).where(F.isnotnull("clue"))

@@ -1,33 +1,37 @@
 """The chance of an arrest, given what happened, where and when.
 
-The model adds up, in log-odds, one effect for each predictor's value. Predictors are fitted one after
-the other on what the earlier ones leave unexplained, and every effect is shrunk toward 0 by how much
+The model adds up, in log-odds, one effect for each predictor's value. Predictors are fitted in a few
+passes, each on what the earlier ones leave unexplained, and every effect is shrunk toward 0 by how much
 the values of its predictor turn out to differ at all. A rare or unseen value therefore falls back on
 the coarser predictors, and a useless predictor does no harm.
 """
 
 import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.calendar import month_key, month_number
 from blotter.functions.numeric import logistic, logit, total
+from blotter.operators.combine import melt
 from blotter.operators.lookup import Lookup
 from blotter.sources.scratch import checkpoint_observing
 
-# From coarse to fine. ``era`` counts twelve-month periods back from the end of the training data.
-PREDICTORS = (
-    ("primary_type",),
-    ("era",),
-    ("iucr",),
-    ("domestic",),
-    ("location_description",),
-    ("district",),
-    ("hour",),
-    ("primary_type", "era"),
+Predictors = Mapping[str, Sequence[str]]
+
+# From coarse to fine. Predictors that overlap are in different passes, so that nothing is explained twice.
+# ``era`` counts twelve-month periods back from the end of the training data.
+PASSES: Sequence[Predictors] = (
+    {"category": ["primary_type"]},
+    {"code": ["iucr"], "period": ["era"]},
+    {"relation": ["domestic"], "zone": ["district"], "time": ["hour"]},
+    {"place": ["location_description"], "category_trend": ["primary_type", "era"]},
 )
-_INPUTS = list(dict.fromkeys(column for predictor in PREDICTORS for column in predictor))
+# Effects with a standard deviation of 2 already span chances from 2% to 98%.
+MAX_EFFECT_VARIANCE = 4.0
+
+_INPUTS = sorted({column for predictors in PASSES for columns in predictors.values() for column in columns})
 
 
 def arrest_likelihood(staged: DataFrame, first_scored_month: int) -> DataFrame:
@@ -46,34 +50,47 @@ def arrest_likelihood(staged: DataFrame, first_scored_month: int) -> DataFrame:
     overall = F.lit(math.log((totals["arrests"] + 1) / (totals["crimes"] - totals["arrests"] + 1)))
     cells = cells.withColumn("log_odds", overall)
     scored = incidents.where(months_before <= 0).select("crime_id", "arrest", *_INPUTS, overall.alias("log_odds"))
-    for predictor in PREDICTORS:
-        effects = _fit(cells, predictor)
-        cells, scored = _add(cells, predictor, effects), _add(scored, predictor, effects)
+    for predictors in PASSES:
+        levels = {name: F.xxhash64(F.lit(name), *columns) for name, columns in predictors.items()}
+        effects = _fit(cells, levels)
+        cells, scored = _add(cells, levels, effects), _add(scored, levels, effects)
     return scored.select("crime_id", "arrest", logistic(F.col("log_odds")).alias("probability"))
 
 
-def _fit(cells: DataFrame, predictor: tuple[str, ...]) -> Lookup:
-    """Each value's shrunken effect, with the variance of effects estimated as by DerSimonian and Laird (1986)."""
-    chance, crimes = logistic(F.col("log_odds")), F.col("crimes")
+def _fit(cells: DataFrame, levels: Mapping[str, Column]) -> Lookup:
+    """Each level's shrunken effect, with the variance of a predictor's effects estimated from their moments."""
+    chance, crimes = F.col("chance"), F.col("crimes")
     surplus, information = F.col("surplus"), F.col("information")
-    levels, found = checkpoint_observing(
-        cells.groupBy(F.xxhash64(*predictor).alias("level")).agg(
+
+    def effect_variance(predictor: str) -> Column:
+        own = F.col("predictor") == predictor
+        return F.try_divide(F.sum(F.when(own, surplus**2 / information - 1)), F.sum(F.when(own, information)))
+
+    cells = cells.withColumn("chance", logistic(F.col("log_odds")))
+    evidence, found = checkpoint_observing(
+        melt(cells, ["crimes", "arrests", "chance"], levels, "predictor", "level")
+        .groupBy("predictor", "level")
+        .agg(
             F.sum(crimes).alias("crimes"),
             (F.sum(crimes * chance) / F.sum(crimes)).alias("expected"),
             F.sum(F.col("arrests") - crimes * chance).alias("surplus"),
             F.sum(crimes * chance * (1 - chance)).alias("information"),
         ),
         rows=F.count("*"),
-        variance=F.try_divide(F.sum(surplus**2 / information - 1), F.sum(information)),
+        **{predictor: effect_variance(predictor) for predictor in levels},
     )
-    variance = min(max(found["variance"] or 0.0, 0.0), 4.0)
-    expected, trust = F.col("expected"), variance * information / (variance * information + 1)
+    variances = {predictor: min(max(found[predictor] or 0.0, 0.0), MAX_EFFECT_VARIANCE) for predictor in levels}
+    variance = F.coalesce(*[F.when(F.col("predictor") == name, value) for name, value in variances.items()])
+    expected, trust = F.col("expected"), 1 - 1 / (variance * information + 1)
     # Where chances differ within a level, its mean responds less to an effect than a single chance does.
     stretch = crimes * expected * (1 - expected) / information
     effect = stretch * (logit(expected + trust * surplus / crimes) - logit(expected))
-    return Lookup(levels.select("level", effect.alias("effect")), found["rows"])
+    return Lookup(evidence.select("level", effect.alias("effect")), found["rows"])
 
 
-def _add(rows: DataFrame, predictor: tuple[str, ...], effects: Lookup) -> DataFrame:
-    matched = effects.join(rows.withColumn("level", F.xxhash64(*predictor)), ["level"])
-    return matched.withColumn("log_odds", F.col("log_odds") + F.zeroifnull("effect")).drop("level", "effect")
+def _add(rows: DataFrame, levels: Mapping[str, Column], effects: Lookup) -> DataFrame:
+    others = [name for name in rows.columns if name != "log_odds"]
+    for level in levels.values():
+        matched = effects.join(rows.withColumn("level", level), ["level"])
+        rows = matched.select(*others, (F.col("log_odds") + F.zeroifnull("effect")).alias("log_odds"))
+    return rows

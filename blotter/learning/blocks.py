@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from blotter.analysis.composition import violent_counts
 from blotter.analysis.measures import aggregate
-from blotter.analysis.star import Star
 from blotter.functions.numeric import log_gamma
+from blotter.models.star import Star
 from blotter.operators.kmeans import refine_clusters
 from blotter.sources.scratch import checkpoint, checkpoint_observing
 

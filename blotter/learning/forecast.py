@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.analysis.measures import aggregate
-from blotter.analysis.star import Star
 from blotter.functions.calendar import month_number
 from blotter.learning.holdout import HELD_OUT_MONTHS
+from blotter.models.star import Star
 from blotter.operators.series import densify
 from blotter.sources.scratch import checkpoint_observing
 

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.analysis.star import DerivedStar
 from blotter.learning import areas, arrests, blocks, forecast
 from blotter.learning.holdout import first_held_out_month
 from blotter.models.graph import STAGING
+from blotter.models.star import DerivedStar
 from blotter.sources.tables import read_source
 
 

@@ -1,6 +1,6 @@
 """Which models there are, what each one reads, and which dimensions each fact points to."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ CUMULATIVE = "fct_crime_types_cumulative"
 AREA = "fct_monthly_area_crimes"
 HOURLY = "fct_hourly_crime_profile"
 BLOCK_PROFILE = "fct_block_location_profile"
+ROLLUPS = (MONTHLY, CUMULATIVE, AREA, HOURLY, BLOCK_PROFILE)
 
 
 @dataclass(frozen=True)
@@ -26,35 +27,45 @@ class Model:
     reads: tuple[str, ...] = ()
     makes_keys: bool = False
 
+    @property
+    def name(self) -> str:
+        """A model is named after its function."""
+        return self.function.__name__
+
     def rows(self, spark: SparkSession, read: Callable[[str], DataFrame], keys: KeyScheme) -> DataFrame:
         """The model's rows, with its inputs taken from ``read``."""
         inputs = [read(name) for name in self.reads] or [spark]
         return self.function(*inputs, keys=keys) if self.makes_keys else self.function(*inputs)
 
 
-# Every model comes after those that it reads, and every fact after all dimensions.
-MODELS = {
-    model.function.__name__: model
-    for model in (
+# A model reads only those of earlier layers, so the models of one layer can be written side by side.
+# The dimensions that a fact points to are in its own layer at the latest.
+_LAYERS = (
+    (
         Model(staging.stg_crimes, (LANDING_TABLE,)),
-        Model(dimensions.dim_date, (STAGING,)),
         Model(dimensions.dim_time_of_day),
+    ),
+    (
+        Model(facts.fct_crimes, (STAGING,), makes_keys=True),
+        Model(dimensions.dim_date, (STAGING,)),
         Model(dimensions.dim_crime_type, (STAGING,), makes_keys=True),
         Model(dimensions.dim_location, (STAGING,), makes_keys=True),
         Model(dimensions.dim_location_type, (STAGING,), makes_keys=True),
         Model(dimensions.dim_block, (STAGING,), makes_keys=True),
         Model(dimensions.dim_community_area, (STAGING,)),
-        Model(dimensions.dim_month, ("dim_date",)),
         Model(dimensions.dim_hour, ("dim_time_of_day",)),
-        Model(dimensions.dim_crime_category, ("dim_crime_type",), makes_keys=True),
-        Model(facts.fct_crimes, (STAGING,), makes_keys=True),
-        Model(facts.fct_monthly_crime_types, (ATOMIC,)),
+    ),
+    (
         Model(facts.fct_monthly_area_crimes, (ATOMIC, "dim_location", "dim_crime_type"), makes_keys=True),
+        Model(facts.fct_monthly_crime_types, (ATOMIC,)),
         Model(facts.fct_hourly_crime_profile, (ATOMIC, "dim_date")),
         Model(facts.fct_block_location_profile, (ATOMIC,)),
-        Model(facts.fct_crime_types_cumulative, (MONTHLY, "dim_month", "dim_crime_type")),
-    )
-}
+        Model(dimensions.dim_month, ("dim_date",)),
+        Model(dimensions.dim_crime_category, ("dim_crime_type",), makes_keys=True),
+    ),
+    (Model(facts.fct_crime_types_cumulative, (MONTHLY, "dim_month", "dim_crime_type")),),
+)
+MODELS = {model.name: model for layer in _LAYERS for model in layer}
 MARTS = tuple(name for name in MODELS if name != STAGING)
 
 DIMENSION_OF_KEY = {
@@ -80,19 +91,23 @@ FOREIGN_KEYS = {
 }
 
 
+def in_layers(models: Collection[str]) -> list[list[str]]:
+    """These models in build order, grouped so that none reads another of its own group."""
+    layers = [[model.name for model in layer if model.name in models] for layer in _LAYERS]
+    return [layer for layer in layers if layer]
+
+
 def upstream(name: str) -> set[str]:
-    """The models that ``name`` reads, directly or not."""
-    inputs = [read for read in MODELS[name].reads if read in MODELS]
+    """The tables that a model reads, directly or not, down to the landing table."""
+    inputs = MODELS[name].reads if name in MODELS else ()
     return set(inputs).union(*map(upstream, inputs))
 
 
-def select_models(selection: Iterable[str] | None = None) -> list[str]:
-    """The chosen models in build order; all of them without a selection.
+def select_models(selection: Iterable[str]) -> list[str]:
+    """The chosen models in build order.
 
     ``+name`` adds everything that the model reads, and ``name+`` everything that reads it.
     """
-    if selection is None:
-        return list(MODELS)
     chosen = set()
     for choice in selection:
         name = choice.strip("+")

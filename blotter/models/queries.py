@@ -1,13 +1,12 @@
 """Each model on its own, computed straight from a data folder's ``crimes``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from blotter.analysis.star import DerivedStar
 from blotter.functions.calendar import coarser_key, time_key
 from blotter.functions.keys import HEX_KEYS, rekey
 from blotter.models import facts, history, staging
 from blotter.models.dimensions import ZONES
+from blotter.models.star import DerivedStar
 from blotter.sources.tables import read_source
 
 

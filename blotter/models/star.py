@@ -24,8 +24,8 @@ from blotter.models.graph import (
 )
 from blotter.operators.lookup import Lookup
 from blotter.sources.scratch import checkpoint
+from blotter.sources.store import TableStore
 from blotter.sources.tables import read_source
-from blotter.warehouse import Warehouse
 
 # Attributes that come from the dimension of a key.
 _LOOKED_UP = {
@@ -116,7 +116,7 @@ class StoredStar(Star):
 
     preferred_facts = (HOURLY, MONTHLY, AREA, BLOCK_PROFILE, ATOMIC, CUMULATIVE)
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: TableStore):
         super().__init__()
         self._warehouse, self._versions = warehouse, dict(warehouse.tables)
 
@@ -161,7 +161,8 @@ class DerivedStar(Star):
             return facts.fct_hourly_crime_profile(self.table(ATOMIC), named)
         if name == CUMULATIVE:
             monthly = checkpoint(self.table(MONTHLY).drop("distinct_blocks"))
-            return facts.fct_crime_types_cumulative(monthly, monthly, monthly.select("crime_type_key").dropna().distinct())
+            codes = monthly.select("crime_type_key").dropna().distinct()
+            return facts.fct_crime_types_cumulative(monthly, months=monthly, crime_types=codes)
         return MODELS[name].rows(self._spark, self.table, PLAIN_KEYS)
 
     def _look_up(self, rows: DataFrame, key: str, names: Sequence[str]) -> DataFrame:

@@ -21,10 +21,10 @@ def side_by_side(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*[F.max(name).alias(name) for name in rows.columns if name not in keys])
 
 
-def one_row_each(values: Mapping[str, Column], name: str, value: str) -> Column:
-    """A generator that turns several values into rows of a ``name`` and a ``value``."""
-    rows = [F.struct(F.lit(label).alias(name), column.alias(value)) for label, column in values.items()]
-    return F.inline(F.array(*rows))
+def melt(rows: DataFrame, kept: Sequence[str], values: Mapping[str, Column], name: str, value: str) -> DataFrame:
+    """Turn each row into one row per expression of ``values``, with its ``name`` and its ``value``."""
+    labelled = [expression.alias(label) for label, expression in values.items()]
+    return rows.select(*kept, *labelled).unpivot(list(kept), list(values), name, value)
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:

@@ -65,12 +65,13 @@ def _compare_with_means(points: DataFrame, identity: list[str], sizes: list[int]
         else F.lit(float("inf"))
         for cluster in range(len(sizes))
     ]
+    vector = F.sort_array(F.collect_list(F.struct("feature", value)))
     to_own, least = F.get("squares", own), F.array_min("squares")
     nearest = F.when(least < to_own - _NOISE, F.array_position("squares", least).cast("int") - 1).otherwise(own)
     return (
         Lookup(means, norms["rows"])
         .join(entries, ["feature"], "inner")
         .groupBy(*identity, own)
-        .agg(F.sort_array(F.collect_list(F.struct("feature", value))).alias("vector"), F.array(*squares).alias("squares"))
+        .agg(vector.alias("vector"), F.array(*squares).alias("squares"))
         .select(*identity, own, "vector", to_own.alias("squared"), nearest.alias("nearest"))
     )

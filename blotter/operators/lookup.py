@@ -34,6 +34,7 @@ class Lookup:
 
     @property
     def is_small(self) -> bool:
+        """Whether the table is safe to broadcast."""
         fixed_bytes = ROW_BYTES + FIELD_BYTES * len(self.table.columns)
         return self.rows * fixed_bytes + self.text_bytes <= MAX_BROADCAST_BYTES
 
@@ -49,6 +50,10 @@ class Lookup:
             return salted_join(rows, self.table, on, how)
         return rows.join(self.table, list(on), how)
 
+    def narrow(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """Drop the rows without a match if that takes no shuffle, and keep all rows otherwise."""
+        return self.join(rows, on, "left_semi") if self.is_small else rows
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Measure a table and join ``rows`` to it."""
@@ -64,7 +69,7 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
     """
     key = F.xxhash64(*on)
     sizes = rows.groupBy(key.alias("_key")).count()
-    pieces = F.ceil(F.try_divide(F.col("count") * PIECES, rows.agg(F.count("*")).scalar())).cast("int")
+    pieces = F.ceil(F.col("count") / sizes.agg(F.sum("count")).scalar() * PIECES).cast("int")
     hot = F.broadcast(checkpoint(sizes.select("_key", pieces.alias("_pieces")).where(F.col("_pieces") > 1)))
     key_pieces = F.coalesce("_pieces", F.lit(1))
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.operators.combine import union_all
 from blotter.operators.lookup import Lookup
 from blotter.sources.scratch import checkpoint_observing
 
@@ -15,9 +16,8 @@ def newest(versions: DataFrame, key: Sequence[str], order: Sequence[str]) -> Dat
 
     It is an aggregate and not a window, so every task keeps one row of a hot key before the shuffle.
     """
-    others = [name for name in versions.columns if name not in key]
-    winners = versions.groupBy(*key).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_row"))
-    return winners.select(*key, "_row.*").select(*versions.columns)
+    winners = versions.groupBy(*key).agg(_greatest(versions.columns, order).alias("winner"))
+    return winners.select("winner.*")
 
 
 @dataclass(frozen=True)
@@ -27,12 +27,13 @@ class Changes:
     rows: DataFrame
     count: int
     key: str
-    # The partitions that lose a row, and those that gain one.
+    # The months that lose a row, and those that gain one.
     vacated: frozenset[int]
     entered: frozenset[int]
 
     @property
     def touched(self) -> frozenset[int]:
+        """The months whose rows change in either way."""
         return self.vacated | self.entered
 
     def remove_from(self, table: DataFrame, key: str) -> DataFrame:
@@ -45,23 +46,29 @@ class Changes:
         return self.remove_from(stored, self.key).unionByName(self.rows)
 
 
-def find_changes(
-    stored: DataFrame, offered: DataFrame, key: str, order: Sequence[str], partition: Column
-) -> Changes:
+def find_changes(stored: DataFrame, offered: DataFrame, key: str, order: Sequence[str], month: Column) -> Changes:
     """Compare offered versions with stored records, which are unique by the integer ``key``.
 
-    Only the key, the order columns and what ``partition`` needs are read from ``stored``, and while the
-    offer is small none of it is shuffled. A version that merely ties changes nothing, so offering it
-    again is harmless.
+    Only the key, the order columns and what ``month`` needs are read from ``stored``, and while the offer
+    is small only the records that it concerns are shuffled. A version that merely ties changes nothing,
+    so offering it again is harmless.
     """
-    latest, size = checkpoint_observing(newest(offered.select(*stored.columns), [key], order), rows=F.count("*"))
-    known = stored.select(key, F.struct(*order).alias("_order"), partition.alias("_vacated"))
-    keys = Lookup(latest.select(key), size["rows"])
-    if keys.is_small:
-        known = keys.join(known, [key], "left_semi")
-    newer = latest.join(known, key, "left").where(F.isnull("_order") | (F.struct(*order) > F.col("_order")))
+    offered = offered.select(*stored.columns)
+    rivals = Lookup(offered.select(key), offered.count()).narrow(stored, [key])
+    contest = union_all([offered, rivals.select(key, *order, month.alias("_stored_in"))])
+    # Only the stored record has a ``_stored_in``, which as the last of the order columns lets it win a tie.
+    winners = contest.groupBy(key).agg(
+        _greatest(contest.columns, [*order, "_stored_in"]).alias("winner"), F.max("_stored_in").alias("_vacated")
+    )
     newer, found = checkpoint_observing(
-        newer, rows=F.count("*"), vacated=F.collect_set("_vacated"), entered=F.collect_set(partition)
+        winners.select("winner.*", "_vacated").where(F.isnull("_stored_in")),
+        rows=F.count("*"),
+        vacated=F.collect_set("_vacated"),
+        entered=F.collect_set(month),
     )
     vacated, entered = frozenset(found["vacated"]), frozenset(found["entered"])
     return Changes(newer.select(*stored.columns), found["rows"], key, vacated, entered)
+
+
+def _greatest(columns: Sequence[str], order: Sequence[str]) -> Column:
+    return F.max_by(F.struct(*columns), F.struct(*order))

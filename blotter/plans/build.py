@@ -5,166 +5,140 @@ was made from. That note is all that a later run needs to tell finished models f
 """
 
 import logging
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from blotter.models.facts import fact_month
 from blotter.models.graph import (
     ATOMIC,
     DIMENSION_OF_KEY,
-    FOREIGN_KEYS,
     LANDING_TABLE,
     MODELS,
     STAGING,
+    in_layers,
     select_models,
+    upstream,
 )
 from blotter.quality.suite import Check, checks_of, run_checks
+from blotter.session import concurrently
 from blotter.sources.store import Version
 from blotter.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-CONCURRENT_MODELS = 8
+# For some models, a cheaper way than a full rebuild to arrive at their new version.
+Shortcuts = Mapping[str, Callable[[], Version]]
 
 
-@dataclass(frozen=True)
+@dataclass
 class BuildReport:
     """The models that a build wrote or had to skip, and the checks that failed."""
 
-    written: Sequence[str]
-    failures: Mapping[Check, int]
-    skipped: Sequence[str] = ()
+    written: list[str] = field(default_factory=list)
+    skipped: list[str] = field(default_factory=list)
+    failures: dict[Check, int] = field(default_factory=dict)
 
     def failed_checks(self, model: str) -> int:
+        """How many of a model's own checks failed."""
         return sum(check.model == model for check in self.failures)
 
     def status(self, model: str) -> str:
-        return "skipped" if model in self.skipped else "failed" if self.failed_checks(model) else "ok"
+        """``skipped``, ``failed`` or ``ok``."""
+        if model in self.skipped:
+            return "skipped"
+        return "failed" if self.failed_checks(model) else "ok"
 
 
-def build(warehouse: Warehouse, selection: Iterable[str] | None = None, resume: bool = False) -> BuildReport:
-    """Write the selected models, all by default, and then check them. Failing checks stop nothing.
+def build(warehouse: Warehouse, models: Collection[str] = MODELS, resume: bool = False) -> BuildReport:
+    """Write the models and then check them. Failing checks stop nothing.
 
     With ``resume``, models that were finished from the same inputs are checked but not written again.
     """
-    models = select_models(selection)
     written = write_models(warehouse, models, resume)
-    checked = [LANDING_TABLE, *models] if STAGING in models else models
-    return BuildReport(written, run_checks(warehouse.read, checks_of(checked)))
+    return BuildReport(written, failures=check_models(warehouse, models))
 
 
-def build_gated(warehouse: Warehouse, selection: Iterable[str] | None = None) -> BuildReport:
+def build_gated(warehouse: Warehouse, models: Collection[str] = MODELS, resume: bool = False) -> BuildReport:
     """Check each model before anything reads it, and leave alone whatever depends on a failed one."""
-    models, run = select_models(selection), next_run(warehouse)
-    failures: dict[Check, int] = {}
-    unusable: set[str] = set()
-
-    def write_and_check(model: str) -> bool:
-        if unusable.intersection(MODELS[model].reads):
-            unusable.add(model)
-            return False
-        record(warehouse, model, full_version(warehouse, model), run)
-        if failed := run_checks(warehouse.read, _possible_checks(warehouse, model)):
-            failures.update(failed)
-            unusable.add(model)
-        return True
-
-    def needs(model: str) -> list[str]:
-        return [*MODELS[model].reads, *(DIMENSION_OF_KEY[key] for key in FOREIGN_KEYS.get(model, ()))]
-
-    written = for_each_model(warehouse.spark, models, write_and_check, needs)
-    return BuildReport(written, failures, [model for model in models if model not in written])
+    report, run = BuildReport(), _next_run(warehouse)
+    for layer in in_layers(models):
+        ready = [model for model in layer if not any(map(report.failed_checks, upstream(model)))]
+        report.skipped += [model for model in layer if model not in ready]
+        report.written += _write_layer(warehouse, ready, run, resume, {})
+        report.failures |= check_models(warehouse, ready)
+    return report
 
 
 def scratch_build(spark: SparkSession, data_dir: str, *models: str) -> Warehouse:
     """A scratch warehouse over a data folder with these models and their inputs, or all, written unchecked."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    write_models(warehouse, select_models([f"+{model}" for model in models] or None))
+    write_models(warehouse, select_models([f"+{model}" for model in models or MODELS]))
     return warehouse
 
 
 def write_models(
-    warehouse: Warehouse,
-    models: Sequence[str],
-    resume: bool = False,
-    shortcuts: Mapping[str, Callable[[], Version]] | None = None,
+    warehouse: Warehouse, models: Collection[str] = MODELS, resume: bool = False, shortcuts: Shortcuts | None = None
 ) -> list[str]:
-    """Write models in dependency order, and return those that had to be written.
-
-    ``shortcuts`` gives cheaper ways than a full rebuild to arrive at some of them.
-    """
-    run, shortcuts = next_run(warehouse), shortcuts or {}
-
-    def write(model: str) -> bool:
-        if resume and is_current(warehouse, model):
-            return False
-        record(warehouse, model, shortcuts[model]() if model in shortcuts else full_version(warehouse, model), run)
-        return True
+    """Write models layer by layer, and return those that had to be written."""
+    run, written = _next_run(warehouse), []
+    for layer in in_layers(models):
+        written += _write_layer(warehouse, layer, run, resume, shortcuts or {})
+    return written
 
-    return for_each_model(warehouse.spark, models, write, lambda model: MODELS[model].reads)
 
+def check_models(warehouse: Warehouse, models: Collection[str] = MODELS) -> dict[Check, int]:
+    """The failing checks of these models, and of the landing table if staging is among them.
 
-def full_version(warehouse: Warehouse, model: str) -> Version:
-    """Compute a model from its stored inputs: staging as a view, the atomic fact by month, the rest whole."""
-    rows = MODELS[model].rows(warehouse.spark, warehouse.read, warehouse.keys)
-    if model == STAGING:
-        return Version(rows.schema, {})
-    return warehouse.write(model, rows, fact_month() if model == ATOMIC else None)
-
-
-def record(warehouse: Warehouse, model: str, version: Version, run: int) -> None:
-    """Commit a model's new version as made from the current inputs."""
-    warehouse.commit({model: replace(version, notes={"run": run, "inputs": _input_ids(warehouse, model)})})
-    log.info("wrote %s", model)
+    A relationship to a dimension that has never been built cannot be checked and is passed over.
+    """
+    possible = [
+        check
+        for check in checks_of([LANDING_TABLE, *models] if STAGING in models else models)
+        if check.check_name != "relationships" or DIMENSION_OF_KEY[check.column_name] in warehouse.tables
+    ]
+    failures = run_checks(warehouse, possible)
+    log.info("%d of %d checks pass", len(possible) - len(failures), len(possible))
+    return failures
 
 
 def is_current(warehouse: Warehouse, model: str) -> bool:
-    """Whether the stored model was made from the versions of its inputs that are current now."""
-    stored = warehouse.tables.get(model)
-    return stored is not None and stored.notes.get("inputs") == _input_ids(warehouse, model)
+    """Whether the stored model, and all that it reads, was made from the landing table as it is now."""
+    inputs = [name for name in MODELS[model].reads if name in MODELS]
+    return (
+        model in warehouse.tables
+        and all(is_current(warehouse, name) for name in inputs)
+        and warehouse.version(model).notes.get("inputs") == _input_ids(warehouse, model)
+    )
 
 
-def next_run(warehouse: Warehouse) -> int:
-    """Runs that write a model are numbered from 1."""
-    return 1 + max((version.notes.get("run", 0) for version in warehouse.tables.values()), default=0)
+def _write_layer(
+    warehouse: Warehouse, layer: Sequence[str], run: int, resume: bool, shortcuts: Shortcuts
+) -> list[str]:
+    def write(model: str) -> None:
+        version = shortcuts[model]() if model in shortcuts else _full_version(warehouse, model)
+        warehouse.commit({model: replace(version, notes={"run": run, "inputs": _input_ids(warehouse, model)})})
+        log.info("wrote %s", model)
 
+    due = [model for model in layer if not (resume and is_current(warehouse, model))]
+    concurrently(warehouse.spark, [partial(write, model) for model in due])
+    return due
 
-def for_each_model(
-    spark: SparkSession,
-    models: Sequence[str],
-    work: Callable[[str], bool],
-    needs: Callable[[str], Collection[str]] = lambda model: (),
-) -> list[str]:
-    """Submit independent models to Spark side by side; return those for which ``work`` was true.
 
-    After an error, models that do not need the broken one still finish before it is raised.
-    """
-    started: dict[str, Future] = {}
+def _full_version(warehouse: Warehouse, model: str) -> Version:
+    """Compute a model from its stored inputs: staging as a view, the atomic fact by period, the rest whole."""
+    rows = MODELS[model].rows(warehouse.spark, warehouse.read, warehouse.keys)
+    if model == STAGING:
+        return Version(rows.schema)
+    return warehouse.write(model, rows, fact_month() if model == ATOMIC else None)
 
-    def when_ready(model: str) -> bool:
-        for needed in needs(model):
-            if needed in models:
-                started[needed].result()
-        return work(model)
 
-    with ThreadPoolExecutor(CONCURRENT_MODELS) as pool:
-        for model in models:
-            started[model] = pool.submit(inheritable_thread_target(spark)(when_ready), model)
-    return [model for model in models if started[model].result()]
+def _next_run(warehouse: Warehouse) -> int:
+    """Runs that write a model are numbered from 1."""
+    return 1 + max((version.notes.get("run", 0) for version in warehouse.tables.values()), default=0)
 
 
 def _input_ids(warehouse: Warehouse, model: str) -> dict[str, str]:
     return {name: warehouse.version(name).id for name in MODELS[model].reads}
-
-
-def _possible_checks(warehouse: Warehouse, model: str) -> list[Check]:
-    """A relationship cannot be checked against a dimension that has never been built."""
-    return [
-        check
-        for check in checks_of([model])
-        if check.check_name != "relationships" or DIMENSION_OF_KEY[check.column_name] in warehouse.tables
-    ]

@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from blotter.functions.calendar import month_key
 from blotter.models.graph import LANDING_TABLE
 from blotter.operators.versions import Changes, find_changes
-from blotter.schemas import MERGED_LANDING
+from blotter.schemas import VERSION_ORDER, with_message_column
 from blotter.sources.store import TableStore
 
-# The later change at the source wins, then the later message. A loaded row has no message and loses ties.
-VERSION_ORDER = ("updated_on", "update_id")
 UNDATED = 0
 
 
@@ -23,24 +21,24 @@ def landing_month() -> Column:
 
 def merged(landing: DataFrame, feed: DataFrame) -> DataFrame:
     """The landing rows as they would be after a merge, without storing them."""
-    if "update_id" not in landing.columns:
-        landing = landing.withColumn("update_id", F.lit(None).cast("long"))
+    landing = landing.to(with_message_column(landing.schema))
     return _changes(landing, feed).apply_to(landing)
 
 
 def merge_feed(store: TableStore, feed: DataFrame, table: str = LANDING_TABLE) -> Changes:
     """Keep the newest version of each id in the stored landing table, in one commit.
 
-    The first merge that replaces a row files the table by month. From then on a merge rewrites only the
-    months in which it replaces one. Messages may be repeated, out of order or merged again.
+    The first merge that replaces a row files the table by period. From then on a merge rewrites only the
+    periods in which it replaces one. Messages may be repeated, out of order or merged again.
     """
-    stored = replace(store.version(table), schema=MERGED_LANDING)
+    stored = store.version(table)
+    stored = replace(stored, schema=with_message_column(stored.schema))
     changes = _changes(store.scan(stored), feed)
     if changes.count:
-        stored = store.revise(table, stored, landing_month(), changes.vacated, changes.apply_to)
+        stored = store.revise(table, stored.during(changes.vacated), changes.apply_to, landing_month())
     store.commit({table: stored})
     return changes
 
 
 def _changes(landing: DataFrame, feed: DataFrame) -> Changes:
-    return find_changes(landing, feed, "id", VERSION_ORDER, landing_month())
+    return find_changes(landing, feed.to(landing.schema), "id", VERSION_ORDER, landing_month())

@@ -1,14 +1,15 @@
 """Halving the width of every hash key: from 32 hexadecimal digits to the 16 bytes that they spell."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import functions as F
 
 from blotter.functions.keys import COMPACT_KEYS, HASH_KEY_COLUMNS, rekey
 from blotter.models.facts import fact_month
 from blotter.models.graph import ATOMIC, MARTS
-from blotter.plans.build import for_each_model
 from blotter.quality.suite import CHECKS, run_checks
+from blotter.session import concurrently
 from blotter.warehouse import Warehouse
 
 
@@ -24,20 +25,16 @@ def compact_keys(warehouse: Warehouse) -> list[str]:
     """
     if warehouse.keys is COMPACT_KEYS:
         return []
+    keyed = [name for name in MARTS if set(warehouse.version(name).schema.names) & set(HASH_KEY_COLUMNS)]
+    with warehouse.transaction():
+        concurrently(warehouse.spark, [partial(_migrate, warehouse, name) for name in keyed])
+        if broken := run_checks(warehouse, [check for check in CHECKS if check.check_name == "relationships"]):
+            raise BrokenRelationshipsError(f"rebuild the warehouse first; these fail: {', '.join(map(str, broken))}")
+    return keyed
 
-    def migrate(name: str) -> bool:
-        old = warehouse.version(name)
-        if not set(old.schema.names).intersection(HASH_KEY_COLUMNS):
-            return False
-        rows = rekey(warehouse.scan(old), F.unhex)
-        new = warehouse.write(name, rows, fact_month() if name == ATOMIC else None, gather=False)
-        # The contents are the same as before, so whatever was built from them stays current.
-        warehouse.commit({name: replace(new, id=old.id, notes=old.notes)})
-        return True
 
-    with warehouse.transaction():
-        migrated = for_each_model(warehouse.spark, MARTS, migrate)
-        relationships = [check for check in CHECKS if check.check_name == "relationships"]
-        if broken := run_checks(warehouse.read, relationships):
-            raise BrokenRelationshipsError(f"rebuild the warehouse first; these keys have orphans: {broken}")
-    return migrated
+def _migrate(warehouse: Warehouse, mart: str) -> None:
+    old = warehouse.version(mart)
+    new = warehouse.write(mart, rekey(warehouse.scan(old), F.unhex), fact_month() if mart == ATOMIC else None)
+    # The contents are the same as before, so whatever was built from them stays current.
+    warehouse.commit({mart: replace(new, id=old.id, notes=old.notes)})

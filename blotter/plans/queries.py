@@ -7,15 +7,26 @@ from pyspark.sql import functions as F
 
 from blotter.analysis.measures import aggregate
 from blotter.analysis.rates import monthly_arrest_rates
-from blotter.analysis.star import DerivedStar, StoredStar
-from blotter.ingest.queries import replay_archive
+from blotter.ingest.archive import Archive
 from blotter.models.facts import COUNTS
-from blotter.models.graph import AREA, ATOMIC, CUMULATIVE, FOREIGN_KEYS, LANDING_TABLE, MARTS, MODELS, MONTHLY
+from blotter.models.graph import (
+    AREA,
+    ATOMIC,
+    CUMULATIVE,
+    FOREIGN_KEYS,
+    LANDING_TABLE,
+    MARTS,
+    MODELS,
+    MONTHLY,
+    STAGING,
+    select_models,
+)
 from blotter.models.staging import stg_crimes
+from blotter.models.star import DerivedStar, StoredStar
 from blotter.operators.combine import row_counts
 from blotter.operators.lookup import lookup
-from blotter.plans.build import build, build_gated, scratch_build
-from blotter.plans.deliver import publish, read_extract, write_extract
+from blotter.plans.build import build, build_gated, scratch_build, write_models
+from blotter.plans.deliver import desktop_sample, publish, read_extract, write_extract
 from blotter.plans.merge import merge_feed, merged
 from blotter.plans.migrate import compact_keys
 from blotter.plans.refresh import refresh
@@ -24,22 +35,24 @@ from blotter.sources.jdbc import Database
 from blotter.sources.scratch import checkpoint, scratch_folder
 from blotter.sources.store import TableStore
 from blotter.sources.tables import literal_table, read_source
-from blotter.warehouse import Warehouse
+from blotter.warehouse import DEFAULT_NAMESPACES, Warehouse
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing table, read from the catalog by its declared name."""
-    return spark.table(Warehouse.scratch(spark, data_dir).catalog_name(LANDING_TABLE))
+    return spark.table(Warehouse.scratch(spark, data_dir, listed=True).catalog_name(LANDING_TABLE))
 
 
 def materialize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The atomic fact as the catalog gives it, once staging is published as a view and the fact as a table."""
-    return spark.table(scratch_build(spark, data_dir, ATOMIC).catalog_name(ATOMIC))
+    warehouse = Warehouse.scratch(spark, data_dir, listed=True)
+    write_models(warehouse, [STAGING, ATOMIC])
+    return spark.table(warehouse.catalog_name(ATOMIC))
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and check everything, and describe each model as the catalog then lists it."""
-    warehouse = Warehouse.scratch(spark, data_dir)
+    warehouse = Warehouse.scratch(spark, data_dir, listed=True)
     report = build(warehouse)
     counts = row_counts({model: spark.table(warehouse.catalog_name(model)) for model in MODELS})
     rows = []
@@ -68,16 +81,16 @@ def build_selected_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """After merging the feed, rebuild only the cumulative snapshot and what it reads; size every mart."""
     warehouse = scratch_build(spark, data_dir)
     merge_feed(warehouse, read_source(spark, data_dir, "crime_updates"))
-    report = build(warehouse, [f"+{CUMULATIVE}"])
+    report = build(warehouse, select_models([f"+{CUMULATIVE}"]))
     rows = [(mart, mart in report.written, count) for mart, count in _stored_counts(warehouse, MARTS).items()]
     return literal_table(spark, rows, "model string, rebuilt boolean, row_count bigint")
 
 
 def export_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """From CSV files to checked marts, and from those the monthly arrest rate of each category."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.scratch(spark, listed=True)
     warehouse.create_landing()
-    replay_archive(warehouse, data_dir)
+    Archive.of(spark, data_dir).replay(warehouse)
     build(warehouse)
     return monthly_arrest_rates(StoredStar(warehouse))
 
@@ -126,6 +139,11 @@ def bi_flat_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_extract(target)
 
 
+def stratified_bi_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A hundred weighted incidents of each year and category."""
+    return desktop_sample(DerivedStar.of(spark, data_dir))
+
+
 def publish_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the area snapshot and its dimensions twice, and read the fact back with its category names.
 
@@ -134,9 +152,9 @@ def publish_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     database = Database.from_settings(spark) or Database.in_process(spark, "blotter")
     marts = [AREA, "dim_month", "dim_community_area", "dim_crime_category"]
     warehouse = scratch_build(spark, data_dir, *marts)
+    schema = DEFAULT_NAMESPACES.marts
     for _ in range(2):
-        publish(warehouse, database, marts)
-    schema = warehouse.namespaces.marts
+        publish(warehouse, database, schema, marts)
     fact = database.read_table(schema, AREA, split_on="month_key")
     named = lookup(fact, database.read_table(schema, "dim_crime_category"), ["crime_category_key"])
     return checkpoint(named.select(*FOREIGN_KEYS[AREA], "primary_type", *COUNTS))

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.models import facts
-from blotter.models.graph import AREA, ATOMIC, FOREIGN_KEYS, MODELS, MONTHLY
+from blotter.models.facts import fact_month, fct_crimes
+from blotter.models.graph import AREA, ATOMIC, MODELS, MONTHLY, ROLLUPS
 from blotter.models.staging import stg_crimes
 from blotter.operators.versions import Changes
 from blotter.plans.build import write_models
@@ -33,12 +33,11 @@ class RefreshReport:
 def refresh(warehouse: Warehouse, feed: DataFrame) -> RefreshReport:
     """Merge the feed and bring every mart up to date with it, all in one commit.
 
-    The landing table, the atomic fact and the two monthly snapshots are recomputed only for touched
-    months. Dimensions and all-time rollups are rebuilt from narrow scans, because a correction can
-    take away a member's last incident.
+    The landing table and the atomic fact are rewritten only in the periods that lose a row, and the two
+    monthly snapshots are recomputed only for touched months. Dimensions and all-time rollups are rebuilt
+    from narrow scans, because a correction can take away a member's last incident.
     """
-    models = list(MODELS)
-    write_models(warehouse, models, resume=True)
+    write_models(warehouse, resume=True)
     old_types = warehouse.read("dim_crime_type")
     with warehouse.transaction():
         changes = merge_feed(warehouse, feed)
@@ -48,24 +47,18 @@ def refresh(warehouse: Warehouse, feed: DataFrame) -> RefreshReport:
             MONTHLY: lambda: _recompute_months(warehouse, MONTHLY, months),
             AREA: lambda: _recompute_months(warehouse, AREA, months | _recategorised_months(warehouse, old_types)),
         }
-        write_models(warehouse, models, resume=True, shortcuts=shortcuts)
-
-    rollups = {name: warehouse.read(name) for name in FOREIGN_KEYS if name != ATOMIC}
-    differences = {}
-    for name, rollup_crimes, atomic_crimes in unreconciled(rollups, warehouse.read(ATOMIC)).collect():
-        log.info("%s accounts for %d of %d incidents", name, rollup_crimes, atomic_crimes)
-        differences[name] = rollup_crimes - atomic_crimes
-    return RefreshReport(changes.count, months, differences)
+        write_models(warehouse, resume=True, shortcuts=shortcuts)
+    return RefreshReport(changes.count, months, _differences(warehouse))
 
 
 def revise_fact(warehouse: Warehouse, changes: Changes) -> Version:
     """The atomic fact with changed incidents replaced, new ones added and those that lost their date gone."""
-    new_rows = facts.fct_crimes(stg_crimes(changes.rows), keys=warehouse.keys)
+    new_rows = fct_crimes(stg_crimes(changes.rows), keys=warehouse.keys)
 
     def edit(old_rows: DataFrame) -> DataFrame:
         return changes.remove_from(old_rows, "crime_id").unionByName(new_rows)
 
-    return warehouse.revise(ATOMIC, warehouse.version(ATOMIC), facts.fact_month(), changes.vacated, edit)
+    return warehouse.revise(ATOMIC, warehouse.version(ATOMIC).during(changes.vacated), edit, fact_month())
 
 
 def replace_months(snapshot: DataFrame, months: Collection[int], recomputed: DataFrame) -> DataFrame:
@@ -74,7 +67,7 @@ def replace_months(snapshot: DataFrame, months: Collection[int], recomputed: Dat
 
 
 def _recompute_months(warehouse: Warehouse, snapshot: str, months: Collection[int]) -> Version:
-    incidents = warehouse.scan(warehouse.version(ATOMIC).only(months))
+    incidents = warehouse.scan(warehouse.version(ATOMIC).during(months)).where(fact_month().isin(*months))
 
     def read(name: str) -> DataFrame:
         return incidents if name == ATOMIC else warehouse.read(name)
@@ -89,3 +82,12 @@ def _recategorised_months(warehouse: Warehouse, old_types: DataFrame) -> set[int
     moved = changes.where(~F.col("primary_type").eqNullSafe(F.col("old_primary_type")))
     cells = warehouse.read(MONTHLY).join(moved, "crime_type_key", "left_semi")
     return set(cells.agg(F.collect_set("month_key")).first()[0])
+
+
+def _differences(warehouse: Warehouse) -> dict[str, int]:
+    rollups = {name: warehouse.read(name) for name in ROLLUPS}
+    differences = {}
+    for name, rollup_crimes, atomic_crimes in unreconciled(rollups, warehouse.read(ATOMIC)).collect():
+        log.info("%s accounts for %d of %d incidents", name, rollup_crimes, atomic_crimes)
+        differences[name] = rollup_crimes - atomic_crimes
+    return differences

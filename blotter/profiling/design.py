@@ -9,6 +9,8 @@ from blotter.functions.calendar import time_key
 from blotter.functions.keys import UNASSIGNED_AREA
 from blotter.functions.numeric import total
 from blotter.models.dimensions import ZONES, is_current_label, label_usage
+from blotter.models.graph import ATOMIC
+from blotter.models.star import Star
 
 CANDIDATE_GRAINS = {
     "location": ZONES,
@@ -50,7 +52,8 @@ def coordinate_redundancy(staged: DataFrame) -> DataFrame:
     def lacks(pair: Sequence[str]) -> Column:
         return F.isnull(pair[0]) | F.isnull(pair[1])
 
-    missing = {"xy_missing": lacks(feet), "degree_missing": lacks(degrees), "both_missing": lacks(feet) & lacks(degrees)}
+    no_feet, no_degrees = lacks(feet), lacks(degrees)
+    missing = {"xy_missing": no_feet, "degree_missing": no_degrees, "both_missing": no_feet & no_degrees}
     distinct = {"xy_pairs": feet, "degree_pairs": degrees, "joint_pairs": feet + degrees}
     counts = (
         staged.groupBy(*feet, *degrees)
@@ -65,7 +68,7 @@ def coordinate_redundancy(staged: DataFrame) -> DataFrame:
     return counts.withColumn("is_redundant", agree)
 
 
-def grain_sizes(incidents: DataFrame, grains: Mapping[str, Sequence[str]]) -> DataFrame:
+def grain_sizes(star: Star, grains: Mapping[str, Sequence[str]] = CANDIDATE_GRAINS) -> DataFrame:
     """The rows that a table of each grain would have, and how many times fewer than the incidents that is."""
     columns = list(dict.fromkeys(column for grain in grains.values() for column in grain))
 
@@ -73,8 +76,10 @@ def grain_sizes(incidents: DataFrame, grains: Mapping[str, Sequence[str]]) -> Da
         return sum(1 << bit for bit, column in enumerate(reversed(columns)) if column not in grain)
 
     sets = {grouping_id(grain): list(grain) for grain in grains.values()}
-    cells = incidents.groupingSets(list(sets.values()), *columns).agg(
-        F.grouping_id().alias("grain_id"), F.count("*").alias("crimes")
+    cells = (
+        star.labelled(ATOMIC, columns)
+        .groupingSets(list(sets.values()), *columns)
+        .agg(F.grouping_id().alias("grain_id"), F.count("*").alias("crimes"))
     )
     sizes = cells.agg(
         (F.sum("crimes") / len(sets)).alias("incidents"),

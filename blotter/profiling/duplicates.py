@@ -1,10 +1,9 @@
 """Records that describe the same event."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.operators.combine import union_all
 from blotter.operators.components import lowest_connected
 from blotter.operators.lookup import lookup
 from blotter.sources.scratch import checkpoint
@@ -19,7 +18,9 @@ def duplicate_groups(staged: DataFrame) -> DataFrame:
     Incidents that share a value are never paired up. Each points to the lowest id that has the value,
     and only the incidents that point to two different ids become edges of the graph.
     """
-    clues = staged.select("crime_id", F.explode(F.array(*map(_clue, SAME_EVENT))).alias("clue")).dropna()
+    clues = union_all(staged.select("crime_id", *columns).dropna() for columns in SAME_EVENT)
+    # Structs match even where their fields are null, as those of the other kind of link are.
+    clues = clues.select("crime_id", F.struct(*clues.columns[1:]).alias("clue"))
     shared = (
         clues.groupBy("clue")
         .agg(F.min("crime_id").alias("first_id"), F.count("*").alias("reports"))
@@ -35,9 +36,3 @@ def duplicate_groups(staged: DataFrame) -> DataFrame:
     members = grouped.select("crime_id", F.coalesce("root", "node").alias("group_id"))
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return lookup(members, sizes, ["group_id"], "inner").select("crime_id", "group_id", "group_size")
-
-
-def _clue(columns: Sequence[str]) -> Column:
-    """The columns as one text, each behind its length so that no two combinations read alike."""
-    texts = [F.col(column).cast("string") for column in columns]
-    return F.concat(*[part for text in texts for part in (F.octet_length(text).cast("string"), F.lit(":"), text)])

@@ -2,11 +2,12 @@
 
 from itertools import permutations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.models.dimensions import ZONES
-from blotter.operators.combine import one_row_each
+from blotter.operators.combine import melt
+from blotter.schemas import TEXT_LIMITS
 
 
 def geography_overlap(staged: DataFrame) -> DataFrame:
@@ -34,24 +35,17 @@ def geography_overlap(staged: DataFrame) -> DataFrame:
 
 def boundary_drift(staged: DataFrame) -> DataFrame:
     """For each geography and year, how many blocks lie mostly in another zone than the year before."""
-    types = dict(staged.dtypes)
-    # One type for all four, in which numbers still sort by size and text by code point.
-    zones = {
-        zone: F.struct(F.lit(0).alias("number"), F.col(zone).alias("text"))
-        if types[zone] == "string"
-        else F.struct(F.col(zone).cast("int").alias("number"), F.lit("").alias("text"))
-        for zone in ZONES
-    }
+    zones = {zone: F.col(zone) if zone in TEXT_LIMITS else _sortable_text(F.col(zone)) for zone in ZONES}
+    placed = staged.where(F.isnotnull("block")).groupBy("block", F.year("crime_date").alias("year"), *ZONES).count()
     years = Window.partitionBy("block", "geography").orderBy("year")
     return (
-        staged.select("block", F.year("crime_date").alias("year"), one_row_each(zones, "geography", "zone"))
-        .select("block", "geography", "year", "zone.*")
-        .dropna()
-        .groupBy("block", "geography", "year", "number", "text")
-        .count()
+        melt(placed, ["block", "year", "count"], zones, "geography", "zone")
+        .where(F.isnotnull("zone"))
         .repartition("block", "geography")
+        .groupBy("block", "geography", "year", "zone")
+        .agg(F.sum("count").alias("count"))
         .groupBy("block", "geography", "year")
-        .agg(F.min_by(F.struct("number", "text"), F.struct(-F.col("count"), "number", "text")).alias("zone"))
+        .agg(F.min(F.struct(-F.col("count"), "zone"))["zone"].alias("zone"))
         .withColumns({"year_before": F.lag("year").over(years), "zone_before": F.lag("zone").over(years)})
         .where(F.col("year_before") == F.col("year") - 1)
         .groupBy("geography", "year")
@@ -61,3 +55,8 @@ def boundary_drift(staged: DataFrame) -> DataFrame:
         )
         .withColumn("changed_share", F.col("blocks_changed") / F.col("blocks_compared"))
     )
+
+
+def _sortable_text(smallint: Column) -> Column:
+    """A number as text that sorts by size, so that numbered and named zones can share one column."""
+    return F.lpad((smallint.cast("int") + 2**15).cast("string"), 5, "0")

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.analysis.star import DerivedStar
 from blotter.models.graph import ATOMIC
 from blotter.models.queries import stg_crimes
+from blotter.models.star import DerivedStar
 from blotter.profiling import design, duplicates, geography, sketches
 from blotter.sources.scratch import spill
 from blotter.sources.tables import read_source
@@ -27,8 +27,7 @@ def coordinate_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grain_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of six candidate dimensions and rollups."""
-    attributes = {attribute for grain in design.CANDIDATE_GRAINS.values() for attribute in grain}
-    return design.grain_sizes(DerivedStar.of(spark, data_dir).labelled(ATOMIC, attributes), design.CANDIDATE_GRAINS)
+    return design.grain_sizes(DerivedStar.of(spark, data_dir))
 
 
 def geography_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

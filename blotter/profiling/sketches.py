@@ -1,17 +1,23 @@
 """Approximate profiles. Each shuffles summaries of bounded size instead of the values themselves."""
 
-from pyspark.sql import Column, DataFrame
+from itertools import starmap
+
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from blotter.analysis.star import Star
 from blotter.functions.calendar import seconds_between
+from blotter.functions.numeric import total
 from blotter.models.facts import fact_month
 from blotter.models.graph import ATOMIC
+from blotter.models.star import Star
 
 # 2^13 registers: at most 8 KB per sketch, and a standard error of about 1.2%.
 SKETCH_BITS = 13
 LAG_PERCENTILES = (50, 90, 99)
-QUANTILE_ACCURACY = 10_000
+# A quantile's rank is off by at most one in this many rows.
+QUANTILE_ACCURACY = 2_000
+# Where all tasks sketch the same few groups, their sketches are merged in this many lots before the last merge.
+MERGE_LOTS = 512
 
 
 def block_sketches(fact: DataFrame) -> DataFrame:
@@ -38,18 +44,26 @@ def distinct_blocks(star: Star, sketches: DataFrame) -> DataFrame:
 
 def column_profile(table: DataFrame) -> DataFrame:
     """Each column's exact numbers of filled and null rows and its estimated distinct values, in one pass."""
+    columns = list(enumerate(table.columns))
+
+    def sketch(column: str) -> Column:
+        return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), SKETCH_BITS + 1)
 
-    def profile(column: str) -> Column:
-        filled = F.count(column)
-        sketch = F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), SKETCH_BITS + 1)
+    def profile(position: int, column: str) -> Column:
+        filled = total(f"filled_{position}")
         return F.struct(
             F.lit(column).alias("column_name"),
             filled.alias("filled_rows"),
-            (F.count("*") - filled).alias("null_rows"),
-            F.least(F.hll_sketch_estimate(sketch), filled).alias("distinct_values"),
+            (total("rows") - filled).alias("null_rows"),
+            F.least(F.hll_sketch_estimate(F.hll_union_agg(f"sketch_{position}")), filled).alias("distinct_values"),
         )
 
-    return table.agg(F.array(*map(profile, table.columns)).alias("columns")).select(F.inline("columns"))
+    lots = _in_lots(table).agg(
+        F.count("*").alias("rows"),
+        *[F.count(column).alias(f"filled_{position}") for position, column in columns],
+        *[sketch(column).alias(f"sketch_{position}") for position, column in columns],
+    )
+    return lots.agg(F.array(*starmap(profile, columns)).alias("columns")).select(F.inline("columns"))
 
 
 def update_lag_quantiles(landing: DataFrame) -> DataFrame:
@@ -72,13 +86,18 @@ def heavy_blocks(star: Star, share: float = 0.01) -> DataFrame:
     to be off by a quarter of ``share``, and the line is drawn midway between the two bounds.
     """
     counters = round(4 * 3.5 / share)
-    top = F.expr(f"approx_top_k(block, {round(2 / share)}, {counters})")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {round(2 / share)})")
     incidents = star.labelled(ATOMIC, ["primary_type", "block"], coded_only=True)
     return (
-        incidents.where(F.isnotnull("primary_type") & F.isnotnull("block"))
+        _in_lots(incidents.select("primary_type", "block").dropna(), "primary_type")
+        .agg(F.count("*").alias("crimes"), F.expr(f"approx_top_k_accumulate(block, {counters})").alias("sketch"))
         .groupBy("primary_type")
-        .agg(F.count("*").alias("category_crimes"), top.alias("top"))
+        .agg(F.sum("crimes").alias("category_crimes"), top.alias("top"))
         .select("primary_type", "category_crimes", F.inline("top").alias("block", "estimated_crimes"))
         .where(F.col("estimated_crimes") >= 0.75 * share * F.col("category_crimes"))
         .select("primary_type", "block", "category_crimes", "estimated_crimes")
     )
+
+
+def _in_lots(rows: DataFrame, *by: str) -> GroupedData:
+    return rows.withColumn("_lot", F.spark_partition_id() % MERGE_LOTS).groupBy(*by, "_lot")

@@ -3,24 +3,24 @@
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.numeric import total
-from blotter.operators.combine import one_row_each, side_by_side, union_all
+from blotter.operators.combine import melt, side_by_side, union_all
 
 # Shares are rounded to six places one by one, so their sum may miss 1 by a little.
 SHARE_TOLERANCE = Decimal("0.0001")
 
 
-def column_values(columns: Sequence[str], value: str) -> Column:
+def column_values(table: DataFrame, columns: Sequence[str], value: str, *kept: str) -> DataFrame:
     """Several columns as rows of ``column_name`` and text, so that one scan and one shuffle check them all."""
-    return one_row_each({name: F.col(name).cast("string") for name in columns}, "column_name", value)
+    return melt(table, kept, {name: F.col(name).cast("string") for name in columns}, "column_name", value)
 
 
 def repeated_values(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each column on its own, the non-null values that occur in ``n`` > 1 rows."""
-    values = table.select(column_values(columns, "repeated_value")).dropna()
+    values = column_values(table, columns, "repeated_value").dropna()
     return repeated_grain(values, values.columns)
 
 
@@ -42,12 +42,12 @@ def orphaned_keys(fact: DataFrame, dimensions: Mapping[str, DataFrame], identifi
     ``dimensions`` maps each key column to its dimension. Keys are counted before they are looked up.
     """
     used = (
-        fact.select(column_values(list(dimensions), "key_value"), identifier)
+        column_values(fact, list(dimensions), "key_value", identifier)
         .dropna(subset=["key_value"])
         .groupBy("column_name", "key_value")
         .agg(F.count("*").alias("orphan_rows"), F.min(identifier).alias(f"first_{identifier}"))
     )
-    known = union_all(dimension.select(column_values([key], "key_value")) for key, dimension in dimensions.items())
+    known = union_all(column_values(dimension, [key], "key_value") for key, dimension in dimensions.items())
     return used.join(known, known.columns, "left_anti")
 
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.analysis.star import DerivedStar
 from blotter.functions.keys import HASH_KEY_COLUMNS, HEX_KEYS, rekey
 from blotter.models.graph import (
     AREA,
@@ -16,6 +15,7 @@ from blotter.models.graph import (
     LANDING_TABLE,
     MONTHLY,
 )
+from blotter.models.star import DerivedStar
 from blotter.operators.combine import union_all
 from blotter.plans.build import scratch_build
 from blotter.plans.merge import merged
@@ -25,7 +25,7 @@ from blotter.sources.tables import read_source
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse and count the failures of each of its 74 checks."""
-    return suite.quality_report(scratch_build(spark, data_dir).read)
+    return suite.quality_report(scratch_build(spark, data_dir))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

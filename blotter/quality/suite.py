@@ -1,10 +1,11 @@
-"""The 74 checks of the warehouse, run as one Spark job rather than one query each."""
+"""The 74 checks of the warehouse. They share their scans instead of running as one query each."""
 
 from collections import defaultdict
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.numeric import total
@@ -20,12 +21,14 @@ from blotter.models.graph import (
     MONTHLY,
     STAGING,
 )
-from blotter.operators.combine import one_row_each, union_all
+from blotter.operators.combine import union_all
+from blotter.operators.counting import count_ids
+from blotter.operators.lookup import lookup
 from blotter.quality import checks
+from blotter.session import concurrently
+from blotter.sources.store import TableStore
 from blotter.sources.tables import literal_table
 
-Reader = Callable[[str], DataFrame]
-
 
 class Check(NamedTuple):
     """One check; its column is ``*`` if it concerns the whole table."""
@@ -34,6 +37,9 @@ class Check(NamedTuple):
     check_name: str
     column_name: str = "*"
 
+    def __str__(self) -> str:
+        return f"{self.check_name} on {self.model}.{self.column_name}"
+
 
 _ROW_IDS = [(LANDING_TABLE, "id"), (STAGING, "crime_id"), (ATOMIC, "crime_id")]
 _MEMBER_IDS = [
@@ -57,92 +63,115 @@ CHECKS = (
     Check(CUMULATIVE, "grand_total"),
 )
 
-_VIOLATIONS: dict[str, Callable[[Reader], DataFrame]] = {
-    "grain": lambda read: checks.repeated_grain(read(MONTHLY), FOREIGN_KEYS[MONTHLY]),
-    "shares": lambda read: checks.unbalanced_shares(read(BLOCK_PROFILE)),
-    "grand_total": lambda read: checks.cumulative_mismatches(read(CUMULATIVE), read(ATOMIC)),
-}
-
 
 def checks_of(models: Collection[str]) -> list[Check]:
     """The checks that belong to these models."""
     return [check for check in CHECKS if check.model in models]
 
 
-def quality_report(read: Reader, selected: Sequence[Check] = CHECKS) -> DataFrame:
-    """One row per check with its number of ``failures``, over the tables that ``read`` gives by name."""
-    found = union_all([*_column_failures(read, selected), *_table_failures(read, selected)])
-    declared = literal_table(found.sparkSession, selected, "model string, check_name string, column_name string")
-    return (
-        union_all([declared.withColumn("is_selected", F.lit(True)), found])
-        .groupBy(*Check._fields)
-        .agg(total("failures").alias("failures"), F.max("is_selected").alias("is_selected"))
-        .where("is_selected")
-        .drop("is_selected")
-    )
+def violations(store: TableStore, check: Check) -> DataFrame:
+    """One row for each failure of a check, for finding out what went wrong."""
+    table, column = store.read(check.model), check.column_name
+    match check.check_name:
+        case "not_null":
+            return table.where(F.isnull(column))
+        case "unique":
+            return checks.repeated_grain(table.where(F.isnotnull(column)), [column])
+        case "relationships":
+            members = store.read(DIMENSION_OF_KEY[column]).select(column)
+            return lookup(table.where(F.isnotnull(column)), members, [column], "left_anti")
+        case "reconciles":
+            return checks.unreconciled({check.model: table}, store.read(ATOMIC))
+        case "grain":
+            return checks.repeated_grain(table, FOREIGN_KEYS[check.model])
+        case "shares":
+            return checks.unbalanced_shares(table)
+        case "grand_total":
+            return checks.cumulative_mismatches(table, store.read(ATOMIC))
+    raise LookupError(f"there is no check {check.check_name}")
+
+
+def run_checks(store: TableStore, selected: Sequence[Check] = CHECKS) -> dict[Check, int]:
+    """The checks that fail, with their numbers of ``violations``."""
+    groups, jobs = defaultdict(list), []
+    for check in selected:
+        if shared_pass := _shared_pass(check):
+            groups[shared_pass].append(check)
+        else:
+            jobs.append(partial(_check_alone, store, check))
+    jobs = [partial(shared_pass, store, group) for shared_pass, group in groups.items()] + jobs
+    failures = {check: count for found in concurrently(store.spark, jobs) for check, count in found.items()}
+    return {check: failures[check] for check in selected if failures.get(check)}
 
 
-def run_checks(read: Reader, selected: Sequence[Check] = CHECKS) -> dict[Check, int]:
-    """The checks that fail, with their numbers of failures."""
-    if not selected:
-        return {}
-    report = quality_report(read, selected).collect()
-    return {Check(*check): failures for *check, failures in sorted(report) if failures}
-
-
-def _column_failures(read: Reader, selected: Sequence[Check]) -> Iterator[DataFrame]:
-    """Count every checked column's values; nulls, repeats and orphans can all be read off those counts.
-
-    Row ids are counted apart, as numbers: no two are alike, so they would only crowd the keys out of
-    the partial aggregation.
-    """
-    columns = {(check.model, check.column_name) for check in selected if check.column_name != "*"}
-    foreign_keys = {check.column_name for check in selected if check.check_name == "relationships"}
-    columns |= {(DIMENSION_OF_KEY[key], key) for key in foreign_keys}
-    row_ids, others = [], defaultdict(dict)
-    for model, column in sorted(columns):
-        if (model, column) in _ROW_IDS:
-            row_ids.append(read(model).select(F.lit(_ROW_IDS.index((model, column))), column))
-        elif (model, column) in _MEMBER_IDS + _FACT_KEYS:
-            others[model][column] = F.col(column).cast("string")
-        else:
-            others[model][column] = F.when(F.isnotnull(column), "filled")
-
-    if row_ids:
-        counts = union_all(ids.toDF("source", "value") for ids in row_ids).groupBy("source", "value").count()
-        model, column = (F.get(F.array(*map(F.lit, names)), "source") for names in zip(*_ROW_IDS))
-        suspects = counts.where(F.isnull("value") | (F.col("count") > 1))
-        yield _summarise(suspects.withColumns({"model": model, "column_name": column, "is_known": F.lit(True)}))
-    if others:
-        values = union_all(
-            read(model).select(F.lit(model).alias("model"), one_row_each(texts, "column_name", "value"))
-            for model, texts in others.items()
+def quality_report(store: TableStore, selected: Sequence[Check] = CHECKS) -> DataFrame:
+    """One row per check with its number of ``failures``, 0 if it passes."""
+    failures = run_checks(store, selected)
+    rows = [(*check, failures.get(check, 0)) for check in selected]
+    return literal_table(store.spark, rows, "model string, check_name string, column_name string, failures bigint")
+
+
+def _shared_pass(check: Check) -> Callable[[TableStore, Sequence[Check]], dict[Check, int]] | None:
+    column = (check.model, check.column_name)
+    if column in _ROW_IDS:
+        return _check_row_ids
+    if column in _MEMBER_IDS or column in _FACT_KEYS:
+        return _check_keys
+    return _check_totals if check.check_name == "reconciles" else None
+
+
+def _check_alone(store: TableStore, check: Check) -> dict[Check, int]:
+    return {check: violations(store, check).count()}
+
+
+def _check_row_ids(store: TableStore, selected: Sequence[Check]) -> dict[Check, int]:
+    """Count each table's distinct ids, which is cheap; only a table with too few is searched for repeats."""
+    columns = {check.model: check.column_name for check in selected}
+    ids = union_all(
+        store.read(model).select(F.lit(model).alias("model"), F.col(column).alias("id"))
+        for model, column in columns.items()
+    )
+    failures = {}
+    for found in count_ids(ids, "id", ["model"]).collect():
+        failures[Check(found.model, "not_null", columns[found.model])] = found.rows - found.ids
+        if found.distinct_ids < found.ids:
+            failures |= _check_alone(store, Check(found.model, "unique", columns[found.model]))
+    return failures
+
+
+def _check_keys(store: TableStore, selected: Sequence[Check]) -> dict[Check, int]:
+    """Count every key's rows in its dimension and in each fact; nulls, repeats and orphans all show in that."""
+    columns = defaultdict(set)
+    for model, check_name, column in selected:
+        columns[model].add(column)
+        if check_name == "relationships":
+            columns[DIMENSION_OF_KEY[column]].add(column)
+    # No two dimensions have a checked column of the same name, so they can share one counter.
+    role = {model: model if model in FOREIGN_KEYS else "dimension" for model in columns}
+    roles = sorted({"dimension", *role.values()})
+
+    values = union_all(
+        checks.column_values(store.read(model), sorted(names), "value").withColumn("role", F.lit(role[model]))
+        for model, names in columns.items()
+    )
+    is_null, rows = F.isnull("value"), F.col("rows")
+    summary = (
+        values.groupBy("column_name", "value")
+        .agg(*[F.count_if(F.col("role") == name).alias(name) for name in roles])
+        .where(is_null | (F.col("dimension") != 1))
+        .withColumn("is_orphan", ~is_null & (F.col("dimension") == 0))
+        .unpivot(["column_name", "value", "is_orphan"], roles, "role", "rows")
+        .groupBy("role", "column_name")
+        .agg(
+            total(F.when(is_null, rows)).alias("not_null"),
+            F.count_if(~is_null & (rows > 1)).alias("unique"),
+            total(F.when(F.col("is_orphan"), rows)).alias("relationships"),
         )
-        same_value = Window.partitionBy("column_name", "value")
-        in_dimension = F.bool_or(F.col("model").isin(*DIMENSION_OF_KEY.values())).over(same_value)
-        yield _summarise(values.groupBy(*values.columns).count().withColumn("is_known", in_dimension))
-
-
-def _summarise(counts: DataFrame) -> DataFrame:
-    filled, rows = F.isnotnull("value"), F.col("count")
-    failures = {
-        "not_null": F.sum(F.when(~filled, rows)),
-        "unique": F.count_if(filled & (rows > 1)),
-        "relationships": F.sum(F.when(filled & ~F.col("is_known"), rows)),
-    }
-    per_column = counts.groupBy("model", "column_name").agg(*[n.alias(name) for name, n in failures.items()])
-    per_check = one_row_each({name: F.col(name) for name in failures}, "check_name", "failures")
-    return per_column.select("model", "column_name", per_check)
-
-
-def _table_failures(read: Reader, selected: Sequence[Check]) -> Iterator[DataFrame]:
-    def one_each(violations: DataFrame, check_name: str) -> DataFrame:
-        named = violations.select("model", F.lit(check_name), F.lit("*"), F.lit(1).cast("long"))
-        return named.toDF(*Check._fields, "failures")
-
-    rollups = {check.model: read(check.model) for check in selected if check.check_name == "reconciles"}
-    if rollups:
-        yield one_each(checks.unreconciled(rollups, read(ATOMIC)), "reconciles")
-    for model, check_name, _ in selected:
-        if check_name in _VIOLATIONS:
-            yield one_each(_VIOLATIONS[check_name](read).withColumn("model", F.lit(model)), check_name)
+    )
+    found = {(row.role, row.column_name): row.asDict() for row in summary.collect()}
+    return {check: found.get((role[check.model], check.column_name), {}).get(check.check_name, 0) for check in selected}
+
+
+def _check_totals(store: TableStore, selected: Sequence[Check]) -> dict[Check, int]:
+    differing = checks.unreconciled({check.model: store.read(check.model) for check in selected}, store.read(ATOMIC))
+    return {Check(rollup.model, "reconciles"): 1 for rollup in differing.collect()}

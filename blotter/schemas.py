@@ -58,11 +58,12 @@ TEXT_LIMITS = {
 # An export has one field more than the landing table: a last one that repeats the position.
 EXPORT_WIDTH = len(LANDING) + 1
 
-# Once a feed has been merged, each landing row remembers the message that it came from.
-MERGED_LANDING = StructType([*LANDING, *_schema(update_id=LongType())])
-
 FEED = StructType([*_schema(update_id=LongType(), sent_at=TimestampNTZType()), *LANDING])
 
+# Of two versions of a record, the later change at the source wins, then the later message. A loaded row
+# has no message and loses ties.
+VERSION_ORDER = ("updated_on", "update_id")
+
 SOURCE_TABLES = {
     "crimes": LANDING,
     "crime_updates": FEED,
@@ -73,3 +74,8 @@ SOURCE_TABLES = {
     "area_population": _schema(community_area=ShortType(), census_year=ShortType(), population=IntegerType()),
     "crime_classes": _schema(primary_type=StringType(), crime_class=StringType()),
 }
+
+
+def with_message_column(landing: StructType) -> StructType:
+    """Once a feed has been merged, each landing row remembers the message that it came from."""
+    return landing if "update_id" in landing.names else StructType([*landing, FEED["update_id"]])

@@ -1,24 +1,28 @@
 """The Spark session that the command line uses. The library itself works in any session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
+CONCURRENT_JOBS = 8
+
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One build generates more classes than the default cache of 100 holds, so every rerun would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression doubles the time to put a plan together.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
-
-# On one machine, listing a few hundred monthly folders is quicker than starting a job to do it.
-LOCAL_SETTINGS = {
-    "spark.sql.shuffle.partitions": "8",
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
-}
+LOCAL_SETTINGS = {"spark.sql.shuffle.partitions": "8"}
 
 
 def get_spark(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -29,3 +33,13 @@ def get_spark(master: str | None = None, settings: Mapping[str, str] | None = No
         if master.startswith("local"):
             builder = builder.config(map=LOCAL_SETTINGS)
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Submit independent jobs side by side, so that small ones fill the cores that a large one leaves idle.
+
+    Results come back in order. If a job fails, the others still finish before its error is raised.
+    """
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in started]

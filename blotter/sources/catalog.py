@@ -3,6 +3,7 @@
 The tables are external: replacing an entry never touches a file.
 """
 
+import json
 import posixpath
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -10,24 +11,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+# The properties in which an entry names the warehouse that it belongs to, and the columns that it was given.
+_OWNER, _COLUMNS = "blotter.warehouse", "blotter.columns"
+
 
 class NameTakenError(RuntimeError):
     """The catalog already has a table of that name which belongs to someone else."""
 
 
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def quoted(*parts: str) -> str:
     """A dotted name that is safe to put into SQL."""
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
-def _either(choices: Sequence[str]) -> str:
-    return choices[0] if len(choices) == 1 else "{" + ",".join(choices) + "}"
-
-
 def location_of(paths: Sequence[str]) -> str:
     """One short glob that matches exactly these folders."""
     shared = posixpath.commonprefix(paths).rpartition("/")[0]
@@ -43,7 +39,7 @@ class Catalog:
 
     def __init__(self, spark: SparkSession, owner: str, folder: str):
         self._spark = spark
-        self._comment = f"Published by blotter from {owner}"
+        self._owner = owner
         self._folder = folder
         self._namespaces: set[str] = set()
 
@@ -53,41 +49,47 @@ class Catalog:
         All entries whose columns change are dropped before any comes back, so that old and new column
         types are never listed side by side.
         """
-        kept = set()
-        for (namespace, table), (schema, _) in tables.items():
-            name = quoted(namespace, table)
-            if not self._is_listed(namespace, table):
-                continue
-            if self._columns(name) == [(column.name, column.dataType.simpleString()) for column in schema]:
-                kept.add(name)
-            else:
-                self._spark.sql(f"DROP TABLE {name}")
+        statements = []
         for (namespace, table), (schema, paths) in tables.items():
-            name, location = quoted(namespace, table), _text(location_of(paths))
-            if name in kept:
-                self._spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-            else:
-                self._spark.sql(
-                    f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet"
-                    f" COMMENT {_text(self._comment)} LOCATION {location}"
-                )
+            name, columns, location = quoted(namespace, table), schema.toDDL(), _text(location_of(paths))
+            properties = self._claim(namespace, table)
+            if properties.get(_COLUMNS) == columns:
+                statements.append(f"ALTER TABLE {name} SET LOCATION {location}")
+                continue
+            if properties:
+                statements.insert(0, f"DROP TABLE {name}")
+            statements.append(
+                f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {location}"
+                f" TBLPROPERTIES ('{_OWNER}' = {_text(self._owner)}, '{_COLUMNS}' = {_text(columns)})"
+            )
+        for statement in statements:
+            self._spark.sql(statement)
 
     def register_view(self, namespace: str, view: str, query: str) -> None:
         """Create or replace a view."""
-        verb = "CREATE OR REPLACE" if self._is_listed(namespace, view) else "CREATE"
-        self._spark.sql(f"{verb} VIEW {quoted(namespace, view)} COMMENT {_text(self._comment)} AS {query}")
-
-    def _columns(self, name: str) -> list[tuple[str, str]]:
-        return [(row.col_name, row.data_type) for row in self._spark.sql(f"DESCRIBE {name}").collect()]
+        self._claim(namespace, view)
+        properties = f"TBLPROPERTIES ('{_OWNER}' = {_text(self._owner)})"
+        self._spark.sql(f"CREATE OR REPLACE VIEW {quoted(namespace, view)} {properties} AS {query}")
 
-    def _is_listed(self, namespace: str, table: str) -> bool:
+    def _claim(self, namespace: str, table: str) -> dict[str, str]:
+        """Make sure that the name is free or the owner's, and return the properties of its entry, if any."""
         if namespace not in self._namespaces:
             location = _text(f"{self._folder}/{namespace}")
             self._spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(namespace)} LOCATION {location}")
             self._namespaces.add(namespace)
         name = quoted(namespace, table)
         if not self._spark.catalog.tableExists(name):
-            return False
-        if self._spark.catalog.getTable(name).description != self._comment:
+            return {}
+        ((described,),) = self._spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()
+        properties = json.loads(described).get("table_properties", {})
+        if properties.get(_OWNER) != self._owner:
             raise NameTakenError(f"{namespace}.{table} is not part of this warehouse; choose another namespace")
-        return True
+        return properties
+
+
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _either(choices: Sequence[str]) -> str:
+    return choices[0] if len(choices) == 1 else "{" + ",".join(choices) + "}"

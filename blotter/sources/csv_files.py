@@ -1,7 +1,9 @@
-"""CSV files read in parallel splits, even though a quoted field may hold line breaks.
+"""CSV exports read in parallel splits, even though a quoted field may hold line breaks.
+
+An export is one file, or a folder of parts that give that file when joined in the order of their names.
 
 Spark's own reader offers a choice between splitting a file and allowing such fields, and it passes
-over empty lines, which a strict load has to notice. So files are read as lines here. A first pass
+over empty lines, which a strict load has to notice. So exports are read as lines here. A first pass
 finds the few lines on which a record is left open or closed. A second pass hands all other lines on as
 they are; only the pieces of multi-line records are shuffled, to be put together again.
 """
@@ -11,29 +13,36 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from blotter.functions.csv import ends_in_quotes, ends_record, is_one_record
 from blotter.operators.lookup import Lookup
-from blotter.operators.series import running_total
-from blotter.sources.scratch import checkpoint
+from blotter.sources.files import ANY_FILE_AGE, Files
 
 LINE_SCHEMA = "value string"
-# A quote that stays open for more lines than this is taken for a mistake, not for a field.
+# A quote that stays open for more lines than this is reported as a mistake, not read as a field.
 MAX_RECORD_LINES = 1_000_000
 
-_SPLIT = ["file", "split"]
-_LINE = ["file", "line_no"]
+_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
+_FILE = "_metadata.file_path"
+
+
+def export_name(spark: SparkSession, path: str) -> str:
+    """What the ``export`` column says for the lines of this export."""
+    return Files(spark, path).uri(path)
 
 
-def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The lines of these files, for ``assemble_records``."""
-    return _located(spark.read.schema(LINE_SCHEMA).text(list(paths), lineSep="\n"))
+def read_lines(spark: SparkSession, exports: Sequence[str]) -> DataFrame:
+    """The lines of these exports, for ``assemble_records``."""
+    paths = {export_name(spark, path): path for path in exports}
+    lines = spark.read.schema(LINE_SCHEMA).options(**_OPTIONS).text(list(paths.values()))
+    return _located(lines, is_part=~F.col(_FILE).isin(*paths))
 
 
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The lines of the files that arrive in a folder. A file is never divided between batches."""
-    reader = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    return _located(reader.text(folder, lineSep="\n"))
+def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the exports that are moved into a folder. A batch takes all that are new, each whole."""
+    lines = spark.readStream.schema(LINE_SCHEMA).options(**_OPTIONS, **ANY_FILE_AGE).text(folder)
+    return _located(lines, is_part=_parent_folder() != export_name(spark, folder))
 
 
 @contextmanager
@@ -51,105 +60,106 @@ def stable_splits(spark: SparkSession) -> Iterator[None]:
 
 
 def assemble_records(lines: DataFrame) -> DataFrame:
-    """One row per record: its ``file``, the ``line_no`` it starts on, its ``text`` and ``is_whole``.
+    """One row per record: its ``export``, whether it ``is_header``, its ``text`` and whether that ``is_whole``.
 
-    ``is_whole`` is false where a quote is never properly closed. Call this, and consume the result,
-    within ``stable_splits``.
+    A text is not whole where a quote is never properly closed. Both passes tell lines by their place in
+    the scan, so call this, and consume the result, within ``stable_splits``.
     """
     lines = lines.withColumn("seq", F.monotonically_increasing_id())
-    splits = checkpoint(_summarise_splits(lines))
-    places = Lookup.measure(_place_splits(splits))
-    pieces = Lookup.measure(_record_pieces(places.join(splits, _SPLIT, "inner", skewed=False)))
-
-    numbered = places.join(lines, _SPLIT, "inner", skewed=False)
-    numbered = numbered.select("file", (F.col("seq") + F.col("offset")).alias("line_no"), "text")
-    single = pieces.join(numbered, _LINE, "left_anti", skewed=False).withColumn("is_whole", F.lit(True))
-    if pieces.rows:
-        in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))
-        joined = (
-            pieces.join(numbered, _LINE, "inner", skewed=False)
-            .groupBy("file", "record")
-            .agg(F.array_join(in_order["text"], "\n").alias("text"))
-            .withColumnRenamed("record", "line_no")
-        )
-        single = single.unionByName(joined.withColumn("is_whole", is_one_record(F.col("text"))))
+    splits = _summarise_splits(lines)
+    pieces = Lookup.measure(_record_pieces(splits.join(_place_splits(splits), "first_seq")))
+
     text = F.col("text")
-    return single.withColumn("text", F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text))
+    single = pieces.join(lines, ["seq"], "left_anti", skewed=False).select(
+        "export", F.lit(False).alias("is_header"), text, F.lit(True).alias("is_whole")
+    )
+    joined = (
+        pieces.join(lines, ["seq"], "inner", skewed=False)
+        .groupBy("export", "record")
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("line_no", text)))["text"], "\n").alias("text"))
+        .select("export", F.col("record") == 1, text, is_one_record(text))
+    )
+    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return single.union(joined).withColumn("text", without_return)
 
 
-def _located(lines: DataFrame) -> DataFrame:
-    return lines.selectExpr("_metadata.file_path AS file", "_metadata.file_block_start AS split", "value AS text")
+def _parent_folder() -> Column:
+    return F.left(_FILE, F.length(_FILE) - F.length(F.substring_index(_FILE, "/", -1)) - 1)
+
+
+def _located(lines: DataFrame, is_part: Column) -> DataFrame:
+    export = F.when(is_part, _parent_folder()).otherwise(F.col(_FILE))
+    return lines.select(export, _FILE, "_metadata.file_block_start", "value").toDF("export", "file", "start", "text")
 
 
 def _summarise_splits(lines: DataFrame) -> DataFrame:
-    """Each split's size and its turns: the lines that may open a record's quotes or close them."""
+    """Each split's extent and its turns: its first line, and those that may open or close a record's quotes."""
     marked = lines.withColumns({"opens": ends_in_quotes(F.col("text")), "closes": ends_record(F.col("text"))})
-    turn = F.when(F.col("opens") | F.col("closes"), F.struct("seq", "opens", "closes"))
-    return marked.groupBy(*_SPLIT).agg(
-        F.min("seq").alias("first_seq"),
-        F.count("*").alias("lines"),
-        F.sort_array(F.collect_list(turn)).alias("turns"),
+    line = F.struct("seq", "opens", "closes")
+    turns = F.array_union(F.array(F.min(line)), F.collect_list(F.when(F.col("opens") | F.col("closes"), line)))
+    return marked.groupBy("export", "file", "start").agg(
+        F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.sort_array(turns).alias("turns")
     )
 
 
 def _place_splits(splits: DataFrame) -> DataFrame:
-    """What a split needs to know about the rest of its file.
+    """What a split needs to know about those before it in its export.
 
-    That is the ``offset`` that turns its sequence numbers into line numbers, whether it
-    ``starts_in_quotes``, and the first line after it that closes a record.
+    That is the ``offset`` that turns its sequence numbers into line numbers, and the first line of the
+    record that it has ``inherited`` if it starts inside quotes. Each split is worked out for both cases
+    first, so that the window over an export sees only a few numbers per split.
     """
 
-    def ends_inside(starts_inside: bool) -> Column:
-        return F.aggregate(
-            "turns", F.lit(starts_inside), lambda inside, turn: F.when(inside, ~turn.closes).otherwise(turn.opens)
-        )
-
-    outlines = splits.select(
-        *_SPLIT,
-        "first_seq",
-        "lines",
-        ends_inside(False).alias("opens"),
-        (~ends_inside(True)).alias("closes"),
-        F.get(F.filter("turns", lambda turn: turn.closes), 0)["seq"].alias("first_close"),
+    def left_open(at_start: int | None) -> Column:
+        def after(opened: Column, turn: Column) -> Column:
+            return F.when(opened.isNull(), F.when(turn.opens, turn.seq)).when(~turn.closes, opened)
+
+        return F.aggregate("turns", F.lit(at_start).cast("long"), after)
+
+    earlier = Window.partitionBy("export").orderBy("file", "start").rowsBetween(Window.unboundedPreceding, -1)
+    still_inherited = -1
+    lines_before = F.zeroifnull(F.sum(F.col("last_seq") - F.col("first_seq") + 1).over(earlier))
+    outlines = splits.withColumns({"from_outside": left_open(None), "from_inside": left_open(still_inherited)})
+    outlines = _with_quote_state(
+        outlines.drop("turns"), F.isnotnull("from_outside"), F.isnull("from_inside"), earlier, F.lit(False)
     )
-    lines_before = running_total("lines", ["file"], ["split"]) - F.col("lines")
-    outlines = outlines.withColumn("offset", lines_before + 1 - F.col("first_seq"))
-    return _with_quote_state(outlines, ["file"], "split", F.lit(False)).select(
-        *_SPLIT,
-        "offset",
-        F.col("in_quotes").alias("starts_in_quotes"),
-        _next(F.col("first_close") + F.col("offset"), ["file"], "split").alias("later_close"),
+    in_quotes, offset = F.col("in_quotes"), F.col("offset")
+    opened = F.when(in_quotes, F.nullif("from_inside", F.lit(still_inherited))).otherwise(F.col("from_outside"))
+    return outlines.withColumn("offset", lines_before + 1 - F.col("first_seq")).select(
+        "first_seq", offset, F.when(in_quotes, F.max(opened + offset).over(earlier)).alias("inherited")
     )
 
 
 def _record_pieces(splits: DataFrame) -> DataFrame:
-    """Every line of every record that starts with an open quote, with the line on which its ``record`` starts."""
-    turns = splits.select(*_SPLIT, "offset", "starts_in_quotes", "later_close", F.inline("turns"))
-    turns = turns.withColumn("record", F.col("seq") + F.col("offset"))
-    first, last = F.col("record"), F.col("last")
+    """Every line of a header or of a multi-line record, with the line number on which its ``record`` starts."""
+    in_split = Window.partitionBy("first_seq").orderBy("seq")
+    earlier = in_split.rowsBetween(Window.unboundedPreceding, -1)
+    seq, offset, record, in_quotes = F.col("seq"), F.col("offset"), F.col("record"), F.col("in_quotes")
+    turns = splits.select("first_seq", "last_seq", offset, "inherited", F.inline("turns"))
+    turns = _with_quote_state(turns, F.col("opens"), F.col("closes"), earlier, F.isnotnull("inherited"))
+
+    last_start = F.max(F.when(~in_quotes, seq + offset)).over(in_split)
+    stays_open = F.when(in_quotes, ~F.col("closes")).otherwise(F.col("opens"))
+    until = F.when(stays_open, F.coalesce(F.lead(seq).over(in_split) - 1, "last_seq")).otherwise(seq)
     return (
-        _with_quote_state(turns, _SPLIT, "seq", F.col("starts_in_quotes"))
-        .withColumn("last", F.coalesce(_next(F.when(F.col("closes"), first), _SPLIT, "seq"), "later_close"))
-        .where(F.col("opens") & ~F.col("in_quotes"))
-        .withColumn("last", F.when(last - first < MAX_RECORD_LINES, last).otherwise(first))
-        .select("file", F.explode(F.sequence(first, last)).alias("line_no"), "record")
+        turns.withColumns({"record": F.coalesce(last_start, "inherited"), "until": until})
+        .where((in_quotes | F.col("opens") | (record == 1)) & (seq + offset - record < MAX_RECORD_LINES))
+        .select(record, offset, F.explode(F.sequence(seq, "until")).alias("seq"))
+        .select(seq, record, (seq + offset).alias("line_no"))
+        .where(F.col("line_no") - record < MAX_RECORD_LINES)
     )
 
 
-def _with_quote_state(steps: DataFrame, within: Sequence[str], order: str, initially: Column) -> DataFrame:
+def _with_quote_state(
+    steps: DataFrame, opens: Column, closes: Column, earlier: WindowSpec, initially: Column
+) -> DataFrame:
     """Add whether each step, a line or a whole split, starts ``in_quotes``.
 
     A step that only opens or only closes settles the state; one that does both flips it. So the state
     follows from the last settling step and the number of flips since.
     """
-    earlier = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    opens, closes, flips = F.col("opens"), F.col("closes"), F.col("flips")
+    flips = F.col("flips")
     settled = F.last(F.when(opens != closes, opens.cast("int") + flips), ignorenulls=True).over(earlier)
     return steps.withColumn("flips", F.count(F.when(opens & closes, 1)).over(earlier)).withColumn(
         "in_quotes", (F.coalesce(settled, initially.cast("int")) + flips) % 2 == 1
     )
-
-
-def _next(line_no: Column, within: Sequence[str], order: str) -> Column:
-    later = Window.partitionBy(*within).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
-    return F.min(line_no).over(later)

@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# By default a file stream passes over any file that is a week older than the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 class Files:
     """Hadoop's view of the file system that holds ``location``."""
@@ -19,9 +22,11 @@ class Files:
         return self._path(self.qualified(path)).toUri().toString()
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or a folder of that name."""
         return self._system.exists(self._path(path))
 
     def is_file(self, path: str) -> bool:
+        """Whether there is a file of that name."""
         return self._system.isFile(self._path(path))
 
     def matching(self, pattern: str) -> list[str]:
@@ -29,10 +34,12 @@ class Files:
         return [status.getPath().toString() for status in self._system.globStatus(self._path(pattern)) or ()]
 
     def last_matching(self, pattern: str) -> str | None:
+        """The last path that matches a glob, if any does."""
         found = self._system.globStatus(self._path(pattern))
         return found[-1].getPath().toString() if found else None
 
     def make_folder(self, path: str) -> None:
+        """Make a folder, unless it exists."""
         self._system.mkdirs(self._path(path))
 
     def make_temporary_folder(self, path: str) -> None:
@@ -43,6 +50,7 @@ class Files:
         self._system.deleteOnExit(self._path(path))
 
     def read_text(self, path: str) -> str:
+        """The contents of a small file."""
         stream = self._system.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -14,23 +15,24 @@ PASSES_PER_SPILL = 6
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may do without the setting."""
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
-    if not folder:
+    named, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if not named and in_use:
+        return in_use
+    if not named:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="blotter-")
-    if not in_use:
+        named = Path(tempfile.mkdtemp(prefix="blotter-")).as_uri()
+    folder = Files(spark, named).qualified(named)
+    if not (in_use or "").startswith(f"{folder}/"):
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder that lasts until the application ends."""
     folder = f"{shared_folder(spark)}/blotter-{uuid.uuid4().hex}"
-    files = Files(spark, folder)
-    files.make_temporary_folder(folder)
-    return files.qualified(folder)
+    Files(spark, folder).make_temporary_folder(folder)
+    return folder
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

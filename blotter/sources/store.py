@@ -1,27 +1,36 @@
 """Parquet tables that change all at once or not at all.
 
-Data is always written to a new folder. It becomes visible only when a small numbered commit file,
-which lists the folders of every table, appears under its final name. A job that stops earlier leaves
-nothing that a reader could see and nothing that its rerun would have to clean up. No file is ever
-overwritten or removed, so a running query keeps the version that it started with.
+Overwriting a Parquet folder is not atomic, so Spark always writes to a new one here. The data becomes
+visible only when a small numbered manifest, which lists the folders of every table, appears under its
+final name. A job that stops earlier leaves nothing that a reader could see and nothing that its rerun
+would have to clean up. No file is ever overwritten or removed, so a running query keeps the version that
+it started with. One job at a time may write to a store.
 """
 
 import json
+import posixpath
 import threading
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass, field, replace
-from functools import lru_cache
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from blotter.sources.files import Files
 
-# A partition that additions have scattered over this many folders is gathered into one again.
-MAX_PARTITION_FOLDERS = 16
+# Whether dated tables get a folder per "year" or per "month". A correction rewrites its whole folder.
+# Years are written without a shuffle. Months are shuffled together first, or every task would leave a
+# tiny file in each month for which it holds a late record.
+PERIOD_SETTING = "spark.blotter.folderPeriod"
+# A period that additions have scattered over this many folders is gathered into one again.
+MAX_PERIOD_FOLDERS = 16
+
+# The first and the last month (YYYYMM) that a folder's rows can lie in, or None if they can lie in any.
+Period = tuple[int, int] | None
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -34,27 +43,43 @@ def _new_id() -> str:
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table."""
+    """One state of a table: its schema and the Parquet folders that hold its rows."""
 
     schema: StructType
-    # Each folder with the one partition that it holds, or None if it may hold rows of any.
-    folders: Mapping[str, int | None]
+    folders: Mapping[str, Period] = field(default_factory=dict)
     notes: Mapping = field(default_factory=dict)
     id: str = field(default_factory=_new_id)
 
-    def only(self, partitions: Collection[int]) -> "Version":
-        """The folders that may hold rows of these partitions."""
-        wanted = {None, *partitions} if partitions else ()
-        return Version(self.schema, {path: held for path, held in self.folders.items() if held in wanted})
+    def during(self, months: Collection[int]) -> "Version":
+        """The folders that may hold rows of these months. They may hold rows of other months too."""
+        if not months:
+            return Version(self.schema)
+        return self._where(lambda first, last: any(first <= month <= last for month in months))
+
+    def since(self, month: int) -> "Version":
+        """The folders that may hold rows of this month or a later one."""
+        return self._where(lambda first, last: last >= month)
 
     def plus(self, other: "Version") -> "Version":
+        """The folders of both versions."""
         return Version(self.schema, {**self.folders, **other.folders})
 
     def minus(self, other: "Version") -> "Version":
-        return Version(self.schema, {p: held for p, held in self.folders.items() if p not in other.folders})
+        """The folders that the other version does not have."""
+        return Version(self.schema, {path: held for path, held in self.folders.items() if path not in other.folders})
+
+    def to_json(self) -> dict:
+        """The version as a manifest lists it."""
+        return {**vars(self), "schema": self.schema.jsonValue()}
+
+    @classmethod
+    def from_json(cls, entry: dict) -> "Version":
+        """The version that a manifest lists."""
+        folders = {path: held and tuple(held) for path, held in entry["folders"].items()}
+        return cls(StructType.fromJson(entry["schema"]), folders, entry["notes"], entry["id"])
 
-    def unpartitioned(self) -> "Version":
-        return Version(self.schema, dict.fromkeys(self.folders))
+    def _where(self, wanted: Callable[[int, int], bool]) -> "Version":
+        return Version(self.schema, {path: held for path, held in self.folders.items() if not held or wanted(*held)})
 
 
 class TableStore:
@@ -64,21 +89,15 @@ class TableStore:
         self.spark = spark
         self.files = Files(spark, str(root))
         self.root = self.files.qualified(str(root))
-        self.tables: Mapping[str, Version] = {}
-        # The last micro-batch that each stream has applied.
-        self.batches: Mapping[str, int] = {}
-        self._commit_no = 0
+        self._lock = threading.Lock()
         self._in_transaction = False
-        self._committing, self._listing = threading.Lock(), threading.Lock()
-        self._listed = lru_cache(maxsize=64)(self._list)
-        latest = self.files.last_matching(f"{self.root}/commits/*.json")
-        if latest:
-            state = json.loads(self.files.read_text(latest))
-            self._commit_no, self.batches = state["commit"], state["batches"]
-            self.tables = {
-                name: Version(**{**entry, "schema": StructType.fromJson(entry["schema"])})
-                for name, entry in state["tables"].items()
-            }
+
+        latest = self.files.last_matching(f"{self.root}/manifests/*.json")
+        manifest = json.loads(self.files.read_text(latest)) if latest else {"number": 0, "tables": {}, "batches": {}}
+        self._number: int = manifest["number"]
+        self.tables = {name: Version.from_json(entry) for name, entry in manifest["tables"].items()}
+        # The last micro-batch that each stream has applied.
+        self.batches: dict[str, int] = manifest["batches"]
 
     def version(self, name: str) -> Version:
         """The current version of a table."""
@@ -91,9 +110,8 @@ class TableStore:
         return self.scan(self.version(name))
 
     def scan(self, version: Version) -> DataFrame:
-        """The rows of a version, committed or not. Its files never change, so they are listed only once."""
-        with self._listing:
-            return self._listed(version.schema.json(), *self.paths(version))
+        """The rows of a version, committed or not."""
+        return self.spark.read.schema(version.schema).parquet(*self.paths(version))
 
     def paths(self, version: Version) -> list[str]:
         """The folders to scan for a version; an empty one stands in if it has none."""
@@ -106,24 +124,30 @@ class TableStore:
         """An unused place for data of a table."""
         return f"{self.root}/tables/{name}/{_new_id()}"
 
-    def write(
-        self, name: str, rows: DataFrame, partition: Column | None = None, gather: bool = True
-    ) -> Version:
+    def write(self, name: str, rows: DataFrame, month: Column | None = None) -> Version:
         """Write rows that stay invisible until their version is committed.
 
-        ``partition`` is a non-null integer that sorts rows into folders without becoming a column. Rows
-        are first gathered by it, with large partitions spread over many tasks; turn ``gather`` off if
-        they already arrive that way.
+        With ``month``, a non-null YYYYMM of each row, they are filed by period and can be revised by period.
         """
-        folder = self.new_folder(name)
-        schema = StructType([StructField(column.name, column.dataType) for column in rows.schema])
-        if partition is None:
+        folder, schema = self.new_folder(name), rows.schema.toNullable()
+        if month is None:
             rows.write.parquet(folder)
             return Version(schema, {folder: None})
-        rows = rows.withColumn("part", partition)
-        (rows.hint("rebalance", "part") if gather else rows).write.partitionBy("part").parquet(folder)
-        written = self.files.matching(f"{folder}/part=*")
-        return Version(schema, {path: int(path.rpartition("=")[2]) for path in written})
+
+        unit = self.spark.conf.get(PERIOD_SETTING, "year")
+        if unit == "year":
+            rows = rows.withColumn("period", F.floor(month / 100))
+        elif unit == "month":
+            rows = rows.withColumn("period", month).hint("rebalance", "period")
+        else:
+            raise ValueError(f"{PERIOD_SETTING} must be year or month, not {unit}")
+        rows.write.partitionBy("period").parquet(folder)
+
+        def period(path: str) -> Period:
+            key = int(path.rpartition("=")[2])
+            return (key * 100, key * 100 + 12) if unit == "year" else (key, key)
+
+        return Version(schema, {path: period(path) for path in self.files.matching(f"{folder}/period=*")})
 
     def adopt(self, name: str, path: str, schema: StructType) -> Version:
         """A version made of existing Parquet data, which is copied only from another file system."""
@@ -134,80 +158,75 @@ class TableStore:
             return self.write(name, self.spark.read.schema(schema).parquet(path))
         return Version(schema, {files.qualified(path): None})
 
-    def revise(
-        self,
-        name: str,
-        base: Version,
-        partition: Column,
-        rewritten: Collection[int],
-        edit: Callable[[DataFrame], DataFrame],
-    ) -> Version:
-        """Replace some partitions of ``base`` by ``edit`` of their rows, and keep all other folders.
-
-        ``edit`` may also return rows of other partitions; they are added to what is there.
+    def revise(self, name: str, stale: Version, edit: Callable[[DataFrame], DataFrame], month: Column) -> Version:
+        """The table with its ``stale`` folders replaced by ``edit`` of their rows, and all others kept.
+
+        ``edit`` may add rows of any month. It must pass on the rows that do not concern it, since it is
+        also given those of scattered periods.
         """
-        spread = Counter(base.folders.values())
-        scattered = [held for held, n in spread.items() if held is not None and n >= MAX_PARTITION_FOLDERS]
-        old = base.only({*rewritten, *scattered})
-        return base.minus(old).plus(self.write(name, edit(self.scan(old)), partition))
+        current = self.version(name)
+        spread = Counter(held for held in current.folders.values() if held)
+        scattered = {path: held for path, held in current.folders.items() if spread[held] >= MAX_PERIOD_FOLDERS}
+        stale = stale.plus(Version(stale.schema, scattered))
+        return self.write(name, edit(self.scan(stale)), month).plus(current.minus(stale))
 
     def create(self, name: str, schema: StructType) -> None:
         """Commit an empty table, unless there is one of that name."""
         if name not in self.tables:
-            self.commit({name: Version(schema, {})})
+            self.commit({name: Version(schema.toNullable())})
 
-    def overwrite(self, name: str, rows: DataFrame, partition: Column | None = None) -> None:
+    def overwrite(self, name: str, rows: DataFrame, month: Column | None = None) -> None:
         """Write rows and commit them as the whole table."""
-        self.commit({name: self.write(name, rows, partition)})
+        self.commit({name: self.write(name, rows, month)})
+
+    def append(self, name: str, rows: DataFrame, month: Column) -> None:
+        """Write rows and commit them as an addition to a table that is filed by period."""
+        self.commit({name: self.revise(name, self.version(name).during(()), rows.unionByName, month)})
 
     def commit(self, versions: Mapping[str, Version], batches: Mapping[str, int] | None = None) -> None:
         """Make these versions current together."""
-        with self._committing, self.transaction():
-            self.tables = {**self.tables, **versions}
-            self.batches = {**self.batches, **(batches or {})}
+        with self._lock:
+            state = {**self.tables, **versions}, {**self.batches, **(batches or {})}
+            is_due = not self._in_transaction and state != (self.tables, self.batches)
+            if is_due:
+                self._write_manifest(*state)
+            self.tables, self.batches = state
+        if is_due:
+            self.published(list(versions))
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
         """Turn all commits inside the block into one. Until it ends, only this object sees them."""
-        if self._in_transaction:
-            yield
-            return
-        tables, batches = self.tables, self.batches
+        tables, batches, was_open = self.tables, self.batches, self._in_transaction
         self._in_transaction = True
         try:
             yield
-            if (self.tables, self.batches) != (tables, batches):
-                self._write_commit()
-        except BaseException:
-            self.tables, self.batches = tables, batches
-            raise
+            changed = {name: version for name, version in self.tables.items() if version != tables.get(name)}
+            applied = self.batches
         finally:
-            self._in_transaction = False
-        self.published([name for name, version in self.tables.items() if version is not tables.get(name)])
+            self.tables, self.batches, self._in_transaction = tables, batches, was_open
+        self.commit(changed, applied)
 
     def published(self, names: Collection[str]) -> None:
-        """Called with the tables that a commit has changed."""
+        """Called with the tables that a commit has made visible."""
 
     def unused_folders(self) -> list[str]:
         """Data of superseded versions and stopped jobs, which an operator may remove once no job runs."""
         used = {path for version in self.tables.values() for path in version.folders}
-        partly_used = {path.rpartition("/")[0] for path in used}
+        partly_used = set(map(posixpath.dirname, used))
         unused = []
         for folder in self.files.matching(f"{self.root}/tables/*/*"):
-            candidates = self.files.matching(f"{folder}/part=*") if folder in partly_used else [folder]
+            candidates = self.files.matching(f"{folder}/*=*") if folder in partly_used else [folder]
             unused += [path for path in candidates if path not in used]
         return unused
 
-    def _list(self, schema: str, *paths: str) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(*paths)
-
-    def _write_commit(self) -> None:
-        number = self._commit_no + 1
-        tables = {name: vars(replace(v, schema=v.schema.jsonValue())) for name, v in self.tables.items()}
-        draft = f"{self.root}/commits/{_new_id()}.draft"
-        self.files.write_text(draft, json.dumps({"commit": number, "batches": self.batches, "tables": tables}))
+    def _write_manifest(self, tables: Mapping[str, Version], batches: Mapping[str, int]) -> None:
+        number = self._number + 1
+        entries = {name: version.to_json() for name, version in tables.items()}
+        draft = f"{self.root}/manifests/{_new_id()}.draft"
+        self.files.write_text(draft, json.dumps({"number": number, "batches": batches, "tables": entries}))
         try:
-            self.files.rename(draft, f"{self.root}/commits/{number:012d}.json")
+            self.files.rename(draft, f"{self.root}/manifests/{number:012d}.json")
         except FileExistsError as taken:
             raise ConcurrentWriteError(f"another job has changed {self.root}; run this one again") from taken
-        self._commit_no = number
+        self._number = number

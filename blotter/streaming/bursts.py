@@ -10,38 +10,44 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from blotter.functions.calendar import month_key
 from blotter.models.staging import stg_crimes
 from blotter.operators.combine import union_all
 from blotter.operators.lookup import lookup
-from blotter.sources.scratch import checkpoint, checkpoint_observing
+from blotter.sources.scratch import checkpoint_observing
 from blotter.sources.store import TableStore
-from blotter.streaming.runner import append, start_stream
+from blotter.streaming.runner import start_stream
 
 RUNS, SIGHTINGS = "block_runs", "block_sightings"
 
 GAP_DAYS = 3
 MIN_REPORTED = 3
-_SLOTS_PER_PARTITION = 43
 
 
 def track_runs(store: TableStore, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep all runs of every block, the short ones too: a late incident may yet join two of them."""
-    store.create(SIGHTINGS, StructType.fromDDL("block string, slot bigint, crime_id bigint"))
+    """Keep all runs of every block, the short ones too: a late incident may yet join two of them.
+
+    Runs are filed by their end, so a batch leaves alone the periods before its earliest incident.
+    """
+    store.create(SIGHTINGS, StructType.fromDDL("block string, slot bigint, crime_id bigint, first_at timestamp_ntz"))
     store.create(
         RUNS, StructType.fromDDL("block string, first_at timestamp_ntz, last_at timestamp_ntz, reported bigint")
     )
 
     def extend(batch: DataFrame) -> None:
-        arrived = checkpoint(batch.groupBy("block", _slot("crime_date").alias("slot"), "crime_id").agg(*_span("crime_date")))
-        append(store, SIGHTINGS, arrived.drop("first_at", "last_at"), _partition(F.col("slot")))
+        arrived, found = checkpoint_observing(
+            batch.groupBy("block", _slot("crime_date").alias("slot"), "crime_id").agg(*_span("crime_date")),
+            reach=F.min(month_key(F.col("first_at") - _gap())),
+        )
+        if found["reach"] is None:
+            return
+        store.append(SIGHTINGS, arrived.drop("last_at"), month_key("first_at"))
         slots = arrived.groupBy("block", "slot").agg(*_span("first_at", "last_at")).drop("slot")
 
-        is_changed = F.isnull("reported")
-        reach = F.when(is_changed, F.array(_partition(_slot("first_at")), _partition(_slot("last_at"))))
-        runs, found = checkpoint_observing(_merge(union_all([store.read(RUNS), slots])), reach=F.collect_set(reach))
-        partitions = {partition for first, last in found["reach"] for partition in range(first, last + 1)}
-        sightings = store.scan(store.version(SIGHTINGS).only(partitions))
-        store.overwrite(RUNS, runs.where(~is_changed).unionByName(_recount(runs.where(is_changed), sightings)))
+        def edit(runs: DataFrame) -> DataFrame:
+            return _recount(store, _merge(union_all([runs, slots])))
+
+        store.commit({RUNS: store.revise(RUNS, store.version(RUNS).since(found["reach"]), edit, month_key("last_at"))})
 
     incidents = stg_crimes(feed).where(F.isnotnull("block")).select("block", "crime_date", "crime_id")
     return start_stream(store, RUNS, incidents, extend, every)
@@ -57,7 +63,7 @@ def _merge(spans: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("block").orderBy("first_at")
     reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.withColumn("after_gap", F.col("first_at") - reached > F.make_dt_interval(F.lit(GAP_DAYS)))
+        spans.withColumn("after_gap", F.col("first_at") - reached > _gap())
         .withColumn("run", F.count_if("after_gap").over(in_order))
         .groupBy("block", "run")
         .agg(*_span("first_at", "last_at"), F.when(F.count("*") == 1, F.max("reported")).alias("reported"))
@@ -65,19 +71,28 @@ def _merge(spans: DataFrame) -> DataFrame:
     )
 
 
-def _recount(runs: DataFrame, sightings: DataFrame) -> DataFrame:
-    slots = runs.drop("reported").withColumn("slot", F.explode(F.sequence(_slot("first_at"), _slot("last_at"))))
-    in_runs = lookup(sightings, slots, ["block", "slot"], "inner")
-    return in_runs.groupBy("block", "first_at", "last_at").agg(F.count_distinct("crime_id").alias("reported"))
+def _recount(store: TableStore, runs: DataFrame) -> DataFrame:
+    """Count the distinct incidents of the runs that have no count, from the sightings in their slots."""
+    is_changed = F.isnull("reported")
+    runs, found = checkpoint_observing(runs, reach=F.min(F.when(is_changed, month_key("first_at"))))
+    run = ["block", "first_at", "last_at"]
+    slot = F.explode(F.sequence(_slot("first_at"), _slot("last_at"))).alias("slot")
+    sightings = store.scan(store.version(SIGHTINGS).since(found["reach"])).drop("first_at")
+    return (
+        lookup(sightings, runs.where(is_changed).select(*run, slot), ["block", "slot"], "inner")
+        .groupBy(*run)
+        .agg(F.count_distinct("crime_id").alias("reported"))
+        .unionByName(runs.where(~is_changed))
+    )
 
 
 def _span(first: str, last: str | None = None) -> list[Column]:
     return [F.min(first).alias("first_at"), F.max(last or first).alias("last_at")]
 
 
-def _slot(moment: str) -> Column:
-    return F.floor(F.unix_date(F.col(moment).cast("date")) / GAP_DAYS)
+def _gap() -> Column:
+    return F.make_dt_interval(F.lit(GAP_DAYS))
 
 
-def _partition(slot: Column) -> Column:
-    return F.floor(slot / _SLOTS_PER_PARTITION)
+def _slot(moment: str) -> Column:
+    return F.floor(F.unix_date(F.col(moment).cast("date")) / GAP_DAYS)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
-from blotter.ingest.screening import MAX_FILES, screen_files
+from blotter.ingest.screening import Refusal, screen_exports
 from blotter.schemas import LANDING
 from blotter.sources.csv_files import stream_lines
 from blotter.sources.store import TableStore
@@ -14,31 +14,26 @@ from blotter.streaming.runner import start_stream
 HISTORY = "export_history"
 REFUSED = "refused_exports"
 
-_HISTORY_SCHEMA = StructType([StructField("export_file", StringType()), *LANDING])
-_REFUSED_COLUMNS = "export_file string, status string, detail string"
+_HISTORY_SCHEMA = StructType([StructField("export", StringType()), *LANDING])
+_REFUSED_COLUMNS = "export string, status string, detail string"
 
 
-def watch_exports(
-    store: TableStore, folder: str, every: str | None = None, files_per_batch: int = MAX_FILES
-) -> StreamingQuery:
-    """Append each sound file to the history table, and record every other file with the reason.
+def watch_exports(store: TableStore, folder: str, every: str | None = None) -> StreamingQuery:
+    """Append each sound export to the history table, and record every other one with the reason.
 
-    A file is judged on its own, as in a load. It has to appear in the folder complete, by a rename.
+    An export is judged on its own, as in a load. It has to appear in the folder complete, by a rename.
     """
     store.create(HISTORY, _HISTORY_SCHEMA)
     store.create(REFUSED, StructType.fromDDL(_REFUSED_COLUMNS))
 
     def load(lines: DataFrame) -> None:
-        files = sorted(file for (file,) in lines.select("file").distinct().collect())
-        history, refusals = store.version(HISTORY), []
-        for name, file in zip(files, screen_files(store, HISTORY, lines, files) if files else ()):
-            if file.refusal:
-                refusals.append((name, file.refusal, file.detail))
+        refusals = []
+        for export, outcome in screen_exports(store, HISTORY, lines).items():
+            if isinstance(outcome, Refusal):
+                refusals.append((export, outcome.status, outcome.detail))
             else:
-                history = history.plus(file.data)
-        store.commit({HISTORY: history})
+                store.commit({HISTORY: store.version(HISTORY).plus(outcome.data)})
         if refusals:
             store.overwrite(REFUSED, store.read(REFUSED).union(literal_table(store.spark, refusals, _REFUSED_COLUMNS)))
 
-    lines = stream_lines(store.spark, folder, min(files_per_batch, MAX_FILES))
-    return start_stream(store, HISTORY, lines, load, every)
+    return start_stream(store, HISTORY, stream_lines(store.spark, folder), load, every)

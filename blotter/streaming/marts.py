@@ -8,9 +8,9 @@ from blotter.models.facts import fct_crimes, fct_monthly_crime_types
 from blotter.models.graph import ATOMIC, STAGING
 from blotter.models.staging import stg_crimes
 from blotter.plans.build import write_models
-from blotter.plans.merge import merge_feed
+from blotter.plans.merge import landing_month, merge_feed
 from blotter.plans.refresh import replace_months, revise_fact
-from blotter.schemas import MERGED_LANDING
+from blotter.schemas import LANDING, with_message_column
 from blotter.sources.store import TableStore
 from blotter.streaming.runner import start_stream
 from blotter.warehouse import Warehouse
@@ -47,9 +47,9 @@ def maintain_monthly_counts(store: TableStore, feed: DataFrame, every: str | Non
 
     def recount(batch: DataFrame) -> None:
         if months := merge_feed(store, batch, FEED_RECORDS).touched:
-            recounted = snapshot(store.scan(store.version(FEED_RECORDS).only(months)))
-            store.overwrite(LIVE_MONTHLY, replace_months(store.read(LIVE_MONTHLY), months, recounted))
+            records = store.scan(store.version(FEED_RECORDS).during(months)).where(landing_month().isin(*months))
+            store.overwrite(LIVE_MONTHLY, replace_months(store.read(LIVE_MONTHLY), months, snapshot(records)))
 
-    store.create(FEED_RECORDS, MERGED_LANDING)
+    store.create(FEED_RECORDS, with_message_column(LANDING))
     store.create(LIVE_MONTHLY, snapshot(store.read(FEED_RECORDS)).schema)
     return start_stream(store, LIVE_MONTHLY, feed, recount, every)

@@ -13,14 +13,13 @@ from blotter.operators.combine import union_all
 from blotter.operators.lookup import Lookup
 from blotter.sources.scratch import checkpoint_observing
 from blotter.sources.store import TableStore
-from blotter.streaming.runner import append, start_stream
+from blotter.streaming.runner import start_stream
 
 FEED_QUALITY, SEEN_MESSAGES = "feed_quality", "seen_messages"
 DISTRICT_WEEKS, DISTRICT_DAYS = "district_weeks", "district_days"
 
 LATE_AFTER_DAYS = 30
 WINDOW_DAYS = 7
-_DAYS_PER_PARTITION = 128
 
 
 def monitor_feed(store: TableStore, feed: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -39,10 +38,13 @@ def monitor_feed(store: TableStore, feed: DataFrame, every: str | None = None) -
     def count(batch: DataFrame) -> None:
         month = month_key("sent_day")
         messages, found = checkpoint_observing(
-            batch.groupBy(*batch.columns).agg(F.count("*").alias("deliveries")), months=F.collect_set(month)
+            batch.groupBy(*batch.columns).agg(F.count("*").alias("deliveries")),
+            rows=F.count("*"),
+            months=F.collect_set(month),
         )
         # All copies of a message were sent at the same time, so only their own month can hold an earlier one.
-        seen = store.scan(store.version(SEEN_MESSAGES).only(found["months"]))
+        seen = store.scan(store.version(SEEN_MESSAGES).during(found["months"]))
+        seen = Lookup(messages.select("update_id"), found["rows"]).narrow(seen, ["update_id"])
         marked = messages.join(seen.select("update_id", F.lit(True).alias("was_seen")), "update_id", "left")
         is_new = F.isnull("was_seen")
         added = marked.groupBy("sent_day").agg(
@@ -51,7 +53,7 @@ def monitor_feed(store: TableStore, feed: DataFrame, every: str | None = None) -
             *[F.count_if(is_new & F.col(flaw)).alias(flaw) for flaw in flaws],
         )
         _add_counts(store, FEED_QUALITY, ["sent_day"], added)
-        append(store, SEEN_MESSAGES, marked.where(is_new).select(*seen.columns), month)
+        store.append(SEEN_MESSAGES, marked.where(is_new).select(*seen.columns), month)
 
     sent_day = F.col("sent_at").cast("date").alias("sent_day")
     judged = feed.select("update_id", sent_day, *[flaw.alias(name) for name, flaw in flaws.items()])
@@ -63,7 +65,7 @@ def monitor_districts(store: TableStore, feed: DataFrame, every: str | None = No
 
     An incident adds to a window only if none of its earlier versions has done so.
     """
-    store.create(DISTRICT_DAYS, StructType.fromDDL("id bigint, district string, day int, arrest boolean"))
+    store.create(DISTRICT_DAYS, StructType.fromDDL("id bigint, district string, day date, arrest boolean"))
     store.create(
         DISTRICT_WEEKS, StructType.fromDDL("window_start date, district string, reported bigint, with_arrest bigint")
     )
@@ -73,29 +75,29 @@ def monitor_districts(store: TableStore, feed: DataFrame, every: str | None = No
         arrived, found = checkpoint_observing(
             batch.distinct(),
             rows=F.count("*"),
-            before=F.collect_set(F.floor((day - reach) / _DAYS_PER_PARTITION)),
-            after=F.collect_set(F.floor((day + reach) / _DAYS_PER_PARTITION)),
+            before=F.collect_set(month_key(day - reach)),
+            after=F.collect_set(month_key(day + reach)),
         )
-        nearby = store.scan(store.version(DISTRICT_DAYS).only({*found["before"], *found["after"]}))
+        nearby = store.scan(store.version(DISTRICT_DAYS).during({*found["before"], *found["after"]}))
         earlier = Lookup(arrived.select("id"), found["rows"]).join(nearby, ["id"], "left_semi", skewed=False)
 
         is_old, arrest = F.col("is_old"), F.col("arrest")
         added = (
             union_all([arrived.withColumn("is_old", F.lit(False)), earlier.withColumn("is_old", F.lit(True))])
             .repartition("id", "district")
-            .withColumn("start", F.explode(F.sequence(day - reach, day)))
-            .groupBy("id", "district", "start")
+            .withColumn("window_start", F.explode(F.array(*[day - back for back in range(WINDOW_DAYS)])))
+            .groupBy("id", "district", "window_start")
             .agg((~F.bool_or(is_old)).alias("is_new"), (F.bool_or(arrest) > F.bool_or(arrest & is_old)).alias("arrest"))
-            .groupBy(F.date_from_unix_date("start").alias("window_start"), "district")
+            .groupBy("window_start", "district")
             .agg(F.count_if("is_new").alias("reported"), F.count_if(arrest).alias("with_arrest"))
         )
         _add_counts(store, DISTRICT_WEEKS, ["window_start", "district"], added)
-        append(store, DISTRICT_DAYS, arrived, F.floor(day / _DAYS_PER_PARTITION))
+        store.append(DISTRICT_DAYS, arrived, month_key(day))
 
     dated = feed.where(F.isnotnull("crime_date")).select(
         "id",
         F.nullif(F.trim("district"), F.lit("")).alias("district"),
-        F.unix_date(F.col("crime_date").cast("date")).alias("day"),
+        F.col("crime_date").cast("date").alias("day"),
         F.col("arrest").eqNullSafe(True).alias("arrest"),
     )
     return start_stream(store, DISTRICT_WEEKS, dated, count, every)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from blotter.ingest.archive import Archive
 from blotter.models.graph import ATOMIC
 from blotter.schemas import LANDING
-from blotter.sources.archive import read_archive, restore_exports
 from blotter.sources.scratch import scratch_folder
 from blotter.sources.store import TableStore
 from blotter.sources.tables import source_path
@@ -18,11 +18,11 @@ from blotter.warehouse import Warehouse
 
 
 def stream_export_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of every sound export, each under the number in its file's name."""
-    folder, _ = restore_exports(*read_archive(spark, data_dir))
-    store = TableStore(spark, scratch_folder(spark))
+    """The records of every sound export, each under the number in its name."""
+    store, folder = TableStore(spark, scratch_folder(spark)), f"{scratch_folder(spark)}/exports"
+    Archive.of(spark, data_dir).restore(folder)
     exports.watch_exports(store, folder).awaitTermination()
-    export_id = F.regexp_extract("export_file", r"(-?\d+)\.csv$", 1).cast("long").alias("export_id")
+    export_id = F.substring_index("export", "=", -1).cast("long").alias("export_id")
     return store.read(exports.HISTORY).select(export_id, *LANDING.names)
 
 

@@ -3,21 +3,25 @@
 import posixpath
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.schemas import FEED
-from blotter.sources.files import Files
+from blotter.sources.files import ANY_FILE_AGE, Files
 from blotter.sources.store import TableStore
 
 
-def feed_stream(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
-    """The feed as a stream, from a folder in which Parquet files arrive or from a single such file."""
+def feed_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The feed as a stream, from a folder in which Parquet files arrive or from a single such file.
+
+    By default a batch takes all new files, so that a backlog revises the stored tables only once.
+    """
     if Files(spark, path).is_file(path):
         # A stream wants a folder or a pattern, so the name becomes a pattern that matches only itself.
         folder, name = posixpath.split(path)
         path = posixpath.join(folder, f"{{{name}}}")
-    return spark.readStream.schema(FEED).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(FEED).options(**ANY_FILE_AGE, **limit).parquet(path)
 
 
 def start_stream(
@@ -40,8 +44,3 @@ def start_stream(
         raise FileNotFoundError(f"{progress} is gone, so the stream cannot tell which files it has read")
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", progress).trigger(**trigger).start()
-
-
-def append(store: TableStore, table: str, rows: DataFrame, partition: Column) -> None:
-    """Add rows to a partitioned state table."""
-    store.commit({table: store.revise(table, store.version(table), partition, (), rows.unionByName)})

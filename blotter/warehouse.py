@@ -25,14 +25,27 @@ class Namespaces:
     marts: str = "dw_marts"
 
     def of(self, table: str) -> str:
-        return self.staging if table == STAGING else self.marts if table in MARTS else self.landing
+        """The namespace of a table."""
+        if table == STAGING:
+            return self.staging
+        return self.marts if table in MARTS else self.landing
+
+
+DEFAULT_NAMESPACES = Namespaces()
 
 
 class Warehouse(TableStore):
-    """The tables under ``root``. The catalog follows every commit, and catches up on opening."""
+    """The tables under ``root``. The catalog follows every commit, and catches up on opening.
+
+    Without ``namespaces`` the catalog is left alone. Its entries belong to ``owner``, by default the root.
+    """
 
     def __init__(
-        self, spark: SparkSession, root: str, namespaces: Namespaces = Namespaces(), owner: str | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        namespaces: Namespaces | None = DEFAULT_NAMESPACES,
+        owner: str | None = None,
     ):
         super().__init__(spark, root)
         self.namespaces = namespaces
@@ -41,12 +54,13 @@ class Warehouse(TableStore):
         self.published(list(self.tables))
 
     @classmethod
-    def scratch(cls, spark: SparkSession, data_dir: str | None = None) -> "Warehouse":
-        """A warehouse that lasts until the application ends, and takes over the names of the last such one.
+    def scratch(cls, spark: SparkSession, data_dir: str | None = None, listed: bool = False) -> "Warehouse":
+        """A warehouse that lasts until the application ends.
 
-        With ``data_dir``, that folder's ``crimes`` is its landing table, read where it lies.
+        With ``data_dir``, that folder's ``crimes`` is its landing table, read where it lies. If it is
+        ``listed`` in the catalog, it takes over the names of the last scratch warehouse that was.
         """
-        warehouse = cls(spark, scratch_folder(spark), owner="a scratch folder")
+        warehouse = cls(spark, scratch_folder(spark), DEFAULT_NAMESPACES if listed else None, owner="scratch")
         if data_dir is not None:
             warehouse.adopt_landing(source_path(data_dir, LANDING_TABLE))
         return warehouse
@@ -75,9 +89,14 @@ class Warehouse(TableStore):
 
     def catalog_name(self, name: str) -> str:
         """The name to use in SQL."""
+        if not self.namespaces:
+            raise LookupError(f"the warehouse under {self.root} is not listed in the catalog")
         return quoted(self.namespaces.of(name), name)
 
     def published(self, names: Collection[str]) -> None:
+        """Point the catalog at the current versions of these tables."""
+        if not self.namespaces:
+            return
         tables = {name: self.tables[name] for name in names if name != STAGING}
         self._catalog.register_tables(
             {(self.namespaces.of(name), name): (table.schema, self.paths(table)) for name, table in tables.items()}
