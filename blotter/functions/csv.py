@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD_AND_COMMA = rf'\G("{_IN_QUOTES}"[^,]*+|[^,]*+),'
-_CLOSED_OR_ORDINARY_QUOTE = rf'(?<![^,])"{_IN_QUOTES}"|(?<=[^,])"'
+_CLOSED_QUOTE = rf'(?<![^,])"{_IN_QUOTES}"'
+_ORDINARY_QUOTE = '(?<=[^,])"'
+_FIELD_END = r",|\r?\z"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # Spark's parser takes at most this many fields, and gives these characters a meaning of its own.
@@ -64,14 +66,14 @@ def header_width(header: Column) -> Column:
 
 def ends_in_quotes(line: Column) -> Column:
     """Whether a line that starts a record stops inside a quoted field."""
-    return line.rlike(rf'\A(?:[^"]++|{_CLOSED_OR_ORDINARY_QUOTE})*+"')
+    return line.rlike(rf'\A(?:[^"]++|{_CLOSED_QUOTE}|{_ORDINARY_QUOTE})*+"')
 
 
 def ends_record(line: Column) -> Column:
     """Whether a line that starts inside a quoted field closes that field and finishes the record."""
-    return line.rlike(rf'\A{_IN_QUOTES}"(?:,|\r?\z)') & ~ends_in_quotes(F.concat(F.lit('"'), line))
+    return line.rlike(rf'\A{_IN_QUOTES}"(?:{_FIELD_END})') & ~ends_in_quotes(F.concat(F.lit('"'), line))
 
 
 def is_one_record(text: Column) -> Column:
-    """Whether all line breaks of the text lie in quoted fields, and all quoted fields are closed."""
-    return text.rlike(rf'\A(?:[^"\n]++|{_CLOSED_OR_ORDINARY_QUOTE})*+\z')
+    """Whether all line breaks of the text lie in quoted fields, and each of those ends with its closing quote."""
+    return text.rlike(rf'\A(?:[^"\n]++|{_CLOSED_QUOTE}(?={_FIELD_END})|{_ORDINARY_QUOTE})*+\z')

@@ -5,5 +5,7 @@ FROM (SELECT series, unnest(arg_max(contents, step)) AS step FROM load_series GR
 JOIN (
     SELECT *, 0 AS step FROM crimes
     UNION ALL
-    SELECT v.* EXCLUDE (export_id, line_id), step FROM export_values v JOIN export_verdicts e ON e.export_id = v.export_id
+    SELECT v.* EXCLUDE (export_id, line_id), step
+    FROM export_values v
+    JOIN export_verdicts e ON e.export_id = v.export_id
 ) USING (step)

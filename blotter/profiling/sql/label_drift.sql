@@ -1,5 +1,8 @@
 -- uses: stg_crimes, dim_crime_type
-SELECT s.*, [s.primary_type, s.description, s.fbi_code] IS NOT DISTINCT FROM [t.primary_type, t.description, t.fbi_code] AS is_current
+SELECT
+    s.*,
+    [s.primary_type, s.description, s.fbi_code]
+        IS NOT DISTINCT FROM [t.primary_type, t.description, t.fbi_code] AS is_current
 FROM (
     SELECT
         iucr, primary_type, description, fbi_code,

@@ -51,7 +51,9 @@ SELECT 'fct_monthly_crime_types', 'grain', '*', count(*)
 FROM (SELECT 1 FROM fct_monthly_crime_types GROUP BY month_key, crime_type_key HAVING count(*) > 1)
 UNION ALL
 SELECT 'fct_block_location_profile', 'shares', '*', count(*)
-FROM (SELECT 1 FROM fct_block_location_profile GROUP BY block_key HAVING sum(share_of_block) NOT BETWEEN 0.9999 AND 1.0001)
+FROM (
+    SELECT 1 FROM fct_block_location_profile GROUP BY block_key HAVING sum(share_of_block) NOT BETWEEN 0.9999 AND 1.0001
+)
 UNION ALL
 SELECT 'fct_crime_types_cumulative', 'grand_total', '*', count(*)
 FROM (SELECT 1 FROM balance GROUP BY crime_type_key HAVING sum(crimes) <> 0)

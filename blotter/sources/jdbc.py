@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS_PREFIX = "spark.blotter.jdbc."
 WRITE_ATTEMPTS = 3
+ROWS_PER_BATCH = 10_000
 
 
 def _quoted(*parts: str) -> str:
@@ -45,7 +46,8 @@ class Database:
             column = _quoted(split_on)
             low, high = self._numbers(f"SELECT MIN({column}), MAX({column}) FROM {name}")
             ranges = {"column": column, "lowerBound": low, "upperBound": high + 1, "numPartitions": self.connections}
-        return self.spark.read.jdbc(self.url, name, properties=dict(self.credentials), **ranges)
+        reader = self.spark.read.options(preferTimestampNTZ=True, fetchsize=ROWS_PER_BATCH)
+        return reader.jdbc(self.url, name, properties=dict(self.credentials), **ranges)
 
     def replace_tables(self, schema: str, tables: Mapping[str, DataFrame]) -> None:
         """Create or replace tables together: they are filled under other names, then swapped in at once."""
@@ -68,7 +70,7 @@ class Database:
         the count reveals.
         """
         expected = rows.count()
-        writer = rows.write.mode("overwrite").options(numPartitions=self.connections, batchsize=10_000)
+        writer = rows.write.mode("overwrite").options(numPartitions=self.connections, batchsize=ROWS_PER_BATCH)
         for _ in range(WRITE_ATTEMPTS):
             writer.jdbc(self.url, name, properties=dict(self.credentials))
             if self._numbers(f"SELECT COUNT(*) FROM {name}") == [expected]:

@@ -4,7 +4,9 @@ WITH sightings AS (
     WHERE trim(block, ' ') <> '' AND crime_date IS NOT NULL
 ),
 gaps AS (
-    SELECT *, crime_date > lag(crime_date) OVER (PARTITION BY block ORDER BY crime_date) + INTERVAL 72 HOURS AS after_gap
+    SELECT
+        *,
+        crime_date > lag(crime_date) OVER (PARTITION BY block ORDER BY crime_date) + INTERVAL 72 HOURS AS after_gap
     FROM sightings
 )
 SELECT block, min(crime_date) AS first_at, max(crime_date) AS last_at, count(DISTINCT id) AS reported
