@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.analysis.measures import aggregate
-from blotter.functions.numeric import exact_share
+from blotter.functions.numeric import exact_share, whole_quotient
 from blotter.models.graph import ATOMIC, BLOCK_PROFILE
 from blotter.models.star import Star
 from blotter.operators.lookup import lookup
@@ -94,3 +94,24 @@ def busiest_block_profile(star: Star, blocks: int = 10, places: int = 5) -> Data
         .select("block_rank", "place_rank", "block", "location_type", "crime_count", "block_crime_count")
         .withColumn("share_of_block", exact_share(F.col("crime_count"), F.col("block_crime_count")))
     )
+
+
+def block_concentration(star: Star, percents: Sequence[int] = (25, 50, 80)) -> DataFrame:
+    """How few of each year's blocks are needed to account for so many percent of its incidents.
+
+    Blocks are not ranked one by one but by their number of incidents, of which there are few different ones.
+    """
+    sizes = aggregate(star, ["crime_count"], ["year", "block_key"], {"block_key": F.isnotnull})
+    size, alike, year = F.col("crime_count"), F.col("count"), Window.partitionBy("year")
+    in_busier_blocks = F.sum(size * alike).over(year.orderBy(size.desc())) - size * alike
+    wanted = whole_quotient(F.col("crime_percent") * F.col("in_all_blocks") + 99, 100) - F.col("in_busier_blocks")
+    needed = F.least(alike, whole_quotient(F.greatest(wanted, F.lit(0)) + size - 1, size))
+    return (
+        sizes.groupBy("year", size)
+        .count()
+        .withColumns({"in_busier_blocks": in_busier_blocks, "in_all_blocks": F.sum(size * alike).over(year)})
+        .withColumn("crime_percent", F.explode(F.lit(list(percents))))
+        .groupBy("year", "crime_percent")
+        .agg(F.sum(alike).alias("blocks"), F.sum(needed).alias("blocks_needed"))
+        .withColumn("share_of_blocks", F.col("blocks_needed") / F.col("blocks"))
+    )

@@ -36,6 +36,16 @@ def arrest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.arrest_rates(DerivedStar.of(spark, data_dir))
 
 
+def standardised_arrest_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each district's yearly arrests against those expected from its mix of offences."""
+    return rates.standardised_arrest_ratios(DerivedStar.of(spark, data_dir))
+
+
+def arrest_rate_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each year's change in the arrest rate is due to a changed mix of categories."""
+    return rates.arrest_rate_change(DerivedStar.of(spark, data_dir))
+
+
 def star_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekend incidents with a known time and place: a slice through all six base dimensions."""
     by = ["year", "day_part", "primary_type", "district"]
@@ -111,6 +121,11 @@ def busiest_block_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return composition.busiest_block_profile(DerivedStar.of(spark, data_dir))
 
 
+def block_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How few blocks hold a quarter, half and four fifths of each year's incidents."""
+    return composition.block_concentration(DerivedStar.of(spark, data_dir))
+
+
 def drill_across_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four facts lined up on the offence code."""
     facts = drill.facts_by_type(DerivedStar.of(spark, data_dir))
@@ -127,6 +142,11 @@ def drill_through(spark: SparkSession, data_dir: str) -> DataFrame:
     return drill.peak_month_incidents(DerivedStar.of(spark, data_dir))
 
 
+def violent_block_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incidents behind the blocks with an unusually violent mix."""
+    return drill.violent_block_incidents(DerivedStar.of(spark, data_dir), read_source(spark, data_dir, "crime_classes"))
+
+
 def quarterly_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sums, rates, distinct blocks and running totals per quarter and category."""
     return rates.quarterly_summary(DerivedStar.of(spark, data_dir))

@@ -1,13 +1,14 @@
 """Rates and subtotals. A rate is always a quotient of sums, never a mean of finer rates."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.analysis.measures import aggregate
 from blotter.functions.keys import UNASSIGNED_AREA
 from blotter.models.facts import COUNTS, summed_counts
 from blotter.models.star import Star
-from blotter.operators.series import running_total
+from blotter.operators.series import earlier_total, running_total
+from blotter.sources.scratch import checkpoint
 
 CUBE_ATTRIBUTES = ("year", "primary_type", "community_area_key", "day_part")
 
@@ -35,6 +36,44 @@ def arrest_rates(star: Star) -> DataFrame:
     )
 
 
+def standardised_arrest_ratios(star: Star, zone: str = "district") -> DataFrame:
+    """Each zone's arrests in a year against those that the city's rates for the same offence codes would give.
+
+    A plain arrest rate mostly reflects what is reported in a zone; this ratio does not.
+    """
+    cells = aggregate(star, ["crime_count", "arrest_count"], ["year", zone, "crime_type_key"], coded_only=True)
+    city = Window.partitionBy("year", "crime_type_key")
+    city_rate = F.sum("arrest_count").over(city) / F.sum("crime_count").over(city)
+    return (
+        cells.withColumn("expected_arrests", F.col("crime_count") * city_rate)
+        .groupBy("year", zone)
+        .agg(*[F.sum(name).alias(name) for name in ("crime_count", "arrest_count", "expected_arrests")])
+        .withColumn("arrest_ratio", F.try_divide("arrest_count", "expected_arrests"))
+    )
+
+
+def arrest_rate_change(star: Star) -> DataFrame:
+    """Each year's arrest rate, that of the year before, and between them the one that the new mix alone explains.
+
+    ``rate_from_mix`` is the year's rate had every category that is not new kept its rate of the year before.
+    """
+
+    def year_before(count: str) -> Column:
+        return earlier_total(count, ["primary_type"], F.col("year"), 1, 1)
+
+    crimes, arrests = F.col("crime_count"), F.col("arrest_count")
+    cells = aggregate(star, ["crime_count", "arrest_count"], ["year", "primary_type"], coded_only=True)
+    old_rate = year_before("arrest_count") / year_before("crime_count")
+    years = checkpoint(
+        cells.withColumn("at_old_rate", F.coalesce(crimes * old_rate, arrests))
+        .groupBy("year")
+        .agg(F.sum("at_old_rate") / F.sum(crimes), F.sum(arrests) / F.sum(crimes))
+        .toDF("year", "rate_from_mix", "arrest_rate")
+    )
+    previous = years.select(F.col("year") + 1, "arrest_rate").toDF("year", "previous_rate")
+    return previous.join(years, "year")
+
+
 def dashboard_cube(star: Star) -> DataFrame:
     """The three counts for every subset of four attributes; the bits of ``totalled`` mark those summed over.
 

@@ -16,7 +16,7 @@ from blotter.ingest.archive import Archive
 from blotter.ingest.backfill import backfill
 from blotter.ingest.loader import Load, LoadResult, Mode, load_exports
 from blotter.ingest.screening import Status
-from blotter.models.graph import MARTS, MODELS, STAGING, select_models
+from blotter.models.graph import LANDING_TABLE, MARTS, MODELS, STAGING, select_models
 from blotter.models.star import StoredStar
 from blotter.plans.build import build, build_gated, check_models, is_current
 from blotter.plans.deliver import publish, write_extract
@@ -26,7 +26,7 @@ from blotter.plans.refresh import refresh
 from blotter.plans.relabel import relabel
 from blotter.quality.suite import Check, violations
 from blotter.reports import REPORTS, Inputs
-from blotter.schemas import FEED
+from blotter.schemas import FEED, LANDING
 from blotter.session import get_spark
 from blotter.sources.catalog import NameTakenError
 from blotter.sources.jdbc import SETTINGS_PREFIX, Database
@@ -76,8 +76,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _create(warehouse: Warehouse, args: Arguments) -> None:
     """Create the landing namespace and its typed table, unless they exist."""
     warehouse.create_landing()
-    if args.from_parquet:
-        warehouse.adopt_landing(args.from_parquet)
     print(f"{args.landing_namespace}.crimes is ready")
 
 
@@ -87,6 +85,15 @@ def _load(warehouse: Warehouse, args: Arguments) -> int:
     return _load_status(load_exports(warehouse, [Load(path, mode) for path in args.exports]))
 
 
+def _import(warehouse: Warehouse, args: Arguments) -> None:
+    """Replace the landing table by records that are typed already, from Parquet or from a database."""
+    if args.parquet:
+        warehouse.adopt_landing(args.parquet)
+    else:
+        records = _database(warehouse).read_table(args.database_schema, LANDING_TABLE, split_on="id")
+        warehouse.overwrite(LANDING_TABLE, records.select(*LANDING.names).to(LANDING))
+
+
 def _replay(warehouse: Warehouse, args: Arguments) -> int:
     """Load the exports of an archive again, each in the mode that it was loaded in."""
     return _load_status(list(Archive.of(warehouse.spark, args.data).replay(warehouse, args.mode).values()))
@@ -156,10 +163,8 @@ def _extract(warehouse: Warehouse, args: Arguments) -> None:
 
 def _publish(warehouse: Warehouse, args: Arguments) -> None:
     """Replace marts in the database that the settings spark.blotter.jdbc.url, .user and .password name."""
-    database = Database.from_settings(warehouse.spark)
-    if database is None:
-        raise LookupError(f"set {SETTINGS_PREFIX}url to the database")
-    publish(warehouse, database, args.marts_namespace, [model for model in _selected(args) if model in MARTS])
+    selected = [model for model in _selected(args) if model in MARTS]
+    publish(warehouse, _database(warehouse), args.marts_namespace, selected)
 
 
 def _ask(warehouse: Warehouse, args: Arguments) -> None:
@@ -196,6 +201,13 @@ def _feed(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return warehouse.spark.read.schema(FEED).parquet(args.feed)
 
 
+def _database(warehouse: Warehouse) -> Database:
+    database = Database.from_settings(warehouse.spark)
+    if database is None:
+        raise LookupError(f"set {SETTINGS_PREFIX}url to the database")
+    return database
+
+
 def _load_status(results: Sequence[LoadResult]) -> int:
     refused = [result for result in results if result.status is not Status.LOADED]
     for result in refused:
@@ -242,8 +254,9 @@ def _parser() -> argparse.ArgumentParser:
             add_options(options)
         return options
 
-    add(_create).add_argument("--from-parquet", metavar="PATH", help="make these typed records the table's contents")
+    add(_create)
     add(_load, _load_options)
+    add(_import, _import_options)
     add(_replay, _archive_option).add_argument("--mode", type=Mode, choices=list(Mode), help="load all in this mode")
     add(_backfill, _archive_option)
     add(_build, _selection_options, _build_options, _check_options)
@@ -270,6 +283,12 @@ def _load_options(parser: argparse.ArgumentParser) -> None:
     mode.add_argument("--clean", help="the mode as a yes-or-no setting: false, 0 and no append, all else replaces")
 
 
+def _import_options(parser: argparse.ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--parquet", metavar="PATH", help="files that are read where they lie and never changed")
+    source.add_argument("--database-schema", metavar="NAME", help="the schema with the table crimes; see publish")
+
+
 def _archive_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("data", help="the folder with export_files.parquet and export_lines.parquet")
 

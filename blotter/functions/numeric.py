@@ -1,6 +1,7 @@
 """Arithmetic that Spark has no single function for."""
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,9 +14,13 @@ def whole_quotient(dividend: Column | str, divisor: Column | int) -> Column:
 
 def exact_share(part: Column, whole: Column) -> Column:
     """``part / whole`` of two counts to six places, halves up, exact for counts of any size."""
-    part, whole = part.cast("decimal(19,0)"), whole.cast("decimal(19,0)")
-    millionths = whole_quotient(part * 2_000_000 + whole, whole * 2)
-    return (millionths.cast("decimal(7,0)") / 1_000_000).cast("decimal(7,6)")
+
+    def millionths(data_type: str) -> Column:
+        return whole_quotient(part.cast(data_type) * 2_000_000 + whole, whole.cast(data_type) * 2)
+
+    # Decimals this wide are slow, so they are used only where a bigint would overflow.
+    rounded = F.when(whole < 2**42, millionths("bigint")).otherwise(millionths("decimal(19,0)"))
+    return (rounded.cast("decimal(7,0)") * F.lit(Decimal("0.000001"))).cast("decimal(7,6)")
 
 
 def total(value: Column | str) -> Column:

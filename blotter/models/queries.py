@@ -1,10 +1,10 @@
-"""Each model on its own, computed straight from a data folder's ``crimes``."""
+"""Each model on its own, computed straight from the tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.functions.calendar import coarser_key, time_key
 from blotter.functions.keys import HEX_KEYS, rekey
-from blotter.models import facts, history, staging
+from blotter.models import facts, history, lifecycle, staging
 from blotter.models.dimensions import ZONES
 from blotter.models.star import DerivedStar
 from blotter.sources.tables import read_source
@@ -113,6 +113,12 @@ def fct_block_location_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return _mart(spark, data_dir, "fct_block_location_profile")
 
 
+def fct_case_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each case in the feed with its messages, and the time that it took to record its arrest."""
+    landing, feed = read_source(spark, data_dir, "crimes"), read_source(spark, data_dir, "crime_updates")
+    return lifecycle.fct_case_lifecycle(landing, feed)
+
+
 def _mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A mart whose keys are hashed last, once per result row instead of once per incident."""
     return rekey(DerivedStar.of(spark, data_dir).table(name), HEX_KEYS.digest)

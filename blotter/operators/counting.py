@@ -1,8 +1,8 @@
-"""Exact distinct counts of ids, without shuffling every id."""
+"""Exact counts that shuffle little."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.numeric import total
@@ -28,3 +28,10 @@ def count_ids(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame
         F.min("lowest").alias("lowest"),
         F.max("highest").alias("highest"),
     )
+
+
+def count_conditions(rows: DataFrame, conditions: Mapping[str, Column], name: str, count: str) -> DataFrame:
+    """One row per condition, from one pass: its ``name``, the ``count`` of rows that meet it, and their ``share``."""
+    met = [F.count_if(condition).alias(label) for label, condition in conditions.items()]
+    listed = rows.agg(F.count("*").alias("_rows"), *met).unpivot("_rows", list(conditions), name, count)
+    return listed.select(name, count, F.try_divide(count, "_rows").alias("share"))

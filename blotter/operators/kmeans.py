@@ -41,7 +41,8 @@ def refine_clusters(points: DataFrame, clusters: int, tolerance: float = 0.01) -
         elif found["moved"] > tolerance * sum(sizes):
             points = points.withColumn("cluster", F.col("nearest"))
         else:
-            return points.select(*identity, "cluster", F.sqrt("squared").alias("distance"))
+            distance = F.when(F.col("squared") > _NOISE, F.sqrt("squared")).otherwise(0.0)
+            return points.select(*identity, "cluster", distance.alias("distance"))
 
 
 def _sizes(assignment: str, clusters: int) -> dict[str, Column]:

@@ -11,6 +11,7 @@ from blotter.functions.numeric import total
 from blotter.models.dimensions import ZONES, is_current_label, label_usage
 from blotter.models.graph import ATOMIC
 from blotter.models.star import Star
+from blotter.operators.counting import count_conditions
 
 CANDIDATE_GRAINS = {
     "location": ZONES,
@@ -40,9 +41,7 @@ def missing_values(staged: DataFrame) -> DataFrame:
         "midnight_minute": time_key("crime_date") == 0,
         "midnight_hour": F.hour("crime_date") == 0,
     }
-    counts = staged.agg(F.count("*").alias("incidents"), *[F.count_if(c).alias(name) for name, c in conditions.items()])
-    listed = counts.unpivot("incidents", list(conditions), "measure_name", "crime_count")
-    return listed.withColumn("share", F.try_divide("crime_count", "incidents")).drop("incidents")
+    return count_conditions(staged, conditions, "measure_name", "crime_count")
 
 
 def coordinate_redundancy(staged: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
-"""The profiles, run on a data folder's ``crimes``."""
+"""The profiles, run on the tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.models.graph import ATOMIC
 from blotter.models.queries import stg_crimes
 from blotter.models.star import DerivedStar
-from blotter.profiling import design, duplicates, geography, sketches
+from blotter.profiling import design, duplicates, geography, reliability, sketches
 from blotter.sources.scratch import spill
 from blotter.sources.tables import read_source
 
@@ -40,6 +40,22 @@ def boundary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.boundary_drift(stg_crimes(spark, data_dir))
 
 
+def record_contradictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records contradict themselves, and in what way."""
+    return reliability.contradictions(read_source(spark, data_dir, "crimes"))
+
+
+def midnight_excess(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each category's incidents whose time is probably just the default."""
+    return reliability.midnight_excess(DerivedStar.of(spark, data_dir))
+
+
+def correction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns the feed corrects, and so which published figures are likely to move."""
+    landing, feed = read_source(spark, data_dir, "crimes"), read_source(spark, data_dir, "crime_updates")
+    return reliability.corrected_columns(landing, feed)
+
+
 def duplicate_report_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of records that describe one event."""
     return duplicates.duplicate_groups(stg_crimes(spark, data_dir))

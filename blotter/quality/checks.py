@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.numeric import total
+from blotter.models.facts import COUNTS, fact_month, incident_counts
 from blotter.operators.combine import melt, side_by_side, union_all
 
 # Shares are rounded to six places one by one, so their sum may miss 1 by a little.
@@ -66,6 +67,23 @@ def unreconciled(rollups: Mapping[str, DataFrame], fact: DataFrame) -> DataFrame
     return reconciliation(rollups, fact).where(~F.col("reconciles")).drop("reconciles")
 
 
+def unreconciled_months(snapshots: Mapping[str, DataFrame], fact: DataFrame) -> DataFrame:
+    """The months in which a snapshot has more or less of any of the three counts than the atomic fact.
+
+    Unlike a comparison of totals, this notices an incident that is counted in the wrong month.
+    """
+    owed = fact.groupBy(fact_month().alias("month_key")).agg(*incident_counts())
+    owed = owed.withColumns({count: -F.col(count) for count in COUNTS})
+    held = [rows.select(F.lit(name).alias("model"), "month_key", *COUNTS) for name, rows in snapshots.items()]
+    surpluses = {count.replace("_count", "_surplus"): F.sum(count) for count in COUNTS}
+    return (
+        union_all([*held, owed.withColumn("model", F.explode(F.lit(list(snapshots))))])
+        .groupBy("model", "month_key")
+        .agg(*[surplus.alias(name) for name, surplus in surpluses.items()])
+        .where(F.greatest(*map(F.abs, surpluses)) > 0)
+    )
+
+
 def unbalanced_shares(profile: DataFrame) -> DataFrame:
     """The blocks whose place type shares do not add up to 1."""
     totals = profile.groupBy("block_key").agg(F.sum("share_of_block").alias("total_share"))

@@ -74,6 +74,13 @@ def check_block_reconciles(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reconciliation(spark, data_dir, BLOCK_PROFILE)
 
 
+def check_months_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months in which one of the three monthly snapshots disagrees with the atomic fact."""
+    star = DerivedStar.of(spark, data_dir)
+    snapshots = {name: star.table(name) for name in (MONTHLY, CUMULATIVE, AREA)}
+    return checks.unreconciled_months(snapshots, star.table(ATOMIC))
+
+
 def _reconciliation(spark: SparkSession, data_dir: str, rollup: str) -> DataFrame:
     star = DerivedStar.of(spark, data_dir)
     return checks.reconciliation({rollup: star.table(rollup)}, star.table(ATOMIC))

@@ -150,14 +150,17 @@ def _check_keys(store: TableStore, selected: Sequence[Check]) -> dict[Check, int
     role = {model: model if model in FOREIGN_KEYS else "dimension" for model in columns}
     roles = sorted({"dimension", *role.values()})
 
-    values = union_all(
-        checks.column_values(store.read(model), sorted(names), "value").withColumn("role", F.lit(role[model]))
-        for model, names in columns.items()
-    )
+    def counted(model: str) -> DataFrame:
+        values = checks.column_values(store.read(model), sorted(columns[model]), "value")
+        # Only the atomic fact is large enough to repay a shuffle of its own.
+        counts = values.groupBy(*values.columns).count() if model == ATOMIC else values.withColumn("count", F.lit(1))
+        return counts.withColumn("role", F.lit(role[model]))
+
     is_null, rows = F.isnull("value"), F.col("rows")
     summary = (
-        values.groupBy("column_name", "value")
-        .agg(*[F.count_if(F.col("role") == name).alias(name) for name in roles])
+        union_all(map(counted, columns))
+        .groupBy("column_name", "value")
+        .agg(*[total(F.when(F.col("role") == name, F.col("count"))).alias(name) for name in roles])
         .where(is_null | (F.col("dimension") != 1))
         .withColumn("is_orphan", ~is_null & (F.col("dimension") == 0))
         .unpivot(["column_name", "value", "is_orphan"], roles, "role", "rows")

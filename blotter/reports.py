@@ -7,26 +7,27 @@ from pyspark.sql import DataFrame
 from blotter.analysis import composition, drill, hindsight, rates, spatial, trends
 from blotter.learning import areas, arrests, blocks, forecast
 from blotter.learning.holdout import first_held_out_month
-from blotter.models import history
+from blotter.models import history, lifecycle
 from blotter.models.graph import ATOMIC, LANDING_TABLE, STAGING
 from blotter.models.star import StoredStar
 from blotter.plans import deliver
-from blotter.profiling import design, duplicates, geography, sketches
+from blotter.profiling import design, duplicates, geography, reliability, sketches
+from blotter.schemas import LANDING
 from blotter.sources.tables import read_source
 from blotter.warehouse import Warehouse
 
 
 class Inputs:
-    """What a report may read: the warehouse, and the analysts' own tables in a data folder."""
+    """What a report may read: the warehouse, and further tables in a data folder."""
 
     def __init__(self, warehouse: Warehouse, data_dir: str | None = None):
         self.star = StoredStar(warehouse)
-        self.landing = warehouse.read(LANDING_TABLE)
+        self.landing = warehouse.read(LANDING_TABLE).select(*LANDING.names)
         self.staged = warehouse.read(STAGING)
         self._data_dir = data_dir
 
     def table(self, name: str) -> DataFrame:
-        """``crime_classes`` or ``area_population``."""
+        """``crime_classes``, ``area_population``, or ``crime_updates`` that have not been merged yet."""
         if self._data_dir is None:
             raise LookupError(f"this report needs a data folder with {name}.parquet")
         return read_source(self.landing.sparkSession, self._data_dir, name)
@@ -39,6 +40,8 @@ class Inputs:
 REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
     "monthly_arrest_rates": lambda on: rates.monthly_arrest_rates(on.star),
     "arrest_rate": lambda on: rates.arrest_rates(on.star),
+    "standardised_arrest_ratios": lambda on: rates.standardised_arrest_ratios(on.star),
+    "arrest_rate_change": lambda on: rates.arrest_rate_change(on.star),
     "quarterly_category_summary": lambda on: rates.quarterly_summary(on.star),
     "per_capita_rates": lambda on: rates.per_capita_rates(on.star, on.table("area_population")),
     "bi_cube": lambda on: rates.dashboard_cube(on.star),
@@ -54,9 +57,13 @@ REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
     "block_violent_mix": lambda on: composition.block_violent_mix(on.star, on.table("crime_classes")),
     "modal_share_by_volume": lambda on: composition.modal_share_by_volume(on.star),
     "busiest_block_profile": lambda on: composition.busiest_block_profile(on.star),
+    "block_concentration": lambda on: composition.block_concentration(on.star),
     "drill_across_by_type": lambda on: drill.facts_by_type(on.star),
     "drill_across_by_month": lambda on: drill.facts_by_month(on.star),
     "drill_through": lambda on: drill.peak_month_incidents(on.star),
+    "violent_block_incidents": lambda on: drill.violent_block_incidents(on.star, on.table("crime_classes")),
+    "fct_case_lifecycle": lambda on: lifecycle.fct_case_lifecycle(on.landing, on.table("crime_updates")),
+    "monthly_counts_as_known": lambda on: hindsight.monthly_counts_as_known(on.landing, on.table("crime_updates")),
     "dim_crime_type_history": lambda on: history.dim_crime_type_history(on.staged),
     "monthly_historic_categories": lambda on: hindsight.historic_categories(on.star, history.monthly_labels(on.staged)),
     "block_centres": lambda on: spatial.block_centres(on.staged),
@@ -67,6 +74,9 @@ REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
     "grain_sizing": lambda on: design.grain_sizes(on.star),
     "geography_overlap": lambda on: geography.geography_overlap(on.staged),
     "boundary_drift": lambda on: geography.boundary_drift(on.staged),
+    "record_contradictions": lambda on: reliability.contradictions(on.landing),
+    "midnight_excess": lambda on: reliability.midnight_excess(on.star),
+    "correction_profile": lambda on: reliability.corrected_columns(on.landing, on.table("crime_updates")),
     "duplicate_report_groups": lambda on: duplicates.duplicate_groups(on.staged),
     "approx_distinct_blocks": lambda on: sketches.distinct_blocks(
         on.star, sketches.block_sketches(on.star.table(ATOMIC))

@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.driver.memory": "4g",
-        "spark.sql.session.timeZone": "America/Chicago",
+        "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "catalog"),
     }

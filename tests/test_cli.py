@@ -10,8 +10,8 @@ import pytest
 from blotter.cli import main
 from blotter.schemas import FEED
 from blotter.sources.jdbc import SETTINGS_PREFIX, Database
-from tests.support.compare import tuples
-from tests.support.rows import arrow_table, csv_line, message, record, write_export
+from tests.support.compare import assert_same_rows, tuples
+from tests.support.rows import arrow_table, csv_line, landing, message, record, write_export
 
 
 @pytest.fixture
@@ -46,6 +46,15 @@ def test_from_exports_through_corrections_to_answers(spark, blotter, tmp_path, n
     assert database.read_table(namespaces.marts, "dim_block").count() == 1
 
 
+def test_a_landing_table_can_be_taken_over_from_a_database(spark, blotter, namespaces, configure):
+    records = landing(spark, record(1, crime_date="2020-03-08 02:30", block="É"), record(2**40, ward=None))
+    database = Database.in_process(spark, namespaces.landing)
+    database.replace_tables("old", {"crimes": records})
+    configure(f"{SETTINGS_PREFIX}url", database.url)
+    blotter("import", "--database-schema", "old")
+    assert_same_rows(spark.table(f"{namespaces.landing}.crimes"), records)
+
+
 def test_a_refused_load_exits_with_1(blotter, tmp_path):
     export = write_export(tmp_path / "export.csv", [1])
     faulty = write_export(tmp_path / "faulty.csv", [csv_line(record(2), year="soon")])
@@ -56,7 +65,7 @@ def test_a_refused_load_exits_with_1(blotter, tmp_path):
 
 
 def test_a_failed_check_exits_with_1_and_can_show_examples(blotter, odd_dir):
-    blotter("create", "--from-parquet", f"{odd_dir}/crimes.parquet")
+    blotter("import", "--parquet", f"{odd_dir}/crimes.parquet")
     printed = blotter("build", "--gated", "--select", "+fct_block_location_profile", status=1)
     assert "FAILED not_null on fct_crimes.block_key" in printed
     assert "SKIPPED fct_block_location_profile" in printed
