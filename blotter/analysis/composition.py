@@ -13,6 +13,8 @@ from blotter.operators.lookup import lookup
 from blotter.sources.scratch import checkpoint, checkpoint_observing
 
 VIOLENT, PROPERTY = "violent", "property"
+# The shares of a block with fewer incidents than this are mostly chance.
+BUSY_BLOCK_CRIMES = 100
 
 
 def area_crime_mix(star: Star, classes: DataFrame) -> DataFrame:
@@ -42,21 +44,25 @@ def violent_counts(star: Star, classes: DataFrame) -> DataFrame:
     )
 
 
-def block_violent_mix(star: Star, classes: DataFrame, min_crimes: int = 100) -> DataFrame:
-    """Each busy block's violent share, and its ``mix_ratio`` to the share of the whole city."""
+def violent_mix_by_key(star: Star, classes: DataFrame, min_crimes: int = BUSY_BLOCK_CRIMES) -> DataFrame:
+    """Per busy ``block_key`` its violent share, and the ``mix_ratio`` of that to the share of the whole city."""
     counts, city = checkpoint_observing(
         violent_counts(star, classes), share=F.try_divide(F.sum("violent_count"), F.sum("crime_count"))
     )
-    busy = counts.where(F.isnotnull("block_key") & (F.col("crime_count") >= min_crimes))
     return (
-        star.label(busy, ["block"])
-        .select("block", "crime_count", "violent_count")
+        counts.where(F.isnotnull("block_key") & (F.col("crime_count") >= min_crimes))
         .withColumn("violent_share", F.col("violent_count") / F.col("crime_count"))
         .withColumn("mix_ratio", F.try_divide("violent_share", F.lit(city["share"]).cast("double")))
     )
 
 
-def modal_share_by_volume(star: Star, thresholds: Sequence[int] = (1, 100)) -> DataFrame:
+def block_violent_mix(star: Star, classes: DataFrame, min_crimes: int = BUSY_BLOCK_CRIMES) -> DataFrame:
+    """``violent_mix_by_key`` with each block's address in place of its key."""
+    mixes = star.label(violent_mix_by_key(star, classes, min_crimes), ["block"])
+    return mixes.select("block", "crime_count", "violent_count", "violent_share", "mix_ratio")
+
+
+def modal_share_by_volume(star: Star, thresholds: Sequence[int] = (1, BUSY_BLOCK_CRIMES)) -> DataFrame:
     """The mean share of a block's commonest place type, among blocks with at least so many incidents."""
     blocks = (
         star.table(BLOCK_PROFILE)

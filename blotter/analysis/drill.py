@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.analysis.composition import block_violent_mix
+from blotter.analysis.composition import violent_mix_by_key
 from blotter.analysis.measures import UnanswerableError, attributes_of
 from blotter.functions.keys import is_unknown_area
 from blotter.models.graph import AREA, ATOMIC, CUMULATIVE, HOURLY, MONTHLY
@@ -85,6 +85,6 @@ def peak_month_incidents(star: Star) -> DataFrame:
 
 def violent_block_incidents(star: Star, classes: DataFrame, min_ratio: float = 1.25) -> DataFrame:
     """All incidents of the busy blocks whose violent share is at least ``min_ratio`` times the city's."""
-    blocks = block_violent_mix(star, classes).where(F.col("mix_ratio") >= min_ratio).select("block", "mix_ratio")
-    incidents = star.label(drill_through(star, blocks, ["block"]), ["primary_type"])
+    blocks = violent_mix_by_key(star, classes).where(F.col("mix_ratio") >= min_ratio).select("block_key", "mix_ratio")
+    incidents = star.label(drill_through(star, star.label(blocks, ["block"]), ["block_key"]), ["primary_type"])
     return incidents.select("crime_id", "block", "mix_ratio", "crime_date", "primary_type", "arrest", "domestic")

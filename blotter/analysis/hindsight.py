@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.analysis.measures import aggregate
 from blotter.functions.calendar import month_key
-from blotter.models.facts import COUNTS, summed_counts
-from blotter.models.star import Star
+from blotter.models.dimensions import LABELS, label_precedence, label_usage
+from blotter.models.facts import summed_counts
 from blotter.operators.combine import union_all
 from blotter.operators.lookup import Lookup
 from blotter.operators.series import densify, running_total
@@ -16,14 +15,22 @@ from blotter.sources.scratch import checkpoint, checkpoint_observing
 _BEFORE_THE_FEED = 0
 
 
-def historic_categories(star: Star, monthly_labels: DataFrame) -> DataFrame:
-    """Monthly counts under each code's category of that month, next to its category of today."""
-    counts = aggregate(star, COUNTS, ["month_key", "crime_type_key"], coded_only=True)
-    then = monthly_labels.select("iucr", "month_key", F.col("primary_type").alias("historic_type"))
+def historic_categories(staged: DataFrame) -> DataFrame:
+    """Monthly counts under each code's category of that month, next to its category of today.
+
+    One scan counts the incidents per code, month and set of labels. Both names follow from those counts,
+    by the rule that the two offence dimensions use.
+    """
+    flags = [F.count_if(flag).alias(f"{flag}_count") for flag in ("arrest", "domestic")]
+    same_labels, category = Window.partitionBy("iucr", *LABELS), F.first("primary_type")
     return (
-        star.label(counts, ["iucr", "primary_type"])
-        .join(then, ["iucr", "month_key"])
-        .groupBy("month_key", "historic_type", F.col("primary_type").alias("current_type"))
+        label_usage(staged, per=[month_key("crime_date").alias("month_key")], measures=flags)
+        .repartition("iucr")
+        .withColumn("historic_type", category.over(label_precedence(["iucr", "month_key"])))
+        .withColumn("last_ever", F.max("last_seen").over(same_labels))
+        .withColumn("uses_ever", F.sum("crime_count").over(same_labels))
+        .withColumn("current_type", category.over(label_precedence(["iucr"], "last_ever", "uses_ever")))
+        .groupBy("month_key", "historic_type", "current_type")
         .agg(*summed_counts())
     )
 

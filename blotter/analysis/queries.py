@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from blotter.analysis import composition, drill, hindsight, rates, spatial, trends
 from blotter.analysis.measures import Request, UnanswerableError, aggregate
+from blotter.functions.keys import HEX_KEYS, rekey
 from blotter.models.facts import COUNTS
 from blotter.models.graph import STAGING
-from blotter.models.history import monthly_labels
 from blotter.models.star import DerivedStar, Star, StoredStar
 from blotter.operators.combine import melt, union_all
 from blotter.plans.build import scratch_build
@@ -128,8 +128,7 @@ def block_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drill_across_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four facts lined up on the offence code."""
-    facts = drill.facts_by_type(DerivedStar.of(spark, data_dir))
-    return facts.withColumn("crime_type_key", F.md5("crime_type_key"))
+    return rekey(drill.facts_by_type(DerivedStar.of(spark, data_dir)), HEX_KEYS.digest)
 
 
 def drill_across_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,8 +163,7 @@ def bi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_historic_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly counts under the category name of the time and that of today."""
-    star = DerivedStar.of(spark, data_dir)
-    return hindsight.historic_categories(star, monthly_labels(star.table(STAGING)))
+    return hindsight.historic_categories(DerivedStar.of(spark, data_dir).table(STAGING))
 
 
 def monthly_counts_as_known(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,7 +65,7 @@ def spike_alerts(star: Star, deviations: int = 3, min_crimes: int = 3) -> DataFr
 def cumulative_at_month(star: Star, month_key: int | None = None) -> DataFrame:
     """Each category's running totals in one month: by default the latest but one, the last closed month."""
     totals = [f"{series}_{count}" for series in ("cumulative", "ytd") for count in COUNTS]
-    month = month_key or F.try_element_at(periods_of(star.table(CUMULATIVE), "month_key"), F.lit(-2))
+    month = month_key or F.try_element_at(periods_of(star.table("dim_month"), "month_key"), F.lit(-2))
     in_month = {"month_key": lambda key: key == month}
     return aggregate(star, totals, ["month_key", "primary_type"], in_month, coded_only=True)
 

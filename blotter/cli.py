@@ -24,6 +24,7 @@ from blotter.plans.merge import merge_feed
 from blotter.plans.migrate import BrokenRelationshipsError, compact_keys
 from blotter.plans.refresh import refresh
 from blotter.plans.relabel import relabel
+from blotter.profiling.sketches import store_block_sketches
 from blotter.quality.suite import Check, violations
 from blotter.reports import REPORTS, Inputs
 from blotter.schemas import FEED, LANDING
@@ -147,6 +148,11 @@ def _compact_keys(warehouse: Warehouse, args: Arguments) -> None:
     print(f"{len(compact_keys(warehouse))} marts rewritten")
 
 
+def _sketch(warehouse: Warehouse, args: Arguments) -> None:
+    """Store the sketches from which the report approx_distinct_blocks answers."""
+    store_block_sketches(StoredStar(warehouse), warehouse)
+
+
 def _stream(warehouse: Warehouse, args: Arguments) -> None:
     """Keep tables current from a folder in which CSV exports, or Parquet files of the feed, arrive."""
     if args.job == "exports":
@@ -266,6 +272,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_refresh, _feed_option)
     add(_relabel, _output_options)
     add(_compact_keys)
+    add(_sketch)
     add(_stream, _stream_options)
     add(_extract).add_argument("target", help="the folder that keeps the extracts")
     add(_publish, _selection_options)
@@ -327,7 +334,7 @@ def _question_options(parser: argparse.ArgumentParser) -> None:
 
 def _report_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("name", choices=list(REPORTS), metavar="NAME", help="%(choices)s")
-    parser.add_argument("--data", help="the folder with crime_classes.parquet and area_population.parquet")
+    parser.add_argument("--data", help="a data folder with crime_classes, area_population or crime_updates")
 
 
 def _output_options(parser: argparse.ArgumentParser) -> None:

@@ -36,7 +36,7 @@ class KeyScheme:
 
     def composite(self, *columns: str) -> Column:
         """The key of several values. A null keeps its slot as empty text, so the key is never null."""
-        parts = [F.coalesce(F.col(column).cast("string"), F.lit("")) for column in columns]
+        parts = [F.expr(f"coalesce(string(`{column}`), '')") for column in columns]
         return self.digest(F.concat_ws(PART_SEPARATOR, *parts))
 
 

@@ -58,39 +58,37 @@ def arrest_likelihood(staged: DataFrame, first_scored_month: int) -> DataFrame:
 
 
 def _fit(cells: DataFrame, levels: Mapping[str, Column]) -> Lookup:
-    """Each level's shrunken effect, with the variance of a predictor's effects estimated from their moments."""
-    chance, crimes = F.col("chance"), F.col("crimes")
-    surplus, information = F.col("surplus"), F.col("information")
-
-    def effect_variance(predictor: str) -> Column:
-        own = F.col("predictor") == predictor
-        return F.try_divide(F.sum(F.when(own, surplus**2 / information - 1)), F.sum(F.when(own, information)))
-
+    """Each level's effect: its surplus of arrests, trusted as far as its information allows."""
     cells = cells.withColumn("chance", logistic(F.col("log_odds")))
     evidence, found = checkpoint_observing(
         melt(cells, ["crimes", "arrests", "chance"], levels, "predictor", "level")
         .groupBy("predictor", "level")
         .agg(
-            F.sum(crimes).alias("crimes"),
-            (F.sum(crimes * chance) / F.sum(crimes)).alias("expected"),
-            F.sum(F.col("arrests") - crimes * chance).alias("surplus"),
-            F.sum(crimes * chance * (1 - chance)).alias("information"),
+            F.expr("sum(crimes) AS crimes"),
+            F.expr("sum(crimes * chance) / sum(crimes) AS expected"),
+            F.expr("sum(arrests - crimes * chance) AS surplus"),
+            F.expr("sum(crimes * chance * (1 - chance)) AS information"),
         ),
         rows=F.count("*"),
-        **{predictor: effect_variance(predictor) for predictor in levels},
+        **{predictor: _effect_variance(predictor) for predictor in levels},
     )
     variances = {predictor: min(max(found[predictor] or 0.0, 0.0), MAX_EFFECT_VARIANCE) for predictor in levels}
     variance = F.coalesce(*[F.when(F.col("predictor") == name, value) for name, value in variances.items()])
-    expected, trust = F.col("expected"), 1 - 1 / (variance * information + 1)
+    shrunken = F.expr("expected + surplus / crimes * variance * information / (variance * information + 1)")
     # Where chances differ within a level, its mean responds less to an effect than a single chance does.
-    stretch = crimes * expected * (1 - expected) / information
-    effect = stretch * (logit(expected + trust * surplus / crimes) - logit(expected))
-    return Lookup(evidence.select("level", effect.alias("effect")), found["rows"])
+    stretch = F.expr("crimes * expected * (1 - expected) / information")
+    effect = stretch * (logit(shrunken) - logit(F.col("expected")))
+    return Lookup(evidence.withColumn("variance", variance).select("level", effect.alias("effect")), found["rows"])
+
+
+def _effect_variance(predictor: str) -> Column:
+    """How much more the surpluses of a predictor's levels vary than chance alone would make them."""
+    own = f"int(predictor = '{predictor}')"
+    return F.expr(f"sum({own} * (surplus * surplus / information - 1)) / sum({own} * information)")
 
 
 def _add(rows: DataFrame, levels: Mapping[str, Column], effects: Lookup) -> DataFrame:
-    others = [name for name in rows.columns if name != "log_odds"]
     for level in levels.values():
         matched = effects.join(rows.withColumn("level", level), ["level"])
-        rows = matched.select(*others, (F.col("log_odds") + F.zeroifnull("effect")).alias("log_odds"))
+        rows = matched.selectExpr("* EXCEPT (level, effect, log_odds)", "log_odds + coalesce(effect, 0) AS log_odds")
     return rows

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from blotter.functions import calendar
 from blotter.functions.keys import HEX_KEYS, UNASSIGNED_AREA, KeyScheme, area_key
@@ -49,8 +50,11 @@ def dim_hour(minutes: DataFrame) -> DataFrame:
     )
 
 
-def label_usage(staged: DataFrame, *per: Column) -> DataFrame:
-    """How often, and from when to when, each offence code has carried each set of labels."""
+def label_usage(staged: DataFrame, per: Sequence[Column] = (), measures: Sequence[Column] = ()) -> DataFrame:
+    """How often, and from when to when, each offence code has carried each set of labels.
+
+    ``per`` divides the uses further, such as by month, and ``measures`` adds aggregates of them.
+    """
     return (
         staged.where(F.col("iucr").isNotNull())
         .groupBy("iucr", *per, *LABELS)
@@ -58,17 +62,22 @@ def label_usage(staged: DataFrame, *per: Column) -> DataFrame:
             F.count("*").alias("crime_count"),
             F.min("crime_date").alias("first_seen"),
             F.max("crime_date").alias("last_seen"),
+            *measures,
         )
     )
 
 
-def is_current_label(within: Sequence[str] = ("iucr",)) -> Column:
-    """Marks the row of ``label_usage`` that was used last, then most, then sorts first.
+def label_precedence(within: Sequence[str], last_seen: str = "last_seen", uses: str = "crime_count") -> WindowSpec:
+    """Puts first the labels that were used last, then those used most, then those that sort first.
 
     Recency comes first so that a new name beats a retired one with a longer history.
     """
-    order = [F.desc("last_seen"), F.desc("crime_count"), *map(F.asc_nulls_last, LABELS)]
-    return F.row_number().over(Window.partitionBy(*within).orderBy(*order)) == 1
+    return Window.partitionBy(*within).orderBy(F.desc(last_seen), F.desc(uses), *map(F.asc_nulls_last, LABELS))
+
+
+def is_current_label(within: Sequence[str] = ("iucr",)) -> Column:
+    """Marks the row of ``label_usage`` that takes precedence."""
+    return F.row_number().over(label_precedence(within)) == 1
 
 
 def dim_crime_type(staged: DataFrame, keys: KeyScheme = HEX_KEYS) -> DataFrame:

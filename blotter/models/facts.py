@@ -4,6 +4,8 @@ Every rollup aggregates before it shuffles and uses windows only on the aggregat
 or code costs one row per task.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,7 +38,12 @@ def fact_month() -> Column:
 
 def fct_crimes(staged: DataFrame, *carried: Column | str, keys: KeyScheme = HEX_KEYS) -> DataFrame:
     """One row per incident. Its six foreign keys are computed in place, so there is no shuffle."""
-    return staged.select(
+    return staged.select(*_atomic_columns(keys), *carried)
+
+
+@cache
+def _atomic_columns(keys: KeyScheme) -> tuple[Column | str, ...]:
+    return (
         "crime_id",
         "case_number",
         "crime_date",
@@ -51,7 +58,6 @@ def fct_crimes(staged: DataFrame, *carried: Column | str, keys: KeyScheme = HEX_
         "latitude",
         "longitude",
         F.lit(1).alias("is_crime"),
-        *carried,
     )
 
 

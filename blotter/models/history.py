@@ -9,7 +9,7 @@ from blotter.models.dimensions import LABELS, is_current_label, label_usage
 
 def monthly_labels(staged: DataFrame) -> DataFrame:
     """The labels that each code had in each month of its use, judged on that month's incidents alone."""
-    usage = label_usage(staged, month_key("crime_date").alias("month_key"))
+    usage = label_usage(staged, per=[month_key("crime_date").alias("month_key")]).repartition("iucr")
     chosen = usage.withColumn("is_chosen", is_current_label(["iucr", "month_key"])).where("is_chosen")
     return chosen.select("iucr", "month_key", *LABELS)
 

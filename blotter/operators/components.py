@@ -34,12 +34,13 @@ def _contract(links: DataFrame, link_count: int) -> DataFrame:
     parents = links.groupBy("node").agg(F.min("root").alias("parent"))
     ends = Lookup(parents, link_count).join(links, ["node"])
     ends = Lookup(parents.toDF("root", "root_parent"), link_count).join(ends, ["root"])
-    to_parent = F.col("root") == F.col("parent")
-    near = F.when(to_parent, F.col("node")).otherwise(F.col("parent"))
-    far = F.coalesce("root_parent", "root")
-    moved = ~to_parent | F.col("root_parent").isNotNull()
     return (
-        ends.where(near != far)
-        .groupBy(F.greatest(near, far).alias("node"), F.least(near, far).alias("root"))
-        .agg(F.max(moved).alias("moved"))
+        ends.selectExpr(
+            "if(root = parent, node, parent) AS near",
+            "coalesce(root_parent, root) AS far",
+            "root <> parent OR root_parent IS NOT NULL AS moved",
+        )
+        .where("near <> far")
+        .groupBy(F.greatest("near", "far").alias("node"), F.least("near", "far").alias("root"))
+        .agg(F.max("moved").alias("moved"))
     )

@@ -4,12 +4,12 @@ MLlib's k-means cannot start from an assignment and may leave clusters empty. St
 that the result is never worse than it.
 """
 
+from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.numeric import total
 from blotter.operators.lookup import Lookup
 from blotter.sources.scratch import PASSES_PER_SPILL, checkpoint_observing, spill
 
@@ -21,58 +21,58 @@ def refine_clusters(points: DataFrame, clusters: int, tolerance: float = 0.01) -
     """Improve ``cluster`` until at most ``tolerance`` of the points are nearer to another cluster's mean.
 
     ``vector`` is an array of (``feature`` bigint, ``value`` double), and the other columns identify the
-    point. The result has ``distance``, to the mean of the returned cluster, instead of the vector. A
-    cluster stays empty only if there are too few different vectors.
+    point. The result has ``distance``, to the mean of the returned cluster, instead of the vector. An
+    empty cluster takes over the worst-fitting vector, so one stays empty only if there are too few.
     """
     identity = [name for name in points.columns if name not in ("vector", "cluster")]
-    points, found = checkpoint_observing(points, **_sizes("cluster", clusters))
+    points, found = checkpoint_observing(points, sizes=_sizes("cluster", clusters))
     for pass_no in count(1):
-        sizes = [found[f"size_{cluster}"] for cluster in range(clusters)]
+        sizes = list(found["sizes"])
+        if pass_no % PASSES_PER_SPILL == 0:
+            points = spill(points)
         points, found = checkpoint_observing(
-            _compare_with_means(spill(points) if pass_no % PASSES_PER_SPILL == 0 else points, identity, sizes),
-            moved=F.count_if(F.col("nearest") != F.col("cluster")),
-            farthest=F.max_by(F.xxhash64("vector"), F.struct("squared", F.xxhash64("vector"))),
-            spread=F.max("squared"),
-            **_sizes("nearest", clusters),
+            _compare_with_means(points, identity, sizes),
+            sizes=_sizes("nearest", clusters),
+            moved=F.expr("count_if(nearest <> cluster)"),
+            worst_vector=F.expr("max_by(xxhash64(vector), (squared, xxhash64(vector)))"),
+            worst_fit=F.max("squared"),
         )
-        if 0 in sizes and (found["spread"] or 0) > _NOISE:
-            split = F.when(F.xxhash64("vector") == found["farthest"], sizes.index(0)).otherwise(F.col("cluster"))
-            points, found = checkpoint_observing(points.withColumn("cluster", split), **_sizes("cluster", clusters))
+        if 0 in sizes and (found["worst_fit"] or 0) > _NOISE:
+            is_worst = F.xxhash64("vector") == found["worst_vector"]
+            points = points.withColumn("cluster", F.when(is_worst, sizes.index(0)).otherwise(F.col("cluster")))
+            points, found = checkpoint_observing(points, sizes=_sizes("cluster", clusters))
         elif found["moved"] > tolerance * sum(sizes):
             points = points.withColumn("cluster", F.col("nearest"))
         else:
-            distance = F.when(F.col("squared") > _NOISE, F.sqrt("squared")).otherwise(0.0)
-            return points.select(*identity, "cluster", distance.alias("distance"))
+            return points.selectExpr(*identity, "cluster", f"if(squared > {_NOISE}, sqrt(squared), 0) AS distance")
 
 
-def _sizes(assignment: str, clusters: int) -> dict[str, Column]:
-    return {f"size_{cluster}": F.count_if(F.col(assignment) == cluster) for cluster in range(clusters)}
+def _sizes(assignment: str, clusters: int) -> Column:
+    return F.array(*[F.expr(f"count_if({assignment} = {cluster})") for cluster in range(clusters)])
 
 
-def _compare_with_means(points: DataFrame, identity: list[str], sizes: list[int]) -> DataFrame:
-    """Add each point's ``squared`` distance to its own cluster's mean, and the ``nearest`` cluster."""
-    value, own = F.col("value"), F.col("cluster")
-    entries = points.select(*identity, own, F.inline("vector"))
-    filled = {cluster: f"mean_{cluster}" for cluster, size in enumerate(sizes) if size}
-    sums = [(total(F.when(own == cluster, value)) / sizes[cluster]).alias(mean) for cluster, mean in filled.items()]
-    means, norms = checkpoint_observing(
-        entries.groupBy("feature").agg(F.count("*").alias("uses"), *sums),
+def _compare_with_means(points: DataFrame, identity: Sequence[str], sizes: Sequence[int]) -> DataFrame:
+    """Add each point's ``squared`` distance to its own cluster's mean, and the ``nearest`` cluster.
+
+    As |x - m|² = |m|² + Σ x (x - 2m), only the features that a point has need to meet the means.
+    """
+    entries = points.select(*identity, "cluster", F.inline("vector"))
+    filled = {f"mean_{cluster}": cluster for cluster, size in enumerate(sizes) if size}
+    averages = [F.expr(f"sum(if(cluster = {c}, value, 0)) / {sizes[c]} AS {mean}") for mean, c in filled.items()]
+    means, found = checkpoint_observing(
+        entries.groupBy("feature").agg(F.count("*").alias("uses"), *averages),
         rows=F.count("*"),
-        **{mean: F.sum(F.col(mean) ** 2) for mean in filled.values()},
+        **{mean: F.expr(f"sum({mean} * {mean})") for mean in filled},
     )
-    squares = [
-        F.greatest(F.sum(value * (value - 2 * F.col(filled[cluster]))) + norms[filled[cluster]], F.lit(0.0))
-        if cluster in filled
-        else F.lit(float("inf"))
-        for cluster in range(len(sizes))
-    ]
-    vector = F.sort_array(F.collect_list(F.struct("feature", value)))
-    to_own, least = F.get("squares", own), F.array_min("squares")
-    nearest = F.when(least < to_own - _NOISE, F.array_position("squares", least).cast("int") - 1).otherwise(own)
+    squares = [F.lit(float("inf"))] * len(sizes)
+    for mean, cluster in filled.items():
+        squares[cluster] = F.expr(f"{found[mean]!r}D + sum(value * (value - 2 * {mean}))")
+    is_nearer = f"array_min(squares) < squares[cluster] - {_NOISE}"
+    nearest = f"if({is_nearer}, int(array_position(squares, array_min(squares))) - 1, cluster) AS nearest"
     return (
-        Lookup(means, norms["rows"])
+        Lookup(means, found["rows"])
         .join(entries, ["feature"], "inner")
-        .groupBy(*identity, own)
-        .agg(vector.alias("vector"), F.array(*squares).alias("squares"))
-        .select(*identity, own, "vector", to_own.alias("squared"), nearest.alias("nearest"))
+        .groupBy(*identity, "cluster")
+        .agg(F.expr("sort_array(collect_list((feature, value))) AS vector"), F.array(*squares).alias("squares"))
+        .selectExpr(*identity, "cluster", "vector", "squares[cluster] AS squared", nearest)
     )

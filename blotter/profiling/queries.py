@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.models.graph import ATOMIC
 from blotter.models.queries import stg_crimes
 from blotter.models.star import DerivedStar
 from blotter.profiling import design, duplicates, geography, reliability, sketches
-from blotter.sources.scratch import spill
+from blotter.sources.scratch import scratch_folder
+from blotter.sources.store import TableStore
 from blotter.sources.tables import read_source
 
 
@@ -63,8 +63,9 @@ def duplicate_report_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct blocks at four grains, estimated from one stored sketch per month and code."""
-    star = DerivedStar.of(spark, data_dir)
-    return sketches.distinct_blocks(star, spill(sketches.block_sketches(star.table(ATOMIC))))
+    star, store = DerivedStar.of(spark, data_dir), TableStore(spark, scratch_folder(spark))
+    sketches.store_block_sketches(star, store)
+    return sketches.distinct_blocks(star, store)
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

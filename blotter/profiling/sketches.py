@@ -1,15 +1,16 @@
 """Approximate profiles. Each shuffles summaries of bounded size instead of the values themselves."""
 
-from itertools import starmap
-
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from blotter.functions.calendar import seconds_between
-from blotter.functions.numeric import total
-from blotter.models.facts import fact_month
+from blotter.functions.calendar import coarser_key, seconds_between
 from blotter.models.graph import ATOMIC
 from blotter.models.star import Star
+from blotter.operators.lookup import lookup
+from blotter.sources.catalog import quoted
+from blotter.sources.store import TableStore
+
+BLOCK_SKETCHES = "block_sketches"
 
 # 2^13 registers: at most 8 KB per sketch, and a standard error of about 1.2%.
 SKETCH_BITS = 13
@@ -20,20 +21,25 @@ QUANTILE_ACCURACY = 2_000
 MERGE_LOTS = 512
 
 
-def block_sketches(fact: DataFrame) -> DataFrame:
-    """Per month and code, the incidents and a sketch of their blocks, which unlike a count can be rolled up."""
-    return fact.groupBy(fact_month().alias("month_key"), "crime_type_key").agg(
-        F.count("*").alias("crime_count"), F.hll_sketch_agg("block_key", SKETCH_BITS).alias("blocks")
+def store_block_sketches(star: Star, store: TableStore) -> None:
+    """Store, per month and code, the incidents and a sketch of their blocks, which unlike a count rolls up."""
+    sketches = (
+        star.labelled(ATOMIC, ["month_key"], coded_only=True)
+        .groupBy("month_key", "crime_type_key")
+        .agg(F.count("*").alias("crime_count"), F.hll_sketch_agg("block_key", SKETCH_BITS).alias("blocks"))
     )
+    # The code itself is stored, not its key, so that the table outlives a migration of the keys.
+    store.overwrite(BLOCK_SKETCHES, star.label(sketches, ["iucr"]).drop("crime_type_key"))
 
 
-def distinct_blocks(star: Star, sketches: DataFrame) -> DataFrame:
-    """Estimated distinct blocks by year, by category, by both and overall, from ``block_sketches`` alone."""
+def distinct_blocks(star: Star, store: TableStore) -> DataFrame:
+    """Estimated distinct blocks by year, by current category, by both and overall, from the stored sketches."""
     by = ["year", "primary_type"]
-    grains = F.array(*map(F.lit, ["year_category", "year", "category", "all"]))
+    grains = F.lit(["year_category", "year", "category", "all"])
     merged = [F.sum("crime_count").alias("crime_count"), F.hll_union_agg("blocks").alias("blocks")]
     return (
-        star.label(sketches.where(F.isnotnull("crime_type_key")), by)
+        lookup(store.read(BLOCK_SKETCHES), star.table("dim_crime_type").select("iucr", "primary_type"), ["iucr"])
+        .withColumn("year", coarser_key("month_key"))
         .groupBy(*by)
         .agg(*merged)
         .cube(*by)
@@ -44,26 +50,17 @@ def distinct_blocks(star: Star, sketches: DataFrame) -> DataFrame:
 
 def column_profile(table: DataFrame) -> DataFrame:
     """Each column's exact numbers of filled and null rows and its estimated distinct values, in one pass."""
-    columns = list(enumerate(table.columns))
-
-    def sketch(column: str) -> Column:
-        return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), SKETCH_BITS + 1)
-
-    def profile(position: int, column: str) -> Column:
-        filled = total(f"filled_{position}")
-        return F.struct(
-            F.lit(column).alias("column_name"),
-            filled.alias("filled_rows"),
-            (total("rows") - filled).alias("null_rows"),
-            F.least(F.hll_sketch_estimate(F.hll_union_agg(f"sketch_{position}")), filled).alias("distinct_values"),
-        )
-
-    lots = _in_lots(table).agg(
-        F.count("*").alias("rows"),
-        *[F.count(column).alias(f"filled_{position}") for position, column in columns],
-        *[sketch(column).alias(f"sketch_{position}") for position, column in columns],
-    )
-    return lots.agg(F.array(*starmap(profile, columns)).alias("columns")).select(F.inline("columns"))
+    summaries, profiles = [F.count("*").alias("rows")], []
+    for position, name in enumerate(table.columns):
+        column, filled = quoted(name), f"coalesce(sum(filled_{position}), 0)"
+        summaries += [
+            F.expr(f"count({column}) AS filled_{position}"),
+            F.expr(f"hll_sketch_agg(nvl2({column}, xxhash64({column}), NULL), {SKETCH_BITS + 1}) AS sketch_{position}"),
+        ]
+        estimate = f"least(hll_sketch_estimate(hll_union_agg(sketch_{position})), {filled})"
+        profiles += [F.lit(name), *map(F.expr, [filled, f"coalesce(sum(rows), 0) - {filled}", estimate])]
+    merged = _in_lots(table).agg(*summaries).agg(F.stack(F.lit(len(table.columns)), *profiles))
+    return merged.toDF("column_name", "filled_rows", "null_rows", "distinct_values")
 
 
 def update_lag_quantiles(landing: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from blotter.analysis import composition, drill, hindsight, rates, spatial, tren
 from blotter.learning import areas, arrests, blocks, forecast
 from blotter.learning.holdout import first_held_out_month
 from blotter.models import history, lifecycle
-from blotter.models.graph import ATOMIC, LANDING_TABLE, STAGING
+from blotter.models.graph import LANDING_TABLE, STAGING
 from blotter.models.star import StoredStar
 from blotter.plans import deliver
 from blotter.profiling import design, duplicates, geography, reliability, sketches
@@ -21,6 +21,7 @@ class Inputs:
     """What a report may read: the warehouse, and further tables in a data folder."""
 
     def __init__(self, warehouse: Warehouse, data_dir: str | None = None):
+        self.warehouse = warehouse
         self.star = StoredStar(warehouse)
         self.landing = warehouse.read(LANDING_TABLE).select(*LANDING.names)
         self.staged = warehouse.read(STAGING)
@@ -65,7 +66,7 @@ REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
     "fct_case_lifecycle": lambda on: lifecycle.fct_case_lifecycle(on.landing, on.table("crime_updates")),
     "monthly_counts_as_known": lambda on: hindsight.monthly_counts_as_known(on.landing, on.table("crime_updates")),
     "dim_crime_type_history": lambda on: history.dim_crime_type_history(on.staged),
-    "monthly_historic_categories": lambda on: hindsight.historic_categories(on.star, history.monthly_labels(on.staged)),
+    "monthly_historic_categories": lambda on: hindsight.historic_categories(on.staged),
     "block_centres": lambda on: spatial.block_centres(on.staged),
     "hotspot_clusters": lambda on: spatial.hotspots(on.staged),
     "label_drift": lambda on: design.label_drift(on.staged),
@@ -78,9 +79,7 @@ REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
     "midnight_excess": lambda on: reliability.midnight_excess(on.star),
     "correction_profile": lambda on: reliability.corrected_columns(on.landing, on.table("crime_updates")),
     "duplicate_report_groups": lambda on: duplicates.duplicate_groups(on.staged),
-    "approx_distinct_blocks": lambda on: sketches.distinct_blocks(
-        on.star, sketches.block_sketches(on.star.table(ATOMIC))
-    ),
+    "approx_distinct_blocks": lambda on: sketches.distinct_blocks(on.star, on.warehouse),
     "approx_column_profile": lambda on: sketches.column_profile(on.landing),
     "approx_update_lag_quantiles": lambda on: sketches.update_lag_quantiles(on.landing),
     "approx_heavy_blocks": lambda on: sketches.heavy_blocks(on.star),

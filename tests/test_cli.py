@@ -32,7 +32,9 @@ def test_from_exports_through_corrections_to_answers(spark, blotter, tmp_path, n
 
     pq.write_table(arrow_table([message(1, 2, arrest=True)], FEED), tmp_path / "feed.parquet")
     assert "1 records added or replaced" in blotter("refresh", tmp_path / "feed.parquet")
+    blotter("sketch")
     blotter("compact-keys")
+    assert "THEFT" in blotter("report", "approx_distinct_blocks")
     blotter("ask", "arrest_rate", "--by", "primary_type", "--where", "year=2019|2020", "--output", tmp_path / "rates")
     assert tuples(pq.read_table(tmp_path / "rates")) == [("THEFT", 0.5)]
     assert "Wednesday" in blotter("report", "peak_hours")

@@ -10,6 +10,7 @@ from blotter.definitions import definition_files
 from blotter.models.graph import AREA, ATOMIC, BLOCK_PROFILE, CUMULATIVE, FOREIGN_KEYS, HOURLY, MONTHLY
 from blotter.models.star import DerivedStar, StoredStar
 from blotter.plans.build import scratch_build
+from blotter.profiling.sketches import store_block_sketches
 from blotter.reports import REPORTS, Inputs
 from tests.support.compare import all_queries, assert_as_defined, assert_same_rows, run_sql, tuples, values
 
@@ -63,7 +64,9 @@ REFUSALS = [
 
 @pytest.fixture(scope="module")
 def sample_marts(spark, sample_dir):
-    return scratch_build(spark, sample_dir)
+    warehouse = scratch_build(spark, sample_dir)
+    store_block_sketches(StoredStar(warehouse), warehouse)
+    return warehouse
 
 
 @pytest.mark.parametrize(("question", "fact", "sql"), ANSWERS, ids=range(len(ANSWERS)))

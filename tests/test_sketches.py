@@ -1,11 +1,13 @@
 """Approximate profiles stay within their error bounds of the exact answers."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from blotter.models.star import DerivedStar
 from blotter.profiling import queries, sketches
 from blotter.schemas import LANDING
 from tests.support.compare import run_sql, tuples
-from tests.support.rows import record, write_data_folder
+from tests.support.rows import landing, record, write_data_folder
 
 
 @pytest.fixture(scope="module")
@@ -36,9 +38,11 @@ def test_distinct_blocks(spark, data_dir):
     assert [row[-1] for row in found] == pytest.approx([row[-1] for row in exact], rel=0.05, abs=2)
 
 
-def test_a_block_sketch_is_bounded_in_size(spark):
-    fact = spark.range(500_000).selectExpr("20200101 AS date_key", "'a' AS crime_type_key", "string(id) AS block_key")
-    assert len(sketches.block_sketches(fact).first().blocks) < 2**sketches.SKETCH_BITS + 100
+def test_a_block_sketch_is_bounded_in_size(spark, warehouse):
+    records = landing(spark, record(1)).withColumn("block", F.explode(F.sequence(F.lit(1), F.lit(500_000))))
+    sketches.store_block_sketches(DerivedStar(records), warehouse)
+    (stored,) = warehouse.read(sketches.BLOCK_SKETCHES).collect()
+    assert len(stored.blocks) < 2**sketches.SKETCH_BITS + 100
 
 
 def test_column_profile(spark, data_dir):
