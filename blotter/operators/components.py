@@ -1,12 +1,10 @@
 """Connected components of a graph of any size and shape."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.lookup import Lookup
-from blotter.sources.scratch import PASSES_PER_SPILL, checkpoint_observing, spill
+from blotter.sources.scratch import spill_observing
 
 
 def lowest_connected(edges: DataFrame) -> Lookup:
@@ -19,15 +17,12 @@ def lowest_connected(edges: DataFrame) -> Lookup:
     """
     one, other = edges.columns
     links = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    links, found = checkpoint_observing(links.where("node <> root").distinct(), links=F.count("*"))
-    for pass_no in count(1):
-        if not found.get("moved", found["links"]):
-            return Lookup(links.select("node", "root"), found["links"])
-        if pass_no % PASSES_PER_SPILL == 0:
-            links = spill(links)
-        links, found = checkpoint_observing(
-            _contract(links.select("node", "root"), found["links"]), links=F.count("*"), moved=F.count_if("moved")
-        )
+    links = links.where("node <> root").distinct().withColumn("moved", F.lit(True))
+    while True:
+        links, found = spill_observing(links, links=F.count("*"), moved=F.count_if("moved"))
+        if not found["moved"]:
+            return Lookup(links.drop("moved"), found["links"])
+        links = _contract(links.drop("moved"), found["links"])
 
 
 def _contract(links: DataFrame, link_count: int) -> DataFrame:

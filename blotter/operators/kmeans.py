@@ -5,13 +5,12 @@ that the result is never worse than it.
 """
 
 from collections.abc import Sequence
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.lookup import Lookup
-from blotter.sources.scratch import PASSES_PER_SPILL, checkpoint_observing, spill
+from blotter.sources.scratch import checkpoint_observing, spill_observing
 
 # Squared distances that differ by less than this are rounding noise.
 _NOISE = 1e-14
@@ -26,11 +25,9 @@ def refine_clusters(points: DataFrame, clusters: int, tolerance: float = 0.01) -
     """
     identity = [name for name in points.columns if name not in ("vector", "cluster")]
     points, found = checkpoint_observing(points, sizes=_sizes("cluster", clusters))
-    for pass_no in count(1):
+    while True:
         sizes = list(found["sizes"])
-        if pass_no % PASSES_PER_SPILL == 0:
-            points = spill(points)
-        points, found = checkpoint_observing(
+        points, found = spill_observing(
             _compare_with_means(points, identity, sizes),
             sizes=_sizes("nearest", clusters),
             moved=F.expr("count_if(nearest <> cluster)"),

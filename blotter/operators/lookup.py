@@ -1,5 +1,6 @@
 """Joins of many rows to a table whose size is known only once it has been computed."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -8,13 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StructType, TimestampNTZType
 
 from blotter.functions.numeric import total
-from blotter.sources.scratch import checkpoint, checkpoint_observing
+from blotter.sources.scratch import checkpoint_observing
+from blotter.sources.tables import literal_table
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 # What a row, and each of its fields, takes in a broadcast hash table apart from text.
 ROW_BYTES = 32
 FIELD_BYTES = 8
-# A shuffled join cuts each hot key into pieces of about one in this many rows.
+# A shuffled join cuts each hot key into pieces of at most one in this many rows.
 PIECES = 1000
 
 
@@ -63,14 +65,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """A shuffled join that spreads each hot key of ``rows``, null included, in proportion to its share.
 
-    At most ``PIECES`` keys can be hot, so their list is safe to broadcast, and only their rows of
-    ``table`` are repeated. The salt is the number of a row's input partition, which a retried task
+    Only the ``PIECES`` commonest keys can be hot, so their list is safe to broadcast, and only their rows
+    of ``table`` are repeated. The salt is the number of a row's input partition, which a retried task
     reproduces whatever order its rows come in.
     """
     key = F.xxhash64(*on)
-    sizes = rows.groupBy(key.alias("_key")).count()
-    pieces = F.ceil(F.col("count") / sizes.agg(F.sum("count")).scalar() * PIECES).cast("int")
-    hot = F.broadcast(checkpoint(sizes.select("_key", pieces.alias("_pieces")).where(F.col("_pieces") > 1)))
+    commonest = dict(rows.groupBy(key).count().orderBy(F.desc("count")).take(PIECES))
+    piece = sum(commonest.values()) / PIECES
+    cuts = [(hashed, math.ceil(size / piece)) for hashed, size in commonest.items() if size > piece]
+    hot = F.broadcast(literal_table(rows.sparkSession, cuts, "_key bigint, _pieces int"))
     key_pieces = F.coalesce("_pieces", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

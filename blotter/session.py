@@ -22,7 +22,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
-LOCAL_SETTINGS = {"spark.sql.shuffle.partitions": "8"}
+LOCAL_SETTINGS = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
 
 
 def get_spark(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

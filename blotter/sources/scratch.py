@@ -2,15 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Mapping
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from blotter.sources.files import Files
 
-# How often an iteration uses ``spill`` between its checkpoints.
-PASSES_PER_SPILL = 6
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may do without the setting."""
@@ -43,17 +41,28 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def checkpoint_observing(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict]:
     """Checkpoint the rows, and compute some aggregates over them in the same pass."""
-    observation = Observation()
-    observed = rows.observe(observation, *[metric.alias(name) for name, metric in metrics.items()])
-    return checkpoint(observed), observation.get
+    return _observing(checkpoint, rows, metrics)
 
 
-def spill(rows: DataFrame) -> DataFrame:
-    """Write the rows and read them back.
+def spill_observing(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict]:
+    """The same by way of a written table, for the passes of an iteration.
 
-    Unlike a checkpoint, this also resets Spark's size estimate, which multiplies with every join and
-    would slow the planning of a long iteration to a halt.
+    A checkpoint keeps Spark's size estimate, which multiplies with every join until it has so many digits
+    that planning comes to a halt. A table starts afresh from the size of its files.
     """
+    return _observing(_spill, rows, metrics)
+
+
+def _spill(rows: DataFrame) -> DataFrame:
     folder = f"{scratch_folder(rows.sparkSession)}/rows"
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _observing(
+    keep: Callable[[DataFrame], DataFrame], rows: DataFrame, metrics: Mapping[str, Column]
+) -> tuple[DataFrame, dict]:
+    """The aggregates are taken in the job's last stage, where a task that runs twice still counts once."""
+    observation = Observation()
+    kept = keep(rows.observe(observation, *[metric.alias(name) for name, metric in metrics.items()]))
+    return kept, observation.get

@@ -17,7 +17,6 @@ def spark(tmp_path_factory):
     """A session in a time zone with clock changes, which must never move a wall-clock time."""
     folder = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "catalog"),
