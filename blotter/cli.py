@@ -66,9 +66,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("blotter").setLevel(logging.INFO)
     namespaces = Namespaces(args.landing_namespace, args.staging_namespace, args.marts_namespace)
+    if spark is None:
+        spark = get_spark(args.master, dict(args.conf))
+        spark.sparkContext.setLogLevel(spark.conf.get("spark.log.level", None) or "ERROR")
     try:
-        warehouse = Warehouse(spark or get_spark(args.master, dict(args.conf)), args.root, namespaces)
-        return args.command(warehouse, args) or OK
+        return args.command(Warehouse(spark, args.root, namespaces), args) or OK
     except _EXPLAINED as error:
         print(f"error: {error}", file=sys.stderr)
         return CANNOT_RUN
@@ -176,7 +178,8 @@ def _publish(warehouse: Warehouse, args: Arguments) -> None:
 def _ask(warehouse: Warehouse, args: Arguments) -> None:
     """Give measures by dimension attributes, from the smallest fact that has the right answer."""
     where = {name: values.split("|") if "|" in values else values for name, values in args.where}
-    _deliver(aggregate(StoredStar(warehouse), args.measures, args.by, where, args.coded_only), args)
+    answer = aggregate(StoredStar(warehouse), args.measures, args.by, where, args.coded_only)
+    _deliver(answer.orderBy(*args.by) if args.by else answer, args)
 
 
 def _report(warehouse: Warehouse, args: Arguments) -> None:

@@ -87,14 +87,15 @@ def load_exports(warehouse: Warehouse, loads: Sequence[Load]) -> list[LoadResult
 
 def _load_together(warehouse: Warehouse, loads: Sequence[Load]) -> list[LoadResult]:
     """Convert and compare all exports at once, after which each load is no more than a commit."""
-    lines = read_lines(warehouse.spark, [load.path for load in loads])
-    screened = screen_exports(warehouse, LANDING_TABLE, lines)
+    names = [export_name(warehouse.spark, load.path) for load in loads]
+    screened = screen_exports(warehouse, LANDING_TABLE, read_lines(warehouse.spark, [load.path for load in loads]))
+    if strays := screened.keys() - set(names):
+        raise LookupError(f"an export is a file or a folder of files, so {min(strays)} belongs to none")
     filled = {name: export for name, export in screened.items() if isinstance(export, SoundExport) and export.records}
     rivals = _rivals(warehouse, filled) if filled and any(load.mode is Mode.APPEND for load in loads) else {}
 
     holders, outcomes, versions = {LANDING_TABLE}, [], []
-    for load in loads:
-        name = export_name(warehouse.spark, load.path)
+    for load, name in zip(loads, names, strict=True):
         outcome = screened.get(name, BAD_HEADER)
         if load.mode is Mode.APPEND and holders.intersection(rivals.get(name, ())):
             outcome = _CONFLICT

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.functions.calendar import coarser_key, time_key
-from blotter.functions.keys import HEX_KEYS, rekey
-from blotter.models import facts, history, lifecycle, staging
+from blotter.functions.keys import HEX_KEYS
+from blotter.models import history, lifecycle, staging
 from blotter.models.dimensions import ZONES
 from blotter.models.star import DerivedStar
 from blotter.sources.tables import read_source
@@ -40,17 +40,17 @@ def unknown_member_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that have an incident."""
-    return _mart(spark, data_dir, "dim_date")
+    return DerivedStar.of(spark, data_dir).mart("dim_date")
 
 
 def dim_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months that have an incident."""
-    return _mart(spark, data_dir, "dim_month")
+    return DerivedStar.of(spark, data_dir).mart("dim_month")
 
 
 def dim_crime_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offence codes with their current labels."""
-    return _mart(spark, data_dir, "dim_crime_type")
+    return DerivedStar.of(spark, data_dir).mart("dim_crime_type")
 
 
 def dim_crime_type_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,65 +60,60 @@ def dim_crime_type_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_crime_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current offence categories."""
-    return _mart(spark, data_dir, "dim_crime_category")
+    return DerivedStar.of(spark, data_dir).mart("dim_crime_category")
 
 
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combinations of beat, district, ward and community area."""
-    return _mart(spark, data_dir, "dim_location")
+    return DerivedStar.of(spark, data_dir).mart("dim_location")
 
 
 def dim_location_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place types and the unknown one."""
-    return _mart(spark, data_dir, "dim_location_type")
+    return DerivedStar.of(spark, data_dir).mart("dim_location_type")
 
 
 def dim_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """The block addresses."""
-    return _mart(spark, data_dir, "dim_block")
+    return DerivedStar.of(spark, data_dir).mart("dim_block")
 
 
 def dim_community_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The community areas and the unknown one."""
-    return _mart(spark, data_dir, "dim_community_area")
+    return DerivedStar.of(spark, data_dir).mart("dim_community_area")
 
 
 def fct_crimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per incident with its six foreign keys."""
-    return facts.fct_crimes(stg_crimes(spark, data_dir))
+    return DerivedStar.of(spark, data_dir).mart("fct_crimes")
 
 
 def fct_monthly_crime_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts and distinct blocks per month and code."""
-    return _mart(spark, data_dir, "fct_monthly_crime_types")
+    return DerivedStar.of(spark, data_dir).mart("fct_monthly_crime_types")
 
 
 def fct_crime_types_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dense monthly series of each code with its running totals."""
-    return _mart(spark, data_dir, "fct_crime_types_cumulative")
+    return DerivedStar.of(spark, data_dir).mart("fct_crime_types_cumulative")
 
 
 def fct_monthly_area_crimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts per month, area and current category."""
-    return _mart(spark, data_dir, "fct_monthly_area_crimes")
+    return DerivedStar.of(spark, data_dir).mart("fct_monthly_area_crimes")
 
 
 def fct_hourly_crime_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts per hour, code and weekday."""
-    return _mart(spark, data_dir, "fct_hourly_crime_profile")
+    return DerivedStar.of(spark, data_dir).mart("fct_hourly_crime_profile")
 
 
 def fct_block_location_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each block's incidents per place type, and their shares."""
-    return _mart(spark, data_dir, "fct_block_location_profile")
+    return DerivedStar.of(spark, data_dir).mart("fct_block_location_profile")
 
 
 def fct_case_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each case in the feed with its messages, and the time that it took to record its arrest."""
     landing, feed = read_source(spark, data_dir, "crimes"), read_source(spark, data_dir, "crime_updates")
     return lifecycle.fct_case_lifecycle(landing, feed)
-
-
-def _mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A mart whose keys are hashed last, once per result row instead of once per incident."""
-    return rekey(DerivedStar.of(spark, data_dir).table(name), HEX_KEYS.digest)

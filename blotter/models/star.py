@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import calendar
-from blotter.functions.keys import PLAIN_KEYS, area_key
+from blotter.functions.keys import HEX_KEYS, PLAIN_KEYS, area_key, rekey
 from blotter.models import facts
 from blotter.models.dimensions import LABELS, ZONES
 from blotter.models.graph import (
@@ -54,6 +54,8 @@ _COMPUTED = {
 
 # The keys that stand for exactly one value. The other two can be shared by members that spell alike.
 _NATURAL_VALUE = {"crime_type_key": "iucr", "crime_category_key": "primary_type", "block_key": "block"}
+# What those other two stand for, which a derived atomic fact therefore carries along.
+_CARRIED = (*ZONES, "location_type")
 
 
 def attribute_sources(columns: Iterable[str]) -> dict[str, str]:
@@ -121,6 +123,7 @@ class StoredStar(Star):
         self._warehouse, self._versions = warehouse, dict(warehouse.tables)
 
     def table(self, name: str) -> DataFrame:
+        """A stored mart."""
         return self._warehouse.scan(self._versions.get(name) or self._warehouse.version(name))
 
 
@@ -144,15 +147,20 @@ class DerivedStar(Star):
         return cls(read_source(spark, data_dir, LANDING_TABLE))
 
     def table(self, name: str) -> DataFrame:
+        """The landing table or a model, with unhashed keys."""
         if name not in self._tables:
             self._tables[name] = self._derive(name)
         return self._tables[name]
 
+    def mart(self, name: str) -> DataFrame:
+        """A model as a build would store it. Its keys are hashed last, once per row instead of once per incident."""
+        return rekey(self.table(name).drop(*_CARRIED) if name == ATOMIC else self.table(name), HEX_KEYS.digest)
+
     def _derive(self, name: str) -> DataFrame:
         """A model, without the scans that would only fetch what another of its inputs already holds."""
         if name == ATOMIC:
-            place = F.col("location_description").alias("location_type")
-            return facts.fct_crimes(self.table(STAGING), *ZONES, place, keys=PLAIN_KEYS)
+            staged = self.table(STAGING).withColumn("location_type", F.col("location_description"))
+            return facts.fct_crimes(staged, *_CARRIED, keys=PLAIN_KEYS)
         if name == AREA:
             return facts.area_snapshot(self.table(ATOMIC), self.table("dim_crime_type"), PLAIN_KEYS)
         if name == HOURLY:

@@ -1,6 +1,7 @@
 """The warehouse jobs, run on the tables of a data folder and a scratch warehouse."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ from blotter.plans.merge import merge_feed, merged
 from blotter.plans.migrate import compact_keys
 from blotter.plans.refresh import refresh
 from blotter.plans.relabel import relabel, restated_cells
+from blotter.session import concurrently
 from blotter.sources.jdbc import Database
 from blotter.sources.scratch import checkpoint, scratch_folder
 from blotter.sources.store import TableStore
@@ -150,11 +152,12 @@ def publish_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     The database is the one in the session's settings, or else one that only this process sees.
     """
     database = Database.from_settings(spark) or Database.in_process(spark, "blotter")
+    star, store = DerivedStar.of(spark, data_dir), TableStore(spark, scratch_folder(spark))
     marts = [AREA, "dim_month", "dim_community_area", "dim_crime_category"]
-    warehouse = scratch_build(spark, data_dir, *marts)
+    concurrently(spark, [partial(store.overwrite, mart, star.mart(mart)) for mart in marts])
     schema = DEFAULT_NAMESPACES.marts
     for _ in range(2):
-        publish(warehouse, database, schema, marts)
+        publish(store, database, schema, marts)
     fact = database.read_table(schema, AREA, split_on="month_key")
     named = lookup(fact, database.read_table(schema, "dim_crime_category"), ["crime_category_key"])
     return checkpoint(named.select(*FOREIGN_KEYS[AREA], "primary_type", *COUNTS))

@@ -88,6 +88,15 @@ def test_an_append_conflicts_only_with_what_the_table_holds_then(
     assert stored_ids(warehouse) == [4]
 
 
+def test_an_export_with_a_folder_inside_is_not_loaded_in_part(warehouse, tmp_path):
+    (tmp_path / "export/inner").mkdir(parents=True)
+    write_export(tmp_path / "export/part-0", [1])
+    write_export(tmp_path / "export/inner/part-1", [2])
+    with pytest.raises(LookupError, match="inner"):
+        load_exports(warehouse, [Load(str(tmp_path / "export"))])
+    assert stored_ids(warehouse) == []
+
+
 def test_a_load_that_stops_before_publishing_is_invisible_and_can_be_rerun(spark, warehouse, tmp_path, monkeypatch):
     warehouse.overwrite("crimes", landing(spark, record(1)))
     loads = [Load(write_export(tmp_path / "export.csv", [2]), Mode.APPEND)]
