@@ -1,14 +1,20 @@
 """Every query with a fixed result gives the rows of its plain-SQL definition."""
 
+import threading
+from contextlib import nullcontext
+from itertools import product
+
 import pytest
 
 from blotter.definitions import definition_files
 from tests.support.compare import all_queries, assert_as_defined
+from tests.support.parallel import start_cases
 
 QUERIES = all_queries()
 DEFINED = [name for name in QUERIES if name in definition_files()]
 # The jobs that write a warehouse are slow to start, and are made of the models that run on the sample.
 READ_ONLY = [name for name in DEFINED if QUERIES[name].__module__.split(".")[1] in ("models", "analysis", "profiling")]
+USING_THE_CATALOG = ["landing_table_create", "table_scan", "materialize", "build_warehouse", "export_to_warehouse"]
 JOINING = [
     "fct_monthly_area_crimes",
     "export_fault_report",
@@ -21,19 +27,20 @@ JOINING = [
 ]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_odd_data(spark, odd_dir, name):
-    assert_as_defined(QUERIES[name](spark, odd_dir), odd_dir, name)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_dir, empty_dir, sample_dir):
+    folders, catalog = {"odd": odd_dir, "empty": empty_dir, "sample": sample_dir}, threading.Lock()
 
+    def compare(data: str, name: str) -> None:
+        with catalog if name in USING_THE_CATALOG else nullcontext():
+            assert_as_defined(QUERIES[name](spark, folders[data]), folders[data], name)
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_as_defined(QUERIES[name](spark, empty_dir), empty_dir, name)
+    yield from start_cases(request, compare)
 
 
-@pytest.mark.parametrize("name", READ_ONLY)
-def test_on_the_sample(spark, sample_dir, name):
-    assert_as_defined(QUERIES[name](spark, sample_dir), sample_dir, name)
+@pytest.mark.parametrize(("data", "name"), [*product(["odd", "empty"], DEFINED), *product(["sample"], READ_ONLY)])
+def test_as_defined(request, comparisons, data, name):
+    comparisons[request.node.name].result()
 
 
 @pytest.mark.parametrize("name", JOINING)

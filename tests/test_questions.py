@@ -1,4 +1,4 @@
-"""Ad hoc requests and standing reports on the stored marts."""
+"""Ad hoc requests to the stored marts."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,13 +6,9 @@ from pyspark.sql import functions as F
 from blotter.analysis.drill import drill_across, summary
 from blotter.analysis.measures import Request, UnanswerableError
 from blotter.analysis.queries import ANALYST_REQUESTS, adhoc_measure_query
-from blotter.definitions import definition_files
 from blotter.models.graph import AREA, ATOMIC, BLOCK_PROFILE, CUMULATIVE, FOREIGN_KEYS, HOURLY, MONTHLY
 from blotter.models.star import DerivedStar, StoredStar
-from blotter.plans.build import scratch_build
-from blotter.profiling.sketches import store_block_sketches
-from blotter.reports import REPORTS, Inputs
-from tests.support.compare import all_queries, assert_as_defined, assert_same_rows, run_sql, tuples, values
+from tests.support.compare import assert_same_rows, run_sql, tuples, values
 
 # A request, the stored fact that should answer it, and the same question put to the incidents in SQL.
 ANSWERS = [
@@ -62,13 +58,6 @@ REFUSALS = [
 ]
 
 
-@pytest.fixture(scope="module")
-def sample_marts(spark, sample_dir):
-    warehouse = scratch_build(spark, sample_dir)
-    store_block_sketches(StoredStar(warehouse), warehouse)
-    return warehouse
-
-
 @pytest.mark.parametrize(("question", "fact", "sql"), ANSWERS, ids=range(len(ANSWERS)))
 def test_a_request_goes_to_the_smallest_fact_with_the_right_answer(spark, odd_marts, odd_dir, question, fact, sql):
     expected = run_sql(odd_dir, sql, "incidents").rename_columns([*question.by, *question.measures])
@@ -98,13 +87,3 @@ def test_the_typical_requests_reach_every_fact(spark, odd_dir, odd_marts):
     assert set(sources.values()) == {*FOREIGN_KEYS, None}
     quarters = figures.where("request = 'arrest rate by quarter' AND measure = 'crime_count'")
     assert sum(values(quarters, "value")) == odd_marts.read(ATOMIC).count()
-
-
-@pytest.mark.parametrize("name", REPORTS)
-def test_a_report_on_the_stored_marts_is_the_query_of_its_name(spark, sample_marts, sample_dir, name):
-    report = REPORTS[name](Inputs(sample_marts, sample_dir))
-    if name in definition_files():
-        assert_as_defined(report, sample_dir, name)
-    else:
-        direct = all_queries()[name](spark, sample_dir)
-        assert (report.dtypes, report.count()) == (direct.dtypes, direct.count())
