@@ -45,6 +45,7 @@ def _with_season(series: DataFrame) -> DataFrame:
     def factor(seen: Column, expected: Column, prior: Column) -> Column:
         return (F.zeroifnull(seen) + SEASON_PRIOR_CRIMES * prior) / (F.zeroifnull(expected) + SEASON_PRIOR_CRIMES)
 
+    # At most twelve rows.
     city = series.groupBy("month").agg(factor(seen, expected, F.lit(1.0)).alias("city_season"))
     own = Window.partitionBy("primary_type", "month")
     return series.join(F.broadcast(city), "month").withColumn(

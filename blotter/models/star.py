@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +60,10 @@ _CARRIED = (*ZONES, "location_type")
 
 
 def attribute_sources(columns: Iterable[str]) -> dict[str, str]:
-    """Every further attribute that can be reached from these columns, with the column that it comes from."""
+    """Every further attribute that can be reached from these columns, with the column that it comes from.
+
+    An attribute is listed after its source, and those of one source are listed together.
+    """
     columns, sources = set(columns), {}
     for source, attributes in {**_LOOKED_UP, **_COMPUTED}.items():
         if source in columns or source in sources:
@@ -89,22 +93,23 @@ class Star(ABC):
 
     def label(self, rows: DataFrame, attributes: Iterable[str]) -> DataFrame:
         """Add attributes to any rows that have the keys for them. No row is lost or doubled."""
-        sources = attribute_sources(rows.columns)
-        needed = set(attributes) - set(rows.columns)
-        if unknown := needed - set(sources):
-            raise LookupError(f"these rows have no dimension with {', '.join(sorted(unknown))}")
-        for name in reversed(sources):
-            if name in needed and sources[name] in sources:
-                needed.add(sources[name])
-        for source in dict.fromkeys(sources.values()):
-            names = [name for name in sources if name in needed and sources[name] == source]
-            if names and source in _LOOKED_UP:
-                rows = self._look_up(rows, source, names)
-            elif names:
+        sources, needed = attribute_sources(rows.columns), set()
+        for name in attributes:
+            # An attribute may come from another one, such as a month's name from its first day.
+            while name in sources:
+                needed.add(name)
+                name = sources[name]
+            if name not in rows.columns:
+                raise LookupError(f"these rows have no dimension with {name}")
+        for source, names in groupby([name for name in sources if name in needed], key=sources.get):
+            if source in _LOOKED_UP:
+                rows = self._look_up(rows, source, list(names))
+            else:
                 rows = rows.withColumns({name: _COMPUTED[source][name](F.col(source)) for name in names})
         return rows
 
     def _look_up(self, rows: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
+        """Join a key's dimension. Of members that share a key, which a check reports, the first stands for all."""
         if (key, *names) not in self._members:
             members = self.table(DIMENSION_OF_KEY[key]).select(key, *names)
             if key not in _NATURAL_VALUE:

@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.models.graph import AREA, ATOMIC, CUMULATIVE, MARTS, MODELS, MONTHLY, select_models
+from blotter.models.facts import incident_counts, summed_counts
+from blotter.models.graph import AREA, ATOMIC, CUMULATIVE, HOURLY, MARTS, MODELS, MONTHLY, ROLLUPS, select_models
+from blotter.models.star import DerivedStar
 from blotter.plans.build import build, build_gated, is_current, write_models
 from blotter.plans.migrate import BrokenRelationshipsError, compact_keys
 from blotter.quality.suite import Check
@@ -17,6 +19,19 @@ def test_stored_models_are_as_defined(odd_marts, odd_dir, model):
     assert_as_defined(odd_marts.read(model), odd_dir, model)
 
 
+@pytest.mark.parametrize("rollup", [MONTHLY, HOURLY, AREA, CUMULATIVE])
+def test_a_rollup_conserves_all_three_counts(odd_marts, rollup):
+    fact = odd_marts.read(ATOMIC)
+    incidents = fact.where(F.isnotnull("crime_type_key")) if rollup in (AREA, CUMULATIVE) else fact
+    assert_same_rows(odd_marts.read(rollup).agg(*summed_counts()), incidents.agg(*incident_counts()))
+
+
+@pytest.mark.parametrize("mart", ["dim_crime_type", *ROLLUPS])
+def test_marts_do_not_depend_on_the_order_or_partitioning_of_records(odd_marts, mart):
+    shuffled = odd_marts.read("crimes").repartition(7).sortWithinPartitions(F.desc("id"))
+    assert_same_rows(DerivedStar(shuffled).mart(mart), odd_marts.read(mart))
+
+
 def test_the_staging_view_follows_the_landing_table_and_marts_do_not(spark, tmp_path, namespaces):
     warehouse = Warehouse(spark, str(tmp_path), namespaces)
     warehouse.overwrite("crimes", landing(spark, record(1, block=" A")))

@@ -64,6 +64,15 @@ def test_records_are_whole_wherever_a_file_is_cut(spark, configure, tmp_path, sp
     assert records_of(spark, tmp_path / "export.csv") == sorted((n == 0, text, True) for n, text in enumerate(texts))
 
 
+def test_a_huge_field_full_of_quotes_and_line_breaks(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", 100_000)
+    field = '"' * 100_000 + 'a,"b"\n' * 20_000
+    (tmp_path / "export.csv").write_text('head\n1,"' + field.replace('"', '""') + '"\n2,x\n')
+    records = assemble_records(read_lines(spark, [str(tmp_path / "export.csv")])).where(~F.col("is_header"))
+    fields = records.select(split_record(F.col("text"), ["a", "b"]).alias("fields")).select("fields.*")
+    assert tuples(fields) == [("1", field), ("2", "x")]
+
+
 def test_a_folder_of_parts_is_one_export(spark, tmp_path):
     folder, single = tmp_path / "odd name 100%", tmp_path / "single.csv"
     folder.mkdir()

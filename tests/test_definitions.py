@@ -1,8 +1,10 @@
 """Every query with a fixed result gives the rows of its plain-SQL definition."""
 
+import re
 import threading
 from contextlib import nullcontext
 from itertools import product
+from pathlib import Path
 
 import pytest
 
@@ -43,6 +45,11 @@ def test_as_defined(request, comparisons, data, name):
     comparisons[request.node.name].result()
 
 
+def test_the_documentation_lists_every_query():
+    listing = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == set(QUERIES)
+
+
 @pytest.mark.parametrize("name", JOINING)
 def test_when_nothing_is_small_enough_to_broadcast(spark, odd_dir, no_broadcasts, name):
     assert_as_defined(QUERIES[name](spark, odd_dir), odd_dir, name)

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from blotter.models.graph import AREA, ATOMIC, BLOCK_PROFILE, CUMULATIVE, HOURLY, MONTHLY
 from blotter.plans.build import write_models
+from blotter.quality.checks import repeated_values
 from blotter.quality.suite import CHECKS, Check, checks_of, run_checks, violations
 from blotter.warehouse import Warehouse
-from tests.support.rows import landing, record
+from tests.support.compare import tuples
+from tests.support.rows import frame, landing, record
 
 # The table to damage, how, and the checks that must then fail with their numbers of failures.
 DAMAGE = {
@@ -76,6 +78,11 @@ def test_there_are_74_different_checks():
     assert Counter(check.check_name for check in set(CHECKS)) == kinds | {"grand_total": 1}
 
 
+def test_repeats_are_judged_per_column_on_values_as_they_stand(spark):
+    rows = frame(spark, [(1, "1"), (1, "a"), (None, "a "), (None, ""), (2, "")], "id bigint, code string")
+    assert tuples(repeated_values(rows, ["id", "code"])) == [("code", "", 2), ("id", "1", 2)]
+
+
 def test_sound_marts_pass_every_check(sound):
     assert run_checks(sound) == {}
 
