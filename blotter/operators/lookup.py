@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StructType, TimestampNTZType
 
 from blotter.functions.numeric import total
-from blotter.sources.scratch import checkpoint_observing
+from blotter.sources.scratch import checkpoint_observing, spill_observing
 from blotter.sources.tables import literal_table
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -31,7 +31,13 @@ class Lookup:
     @classmethod
     def measure(cls, table: DataFrame) -> "Lookup":
         """Compute the table once and take its size on the way."""
-        table, size = checkpoint_observing(table, rows=F.count("*"), text_bytes=total(_text_bytes(table.schema)))
+        table, size = checkpoint_observing(table, **_size(table))
+        return cls(table, **size)
+
+    @classmethod
+    def write(cls, table: DataFrame) -> "Lookup":
+        """The same by way of a written table, which suits one that is large or whose last stage is costly."""
+        table, size = spill_observing(table, **_size(table))
         return cls(table, **size)
 
     @property
@@ -85,6 +91,10 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
     return spread.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def _size(table: DataFrame) -> dict[str, Column]:
+    return {"rows": F.count("*"), "text_bytes": total(_text_bytes(table.schema))}
+
+
 def _text_bytes(schema: StructType) -> Column:
     fixed = (NumericType, BooleanType, DateType, TimestampNTZType)
     texts = [F.col(column.name).cast("string") for column in schema if not isinstance(column.dataType, fixed)]

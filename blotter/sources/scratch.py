@@ -50,10 +50,11 @@ def spill_observing(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, d
     A checkpoint keeps Spark's size estimate, which multiplies with every join until it has so many digits
     that planning comes to a halt. A table starts afresh from the size of its files.
     """
-    return _observing(_spill, rows, metrics)
+    return _observing(spill, rows, metrics)
 
 
-def _spill(rows: DataFrame) -> DataFrame:
+def spill(rows: DataFrame) -> DataFrame:
+    """Write the rows as a table in a scratch folder, and read them back."""
     folder = f"{scratch_folder(rows.sparkSession)}/rows"
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -4,22 +4,21 @@ import importlib
 import inspect
 from collections import Counter
 from collections.abc import Callable
-from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-import blotter
 from blotter.definitions import definition
 from blotter.schemas import SOURCE_TABLES
 from blotter.sources.tables import source_path
 
+WAREHOUSE_PACKAGES = ("analysis", "ingest", "learning", "models", "plans", "profiling", "quality", "streaming")
+
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of every package's ``queries`` module."""
-    packages = sorted(file.parent.name for file in Path(blotter.__file__).parent.glob("*/queries.py"))
-    modules = [importlib.import_module(f"blotter.{package}.queries") for package in packages]
+    """The public functions of every warehouse package's ``queries`` module."""
+    modules = [importlib.import_module(f"blotter.{package}.queries") for package in WAREHOUSE_PACKAGES]
     return {
         name: function
         for module in modules
