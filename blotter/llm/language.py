@@ -132,9 +132,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     go to the first name. A text that is null or has no letter, and any text under a model without languages, gets
     ``und``, a score of 0 and null bits. Long texts are coded a stretch at a time, with the same result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
     carried = Carried(docs, "text")
-    found = per_text(lambda texts: shared.value.predict(texts), "lang_pred string, score double, bits double")
+    found = per_text(model.predict, "lang_pred string, score double, bits double")
     return carried.restore(carried.rows.withColumn("found", found).select("*", "found.*"), "lang_pred", "score", "bits")
 
 
