@@ -1,4 +1,7 @@
-"""The terms of texts: lower-cased words without ASCII punctuation, and their stems, written like ``idio*``."""
+"""The terms of texts: lower-cased words without ASCII punctuation, and their stems.
+
+A stem is written like ``idio*``, and stands for the longer words that begin so.
+"""
 
 import string
 from collections.abc import Iterator, Sequence
@@ -67,9 +70,9 @@ class Terms:
             yield pa.record_batch({"term": coded.dictionary, **totals})
 
     def _forms(self) -> Iterator[pa.Array]:
-        """The distinct words themselves, and then their stems of each length, null where a word is too short."""
+        """The distinct words themselves, and then their stems of each length, null where a word is no longer."""
         yield self.distinct
         characters = pc.utf8_length(self.distinct)
         for length in STEM_LENGTHS:
             stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(self.distinct, 0, length), "*", "")
-            yield pc.if_else(pc.greater_equal(characters, length), stems, None)
+            yield pc.if_else(pc.greater(characters, length), stems, None)

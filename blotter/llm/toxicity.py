@@ -26,7 +26,7 @@ from blotter.sources.scratch import spill, spill_observing
 
 # A term is a candidate if the odds of toxicity among the texts that have it are this many times the usual ones.
 _MIN_ODDS_RATIO = 8
-_PENALTY = 0.2
+_LASSO, _RIDGE = 0.05, 0.2
 _SWEEPS = 60
 
 
@@ -140,22 +140,28 @@ class _Examples:
         return {f"induced {n}": [self.vocabulary[term] for term in terms] for n, terms in enumerate(found, 1) if terms}
 
     def regression(self) -> tuple[dict[str, float], float]:
-        """Non-negative weights under an L1 penalty, and an intercept, by coordinate descent on the log loss."""
+        """Non-negative weights and an intercept, by coordinate descent on the log loss with an elastic-net penalty.
+
+        Toxic texts are rare, so they are weighted up until both classes count alike.
+        """
         order = np.argsort(self.hits.terms, kind="stable")
         cuts = np.searchsorted(self.hits.terms[order], np.arange(1, len(self.vocabulary)))
         columns = list(zip(np.split(self.hits.texts[order], cuts), np.split(_strength(self.hits.counts[order]), cuts)))
         weights = np.zeros(len(self.vocabulary))
         intercept = np.log((self.labels.sum() + 0.5) / (len(self.labels) - self.labels.sum() + 1))
         logits = np.full(len(self.labels), intercept)
+        toxic = self.labels * max(np.exp(-intercept), 1)
+        both = toxic + 1 - self.labels
 
-        def newton_step(rows: np.ndarray | slice, values: np.ndarray, penalty: float) -> float:
+        def newton_step(rows: np.ndarray | slice, values: np.ndarray, penalty_slope: float) -> float:
             chances = logistic(logits[rows])
-            slope = values @ (chances - self.labels[rows]) + penalty
-            return np.clip(-slope / (values**2 @ (chances * (1 - chances)) + _PENALTY), -1, 1)
+            slope = values @ (both[rows] * chances - toxic[rows]) + penalty_slope
+            curvature = values**2 @ (both[rows] * chances * (1 - chances)) + _RIDGE
+            return min(max(-slope / curvature, -1), 1)
 
         for _ in range(_SWEEPS):
             for term, (rows, values) in zip(range(len(weights)), columns):
-                change = max(newton_step(rows, values, _PENALTY), -weights[term])
+                change = max(newton_step(rows, values, _LASSO + _RIDGE * weights[term]), -weights[term])
                 weights[term] += change
                 logits[rows] += change * values
             change = newton_step(slice(None), np.ones(len(logits)), 0)

@@ -11,12 +11,12 @@ from blotter.llm.terms import STEM_LENGTHS, Hits, Terms
 
 MAX_VOTERS = 20
 
-# Common English terms of abuse, by kind. A star ends a stem.
+# Common English terms of abuse, by kind. A star stands for any ending.
 LEXICONS = {
-    "insults to intelligence": ("cretin*", "dimwit*", "dumb", "idiot*", "imbecil*", "moron*", "stupid*"),
+    "insults to intelligence": ("cretin", "dimwit", "dumb", "idiot", "idiot*", "moron", "moron*", "stupid", "stupid*"),
     "contempt": ("clown", "clowns", "jerk", "loser", "losers", "pathetic", "useless", "worthless"),
-    "disgust": ("disgust*", "filth*", "garbage", "parasit*", "scum*", "trash", "vermin", "vile"),
-    "profanity": ("asshole*", "bastard*", "bitch*", "crap", "fuck*", "shit*"),
+    "disgust": ("disgust*", "filth", "filthy", "garbage", "parasit*", "scum", "scumbag", "trash", "vermin", "vile"),
+    "profanity": ("asshole", "assholes", "bastard", "bastards", "bitch", "crap", "fuck", "fuck*", "shit", "shitty"),
 }
 # Turns of phrase, as RE2 patterns.
 PATTERNS = {
