@@ -1,11 +1,12 @@
-"""Figures as they were known, or worded, at the time."""
+"""Figures as they were known, or worded, at the time, and as they would be on today's map."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.calendar import month_key
+from blotter.functions.numeric import total
 from blotter.models.dimensions import LABELS, label_precedence, label_usage
-from blotter.models.facts import summed_counts
+from blotter.models.facts import incident_counts, summed_counts
 from blotter.operators.combine import union_all
 from blotter.operators.lookup import Lookup
 from blotter.operators.series import densify, running_total
@@ -74,3 +75,28 @@ def monthly_counts_as_known(landing: DataFrame, feed: DataFrame) -> DataFrame:
 def _version() -> Column:
     """What a version counts as, behind the fields that make the newest one sort last."""
     return F.struct(*VERSION_ORDER, month_key("crime_date").alias("month_key"), "arrest")
+
+
+def counts_on_current_wards(staged: DataFrame) -> DataFrame:
+    """The yearly counts with every incident under the ward that its block has today, so that wards keep their ground.
+
+    A block's current ward is the one that it was last reported in; of several, its commonest and then the lowest.
+    Incidents without a block, or on one that never had a ward, are a null group. ``moved_count`` counts those that
+    were reported in another ward, and ``filled_count`` those reported in none.
+    """
+    ward, current, crimes = F.col("ward"), F.col("current_ward"), F.col("crime_count")
+    same_ward = Window.partitionBy("block", "ward")
+    precedence = F.when(F.isnotnull("block") & ward.isNotNull(), F.struct("last_used", "uses", -ward.cast("int")))
+    return (
+        staged.groupBy("block", "ward", F.year("crime_date").alias("year"))
+        .agg(*incident_counts(), F.max("crime_date").alias("last_seen"))
+        .repartition("block")
+        .withColumns({"last_used": F.max("last_seen").over(same_ward), "uses": F.sum(crimes).over(same_ward)})
+        .withColumn("current_ward", F.max_by(ward, precedence).over(Window.partitionBy("block")))
+        .groupBy("year", "current_ward")
+        .agg(
+            *summed_counts(),
+            total(F.when(ward != current, crimes)).alias("moved_count"),
+            total(F.when(ward.isNull() & current.isNotNull(), crimes)).alias("filled_count"),
+        )
+    )

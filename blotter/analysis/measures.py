@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from blotter.models.facts import COUNTS
 from blotter.models.graph import AREA, ATOMIC, BLOCK_PROFILE, CUMULATIVE, FOREIGN_KEYS, HOURLY, MONTHLY
-from blotter.models.star import Star, attribute_sources
+from blotter.models.star import DATE_ATTRIBUTES, Star, attribute_sources
 
 # One value, a collection of values, or a function from the attribute's column to a condition.
 Condition = object | Collection | Callable[[Column], Column]
@@ -104,9 +104,11 @@ class Request:
     def answer(self, star: Star) -> DataFrame:
         """One row for each combination of the ``by`` attributes."""
         fact = self.source(star)
-        rows = star.labelled(fact, [*self.by, *self.where], self.coded_only)
-        for name, condition in self.where.items():
-            rows = rows.where(_meets(F.col(name), condition))
+        conditions = {name: _meets(F.col(name), condition) for name, condition in self.where.items()}
+        dates = {name: condition for name, condition in conditions.items() if name in DATE_ATTRIBUTES}
+        rows = star.labelled(fact, [*self.by, *self.where], self.coded_only, dates)
+        for condition in conditions.values():
+            rows = rows.where(condition)
         return rows.groupBy(*self.by).agg(*[F.expr(MEASURES[name].in_fact[fact]).alias(name) for name in self.measures])
 
     def _obstacle(self, fact: str) -> str | None:
@@ -139,4 +141,7 @@ def _is_one_value(condition: Condition) -> bool:
 def _meets(attribute: Column, condition: Condition) -> Column:
     if _is_one_value(condition):
         return attribute.isNull() if condition is None else attribute == condition
-    return condition(attribute) if callable(condition) else attribute.isin(*condition)
+    if callable(condition):
+        return condition(attribute)
+    is_listed = attribute.isin(*[value for value in condition if value is not None])
+    return is_listed | attribute.isNull() if None in condition else is_listed

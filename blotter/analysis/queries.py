@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.analysis import composition, drill, hindsight, rates, spatial, trends
+from blotter.analysis import composition, drill, hindsight, rates, repeats, spatial, trends
 from blotter.analysis.measures import Request, UnanswerableError, aggregate
 from blotter.functions.keys import HEX_KEYS, rekey
 from blotter.models.facts import COUNTS
 from blotter.models.graph import STAGING
-from blotter.models.star import DerivedStar, Star, StoredStar
+from blotter.models.star import DerivedStar, MonthlyStar, Star, StoredStar
 from blotter.operators.combine import melt, union_all
 from blotter.plans.build import scratch_build
 from blotter.sources.tables import literal_table, read_source
@@ -72,17 +72,17 @@ def type_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each category is rising."""
-    return trends.area_trend(DerivedStar.of(spark, data_dir))
+    return trends.area_trend(MonthlyStar.of(spark, data_dir))
 
 
 def area_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months in which a category jumps in an area."""
-    return trends.spike_alerts(DerivedStar.of(spark, data_dir))
+    return trends.spike_alerts(MonthlyStar.of(spark, data_dir))
 
 
 def cumulative_at_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's running totals as of the last closed month."""
-    return trends.cumulative_at_month(DerivedStar.of(spark, data_dir))
+    return trends.cumulative_at_month(MonthlyStar.of(spark, data_dir))
 
 
 def peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +133,7 @@ def drill_across_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drill_across_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three monthly facts lined up on month and category."""
-    return drill.facts_by_month(DerivedStar.of(spark, data_dir))
+    return drill.facts_by_month(MonthlyStar.of(spark, data_dir))
 
 
 def drill_through(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,6 +182,21 @@ def hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.hotspots(DerivedStar.of(spark, data_dir).table(STAGING))
 
 
+def near_repeat_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each incident, those of its category within 660 feet in the week before."""
+    return repeats.near_repeats(DerivedStar.of(spark, data_dir).table(STAGING))
+
+
+def unknown_member_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How leaving out unknown areas or place types bends the yearly figures."""
+    return trends.unknown_member_impact(DerivedStar.of(spark, data_dir))
+
+
+def ward_counts_on_current_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly counts of each ward, restated on today's boundaries."""
+    return hindsight.counts_on_current_wards(DerivedStar.of(spark, data_dir).table(STAGING))
+
+
 def _figures(star: Star, title: str, request: Request) -> DataFrame:
     values = [F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit(""))) for name in request.by]
     figures = {name: F.col(name).cast("double") for name in request.measures}

@@ -1,14 +1,16 @@
 """What is rising, where, and when. Periods are compared on the calendar, never by row position."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.analysis.measures import aggregate
 from blotter.functions.calendar import month_number
 from blotter.functions.keys import is_unknown_area
+from blotter.functions.numeric import total
 from blotter.models.facts import COUNTS
 from blotter.models.graph import CUMULATIVE
 from blotter.models.star import Star
+from blotter.operators.combine import melt
 from blotter.operators.series import earlier_total, periods_of
 
 BASELINE_MONTHS = 12
@@ -62,6 +64,32 @@ def spike_alerts(star: Star, deviations: int = 3, min_crimes: int = 3) -> DataFr
     )
 
 
+def unknown_member_impact(star: Star) -> DataFrame:
+    """Each year's count, arrest rate and growth, next to the same without unknown areas, place types or either."""
+    area, place = F.col("is_unknown_area"), F.col("is_unknown_location_type")
+    measures = ["crime_count", "arrest_count"]
+    counts = aggregate(star, measures, ["year", "is_unknown_area", "is_unknown_location_type"])
+    dropped = {"area": area, "location_type": place, "either": area | place}
+    crimes, arrests = map(total, measures)
+    kept, kept_arrests = (total(F.when(~F.col("is_dropped"), F.col(name))) for name in measures)
+
+    def growth(count: str) -> Column:
+        before = earlier_total(count, ["left_out"], F.col("year"), 1, 1)
+        return F.try_divide(F.col(count) - before, before)
+
+    return (
+        melt(counts, ["year", *measures], dropped, "left_out", "is_dropped")
+        .groupBy("year", "left_out")
+        .agg(
+            crimes.alias("crime_count"),
+            kept.alias("kept_count"),
+            F.try_divide(arrests, crimes).alias("arrest_rate"),
+            F.try_divide(kept_arrests, kept).alias("kept_arrest_rate"),
+        )
+        .withColumns({"growth": growth("crime_count"), "kept_growth": growth("kept_count")})
+    )
+
+
 def cumulative_at_month(star: Star, month_key: int | None = None) -> DataFrame:
     """Each category's running totals in one month: by default the latest but one, the last closed month."""
     totals = [f"{series}_{count}" for series in ("cumulative", "ytd") for count in COUNTS]

@@ -6,7 +6,7 @@ The exit status is 0 on success, 1 if a load is refused or a check fails, and 2
 import argparse
 import logging
 import sys
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,20 +18,25 @@ from blotter.ingest.loader import Load, LoadResult, Mode, load_exports
 from blotter.ingest.screening import Status
 from blotter.models.graph import LANDING_TABLE, MARTS, MODELS, STAGING, select_models
 from blotter.models.star import StoredStar
-from blotter.plans.build import build, build_gated, check_models, is_current
+from blotter.plans.audit import fold_into_history, store_snapshot_changes
+from blotter.plans.build import BuildReport, build, build_gated, check_models, is_current
 from blotter.plans.deliver import publish, write_extract
+from blotter.plans.dictionary import data_dictionary
 from blotter.plans.merge import merge_feed
 from blotter.plans.migrate import BrokenRelationshipsError, compact_keys
 from blotter.plans.refresh import refresh
 from blotter.plans.relabel import relabel
 from blotter.profiling.sketches import store_block_sketches
-from blotter.quality.suite import Check, violations
+from blotter.quality.declared import DeclarationError, OwnCheck, parse_checks
+from blotter.quality.suite import violations
 from blotter.reports import REPORTS, Inputs
 from blotter.schemas import FEED, LANDING
 from blotter.session import get_spark
 from blotter.sources.catalog import NameTakenError
+from blotter.sources.files import Files
 from blotter.sources.jdbc import SETTINGS_PREFIX, Database
 from blotter.sources.store import ConcurrentWriteError, TableStore
+from blotter.sources.tables import tables_in
 from blotter.streaming import bursts, exports, marts, monitors
 from blotter.streaming.runner import feed_stream
 from blotter.warehouse import DEFAULT_NAMESPACES, Namespaces, Warehouse
@@ -53,6 +58,8 @@ _EXPLAINED = (
     AnalysisException,
     BrokenRelationshipsError,
     ConcurrentWriteError,
+    DeclarationError,
+    FileExistsError,
     FileNotFoundError,
     LookupError,
     NameTakenError,
@@ -110,15 +117,15 @@ def _backfill(warehouse: Warehouse, args: Arguments) -> None:
 
 def _build(warehouse: Warehouse, args: Arguments) -> int:
     """Build the staging view and the marts from the landing table, and check them."""
-    report = (build_gated if args.gated else build)(warehouse, _selected(args), args.resume)
-    for model in report.skipped:
-        print(f"SKIPPED {model}")
-    return _check_status(warehouse, report.failures, args.examples)
+    job = build_gated if args.gated else build
+    report = job(warehouse, _selected(args), args.resume, _own_checks(warehouse, args))
+    return _check_status(warehouse, report, args.examples)
 
 
 def _check(warehouse: Warehouse, args: Arguments) -> int:
     """Run the data checks on the stored models."""
-    return _check_status(warehouse, check_models(warehouse, _selected(args)), args.examples)
+    report = check_models(warehouse, _selected(args), _own_checks(warehouse, args))
+    return _check_status(warehouse, report, args.examples)
 
 
 def _run(warehouse: Warehouse, args: Arguments) -> int:
@@ -140,6 +147,17 @@ def _refresh(warehouse: Warehouse, args: Arguments) -> int:
     return FAILED if report.differences else OK
 
 
+def _history(warehouse: Warehouse, args: Arguments) -> None:
+    """Add new and corrected records to the table record_history, which keeps every version. Run it before a merge."""
+    fold_into_history(warehouse, _feed(warehouse, args))
+
+
+def _changes(warehouse: Warehouse, args: Arguments) -> None:
+    """Compare two snapshots of the landing table, and keep the differences as the table reload_changes."""
+    old, new = (warehouse.spark.read.schema(LANDING).parquet(path) for path in args.snapshots)
+    _deliver(store_snapshot_changes(warehouse, old, new), args)
+
+
 def _relabel(warehouse: Warehouse, args: Arguments) -> None:
     """Bring the offence and category dimensions in line with the landing table, and list the changes."""
     _deliver(relabel(warehouse, warehouse.read(STAGING)).where("change_kind <> 'unchanged'"), args)
@@ -177,7 +195,8 @@ def _publish(warehouse: Warehouse, args: Arguments) -> None:
 
 def _ask(warehouse: Warehouse, args: Arguments) -> None:
     """Give measures by dimension attributes, from the smallest fact that has the right answer."""
-    where = {name: values.split("|") if "|" in values else values for name, values in args.where}
+    choices = {name: [value or None for value in values.split("|")] for name, values in args.where}
+    where = {name: values if len(values) > 1 else values[0] for name, values in choices.items()}
     answer = aggregate(StoredStar(warehouse), args.measures, args.by, where, args.coded_only)
     _deliver(answer.orderBy(*args.by) if args.by else answer, args)
 
@@ -187,6 +206,11 @@ def _report(warehouse: Warehouse, args: Arguments) -> None:
     _deliver(REPORTS[args.name](Inputs(warehouse, args.data)), args)
 
 
+def _dictionary(warehouse: Warehouse, args: Arguments) -> None:
+    """List the catalog's descriptions of the models and columns, with their inputs, checks and rows."""
+    _deliver(data_dictionary(warehouse).orderBy("model", "column_name"), args)
+
+
 def _sql(warehouse: Warehouse, args: Arguments) -> None:
     """Run Spark SQL on the tables under their catalog names, such as dw_marts.fct_crimes."""
     _deliver(warehouse.spark.sql(args.statement), args)
@@ -210,6 +234,12 @@ def _feed(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return warehouse.spark.read.schema(FEED).parquet(args.feed)
 
 
+def _own_checks(warehouse: Warehouse, args: Arguments) -> list[OwnCheck]:
+    outside = tables_in(warehouse.spark, args.data) if args.data else {}
+    texts = [Files(warehouse.spark, path).read_text(path) for path in args.checks]
+    return [check for text in texts for check in parse_checks(text, outside)]
+
+
 def _database(warehouse: Warehouse) -> Database:
     database = Database.from_settings(warehouse.spark)
     if database is None:
@@ -224,12 +254,14 @@ def _load_status(results: Sequence[LoadResult]) -> int:
     return FAILED if refused else OK
 
 
-def _check_status(warehouse: Warehouse, failures: Mapping[Check, int], examples: int) -> int:
-    for check, count in failures.items():
+def _check_status(warehouse: Warehouse, report: BuildReport, examples: int) -> int:
+    for skipped in [*report.skipped, *report.skipped_checks]:
+        print(f"SKIPPED {skipped}")
+    for check, count in report.failures.items():
         print(f"FAILED {check}: {count}")
         if examples:
             violations(warehouse, check).show(examples, truncate=False)
-    return FAILED if failures else OK
+    return FAILED if report.failures else OK
 
 
 def _deliver(rows: DataFrame, args: Arguments) -> None:
@@ -273,14 +305,17 @@ def _parser() -> argparse.ArgumentParser:
     add(_run, _load_options, _selection_options, _build_options, _check_options)
     add(_merge, _feed_option)
     add(_refresh, _feed_option)
+    add(_history, _feed_option)
+    add(_changes, _output_options).add_argument("snapshots", nargs=2, metavar="PARQUET", help="the old and the new one")
     add(_relabel, _output_options)
     add(_compact_keys)
     add(_sketch)
     add(_stream, _stream_options)
-    add(_extract).add_argument("target", help="the folder that keeps the extracts")
+    add(_extract).add_argument("target", help="the folder in which flat_extract is published")
     add(_publish, _selection_options)
     add(_ask, _question_options, _output_options)
     add(_report, _report_options, _output_options)
+    add(_dictionary, _output_options)
     add(_sql, _output_options).add_argument("statement")
     add(_status)
     return parser
@@ -320,6 +355,8 @@ def _build_options(parser: argparse.ArgumentParser) -> None:
 
 def _check_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--examples", type=int, default=0, metavar="N", help="show N violations of each failing check")
+    parser.add_argument("--checks", nargs="+", default=(), metavar="FILE", help="TOML files with checks of your own")
+    parser.add_argument("--data", help="a folder whose NAME.parquet tables those checks may read")
 
 
 def _stream_options(parser: argparse.ArgumentParser) -> None:
@@ -331,7 +368,8 @@ def _stream_options(parser: argparse.ArgumentParser) -> None:
 def _question_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("measures", nargs="+", choices=list(MEASURES), metavar="MEASURE", help="%(choices)s")
     parser.add_argument("--by", nargs="+", default=(), metavar="ATTRIBUTE", help="columns of the dimensions")
-    parser.add_argument("--where", type=_assignment, action="append", default=[], help="ATTRIBUTE=VALUE, or =A|B|C")
+    condition = "ATTRIBUTE=VALUE, or =A|B|C; an empty value is null"
+    parser.add_argument("--where", type=_assignment, action="append", default=[], help=condition)
     parser.add_argument("--coded-only", action="store_true", help="leave out incidents without an offence code")
 
 

@@ -16,10 +16,6 @@ _ORDINARY_QUOTE = '(?<=[^,])"'
 _FIELD_END = r",|\r?\z"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-# Spark's parser takes at most this many fields, and gives these characters a meaning of its own.
-_PARSER_FIELDS = 20480
-_PARSER_RESERVED = (chr(0), chr(0xFFFF))
-
 
 def _quoted_fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA))
@@ -38,19 +34,23 @@ def _unquoted(field: Column) -> Column:
 def split_record(record: Column, names: Sequence[str]) -> Column:
     """A struct of the record's first fields as text. Empty and missing fields are null.
 
-    Spark's parser splits nearly all records. The few that it would damage or reject take a regular
-    expression, which is exact but half as fast.
+    One rule holds for records of any length. Where no quote comes before the last wanted field has ended, that
+    rule amounts to cutting at the commas, which spares most records the regular expression.
     """
-    parsed = F.from_csv(record, ", ".join(f"`{name}` string" for name in names), {"escape": '"'})
-    values = F.transform(F.slice(_quoted_fields(record), 1, len(names)), _unquoted)
+    head = F.substring_index(record, ",", len(names))
+    matched = F.transform(F.slice(_quoted_fields(record), 1, len(names)), _unquoted)
+    values = F.when(head.contains('"'), matched).otherwise(F.split(head, ","))
+
+    def named(fields: Column) -> Column:
+        return F.struct(*[F.when(F.get(fields, i) != "", F.get(fields, i)).alias(name) for i, name in enumerate(names)])
+
     # Passing the values through a lambda evaluates them once instead of once for each field.
-    matched = F.transform(
-        F.array(values), lambda fields: F.struct(*[F.get(fields, i).alias(n) for i, n in enumerate(names)])
-    )[0]
-    unusual = (F.octet_length(record) >= _PARSER_FIELDS) | record.startswith(_BYTE_ORDER_MARK)
-    for character in _PARSER_RESERVED:
-        unusual |= record.contains(character)
-    return F.when(unusual, matched).otherwise(parsed)
+    return F.transform(F.array(values), named)[0]
+
+
+def count_fields(record: Column) -> Column:
+    """The number of fields in a record."""
+    return F.size(_quoted_fields(record))
 
 
 def leading_field(record: Column) -> Column:
@@ -60,8 +60,7 @@ def leading_field(record: Column) -> Column:
 
 def header_width(header: Column) -> Column:
     """The number of fields in a header; 0 if there is none."""
-    fields = _quoted_fields(F.regexp_replace(header, rf"\A{_BYTE_ORDER_MARK}", ""))
-    return F.when(header.isNull(), 0).otherwise(F.size(fields))
+    return F.when(header.isNull(), 0).otherwise(count_fields(F.regexp_replace(header, rf"\A{_BYTE_ORDER_MARK}", "")))
 
 
 def ends_in_quotes(line: Column) -> Column:

@@ -100,7 +100,7 @@ def _load_together(warehouse: Warehouse, loads: Sequence[Load]) -> list[LoadResu
         if load.mode is Mode.APPEND and holders.intersection(rivals.get(name, ())):
             outcome = _CONFLICT
         elif isinstance(outcome, SoundExport) and load.mode is Mode.APPEND:
-            warehouse.commit({LANDING_TABLE: warehouse.version(LANDING_TABLE).plus(outcome.data)})
+            warehouse.commit({LANDING_TABLE: warehouse.extended(LANDING_TABLE, outcome.data)})
             holders.add(name)
         elif isinstance(outcome, SoundExport):
             warehouse.commit({LANDING_TABLE: outcome.data})

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from blotter.ingest.records import first_fault, is_export_header, with_typed_fields
 from blotter.operators.counting import count_ids
 from blotter.schemas import EXPORT_WIDTH, LANDING
-from blotter.sources.csv_files import assemble_records, stable_splits
-from blotter.sources.store import TableStore, Version
+from blotter.sources.csv_files import assemble_records
+from blotter.sources.store import TableStore, Version, in_bounded_files
 
 _HEADERS = "headers"
 
@@ -53,9 +53,8 @@ def screen_exports(store: TableStore, table: str, lines: DataFrame) -> dict[str,
     The number of Spark jobs does not depend on the number of exports. An empty file is not mentioned.
     """
     folder = store.new_folder(table)
-    with stable_splits(store.spark):
-        rows = _judged_records(lines)
-        rows.write.partitionBy("part").parquet(folder)
+    rows = _judged_records(lines)
+    in_bounded_files(rows).partitionBy("part").parquet(folder)
     written = store.spark.read.schema(rows.schema).parquet(folder)
     findings = defaultdict(list)
     for finding in count_ids(written, "id", ["export", "part", "problem"]).collect():
@@ -67,12 +66,12 @@ def _judged_records(lines: DataFrame) -> DataFrame:
     is_header, text = F.col("is_header"), F.col("text")
     problem = (
         F.when(~F.col("is_whole"), "a quote is not closed")
-        .when(~F.is_valid_utf8(text), "not UTF-8")
+        .when(~F.col("is_utf8"), "not UTF-8")
         .when(is_header, F.when(~is_export_header(text), "wrong width"))
         .otherwise(first_fault())
     )
     part = F.when(is_header, _HEADERS).otherwise(F.hex(F.xxhash64("export")))
-    records = with_typed_fields(assemble_records(lines), "text")
+    records = with_typed_fields(assemble_records(lines, len(LANDING)), "text")
     return records.select(*LANDING.names, "export", problem.alias("problem"), part.alias("part"))
 
 

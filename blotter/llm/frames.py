@@ -1,12 +1,8 @@
-"""DataFrame helpers that the corpus operators share."""
+"""Carrying a caller's own columns through an operator."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.sources.scratch import spill
-
 
 class Carried:
     """Takes a table's other columns through an operator under names that none of the operator's can clash with."""
@@ -19,22 +15,3 @@ class Carried:
         """The table's columns and then ``added``, which replace any columns of the same names."""
         kept = [F.col(alias).alias(name) for alias, name in self._names.items() if name.lower() not in added]
         return rows.select(*kept, *added)
-
-
-def totals_before(rows: DataFrame, by: Sequence[str], order: Sequence[str], **amounts: Column) -> DataFrame:
-    """Add each amount's sum over the earlier rows of the same group, however large a group is.
-
-    The rows are cut into ranges. One window runs inside each range and another over the ranges' totals, so none
-    sees a whole group. The columns ``by`` must not be null.
-    """
-    ranged = spill(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
-    inside = Window.partitionBy("_range", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    across = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        ranged.groupBy("_range", *by)
-        .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
-        .withColumns({name: F.zeroifnull(F.sum(name).over(across)) for name in amounts})
-    )
-    return ranged.join(offsets, ["_range", *by]).withColumns(
-        {name: F.col(name) + F.zeroifnull(F.sum(amount).over(inside)) for name, amount in amounts.items()}
-    )

@@ -26,7 +26,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.arrays import bounds_of, count_true, from_binary, members, opens_group, to_binary
+from blotter.functions.numeric import whole_quotient
+from blotter.llm.arrays import bounds_of, count_true, from_binary, members, opens_group
 from blotter.llm.blocks import BLOCK_BYTES, Blocks
 from blotter.llm.countmin import PARTITION_SKETCH, CountMin, merge_sketches
 from blotter.llm.frames import Carried
@@ -39,6 +40,7 @@ from blotter.sources.scratch import spill, spill_observing
 BLOCK_ENTRIES = 1 << 19
 # What a row counts for besides its entries, which keeps a block to about a thousand rows.
 _ROW_ENTRIES = 512
+_FINGERPRINT_BYTES = 16
 _ROWS = "row long, doc_id long, size long, fingerprint binary, locality long, prefix array<long>, entries binary"
 
 
@@ -116,7 +118,8 @@ class _Matrix:
         weight = F.col("size") + _ROW_ENTRIES
         distinct = linkable.groupBy("fingerprint").agg(first).select("fingerprint", "first.*")
         distinct, found = spill_observing(distinct, rows=F.count("*"), weight=F.zeroifnull(F.sum(weight)))
-        owners = Lookup(distinct.selectExpr("fingerprint", "doc_id AS representative"), found["rows"], 16 * found["rows"])
+        owners = distinct.selectExpr("fingerprint", "doc_id AS representative")
+        owners = Lookup(owners, found["rows"], _FINGERPRINT_BYTES * found["rows"])
         copies = owners.join(linkable.select("fingerprint", "doc_id"), ["fingerprint"], "inner")
 
         # Rows with the same lowest shingle hash share a bucket, and an overfull bucket is cut into several blocks.
@@ -144,8 +147,8 @@ class _Matrix:
 
     def components(self) -> Lookup:
         """Each linked document that is not the smallest of its component, as a ``node`` with that ``root``."""
-        both = "array(struct(row, block, pivot_block AS other), struct(pivot AS row, pivot_block AS block, block AS other))"
-        with_pivots = self.crossing.where("block <> pivot_block").selectExpr(f"inline({both})")
+        both = "struct(row, block, pivot_block AS other), struct(pivot AS row, pivot_block AS block, block AS other)"
+        with_pivots = self.crossing.where("block <> pivot_block").selectExpr(f"inline(array({both}))")
         links = self.multiply(self.own_blocks().union(with_pivots), _tile_forest, "node long, root long")
         known = lowest_connected(links.union(self.copies))
 
@@ -170,15 +173,16 @@ def _crossing_columns(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
     """One row per prefix entry that may have a partner in another block, with the column's shortest row as ``pivot``.
 
     A link needs an overlap of t / (1 + t) times the two sizes. If this is the first column that two rows share,
-    only what follows it can overlap, which gives ``reach``: the largest size that the other row may have.
+    only the ``rest`` from it on can overlap, which gives ``reach``: the largest size that the other row may have.
     """
     top, bottom = threshold.as_integer_ratio()
     entries = prefixes.select("row", "doc_id", "block", "size", F.posexplode("prefix").alias("place", "shingle"))
-    entries = entries.withColumn("reach", F.expr(f"(place + ({top} * size + {bottom - 1}) div {bottom}) * {top + bottom} div {top} - size"))
-    shortest = F.min(F.struct(F.col("size").alias("least"), F.col("row").alias("pivot"), F.col("block").alias("pivot_block")))
+    rest = whole_quotient(F.col("size") * top + bottom - 1, bottom) + F.col("place")
+    entries = entries.withColumn("reach", whole_quotient(rest * (top + bottom), top) - F.col("size"))
+    shortest = F.expr("min(struct(size AS least, row AS pivot, block AS pivot_block)) AS shortest")
     columns = (
         entries.groupBy("shingle")
-        .agg(shortest.alias("shortest"), F.max("reach").alias("most"), (F.min("block") < F.max("block")).alias("crosses"))
+        .agg(shortest, F.max("reach").alias("most"), (F.min("block") < F.max("block")).alias("crosses"))
         .where("crosses AND shortest.least <= most")
         .select("shingle", "most", "shortest.*")
     )

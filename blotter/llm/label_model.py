@@ -78,7 +78,8 @@ def _maximise(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
 
     covariances = np.einsum("y,yij->ij", priors, (joint - independent)[..., 1, 1])
     spreads = np.sqrt(priors @ (rates * (1 - rates)))
-    return LabelModel(priors[1], parents, np.clip(fires, 1e-12, 1 - 1e-12), rates, covariances / np.outer(spreads, spreads))
+    correlations = covariances / np.outer(spreads, spreads)
+    return LabelModel(priors[1], parents, np.clip(fires, 1e-12, 1 - 1e-12), rates, correlations)
 
 
 def _strongest_tree(strengths: np.ndarray) -> np.ndarray:

@@ -113,7 +113,8 @@ def train_language_model(docs: DataFrame, order: int = 4, max_nodes: int = 1_000
     counted = texts.mapInArrow(lambda batches: _count_grams(batches, order), "lang string, gram long, count long")
     grams = spill(counted.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
     tails = [F.col("gram") % 256**length + _EMPTY * 256**length for length in range(1, order + 2)]
-    nodes = grams.withColumn("node", F.explode(F.array(*tails))).groupBy("lang", "node").agg(F.sum("count").alias("count"))
+    nodes = grams.withColumn("node", F.explode(F.array(*tails)))
+    nodes = nodes.groupBy("lang", "node").agg(F.sum("count").alias("count"))
     sizes = Lookup.write(grams.groupBy("lang").agg(F.sum("count").alias("bytes")))
     # A shorter context is never rarer and has the lower number, so it is kept whenever a longer one is.
     ranked = sizes.join(nodes, ["lang"], "inner").orderBy((F.col("count") / F.col("bytes")).desc(), "node", "lang")
@@ -126,7 +127,7 @@ def train_language_model(docs: DataFrame, order: int = 4, max_nodes: int = 1_000
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Every row with ``lang_pred``, ``score`` and ``bits``, from its whole ``text`` alone; they replace their namesakes.
+    """Every row with ``lang_pred``, ``score`` and ``bits`` from its whole ``text`` alone, replacing columns so named.
 
     ``bits`` is the shortest code length and ``score`` its language's posterior probability under equal priors. Ties
     go to the first name. A text that is null or has no letter, and any text under a model without languages, gets

@@ -52,8 +52,8 @@ def chi_square_quantile(share: float, freedom: int) -> float:
 def squared_distance(dimensions: int) -> Column:
     """The squared Mahalanobis distance of ``point`` under ``centre`` and the lower-triangular ``whitening``."""
     offsets = [f"(point[{n}] - centre[{n}])" for n in range(dimensions)]
-    rows = [" + ".join(f"whitening[{i * dimensions + j}] * {offsets[j]}" for j in range(i + 1)) for i in range(dimensions)]
-    return F.expr(" + ".join(f"pow({row}, 2)" for row in rows))
+    rows = [[f"whitening[{i * dimensions + j}] * {offsets[j]}" for j in range(i + 1)] for i in range(dimensions)]
+    return F.expr(" + ".join(f"pow({' + '.join(row)}, 2)" for row in rows))
 
 
 def robust_estimates(points: DataFrame, resolution: list[float], support: float) -> Lookup:

@@ -12,8 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.frames import Carried, totals_before
+from blotter.llm.frames import Carried
 from blotter.llm.text import Words, per_text
+from blotter.operators.counting import totals_before
 from blotter.operators.lookup import Lookup
 from blotter.sources.scratch import spill, spill_observing
 

@@ -35,8 +35,9 @@ def overlap_counts(entries: np.ndarray, bounds: np.ndarray, left: np.ndarray, ri
     dense = np.flatnonzero(is_dense)
     for start in range(0, len(dense), _DENSE_COLUMNS):
         lot = dense[start : start + _DENSE_COLUMNS]
-        product = _densify(left_rows, left_bounds, lot, len(left)).T @ _densify(right_rows, right_bounds, lot, len(right))
-        counts += product.astype(np.int64)
+        lefts = _densify(left_rows, left_bounds, lot, len(left))
+        rights = _densify(right_rows, right_bounds, lot, len(right))
+        counts += (lefts.T @ rights).astype(np.int64)
     return counts
 
 

@@ -12,10 +12,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.arrays import bounds_of, from_binary, members, to_binary
+from blotter.functions.numeric import whole_quotient
+from blotter.llm.arrays import from_binary
 from blotter.llm.hilbert import curve_keys
 from blotter.llm.text import per_text
 from blotter.llm.tokens import TOKEN, Encoder
@@ -23,7 +24,6 @@ from blotter.operators.lookup import Lookup
 from blotter.sources.scratch import spill
 
 _ENCODED = "stretch int, doc_id long, curve_key long, position long, doc_tokens long, ids binary"
-_PIECES = "doc_id long, curve_key long, doc_tokens long, start long, length long, sequence_id long, offset long, ids binary"
 
 
 def tokenizer_path(name: str) -> str:
@@ -31,7 +31,9 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def pack_along_curve(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048, dimensions: int = 4) -> DataFrame:
+def pack_along_curve(
+    docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048, dimensions: int = 4
+) -> DataFrame:
     """One row for each piece of a document that lies in one sequence.
 
     ``tokenizer`` is the path of a ``tokenizers`` file where the application starts; a document is its text's ids and
@@ -53,8 +55,8 @@ def pack_along_curve(docs: DataFrame, tokenizer: str, end_id: int, capacity: int
     earlier = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     stretches = encoded.groupBy("stretch").agg(F.sum("doc_tokens").alias("tokens"))
     offsets = Lookup.write(stretches.select("stretch", F.zeroifnull(F.sum("tokens").over(earlier)).alias("before")))
-    placed = offsets.join(encoded, ["stretch"], "inner", skewed=False).withColumn("position", F.expr("before + position"))
-    return placed.mapInArrow(lambda batches: (_cut(batch, capacity) for batch in batches), _PIECES)
+    placed = offsets.join(encoded, ["stretch"], "inner", skewed=False)
+    return _cut(placed.withColumn("position", F.col("before") + F.col("position")), capacity)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
@@ -96,20 +98,19 @@ def _encode(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) ->
             position += bounds[-1]
 
 
-def _cut(docs: pa.RecordBatch, capacity: int) -> pa.RecordBatch:
-    begins = docs["position"].to_numpy()
-    ends = begins + docs["doc_tokens"].to_numpy()
-    owners, steps = members((ends - 1) // capacity - begins // capacity + 1)
-    sequences = begins[owners] // capacity + steps
-    firsts = np.maximum(sequences * capacity, begins[owners])
-    lengths = np.minimum((sequences + 1) * capacity, ends[owners]) - firsts
-    return pa.record_batch(
-        {
-            **{name: docs[name].take(owners) for name in ("doc_id", "curve_key", "doc_tokens")},
-            "start": firsts - begins[owners],
-            "length": lengths,
-            "sequence_id": sequences,
-            "offset": firsts % capacity,
-            "ids": to_binary(from_binary(docs["ids"], TOKEN)[0], bounds_of(lengths)),
-        }
-    )
+def _cut(docs: DataFrame, capacity: int) -> DataFrame:
+    """Cut each document wherever a sequence ends, given its ``position`` in the whole stream."""
+    begin = F.col("position")
+    end = begin + F.col("doc_tokens")
+
+    def piece(ids: Column, sequence: Column) -> Column:
+        first = F.greatest(sequence * capacity, begin)
+        start, length = first - begin, F.least((sequence + 1) * capacity, end) - first
+        own = ids.substr((start * TOKEN.itemsize + 1).cast("int"), (length * TOKEN.itemsize).cast("int"))
+        fields = {"start": start, "length": length, "sequence_id": sequence, "offset": first % capacity, "ids": own}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+    sequences = F.sequence(whole_quotient(begin, capacity), whole_quotient(end - 1, capacity))
+    # Passing the ids through a lambda reads them from the row once instead of once for each piece.
+    pieces = F.transform(F.array("ids"), lambda ids: F.transform(sequences, lambda sequence: piece(ids, sequence)))
+    return docs.select("doc_id", "curve_key", "doc_tokens", F.inline(pieces[0]))

@@ -58,9 +58,11 @@ class Encoder:
             cuts = np.flatnonzero(is_cut)
             cuttings.append(to_binary(data, cuts))
             word_bounds.append(np.searchsorted(cuts, bounds))
-        words = pa.concat_arrays(cuttings).dictionary_encode()
+        extents = pairwise(bounds_of([len(part) for part in cuttings]))
+        words = pa.chunked_array(cuttings).dictionary_encode().combine_chunks()
+        cuttings.clear()
         encoded = self._encode_words(words.dictionary)
-        for (start, stop), bounds in zip(pairwise(bounds_of([len(part) for part in cuttings])), word_bounds):
+        for (start, stop), bounds in zip(extents, word_bounds):
             ids, id_bounds = from_binary(encoded.take(words.indices[start:stop]), TOKEN)
             yield ids, id_bounds[bounds]
 

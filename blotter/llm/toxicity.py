@@ -22,7 +22,7 @@ from blotter.llm.terms import Hits, Terms
 from blotter.llm.text import SLICE_BYTES, per_text, slices
 from blotter.llm.voters import LEXICONS, PATTERNS, Voters, induce_lexicon
 from blotter.operators.lookup import Lookup
-from blotter.sources.scratch import spill, spill_observing
+from blotter.sources.scratch import spill_observing
 
 # A term is a candidate if the odds of toxicity among the texts that have it are this many times the usual ones.
 _MIN_ODDS_RATIO = 8
@@ -92,7 +92,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     """
     carried = Carried(docs, "text")
     scored = carried.rows.withColumn("score", per_text(model.scores, "double"))
-    return carried.restore(scored.withColumn("predicted", (F.col("score") >= threshold).cast("int")), "score", "predicted")
+    scored = scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+    return carried.restore(scored, "score", "predicted")
 
 
 def _strength(counts: np.ndarray) -> np.ndarray:
@@ -123,8 +124,8 @@ class _Examples:
         terms = tallies.groupBy("term").agg(F.sum("texts").alias("texts"), F.round(F.sum("weight"), 6).alias("toxic"))
         toxic, clean, rate = F.col("toxic"), F.col("texts") - F.col("toxic"), found["rate"]
         telling = terms.where((toxic > 1.5) & (toxic * (1 - rate) > _MIN_ODDS_RATIO * clean * rate))
-        best = telling.orderBy((toxic * toxic / F.col("texts")).desc(), F.length("term").desc(), "term").limit(max_terms)
-        vocabulary = [row.term for row in best.collect()]
+        best = telling.orderBy((toxic * toxic / F.col("texts")).desc(), F.length("term").desc(), "term")
+        vocabulary = [row.term for row in best.take(max_terms)]
 
         schema = "digest long, label double, length long, terms binary, counts binary"
         rows = texts.mapInArrow(lambda batches: _find_terms(batches, vocabulary), schema).toArrow().sort_by("digest")

@@ -33,14 +33,14 @@ def dim_month(dates: DataFrame) -> DataFrame:
 
 
 def dim_time_of_day(spark: SparkSession) -> DataFrame:
-    """Every minute of the day, whether or not anything happened in it."""
+    """One row for every minute of the day, whether or not anything happened in it."""
     minutes = spark.range(0, MINUTES_PER_DAY, numPartitions=1)
     keys = minutes.selectExpr("CAST(id DIV 60 * 100 + id % 60 AS INT) AS time_key")
     return keys.select("time_key", *calendar.describe(F.col("time_key"), calendar.MINUTE_ATTRIBUTES))
 
 
 def dim_hour(minutes: DataFrame) -> DataFrame:
-    """Each hour as its first minute describes it, so the midnight flag covers all of hour 0."""
+    """One row per hour, as its first minute describes it, so the midnight flag covers all of hour 0."""
     return minutes.where(F.col("minute") == 0).select(
         F.col("hour_24").alias("hour_key"),
         "hour_24",
@@ -81,24 +81,29 @@ def is_current_label(within: Sequence[str] = ("iucr",)) -> Column:
 
 
 def dim_crime_type(staged: DataFrame, keys: KeyScheme = HEX_KEYS) -> DataFrame:
-    """Each offence code with its current labels, which also apply to its whole past."""
-    current = label_usage(staged).withColumn("is_current", is_current_label()).where("is_current")
+    """One row per offence code, with its current labels, which also apply to its whole past."""
+    return current_crime_types(label_usage(staged), keys)
+
+
+def current_crime_types(usage: DataFrame, keys: KeyScheme) -> DataFrame:
+    """``dim_crime_type`` from the ``crime_count`` and ``last_seen`` of each code and set of labels."""
+    current = usage.withColumn("is_current", is_current_label()).where("is_current")
     return current.select(keys.natural("iucr").alias("crime_type_key"), "iucr", *LABELS)
 
 
 def dim_crime_category(crime_types: DataFrame, keys: KeyScheme = HEX_KEYS) -> DataFrame:
-    """The categories that are current for some code; retired names have no row."""
+    """One row per category that is current for some code; retired names have no row."""
     categories = crime_types.select("primary_type").dropna().distinct()
     return categories.select(keys.natural("primary_type").alias("crime_category_key"), "primary_type")
 
 
 def dim_location(staged: DataFrame, keys: KeyScheme = HEX_KEYS) -> DataFrame:
-    """Each combination of the four zones, which overlap and so form no hierarchy. Null is a value."""
+    """One row per combination of the four zones, which overlap and so form no hierarchy. Null is a value."""
     return staged.select(*ZONES).distinct().select(keys.composite(*ZONES).alias("location_key"), *ZONES)
 
 
 def dim_location_type(staged: DataFrame, keys: KeyScheme = HEX_KEYS) -> DataFrame:
-    """Each kind of place, and an unknown member for the incidents that name none."""
+    """One row per kind of place, and an unknown member for the incidents that name none."""
     places = _members_and_null(staged.select(F.col("location_description").alias("location_type")))
     return places.select(
         keys.or_unknown("location_type").alias("location_type_key"),
@@ -108,21 +113,26 @@ def dim_location_type(staged: DataFrame, keys: KeyScheme = HEX_KEYS) -> DataFram
 
 
 def dim_block(staged: DataFrame, keys: KeyScheme = HEX_KEYS) -> DataFrame:
-    """Each block address. This is the one dimension that keeps growing with the data."""
+    """One row per block address. This is the one dimension that keeps growing with the data."""
     blocks = staged.select("block").dropna().distinct()
     return blocks.select(keys.natural("block").alias("block_key"), "block")
 
 
 def dim_community_area(staged: DataFrame) -> DataFrame:
-    """Each community area. Missing and "not assigned" are separate members, both flagged unknown."""
+    """One row per community area. Missing and "not assigned" are separate members, both flagged unknown."""
     area = F.col("community_area")
     return _members_and_null(staged.select(area.cast("int"))).select(
         area_key(area).alias("community_area_key"),
         area,
-        (area.isNull() | (area == UNASSIGNED_AREA)).alias("is_unknown"),
+        lacks_area(area).alias("is_unknown"),
     )
 
 
+def lacks_area(area: Column) -> Column:
+    """Whether a community area is missing or "not assigned"."""
+    return area.isNull() | (area == UNASSIGNED_AREA)
+
+
 def _members_and_null(values: DataFrame) -> DataFrame:
     null = values.sparkSession.range(0, 1, numPartitions=1).select(F.lit(None))
     return values.union(null).distinct()

@@ -4,6 +4,7 @@ Every rollup aggregates before it shuffles and uses windows only on the aggregat
 or code costs one row per task.
 """
 
+from collections.abc import Collection
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,8 +37,17 @@ def fact_month() -> Column:
     return calendar.coarser_key("date_key")
 
 
+def in_months(months: Collection[int]) -> Column:
+    """Whether a row of the atomic fact lies in one of these months, with a range of days that a scan can use."""
+    first, last = min(months, default=0), max(months, default=0)
+    return F.col("date_key").between(first * 100, last * 100 + 31) & fact_month().isin(*months)
+
+
 def fct_crimes(staged: DataFrame, *carried: Column | str, keys: KeyScheme = HEX_KEYS) -> DataFrame:
-    """One row per incident. Its six foreign keys are computed in place, so there is no shuffle."""
+    """One row per incident, with a key to each of the six base dimensions. Positions must not be summed.
+
+    The keys are computed in place, so there is no shuffle.
+    """
     return staged.select(*_atomic_columns(keys), *carried)
 
 
@@ -62,16 +72,15 @@ def _atomic_columns(keys: KeyScheme) -> tuple[Column | str, ...]:
 
 
 def fct_monthly_crime_types(fact: DataFrame) -> DataFrame:
-    """The counts per month and code, without zero rows. ``distinct_blocks`` must never be summed."""
+    """One row per month and code with incidents, with the three counts. ``distinct_blocks`` must never be summed."""
     return fact.groupBy(fact_month().alias("month_key"), "crime_type_key").agg(
         *incident_counts(), F.count_distinct("block_key").alias("distinct_blocks")
     )
 
 
 def fct_crime_types_cumulative(monthly: DataFrame, months: DataFrame, crime_types: DataFrame) -> DataFrame:
-    """Every code in every observed month, with all-time and year-to-date totals.
-
-    The running totals may be summed across codes within one month, never across months.
+    """One row for every code in every observed month, with all-time and year-to-date totals. The ``cumulative_``
+    and ``ytd_`` measures may be summed across codes within one month, and must never be summed across months.
     """
     code, month = "crime_type_key", "month_key"
     dense = densify(monthly.select(month, code, *COUNTS), crime_types.select(code), months.select(month))
@@ -88,7 +97,7 @@ def fct_crime_types_cumulative(monthly: DataFrame, months: DataFrame, crime_type
 def fct_monthly_area_crimes(
     fact: DataFrame, locations: DataFrame, crime_types: DataFrame, keys: KeyScheme = HEX_KEYS
 ) -> DataFrame:
-    """The counts per month, community area and current category. Incidents without a code are left out.
+    """One row of counts per month, community area and current category. Incidents without a code are left out.
 
     Locations that share a key always share their area, so no incident is counted twice.
     """
@@ -108,7 +117,7 @@ def area_snapshot(incidents: DataFrame, crime_types: DataFrame, keys: KeyScheme
 
 
 def fct_hourly_crime_profile(fact: DataFrame, dates: DataFrame) -> DataFrame:
-    """The counts per hour, code and weekday over all years: a shape, not a time series.
+    """One row of counts per hour, code and weekday over all years: a shape, not a time series.
 
     The fact is aggregated first; the date dimension then lends the names of its seven weekdays.
     """
@@ -124,7 +133,9 @@ def fct_hourly_crime_profile(fact: DataFrame, dates: DataFrame) -> DataFrame:
 
 
 def fct_block_location_profile(fact: DataFrame) -> DataFrame:
-    """The incidents per block and place type, with the block's total and each type's share of it."""
+    """One row per block and place type, with its incidents. ``block_crime_count`` repeats on each row of a block and
+    must not be summed; ``share_of_block`` must not be summed across blocks.
+    """
     return (
         fact.groupBy("block_key", "location_type_key")
         .agg(F.count("*").alias("crime_count"))

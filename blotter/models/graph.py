@@ -1,5 +1,6 @@
 """Which models there are, what each one reads, and which dimensions each fact points to."""
 
+import inspect
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 
@@ -32,6 +33,11 @@ class Model:
         """A model is named after its function."""
         return self.function.__name__
 
+    @property
+    def description(self) -> str:
+        """What the catalog says of the model: the first paragraph of its function's documentation."""
+        return " ".join((inspect.getdoc(self.function) or self.name).partition("\n\n")[0].replace("``", "").split())
+
     def rows(self, spark: SparkSession, read: Callable[[str], DataFrame], keys: KeyScheme) -> DataFrame:
         """The model's rows, with its inputs taken from ``read``."""
         inputs = [read(name) for name in self.reads] or [spark]

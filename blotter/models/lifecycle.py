@@ -16,24 +16,26 @@ def fct_case_lifecycle(landing: DataFrame, feed: DataFrame) -> DataFrame:
     """One row per id in the feed: its current date and arrest flag, its messages, and its arrest milestone.
 
     The milestone is known only if the case was first seen without an arrest, and never lost it again.
+    Versions are ordered as in a merge, so of two with the same ``updated_on`` the later message is the later.
     """
     stored = Lookup(feed.select("id"), feed.count()).narrow(landing, ["id"])
-    arrested, changed = F.col("arrest").eqNullSafe(True), F.col("updated_on")
+    arrested, version = F.col("arrest").eqNullSafe(True), F.struct(*VERSION_ORDER)
+    is_milestone = F.col("last_open") < F.col("first_closed")
     cases = (
         union_all([feed, stored])
         .groupBy(F.col("id").alias("crime_id"))
         .agg(
-            *[F.max_by(column, F.struct(*VERSION_ORDER)).alias(column) for column in ("crime_date", "arrest")],
+            *[F.max_by(column, version).alias(column) for column in ("crime_date", "arrest")],
             F.count_distinct("update_id").alias("messages"),
             F.min("sent_at").alias("first_sent_at"),
             F.max("sent_at").alias("last_sent_at"),
-            F.max(F.when(~arrested, changed)).alias("last_open"),
-            F.min(F.when(arrested, changed)).alias("first_closed"),
+            F.max(F.when(~arrested, version)).alias("last_open"),
+            F.min(F.when(arrested, version)).alias("first_closed"),
         )
     )
     return (
         cases.where(F.col("messages") > 0)
-        .withColumn("arrest_recorded_on", F.when(F.col("last_open") < F.col("first_closed"), F.col("first_closed")))
+        .withColumn("arrest_recorded_on", F.when(is_milestone, F.col("first_closed.updated_on")))
         .withColumn("days_to_arrest", F.datediff("arrest_recorded_on", "crime_date"))
         .drop("last_open", "first_closed")
     )

@@ -4,11 +4,16 @@ WITH sent AS (
     FROM crime_updates
     GROUP BY id
 ),
-milestones AS (
-    SELECT id, min(updated_on) FILTER (arrest) AS arrest_recorded_on
+versions AS (
+    SELECT id, arrest, updated_on,
+        dense_rank() OVER (PARTITION BY id ORDER BY updated_on NULLS FIRST, update_id NULLS FIRST) AS version_no
     FROM (FROM crimes UNION ALL BY NAME FROM crime_updates)
+),
+milestones AS (
+    SELECT id, first(updated_on ORDER BY version_no) FILTER (arrest) AS arrest_recorded_on
+    FROM versions
     GROUP BY id
-    HAVING arrest_recorded_on > max(updated_on) FILTER (arrest IS NOT TRUE)
+    HAVING min(version_no) FILTER (arrest) > max(version_no) FILTER (arrest IS NOT TRUE)
 )
 SELECT
     id AS crime_id, crime_date, arrest, messages, first_sent_at, last_sent_at, arrest_recorded_on,

@@ -26,7 +26,7 @@ _IS_INCIDENT = "crime_date IS NOT NULL"
 
 
 def stg_crimes(landing: DataFrame, *carried: str) -> DataFrame:
-    """The dated records, with text trimmed of spaces, blanks made null and labels upper-cased.
+    """One row per dated record, with text trimmed of spaces, blanks made null and labels upper-cased.
 
     ``carried`` names further columns to pass through, such as when a feed sent the record.
     """

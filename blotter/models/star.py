@@ -1,32 +1,35 @@
 """The star schema as an analysis sees it: facts that can be labelled with any attribute of their dimensions."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import calendar
-from blotter.functions.keys import HEX_KEYS, PLAIN_KEYS, area_key, rekey
+from blotter.functions.keys import HEX_KEYS, PLAIN_KEYS, area_key, is_unknown_area, rekey
 from blotter.models import facts
-from blotter.models.dimensions import LABELS, ZONES
+from blotter.models.dimensions import LABELS, ZONES, current_crime_types, dim_date, dim_month, lacks_area
 from blotter.models.graph import (
     AREA,
     ATOMIC,
     BLOCK_PROFILE,
     CUMULATIVE,
     DIMENSION_OF_KEY,
+    FOREIGN_KEYS,
     HOURLY,
     LANDING_TABLE,
     MODELS,
     MONTHLY,
     STAGING,
 )
+from blotter.models.staging import stg_crimes
 from blotter.operators.lookup import Lookup
 from blotter.sources.scratch import checkpoint
 from blotter.sources.store import TableStore
-from blotter.sources.tables import read_source
+from blotter.sources.tables import literal_table, read_source
 
 # Attributes that come from the dimension of a key.
 _LOOKED_UP = {
@@ -50,8 +53,12 @@ _COMPUTED = {
         "hour_label": lambda hour: calendar.MINUTE_ATTRIBUTES["time_label"](hour * 100),
         "is_midnight_hour": lambda hour: hour == 0,
     },
-    "community_area": {"community_area_key": area_key},
+    "community_area": {"community_area_key": area_key, "is_unknown_area": lacks_area},
+    "community_area_key": {"is_unknown_area": is_unknown_area},
+    "location_type": {"is_unknown_location_type": F.isnull},
 }
+# The attributes that all incidents of a day share.
+DATE_ATTRIBUTES = frozenset({"date_key", "month_key", "first_day_of_month", *calendar.DAY_ATTRIBUTES})
 
 # The keys that stand for exactly one value. The other two can be shared by members that spell alike.
 _NATURAL_VALUE = {"crime_type_key": "iucr", "crime_category_key": "primary_type", "block_key": "block"}
@@ -84,9 +91,18 @@ class Star(ABC):
     def table(self, name: str) -> DataFrame:
         """A dimension or a fact."""
 
-    def labelled(self, fact: str, attributes: Iterable[str], coded_only: bool = False) -> DataFrame:
-        """A fact with these attributes; with ``coded_only``, just the incidents that have an offence code."""
-        rows = self.table(fact)
+    def incidents_around(self, dates: Mapping[str, Column]) -> DataFrame:
+        """At least those rows of the atomic fact that meet these conditions, each on one of ``DATE_ATTRIBUTES``."""
+        return self.table(ATOMIC)
+
+    def labelled(
+        self, fact: str, attributes: Iterable[str], coded_only: bool = False, dates: Mapping[str, Column] | None = None
+    ) -> DataFrame:
+        """A fact with these attributes; with ``coded_only``, just the incidents that have an offence code.
+
+        Rows that fail the conditions in ``dates`` need not be read.
+        """
+        rows = self.incidents_around(dates) if dates and fact == ATOMIC else self.table(fact)
         if coded_only and "crime_type_key" in rows.columns:
             rows = rows.where(F.isnotnull("crime_type_key"))
         return self.label(rows, attributes)
@@ -131,6 +147,21 @@ class StoredStar(Star):
         """A stored mart."""
         return self._warehouse.scan(self._versions.get(name) or self._warehouse.version(name))
 
+    def incidents_around(self, dates: Mapping[str, Column]) -> DataFrame:
+        """The conditions are tried on the calendar of the stored periods, which gives folders and a range of days."""
+        version = self._versions.get(ATOMIC)
+        if version is None or None in version.folders.values():
+            return self.table(ATOMIC)
+        months = {month for first, last in version.folders.values() for month in range(first, last + 1) if month % 100}
+        start, day = calendar.first_day(F.col("month")), F.col("crime_date")
+        days = literal_table(self._warehouse.spark, zip(months), "month int")
+        days = days.select(F.explode(F.sequence(start, F.last_day(start))).alias("crime_date"))
+        days = self.label(days.withColumn("date_key", calendar.date_key(day)), dates)
+        wanted = reduce(lambda rows, condition: rows.where(condition), dates.values(), days)
+        extent = wanted.agg(F.min("date_key"), F.max("date_key"), F.collect_set(facts.fact_month()))
+        first, last, months = extent.first()
+        return self._warehouse.scan(version.during(months)).where(F.col("date_key").between(first, last))
+
 
 class DerivedStar(Star):
     """The star computed on demand from a landing table, for questions that are asked once.
@@ -182,3 +213,35 @@ class DerivedStar(Star):
         if list(names) == [_NATURAL_VALUE.get(key)]:
             return rows.withColumn(names[0], F.col(key))
         return super()._look_up(rows, key, names)
+
+
+class MonthlyStar(DerivedStar):
+    """A derived star for questions that combine several monthly tables, which would each scan the landing table.
+
+    One scan gives the counts per month, area, code and set of labels. The months, the offence labels and the three
+    monthly snapshots all follow from that, except for ``distinct_blocks``, which is left out.
+    """
+
+    preferred_facts = (MONTHLY, AREA, CUMULATIVE)
+
+    def __init__(self, landing: DataFrame):
+        super().__init__(landing)
+        cell = [facts.fact_month().alias("month_key"), "community_area", "iucr", *LABELS]
+        measures = [*facts.incident_counts(), F.max("crime_date").alias("last_seen")]
+        self._summary = checkpoint(stg_crimes(landing).groupBy(*cell).agg(*measures))
+
+    def _derive(self, name: str) -> DataFrame:
+        keyed = self._summary.withColumnRenamed("iucr", "crime_type_key").drop(*LABELS)
+        if name == "dim_month":
+            return dim_month(dim_date(keyed.withColumnRenamed("last_seen", "crime_date")))
+        if name == "dim_crime_type":
+            uses = [F.sum("crime_count").alias("crime_count"), F.max("last_seen").alias("last_seen")]
+            usage = self._summary.dropna(subset="iucr").groupBy("iucr", *LABELS).agg(*uses)
+            return current_crime_types(usage, PLAIN_KEYS)
+        if name == MONTHLY:
+            return keyed.groupBy(*FOREIGN_KEYS[MONTHLY]).agg(*facts.summed_counts())
+        if name == AREA:
+            cells = self.label(keyed.dropna(subset="crime_type_key"), ["community_area_key", "primary_type"])
+            cells = cells.withColumnRenamed("primary_type", "crime_category_key")
+            return cells.groupBy(*FOREIGN_KEYS[AREA]).agg(*facts.summed_counts())
+        return super()._derive(name)

@@ -38,13 +38,19 @@ class Changes:
 
     def remove_from(self, table: DataFrame, key: str) -> DataFrame:
         """The table without the rows whose ``key`` belongs to a changed record."""
-        changed = Lookup(self.rows.select(F.col(self.key).alias(key)), self.count)
-        return changed.join(table, [key], "left_anti", skewed=False)
+        return self._join(table, key, "left_anti")
+
+    def find_in(self, table: DataFrame, key: str) -> DataFrame:
+        """Just those rows."""
+        return self._join(table, key, "left_semi")
 
     def apply_to(self, stored: DataFrame) -> DataFrame:
         """The stored records with the changes merged in."""
         return self.remove_from(stored, self.key).unionByName(self.rows)
 
+    def _join(self, table: DataFrame, key: str, how: str) -> DataFrame:
+        return Lookup(self.rows.select(F.col(self.key).alias(key)), self.count).join(table, [key], how, skewed=False)
+
 
 def find_changes(stored: DataFrame, offered: DataFrame, key: str, order: Sequence[str], month: Column) -> Changes:
     """Compare offered versions with stored records, which are unique by the integer ``key``.

@@ -12,17 +12,9 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from blotter.models.facts import fact_month
-from blotter.models.graph import (
-    ATOMIC,
-    DIMENSION_OF_KEY,
-    LANDING_TABLE,
-    MODELS,
-    STAGING,
-    in_layers,
-    select_models,
-    upstream,
-)
-from blotter.quality.suite import Check, checks_of, run_checks
+from blotter.models.graph import ATOMIC, LANDING_TABLE, MODELS, STAGING, in_layers, select_models, upstream
+from blotter.quality.declared import OwnCheck
+from blotter.quality.suite import AnyCheck, checks_of, run_checks
 from blotter.session import concurrently
 from blotter.sources.store import Version
 from blotter.warehouse import Warehouse
@@ -35,11 +27,13 @@ Shortcuts = Mapping[str, Callable[[], Version]]
 
 @dataclass
 class BuildReport:
-    """The models that a build wrote or had to skip, and the checks that failed."""
+    """The models that a build wrote or had to skip, and what became of each check."""
 
     written: list[str] = field(default_factory=list)
     skipped: list[str] = field(default_factory=list)
-    failures: dict[Check, int] = field(default_factory=dict)
+    failures: dict[AnyCheck, int] = field(default_factory=dict)
+    passed_checks: list[AnyCheck] = field(default_factory=list)
+    skipped_checks: list[AnyCheck] = field(default_factory=list)
 
     def failed_checks(self, model: str) -> int:
         """How many of a model's own checks failed."""
@@ -52,23 +46,33 @@ class BuildReport:
         return "failed" if self.failed_checks(model) else "ok"
 
 
-def build(warehouse: Warehouse, models: Collection[str] = MODELS, resume: bool = False) -> BuildReport:
+def build(
+    warehouse: Warehouse, models: Collection[str] = MODELS, resume: bool = False, own_checks: Sequence[OwnCheck] = ()
+) -> BuildReport:
     """Write the models and then check them. Failing checks stop nothing.
 
     With ``resume``, models that were finished from the same inputs are checked but not written again.
     """
     written = write_models(warehouse, models, resume)
-    return BuildReport(written, failures=check_models(warehouse, models))
+    return replace(check_models(warehouse, models, own_checks), written=written)
 
 
-def build_gated(warehouse: Warehouse, models: Collection[str] = MODELS, resume: bool = False) -> BuildReport:
-    """Check each model before anything reads it, and leave alone whatever depends on a failed one."""
+def build_gated(
+    warehouse: Warehouse, models: Collection[str] = MODELS, resume: bool = False, own_checks: Sequence[OwnCheck] = ()
+) -> BuildReport:
+    """Check each model before anything reads it, and leave alone whatever depends on a failed one.
+
+    A check that compares its model with one of a later layer waits for that one.
+    """
     report, run = BuildReport(), _next_run(warehouse)
+    waiting, to_come = _checks_of(models, own_checks), set(models)
     for layer in in_layers(models):
         ready = [model for model in layer if not any(map(report.failed_checks, upstream(model)))]
         report.skipped += [model for model in layer if model not in ready]
         report.written += _write_layer(warehouse, ready, run, resume, {})
-        report.failures |= check_models(warehouse, ready)
+        to_come.difference_update(layer)
+        _run_checks(warehouse, [check for check in waiting if not check.tables & to_come], report)
+        waiting = [check for check in waiting if check.tables & to_come]
     return report
 
 
@@ -89,19 +93,18 @@ def write_models(
     return written
 
 
-def check_models(warehouse: Warehouse, models: Collection[str] = MODELS) -> dict[Check, int]:
-    """The failing checks of these models, and of the landing table if staging is among them.
+def check_models(
+    warehouse: Warehouse, models: Collection[str] = MODELS, own_checks: Sequence[OwnCheck] = ()
+) -> BuildReport:
+    """Run the checks of these models, and of the landing table if staging is among them.
 
-    A relationship to a dimension that has never been built cannot be checked and is passed over.
+    A check that compares a model with one that has never been built is reported as skipped.
     """
-    possible = [
-        check
-        for check in checks_of([LANDING_TABLE, *models] if STAGING in models else models)
-        if check.check_name != "relationships" or DIMENSION_OF_KEY[check.column_name] in warehouse.tables
-    ]
-    failures = run_checks(warehouse, possible)
-    log.info("%d of %d checks pass", len(possible) - len(failures), len(possible))
-    return failures
+    if missing := [model for model in models if model not in warehouse.tables]:
+        raise LookupError(f"{missing[0]} has not been built under {warehouse.root}")
+    report = BuildReport()
+    _run_checks(warehouse, _checks_of(models, own_checks), report)
+    return report
 
 
 def is_current(warehouse: Warehouse, model: str) -> bool:
@@ -114,6 +117,22 @@ def is_current(warehouse: Warehouse, model: str) -> bool:
     )
 
 
+def _checks_of(models: Collection[str], own_checks: Sequence[OwnCheck]) -> list[AnyCheck]:
+    checked = [LANDING_TABLE, *models] if STAGING in models else models
+    return [*checks_of(checked), *[check for check in own_checks if check.model in checked]]
+
+
+def _run_checks(warehouse: Warehouse, checks: Sequence[AnyCheck], report: BuildReport) -> None:
+    usable = warehouse.tables.keys() - report.skipped
+    possible = [check for check in checks if check.tables <= usable]
+    failures = run_checks(warehouse, possible)
+    passed, skipped = [c for c in possible if c not in failures], [c for c in checks if c not in possible]
+    report.failures |= failures
+    report.passed_checks += passed
+    report.skipped_checks += skipped
+    log.info("%d checks pass, %d fail and %d are skipped", len(passed), len(failures), len(skipped))
+
+
 def _write_layer(
     warehouse: Warehouse, layer: Sequence[str], run: int, resume: bool, shortcuts: Shortcuts
 ) -> list[str]:

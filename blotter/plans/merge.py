@@ -28,14 +28,15 @@ def merged(landing: DataFrame, feed: DataFrame) -> DataFrame:
 def merge_feed(store: TableStore, feed: DataFrame, table: str = LANDING_TABLE) -> Changes:
     """Keep the newest version of each id in the stored landing table, in one commit.
 
-    The first merge that replaces a row files the table by period. From then on a merge rewrites only the
-    periods in which it replaces one. Messages may be repeated, out of order or merged again.
+    Only the files that hold a replaced row are rewritten, however the table came about, and what is written is
+    filed by period. Messages may be repeated, out of order or merged again.
     """
     stored = store.version(table)
     stored = replace(stored, schema=with_message_column(stored.schema))
     changes = _changes(store.scan(stored), feed)
     if changes.count:
-        stored = store.revise(table, stored.during(changes.vacated), changes.apply_to, landing_month())
+        stale = store.files_with(stored.during(changes.vacated), lambda rows: changes.find_in(rows, "id"))
+        stored = store.revise(table, stale, changes.apply_to, landing_month())
     store.commit({table: stored})
     return changes
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +27,15 @@ from blotter.models.staging import stg_crimes
 from blotter.models.star import DerivedStar, StoredStar
 from blotter.operators.combine import row_counts
 from blotter.operators.lookup import lookup
+from blotter.plans import dictionary
+from blotter.plans.audit import fold_into_history, read_history
 from blotter.plans.build import build, build_gated, scratch_build, write_models
 from blotter.plans.deliver import desktop_sample, publish, read_extract, write_extract
 from blotter.plans.merge import merge_feed, merged
 from blotter.plans.migrate import compact_keys
 from blotter.plans.refresh import refresh
 from blotter.plans.relabel import relabel, restated_cells
+from blotter.quality.declared import OwnCheck, parse_checks
 from blotter.session import concurrently
 from blotter.sources.jdbc import Database
 from blotter.sources.scratch import checkpoint, scratch_folder
@@ -79,6 +83,28 @@ def build_warehouse_gated(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_table(spark, rows, "model string, status string, row_count bigint, failed_checks int")
 
 
+def build_with_own_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gate the build on the example of a user's own checks as well, and say what became of every check."""
+    outside = {name: read_source(spark, data_dir, name) for name in ("area_population", "crime_classes")}
+    declared = resources.files("blotter.quality").joinpath("example_checks.toml").read_text(encoding="utf-8")
+    report = build_gated(Warehouse.scratch(spark, data_dir), own_checks=parse_checks(declared, outside))
+    outcomes = {
+        **dict.fromkeys(report.passed_checks, ("ok", 0)),
+        **{check: ("failed", failures) for check, failures in report.failures.items()},
+        **dict.fromkeys(report.skipped_checks, ("skipped", None)),
+    }
+    rows = [(c.model, c.check_name, c.column_name, isinstance(c, OwnCheck), *found) for c, found in outcomes.items()]
+    columns = "model string, check_name string, column_name string, is_own boolean, status string, failures bigint"
+    return literal_table(spark, rows, columns)
+
+
+def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build everything, and read the descriptions of the models and of the source's columns back from the catalog."""
+    warehouse = Warehouse.scratch(spark, data_dir, listed=True)
+    write_models(warehouse)
+    return dictionary.data_dictionary(warehouse)
+
+
 def build_selected_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """After merging the feed, rebuild only the cumulative snapshot and what it reads; size every mart."""
     warehouse = scratch_build(spark, data_dir)
@@ -104,6 +130,13 @@ def landing_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(LANDING_TABLE)
 
 
+def record_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version that changed a record, with the period in which it held."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    fold_into_history(warehouse, read_source(spark, data_dir, "crime_updates"))
+    return read_history(warehouse)
+
+
 def month_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly snapshot after a refresh with the whole feed, with the touched months marked."""
     warehouse = scratch_build(spark, data_dir)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.models.facts import fact_month, fct_crimes
+from blotter.models.facts import fact_month, fct_crimes, in_months
 from blotter.models.graph import AREA, ATOMIC, MODELS, MONTHLY, ROLLUPS
 from blotter.models.staging import stg_crimes
 from blotter.operators.versions import Changes
@@ -33,7 +33,7 @@ class RefreshReport:
 def refresh(warehouse: Warehouse, feed: DataFrame) -> RefreshReport:
     """Merge the feed and bring every mart up to date with it, all in one commit.
 
-    The landing table and the atomic fact are rewritten only in the periods that lose a row, and the two
+    The landing table and the atomic fact are rewritten only in the files that lose a row, and the two
     monthly snapshots are recomputed only for touched months. Dimensions and all-time rollups are rebuilt
     from narrow scans, because a correction can take away a member's last incident.
     """
@@ -58,7 +58,9 @@ def revise_fact(warehouse: Warehouse, changes: Changes) -> Version:
     def edit(old_rows: DataFrame) -> DataFrame:
         return changes.remove_from(old_rows, "crime_id").unionByName(new_rows)
 
-    return warehouse.revise(ATOMIC, warehouse.version(ATOMIC).during(changes.vacated), edit, fact_month())
+    vacated = warehouse.version(ATOMIC).during(changes.vacated)
+    stale = warehouse.files_with(vacated, lambda rows: changes.find_in(rows, "crime_id"))
+    return warehouse.revise(ATOMIC, stale, edit, fact_month())
 
 
 def replace_months(snapshot: DataFrame, months: Collection[int], recomputed: DataFrame) -> DataFrame:
@@ -67,7 +69,7 @@ def replace_months(snapshot: DataFrame, months: Collection[int], recomputed: Dat
 
 
 def _recompute_months(warehouse: Warehouse, snapshot: str, months: Collection[int]) -> Version:
-    incidents = warehouse.scan(warehouse.version(ATOMIC).during(months)).where(fact_month().isin(*months))
+    incidents = warehouse.scan(warehouse.version(ATOMIC).during(months)).where(in_months(months))
 
     def read(name: str) -> DataFrame:
         return incidents if name == ATOMIC else warehouse.read(name)

@@ -15,8 +15,8 @@ BLOCK_SKETCHES = "block_sketches"
 # 2^13 registers: at most 8 KB per sketch, and a standard error of about 1.2%.
 SKETCH_BITS = 13
 LAG_PERCENTILES = (50, 90, 99)
-# A quantile's rank is off by at most one in this many rows.
-QUANTILE_ACCURACY = 2_000
+# A KLL sketch of this size holds about three times as many values, and a quantile's rank is off by some 0.03%.
+QUANTILE_SKETCH_SIZE = 8_192
 # Where all tasks sketch the same few groups, their sketches are merged in this many lots before the last merge.
 MERGE_LOTS = 512
 
@@ -66,13 +66,14 @@ def column_profile(table: DataFrame) -> DataFrame:
 def update_lag_quantiles(landing: DataFrame) -> DataFrame:
     """Per year, how many seconds after the event records were last changed."""
     lag = seconds_between(F.col("crime_date"), F.col("updated_on"))
-    quantiles = F.percentile_approx(lag, [p / 100 for p in LAG_PERCENTILES], QUANTILE_ACCURACY)
+    lags = landing.select(F.year("crime_date").alias("year"), lag.alias("lag")).where(F.isnotnull("lag"))
+    quantiles = [f"kll_sketch_get_quantile_bigint(sketch, {p / 100}d) AS p{p}_seconds" for p in LAG_PERCENTILES]
     return (
-        landing.where(F.isnotnull("crime_date") & F.isnotnull("updated_on"))
-        .groupBy(F.year("crime_date").alias("year"))
-        .agg(F.count("*").alias("crime_count"), quantiles.alias("lags"))
-        .withColumns({f"p{p}_seconds": F.col("lags")[i] for i, p in enumerate(LAG_PERCENTILES)})
-        .drop("lags")
+        _in_lots(lags, "year")
+        .agg(F.count("*").alias("crimes"), F.expr(f"kll_sketch_agg_bigint(lag, {QUANTILE_SKETCH_SIZE}) AS sketch"))
+        .groupBy("year")
+        .agg(F.sum("crimes").alias("crimes"), F.expr(f"kll_merge_agg_bigint(sketch, {QUANTILE_SKETCH_SIZE}) AS sketch"))
+        .selectExpr("year", "crimes AS crime_count", *quantiles)
     )
 
 

@@ -25,6 +25,7 @@ from blotter.operators.combine import union_all
 from blotter.operators.counting import count_ids
 from blotter.operators.lookup import lookup
 from blotter.quality import checks
+from blotter.quality.declared import OwnCheck
 from blotter.session import concurrently
 from blotter.sources.store import TableStore
 from blotter.sources.tables import literal_table
@@ -40,6 +41,15 @@ class Check(NamedTuple):
     def __str__(self) -> str:
         return f"{self.check_name} on {self.model}.{self.column_name}"
 
+    @property
+    def tables(self) -> set[str]:
+        """Its model, and the one that it compares that with."""
+        if self.check_name == "relationships":
+            return {self.model, DIMENSION_OF_KEY[self.column_name]}
+        return {self.model, ATOMIC} if self.check_name in ("reconciles", "grand_total") else {self.model}
+
+
+AnyCheck = Check | OwnCheck
 
 _ROW_IDS = [(LANDING_TABLE, "id"), (STAGING, "crime_id"), (ATOMIC, "crime_id")]
 _MEMBER_IDS = [
@@ -69,8 +79,10 @@ def checks_of(models: Collection[str]) -> list[Check]:
     return [check for check in CHECKS if check.model in models]
 
 
-def violations(store: TableStore, check: Check) -> DataFrame:
+def violations(store: TableStore, check: AnyCheck) -> DataFrame:
     """One row for each failure of a check, for finding out what went wrong."""
+    if isinstance(check, OwnCheck):
+        return check.violations(store)
     table, column = store.read(check.model), check.column_name
     match check.check_name:
         case "not_null":
@@ -91,11 +103,11 @@ def violations(store: TableStore, check: Check) -> DataFrame:
     raise LookupError(f"there is no check {check.check_name}")
 
 
-def run_checks(store: TableStore, selected: Sequence[Check] = CHECKS) -> dict[Check, int]:
+def run_checks(store: TableStore, selected: Sequence[AnyCheck] = CHECKS) -> dict[AnyCheck, int]:
     """The checks that fail, with their numbers of ``violations``."""
     groups, jobs = defaultdict(list), []
     for check in selected:
-        if shared_pass := _shared_pass(check):
+        if isinstance(check, Check) and (shared_pass := _shared_pass(check)):
             groups[shared_pass].append(check)
         else:
             jobs.append(partial(_check_alone, store, check))
@@ -120,7 +132,7 @@ def _shared_pass(check: Check) -> Callable[[TableStore, Sequence[Check]], dict[C
     return _check_totals if check.check_name == "reconciles" else None
 
 
-def _check_alone(store: TableStore, check: Check) -> dict[Check, int]:
+def _check_alone(store: TableStore, check: AnyCheck) -> dict[AnyCheck, int]:
     return {check: violations(store, check).count()}
 
 

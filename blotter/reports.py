@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from blotter.analysis import composition, drill, hindsight, rates, spatial, trends
+from blotter.analysis import composition, drill, hindsight, rates, repeats, spatial, trends
 from blotter.learning import areas, arrests, blocks, forecast
 from blotter.learning.holdout import first_held_out_month
 from blotter.models import history, lifecycle
@@ -69,6 +69,9 @@ REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
     "monthly_historic_categories": lambda on: hindsight.historic_categories(on.staged),
     "block_centres": lambda on: spatial.block_centres(on.staged),
     "hotspot_clusters": lambda on: spatial.hotspots(on.staged),
+    "near_repeat_incidents": lambda on: repeats.near_repeats(on.staged),
+    "unknown_member_impact": lambda on: trends.unknown_member_impact(on.star),
+    "ward_counts_on_current_map": lambda on: hindsight.counts_on_current_wards(on.staged),
     "label_drift": lambda on: design.label_drift(on.staged),
     "missing_value_profile": lambda on: design.missing_values(on.staged),
     "coordinate_redundancy": lambda on: design.coordinate_redundancy(on.staged),

@@ -42,6 +42,36 @@ LANDING = _schema(
     longitude=DecimalType(9, 6),
 )
 
+LANDING_DESCRIPTION = "One row per record as the source supplied it: typed and unique by id, but not yet cleaned."
+
+# What each column of the landing table and of the staging view means.
+COLUMN_DESCRIPTIONS = {
+    "id": "The record's number at the source.",
+    "case_number": "The police case, which several records may share.",
+    "crime_date": "When it happened, as a wall-clock time. An unknown time is 00:00.",
+    "block": "The address, cut to its block.",
+    "iucr": "The offence code. Leading zeros and letters matter.",
+    "primary_type": "The code's category, as worded at the time.",
+    "description": "The code's detail, as worded at the time.",
+    "location_description": "The kind of place. OTHER and UNKNOWN are recorded answers.",
+    "arrest": "Whether an arrest was made.",
+    "domestic": "Whether it was a domestic incident.",
+    "beat": "The police beat.",
+    "district": "The police district.",
+    "ward": "The council ward, on the boundaries of the time.",
+    "community_area": "The statistical area; 0 means not assigned.",
+    "fbi_code": "The federal classification of the offence code.",
+    "x_coordinate": "The position from west to east, in feet; 0, 0 is a failed lookup.",
+    "y_coordinate": "The position from south to north, in feet.",
+    "year": "The year as supplied, which may contradict crime_date.",
+    "updated_on": "When the record last changed at the source.",
+    "latitude": "The position in degrees north.",
+    "longitude": "The position in degrees east.",
+    "update_id": "The feed message that the row came from; null if it was loaded.",
+    "crime_id": "The id of the landing record.",
+    "date_key": "The day of crime_date as YYYYMMDD.",
+}
+
 # The most characters that each text column of the landing table may hold.
 TEXT_LIMITS = {
     "case_number": 20,

@@ -7,6 +7,7 @@ import json
 import posixpath
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -34,6 +35,25 @@ def location_of(paths: Sequence[str]) -> str:
     return f"{shared}/{_either([parent + _either(names) for parent, names in names_by_parent.items()])}"
 
 
+@dataclass(frozen=True)
+class Listing:
+    """What the catalog says of a table or view: its columns, and descriptions of it and of them."""
+
+    schema: StructType
+    description: str = ""
+    column_descriptions: Mapping[str, str] = field(default_factory=dict)
+
+    def columns(self, typed: bool) -> str:
+        """The columns as a ``CREATE`` statement lists them."""
+        listed = []
+        for column in self.schema:
+            parts = [quoted(column.name), column.dataType.simpleString()] if typed else [quoted(column.name)]
+            if column.name in self.column_descriptions:
+                parts += ["COMMENT", _text(self.column_descriptions[column.name])]
+            listed.append(" ".join(parts))
+        return ", ".join(listed)
+
+
 class Catalog:
     """The catalog entries of one owner. Entries of anyone else are never replaced."""
 
@@ -43,15 +63,15 @@ class Catalog:
         self._folder = folder
         self._namespaces: set[str] = set()
 
-    def register_tables(self, tables: Mapping[tuple[str, str], tuple[StructType, Sequence[str]]]) -> None:
-        """Point each (namespace, table) at its schema and folders.
+    def register_tables(self, tables: Mapping[tuple[str, str], tuple[Listing, Sequence[str]]]) -> None:
+        """Give each (namespace, table) its listing and point it at its folders.
 
         All entries whose columns change are dropped before any comes back, so that old and new column
         types are never listed side by side.
         """
         statements = []
-        for (namespace, table), (schema, paths) in tables.items():
-            name, columns, location = quoted(namespace, table), schema.toDDL(), _text(location_of(paths))
+        for (namespace, table), (listing, paths) in tables.items():
+            name, columns, location = quoted(namespace, table), listing.columns(typed=True), _text(location_of(paths))
             properties = self._claim(namespace, table)
             if properties.get(_COLUMNS) == columns:
                 statements.append(f"ALTER TABLE {name} SET LOCATION {location}")
@@ -60,16 +80,18 @@ class Catalog:
                 statements.insert(0, f"DROP TABLE {name}")
             statements.append(
                 f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {location}"
+                f" COMMENT {_text(listing.description)}"
                 f" TBLPROPERTIES ('{_OWNER}' = {_text(self._owner)}, '{_COLUMNS}' = {_text(columns)})"
             )
         for statement in statements:
             self._spark.sql(statement)
 
-    def register_view(self, namespace: str, view: str, query: str) -> None:
+    def register_view(self, namespace: str, view: str, listing: Listing, query: str) -> None:
         """Create or replace a view."""
         self._claim(namespace, view)
         properties = f"TBLPROPERTIES ('{_OWNER}' = {_text(self._owner)})"
-        self._spark.sql(f"CREATE OR REPLACE VIEW {quoted(namespace, view)} {properties} AS {query}")
+        described = f"({listing.columns(typed=False)}) COMMENT {_text(listing.description)}"
+        self._spark.sql(f"CREATE OR REPLACE VIEW {quoted(namespace, view)} {described} {properties} AS {query}")
 
     def _claim(self, namespace: str, table: str) -> dict[str, str]:
         """Make sure that the name is free or the owner's, and return the properties of its entry, if any."""

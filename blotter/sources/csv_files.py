@@ -4,25 +4,29 @@ An export is one file, or a folder of parts that give that file when joined in t
 
 Spark's own reader offers a choice between splitting a file and allowing such fields, and it passes
 over empty lines, which a strict load has to notice. So exports are read as lines here. A first pass
-finds the few lines on which a record is left open or closed. A second pass hands all other lines on as
-they are; only the pieces of multi-line records are shuffled, to be put together again.
+sums up each split in a few flags, from which follows whether it starts inside quotes. A second pass
+joins the lines of each split where they lie. Only the records that cross a split's end are shuffled.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+import codecs
+import posixpath
+from collections import Counter
+from collections.abc import Collection, Sequence
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import WindowSpec
 
-from blotter.functions.csv import ends_in_quotes, ends_record, is_one_record
+from blotter.functions.csv import count_fields, ends_in_quotes, ends_record, is_one_record
 from blotter.operators.lookup import Lookup
+from blotter.sources.csv_splits import JOINED, Split, join_lines
 from blotter.sources.files import ANY_FILE_AGE, Files
+from blotter.sources.tables import literal_table
 
 LINE_SCHEMA = "value string"
-# A quote that stays open for more lines than this is reported as a mistake, not read as a field.
-MAX_RECORD_LINES = 1_000_000
 
+# The endings by which Hadoop knows a compressed file.
+_COMPRESSED = (".bz2", ".deflate", ".gz", ".lz4", ".snappy", ".zst", ".zstd")
 _OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 _FILE = "_metadata.file_path"
 
@@ -45,42 +49,39 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _located(lines, is_part=_parent_folder() != export_name(spark, folder))
 
 
-@contextmanager
-def stable_splits(spark: SparkSession) -> Iterator[None]:
-    """Have files cut the same way throughout the block, even if executors come and go."""
-    setting = "spark.sql.files.minPartitionNum"
-    if spark.conf.get(setting, None):
-        yield
-        return
-    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(setting)
+def exports_of(spark: SparkSession, folder: str, uris: Collection[str]) -> set[str]:
+    """The exports to which these files belong, as ``stream_lines`` of the folder names them."""
+    files, watched = Files(spark, folder), export_name(spark, folder)
+    names = [files.uri(files.from_uri(uri)) for uri in uris]
+    return {name if posixpath.dirname(name) == watched else posixpath.dirname(name) for name in names}
 
 
-def assemble_records(lines: DataFrame) -> DataFrame:
-    """One row per record: its ``export``, whether it ``is_header``, its ``text`` and whether that ``is_whole``.
+def assemble_records(lines: DataFrame, fields: int | None = None) -> DataFrame:
+    """One row per record: its ``export``, whether it ``is_header``, its ``text``, ``is_whole`` and ``is_utf8``.
 
-    A text is not whole where a quote is never properly closed. Both passes tell lines by their place in
-    the scan, so call this, and consume the result, within ``stable_splits``.
+    A record may have any number of lines. It is not whole where a quote is never properly closed; if the export
+    ends inside it, the text is just its first line. Given a number of ``fields``, a data record that runs through
+    several splits may lack text beyond those fields, which is then never gathered in one place.
     """
-    lines = lines.withColumn("seq", F.monotonically_increasing_id())
-    splits = _summarise_splits(lines)
-    pieces = Lookup.measure(_record_pieces(splits.join(_place_splits(splits), "first_seq")))
-
-    text = F.col("text")
-    single = pieces.join(lines, ["seq"], "left_anti", skewed=False).select(
-        "export", F.lit(False).alias("is_header"), text, F.lit(True).alias("is_whole")
-    )
-    joined = (
-        pieces.join(lines, ["seq"], "inner", skewed=False)
-        .groupBy("export", "record")
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("line_no", text)))["text"], "\n").alias("text"))
-        .select("export", F.col("record") == 1, text, is_one_record(text))
-    )
-    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return single.union(joined).withColumn("text", without_return)
+    lines = _with_fixed_splits(lines.withColumn("text", F.col("text").cast("binary")))
+    text = F.col("text").cast("string")
+    has_quote = text.contains('"')
+    lines = lines.withColumns({"opens": has_quote & ends_in_quotes(text), "closes": has_quote & ends_record(text)})
+    lines = lines.withColumn("split", F.xxhash64("file", "start"))
+    splits, unclosed = _place_splits(_summarise_splits(lines).collect())
+
+    def joined(rows: DataFrame) -> DataFrame:
+        marked = rows.select("split", "text", "opens", "closes")
+        return marked.mapInArrow(lambda batches: join_lines(batches, splits), JOINED).withColumn("text", text)
+
+    is_whole = F.when(F.col("is_header") | text.contains("\n"), is_one_record(text)).otherwise(True)
+    records = joined(lines).where("begun_in IS NULL")
+    records = records.select("export", "is_header", "text", is_whole.alias("is_whole"), _is_utf8())
+    if crossed := unclosed.union(*({key, own.inherited} for key, own in splits.items() if own.inherited is not None)):
+        crossed = Lookup(literal_table(lines.sparkSession, zip(crossed), "split bigint"), len(crossed))
+        fragments = joined(crossed.narrow(lines, ["split"])).where("begun_in IS NOT NULL")
+        records = records.union(_gather(fragments, unclosed, fields))
+    return records.withColumn("text", F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text))
 
 
 def _parent_folder() -> Column:
@@ -89,77 +90,94 @@ def _parent_folder() -> Column:
 
 def _located(lines: DataFrame, is_part: Column) -> DataFrame:
     export = F.when(is_part, _parent_folder()).otherwise(F.col(_FILE))
-    return lines.select(export, _FILE, "_metadata.file_block_start", "value").toDF("export", "file", "start", "text")
+    located = lines.select(export, _FILE, "_metadata.file_size", "_metadata.file_block_start", "value")
+    return located.toDF("export", "file", "file_size", "start", "text")
 
 
-def _summarise_splits(lines: DataFrame) -> DataFrame:
-    """Each split's extent and its turns: its first line, and those that may open or close a record's quotes."""
-    marked = lines.withColumns({"opens": ends_in_quotes(F.col("text")), "closes": ends_record(F.col("text"))})
-    line = F.struct("seq", "opens", "closes")
-    turns = F.array_union(F.array(F.min(line)), F.collect_list(F.when(F.col("opens") | F.col("closes"), line)))
-    return marked.groupBy("export", "file", "start").agg(
-        F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.sort_array(turns).alias("turns")
-    )
+def _is_utf8() -> Column:
+    return F.is_valid_utf8("text").alias("is_utf8")
 
 
-def _place_splits(splits: DataFrame) -> DataFrame:
-    """What a split needs to know about those before it in its export.
+def _with_fixed_splits(lines: DataFrame) -> DataFrame:
+    """The same rows from a scan that is planned only once, so that every pass has the same splits.
 
-    That is the ``offset`` that turns its sequence numbers into line numbers, and the first line of the
-    record that it has ``inherited`` if it starts inside quotes. Each split is worked out for both cases
-    first, so that the window over an export sees only a few numbers per split.
+    Otherwise Spark cuts the files anew for each query, by the number of executors that it has at that moment.
     """
+    spark = lines.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(lines._jdf.rdd(), lines._jdf.schema()), spark)
 
-    def left_open(at_start: int | None) -> Column:
-        def after(opened: Column, turn: Column) -> Column:
-            return F.when(opened.isNull(), F.when(turn.opens, turn.seq)).when(~turn.closes, opened)
-
-        return F.aggregate("turns", F.lit(at_start).cast("long"), after)
 
-    earlier = Window.partitionBy("export").orderBy("file", "start").rowsBetween(Window.unboundedPreceding, -1)
-    still_inherited = -1
-    lines_before = F.zeroifnull(F.sum(F.col("last_seq") - F.col("first_seq") + 1).over(earlier))
-    outlines = splits.withColumns({"from_outside": left_open(None), "from_inside": left_open(still_inherited)})
-    outlines = _with_quote_state(
-        outlines.drop("turns"), F.isnotnull("from_outside"), F.isnull("from_inside"), earlier, F.lit(False)
-    )
-    in_quotes, offset = F.col("in_quotes"), F.col("offset")
-    opened = F.when(in_quotes, F.nullif("from_inside", F.lit(still_inherited))).otherwise(F.col("from_outside"))
-    return outlines.withColumn("offset", lines_before + 1 - F.col("first_seq")).select(
-        "first_seq", offset, F.when(in_quotes, F.max(opened + offset).over(earlier)).alias("inherited")
+def _summarise_splits(lines: DataFrame) -> DataFrame:
+    """One small row per split: whether it ends inside quotes if it starts outside or inside them, and the like."""
+    line = F.struct("seq", "opens", "closes")
+    splits = (
+        lines.withColumn("seq", F.monotonically_increasing_id())
+        .groupBy("export", "file", "file_size", "start", "split")
+        .agg(
+            F.sum(F.octet_length("text") + 1).alias("bytes"),
+            F.min(line).alias("first"),
+            F.sort_array(F.collect_list(F.when(F.col("opens") | F.col("closes"), line))).alias("turns"),
+        )
     )
 
-
-def _record_pieces(splits: DataFrame) -> DataFrame:
-    """Every line of a header or of a multi-line record, with the line number on which its ``record`` starts."""
-    in_split = Window.partitionBy("first_seq").orderBy("seq")
-    earlier = in_split.rowsBetween(Window.unboundedPreceding, -1)
-    seq, offset, record, in_quotes = F.col("seq"), F.col("offset"), F.col("record"), F.col("in_quotes")
-    turns = splits.select("first_seq", "last_seq", offset, "inherited", F.inline("turns"))
-    turns = _with_quote_state(turns, F.col("opens"), F.col("closes"), earlier, F.isnotnull("inherited"))
-
-    last_start = F.max(F.when(~in_quotes, seq + offset)).over(in_split)
-    stays_open = F.when(in_quotes, ~F.col("closes")).otherwise(F.col("opens"))
-    until = F.when(stays_open, F.coalesce(F.lead(seq).over(in_split) - 1, "last_seq")).otherwise(seq)
+    def ends_inside(starts_inside: bool) -> Column:
+        def after(inside: Column, turn: Column) -> Column:
+            return F.when(inside, ~turn.closes).otherwise(turn.opens)
+
+        return F.aggregate("turns", F.lit(starts_inside), after)
+
+    first = F.col("first")
+    outline = {
+        "from_outside": ends_inside(False),
+        "from_inside": ends_inside(True),
+        "ends_first": ~first.opens | F.exists("turns", lambda turn: turn.closes & (turn.seq > first.seq)),
+        "ends_inherited": F.exists("turns", lambda turn: turn.closes),
+    }
+    return splits.withColumns(outline).drop("first", "turns")
+
+
+def _place_splits(outlines: Sequence[Row]) -> tuple[dict[int, Split], set[int]]:
+    """How each split starts, and the splits in which a record begins that is still open when its export ends."""
+    bytes_read = Counter()
+    for outline in outlines:
+        bytes_read[outline.file] += outline.bytes
+
+    def had_mark(outline: Row) -> bool:
+        """Spark drops a byte-order mark from the start of every file, which shows in a plain file's size."""
+        missing = outline.file_size - bytes_read[outline.file]
+        return not outline.start and 0 < missing <= len(codecs.BOM_UTF8) and not outline.file.endswith(_COMPRESSED)
+
+    splits, unclosed = {}, set()
+    for export, own in groupby(sorted(outlines), lambda outline: outline.export):
+        begun_in, in_header = None, True
+        for place, outline in enumerate(own):
+            splits[outline.split] = Split(export, place, begun_in, in_header, place > 0 and had_mark(outline))
+            if begun_in is None:
+                begun_in = outline.split if outline.from_outside else None
+                in_header = in_header and not outline.ends_first
+            elif outline.ends_inherited:
+                begun_in, in_header = outline.split if outline.from_inside else None, False
+        unclosed.add(begun_in)
+    return splits, unclosed - {None}
+
+
+def _gather(fragments: DataFrame, unclosed: Collection[int], fields: int | None) -> DataFrame:
+    """The records of which these are the fragments. Each fragment is judged by itself, with its quotes made up."""
+    in_record = Window.partitionBy("begun_in").orderBy("place")
+    text, is_unclosed, quote = F.col("text"), F.col("begun_in").isin(*unclosed), F.lit('"')
+    is_later = F.row_number().over(in_record) > 1
+    fragments = fragments.withColumns({"is_later": is_later, "is_utf8": _is_utf8()})
+    completed = F.concat_ws("", F.when(F.col("is_later"), quote), text, F.when(F.col("is_open"), quote))
+    fields_before = F.sum(count_fields(completed) - 1).over(in_record.rowsBetween(Window.unboundedPreceding, -1))
+    is_spare = F.col("is_later") & (is_unclosed | ~F.col("is_header") & (fields_before >= F.lit(fields)))
+    kept = F.when(is_spare, None).when(is_unclosed, F.substring_index(text, "\n", 1)).otherwise(text)
     return (
-        turns.withColumns({"record": F.coalesce(last_start, "inherited"), "until": until})
-        .where((in_quotes | F.col("opens") | (record == 1)) & (seq + offset - record < MAX_RECORD_LINES))
-        .select(record, offset, F.explode(F.sequence(seq, "until")).alias("seq"))
-        .select(seq, record, (seq + offset).alias("line_no"))
-        .where(F.col("line_no") - record < MAX_RECORD_LINES)
-    )
-
-
-def _with_quote_state(
-    steps: DataFrame, opens: Column, closes: Column, earlier: WindowSpec, initially: Column
-) -> DataFrame:
-    """Add whether each step, a line or a whole split, starts ``in_quotes``.
-
-    A step that only opens or only closes settles the state; one that does both flips it. So the state
-    follows from the last settling step and the number of flips since.
-    """
-    flips = F.col("flips")
-    settled = F.last(F.when(opens != closes, opens.cast("int") + flips), ignorenulls=True).over(earlier)
-    return steps.withColumn("flips", F.count(F.when(opens & closes, 1)).over(earlier)).withColumn(
-        "in_quotes", (F.coalesce(settled, initially.cast("int")) + flips) % 2 == 1
+        fragments.withColumns({"text": kept, "is_whole": ~is_unclosed & is_one_record(completed)})
+        .groupBy("begun_in", "export", "is_header")
+        .agg(
+            F.array_join(F.sort_array(F.collect_list(F.struct("place", "text")))["text"], "\n"),
+            F.every("is_whole"),
+            F.every("is_utf8"),
+        )
+        .drop("begun_in")
     )

@@ -1,5 +1,7 @@
 """The few file operations that the jobs need, on whichever file system a path names."""
 
+import posixpath
+
 from pyspark.sql import SparkSession
 
 # By default a file stream passes over any file that is a week older than the newest one it has seen.
@@ -11,6 +13,7 @@ class Files:
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._uri = getattr(spark._jvm, "java.net.URI")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self, path: str) -> str:
@@ -21,6 +24,19 @@ class Files:
         """The path as a scan reports it in ``_metadata.file_path``."""
         return self._path(self.qualified(path)).toUri().toString()
 
+    def from_uri(self, uri: str) -> str:
+        """The qualified path of a file that a scan reports."""
+        return self.qualified(self._path(self._uri(uri)).toString())
+
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
+    def data_files(self, folder: str) -> list[str]:
+        """What a scan reads of a folder: all but its hidden entries."""
+        paths = [status.getPath().toString() for status in self._system.listStatus(self._path(folder))]
+        return [path for path in paths if not posixpath.basename(path).startswith((".", "_"))]
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or a folder of that name."""
         return self._system.exists(self._path(path))
@@ -51,6 +67,8 @@ class Files:
 
     def read_text(self, path: str) -> str:
         """The contents of a small file."""
+        if not self.is_file(path):
+            raise FileNotFoundError(f"there is no file {path}")
         stream = self._system.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -66,6 +84,6 @@ class Files:
             stream.close()
 
     def rename(self, source: str, target: str) -> None:
-        """Give a file a name that is still free."""
+        """Give a file or a folder a name that is still free."""
         if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
             raise FileExistsError(target)

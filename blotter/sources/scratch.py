@@ -1,9 +1,7 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
-import tempfile
 import uuid
 from collections.abc import Callable, Mapping
-from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -11,7 +9,10 @@ from blotter.sources.files import Files
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that ``spark.checkpoint.dir`` names. Only a local session may do without the setting."""
+    """The folder that ``spark.checkpoint.dir`` names. Only a local session may do without the setting.
+
+    That one gets a new folder on its default file system, which is removed when the application ends.
+    """
     context = spark.sparkContext
     named, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
     if not named and in_use:
@@ -19,7 +20,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not named:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        named = Path(tempfile.mkdtemp(prefix="blotter-")).as_uri()
+        named = f"{spark._jsc.hadoopConfiguration().get('hadoop.tmp.dir')}/blotter-{uuid.uuid4().hex}"
+        Files(spark, named).make_temporary_folder(named)
     folder = Files(spark, named).qualified(named)
     if not (in_use or "").startswith(f"{folder}/"):
         context.setCheckpointDir(folder)

@@ -8,27 +8,32 @@ it started with. One job at a time may write to a store.
 """
 
 import json
+import math
 import posixpath
 import threading
 import uuid
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass, field
-from functools import lru_cache
+from dataclasses import dataclass, field, replace
+from functools import cache, lru_cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.sources.files import Files
 
-# Whether dated tables get a folder per "year" or per "month". A correction rewrites its whole folder.
-# Years are written without a shuffle. Months are shuffled together first, or every task would leave a
-# tiny file in each month for which it holds a late record.
+# Whether dated tables get a folder per "year" or per "month". Years are written without a shuffle. Months
+# are shuffled together first, or every task would leave a tiny file in each month for which it holds a
+# late record.
 PERIOD_SETTING = "spark.blotter.folderPeriod"
-# A period that additions have scattered over this many folders is gathered into one again.
-MAX_PERIOD_FOLDERS = 16
+# A correction rewrites the file that holds the old row, so this bounds what it costs.
+MAX_FILE_ROWS = 500_000
+# Once a period has this many folders of about the same size, they are gathered into one. So the number of
+# folders, and how often a row is rewritten for it, grow only with the logarithm of the table's size.
+MAX_LIKE_FOLDERS = 16
+_SMALL_FOLDER_BYTES = 4 << 20
 
 # The first and the last month (YYYYMM) that a folder's rows can lie in, or None if they can lie in any.
 Period = tuple[int, int] | None
@@ -42,14 +47,20 @@ def _new_id() -> str:
     return uuid.uuid4().hex[:12]
 
 
+def in_bounded_files(rows: DataFrame) -> DataFrameWriter:
+    """A writer for the folders of a table."""
+    return rows.write.option("maxRecordsPerFile", MAX_FILE_ROWS)
+
+
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its schema and the Parquet folders that hold its rows."""
+    """One state of a table: its schema, the Parquet folders with its rows, and their files that no longer count."""
 
     schema: StructType
     folders: Mapping[str, Period] = field(default_factory=dict)
     notes: Mapping = field(default_factory=dict)
     id: str = field(default_factory=_new_id)
+    replaced: frozenset[str] = frozenset()
 
     def during(self, months: Collection[int]) -> "Version":
         """The folders that may hold rows of these months. They may hold rows of other months too."""
@@ -63,24 +74,32 @@ class Version:
 
     def plus(self, other: "Version") -> "Version":
         """The folders of both versions."""
-        return Version(self.schema, {**self.folders, **other.folders})
+        return Version(self.schema, {**self.folders, **other.folders}, replaced=self.replaced | other.replaced)
 
     def minus(self, other: "Version") -> "Version":
-        """The folders that the other version does not have."""
-        return Version(self.schema, {path: held for path, held in self.folders.items() if path not in other.folders})
+        """This version without the folders, or the single files of its folders, that the other one lists."""
+        folders = self.folders.keys() - other.folders.keys()
+        return replace(self, replaced=self.replaced.union(other.folders)).only(folders)
+
+    def only(self, paths: Collection[str]) -> "Version":
+        """Just these of its folders."""
+        folders = {path: held for path, held in self.folders.items() if path in paths}
+        replaced = frozenset(file for file in self.replaced if posixpath.dirname(file) in folders)
+        return Version(self.schema, folders, replaced=replaced)
 
     def to_json(self) -> dict:
         """The version as a manifest lists it."""
-        return {**vars(self), "schema": self.schema.jsonValue()}
+        return {**vars(self), "schema": self.schema.jsonValue(), "replaced": sorted(self.replaced)}
 
     @classmethod
     def from_json(cls, entry: dict) -> "Version":
         """The version that a manifest lists."""
         folders = {path: held and tuple(held) for path, held in entry["folders"].items()}
-        return cls(StructType.fromJson(entry["schema"]), folders, entry["notes"], entry["id"])
+        replaced = frozenset(entry.get("replaced", ()))
+        return cls(StructType.fromJson(entry["schema"]), folders, entry["notes"], entry["id"], replaced)
 
     def _where(self, wanted: Callable[[int, int], bool]) -> "Version":
-        return Version(self.schema, {path: held for path, held in self.folders.items() if not held or wanted(*held)})
+        return self.only({path for path, held in self.folders.items() if not held or wanted(*held)})
 
 
 class TableStore:
@@ -93,6 +112,7 @@ class TableStore:
         self._lock = threading.Lock()
         self._in_transaction = False
         self._listed = lru_cache(maxsize=64)(self._list)
+        self._data_files, self._size = cache(self.files.data_files), cache(self.files.size)
 
         latest = self.files.last_matching(f"{self.root}/manifests/*.json")
         manifest = json.loads(self.files.read_text(latest)) if latest else {"number": 0, "tables": {}, "batches": {}}
@@ -116,9 +136,9 @@ class TableStore:
         return self._listed(version.schema.json(), *self.paths(version))
 
     def paths(self, version: Version) -> list[str]:
-        """The folders to scan for a version; an empty one stands in if it has none."""
-        if version.folders:
-            return list(version.folders)
+        """The folders and single files to scan for a version; an empty folder stands in if it has none."""
+        if paths := [path for own in self._contents(version).values() for path in own]:
+            return paths
         self.files.make_folder(f"{self.root}/empty")
         return [f"{self.root}/empty"]
 
@@ -133,7 +153,7 @@ class TableStore:
         """
         folder, schema = self.new_folder(name), rows.schema.toNullable()
         if month is None:
-            rows.write.parquet(folder)
+            in_bounded_files(rows).parquet(folder)
             return Version(schema, {folder: None})
 
         unit = self.spark.conf.get(PERIOD_SETTING, "year")
@@ -143,7 +163,7 @@ class TableStore:
             rows = rows.withColumn("period", month).hint("rebalance", "period")
         else:
             raise ValueError(f"{PERIOD_SETTING} must be year or month, not {unit}")
-        rows.write.partitionBy("period").parquet(folder)
+        in_bounded_files(rows).partitionBy("period").parquet(folder)
 
         def period(path: str) -> Period:
             key = int(path.rpartition("=")[2])
@@ -160,17 +180,35 @@ class TableStore:
             return self.write(name, self.spark.read.schema(schema).parquet(path))
         return Version(schema, {files.qualified(path): None})
 
+    def files_with(self, version: Version, select: Callable[[DataFrame], DataFrame]) -> Version:
+        """The files of a version that hold any of the rows that ``select`` picks from it."""
+        if not version.folders:
+            return version
+        rows = select(self.scan(version).withColumn("_file", F.col("_metadata.file_path")))
+        found = {}
+        for (uri,) in rows.select("_file").distinct().collect():
+            file = self.files.from_uri(uri)
+            folder = next(folder for folder in version.folders if f"{file}/".startswith(f"{folder}/"))
+            # An adopted folder with further folders inside can only be replaced whole.
+            found[file if posixpath.dirname(file) == folder else folder] = version.folders[folder]
+        return Version(version.schema, found)
+
     def revise(self, name: str, stale: Version, edit: Callable[[DataFrame], DataFrame], month: Column) -> Version:
-        """The table with its ``stale`` folders replaced by ``edit`` of their rows, and all others kept.
+        """The table with its ``stale`` folders or files replaced by ``edit`` of their rows, and all others kept.
 
         ``edit`` may add rows of any month. It must pass on the rows that do not concern it, since it is
         also given those of scattered periods.
         """
-        current = self.version(name)
-        spread = Counter(held for held in current.folders.values() if held)
-        scattered = {path: held for path, held in current.folders.items() if spread[held] >= MAX_PERIOD_FOLDERS}
-        stale = stale.plus(Version(stale.schema, scattered))
-        return self.write(name, edit(self.scan(stale)), month).plus(current.minus(stale))
+        kept = self.version(name).minus(stale)
+        kept = kept.only({folder for folder, paths in self._contents(kept).items() if paths})
+        scattered = self._scattered(kept)
+        return self.write(name, edit(self.scan(stale.plus(scattered))), month).plus(kept.minus(scattered))
+
+    def extended(self, name: str, added: Version) -> Version:
+        """The table with further folders that are not filed by period."""
+        version = self.version(name).plus(added)
+        scattered = self._scattered(version.only({folder for folder, held in version.folders.items() if not held}))
+        return version.minus(scattered).plus(self.write(name, self.scan(scattered))) if scattered.folders else version
 
     def create(self, name: str, schema: StructType) -> None:
         """Commit an empty table, unless there is one of that name."""
@@ -220,7 +258,26 @@ class TableStore:
         for folder in self.files.matching(f"{self.root}/tables/*/*"):
             candidates = self.files.matching(f"{folder}/*=*") if folder in partly_used else [folder]
             unused += [path for path in candidates if path not in used]
-        return unused
+        replaced = {file for version in self.tables.values() for file in version.replaced}
+        return unused + sorted(file for file in replaced if file.startswith(f"{self.root}/tables/"))
+
+    def _contents(self, version: Version) -> dict[str, list[str]]:
+        """For each folder: itself if it is intact, or else its files that still count."""
+        broken = set(map(posixpath.dirname, version.replaced))
+        return {
+            folder: sorted(set(self._data_files(folder)) - version.replaced) if folder in broken else [folder]
+            for folder in version.folders
+        }
+
+    def _scattered(self, version: Version) -> Version:
+        """The folders that are due to be gathered."""
+        periods, alike = defaultdict(list), defaultdict(list)
+        for folder, held in version.folders.items():
+            periods[held].append(folder)
+        for held, folders in periods.items():
+            for folder in folders if len(folders) >= MAX_LIKE_FOLDERS else ():
+                alike[held, int(math.log(max(self._size(folder) / _SMALL_FOLDER_BYTES, 1), 8))].append(folder)
+        return version.only({path for paths in alike.values() if len(paths) >= MAX_LIKE_FOLDERS for path in paths})
 
     def _list(self, schema: str, *paths: str) -> DataFrame:
         return self.spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(*paths)

@@ -1,12 +1,14 @@
 """The source tables of a data folder, in which each is ``<name>.parquet``: one file or a folder of them."""
 
 import json
+import posixpath
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.schemas import SOURCE_TABLES
+from blotter.sources.files import Files
 
 
 def source_path(data_dir: str, name: str) -> str:
@@ -19,6 +21,12 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SOURCE_TABLES[name]).parquet(source_path(data_dir, name))
 
 
+def tables_in(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """All tables of a data folder by name, as their files describe them."""
+    paths = Files(spark, data_dir).matching(source_path(data_dir, "*"))
+    return {posixpath.basename(path).removesuffix(".parquet"): spark.read.parquet(path) for path in paths}
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """A few rows, such as a job's report, as a DataFrame that needs no Python workers to read.
 

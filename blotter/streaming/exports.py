@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
-from blotter.ingest.screening import Refusal, screen_exports
+from blotter.ingest.screening import BAD_HEADER, Refusal, screen_exports
 from blotter.schemas import LANDING
-from blotter.sources.csv_files import stream_lines
-from blotter.sources.store import TableStore
+from blotter.sources.csv_files import exports_of, stream_lines
+from blotter.sources.store import TableStore, Version
 from blotter.sources.tables import literal_table
-from blotter.streaming.runner import start_stream
+from blotter.streaming.runner import batch_files, start_stream
 
 HISTORY = "export_history"
 REFUSED = "refused_exports"
@@ -21,18 +21,22 @@ _REFUSED_COLUMNS = "export string, status string, detail string"
 def watch_exports(store: TableStore, folder: str, every: str | None = None) -> StreamingQuery:
     """Append each sound export to the history table, and record every other one with the reason.
 
-    An export is judged on its own, as in a load. It has to appear in the folder complete, by a rename.
+    An export is judged on its own, as in a load, so an empty file is refused for its header. It has to appear
+    in the folder complete, by a rename.
     """
     store.create(HISTORY, _HISTORY_SCHEMA)
     store.create(REFUSED, StructType.fromDDL(_REFUSED_COLUMNS))
 
     def load(lines: DataFrame) -> None:
-        refusals = []
-        for export, outcome in screen_exports(store, HISTORY, lines).items():
+        arrived = dict.fromkeys(exports_of(store.spark, folder, batch_files(store, HISTORY)), BAD_HEADER)
+        refusals, added = [], Version(_HISTORY_SCHEMA)
+        for export, outcome in (arrived | screen_exports(store, HISTORY, lines)).items():
             if isinstance(outcome, Refusal):
                 refusals.append((export, outcome.status, outcome.detail))
             else:
-                store.commit({HISTORY: store.version(HISTORY).plus(outcome.data)})
+                added = added.plus(outcome.data)
+        if added.folders:
+            store.commit({HISTORY: store.extended(HISTORY, added)})
         if refusals:
             store.overwrite(REFUSED, store.read(REFUSED).union(literal_table(store.spark, refusals, _REFUSED_COLUMNS)))
 

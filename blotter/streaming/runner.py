@@ -1,9 +1,11 @@
 """Applying each micro-batch of a stream to a store exactly once."""
 
+import json
 import posixpath
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.schemas import FEED
@@ -39,8 +41,26 @@ def start_stream(
                 apply(batch)
                 store.commit({}, {name: batch_no})
 
-    progress = f"{store.root}/streams/{name}"
+    progress = _progress_folder(store, name)
     if name in store.batches and not store.files.exists(progress):
         raise FileNotFoundError(f"{progress} is gone, so the stream cannot tell which files it has read")
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", progress).trigger(**trigger).start()
+
+
+def batch_files(store: TableStore, name: str) -> list[str]:
+    """The files of the batch that a file stream is applying, from its log: a file without rows shows only there."""
+    progress, batch_no = _progress_folder(store, name), store.batches.get(name, -1) + 1
+
+    def last_listing(number: int) -> int:
+        return json.loads(store.files.read_text(f"{progress}/offsets/{number}").splitlines()[-1])["logOffset"]
+
+    listings = range(last_listing(batch_no - 1) + 1 if batch_no else 0, last_listing(batch_no) + 1)
+    logs = [f"{progress}/sources/0/{number}" for number in listings]
+    logs = [log if store.files.exists(log) else f"{log}.compact" for log in logs]
+    entries = store.spark.read.schema("path string, batchId long").json(logs)
+    return [entry.path for entry in entries.where(F.col("batchId").isin(*listings)).collect()]
+
+
+def _progress_folder(store: TableStore, name: str) -> str:
+    return f"{store.root}/streams/{name}"

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType
 
 from blotter.functions.keys import COMPACT_KEYS, HEX_KEYS, KeyScheme
-from blotter.models.graph import LANDING_TABLE, MARTS, STAGING
+from blotter.models.graph import LANDING_TABLE, MARTS, MODELS, STAGING
 from blotter.models.staging import staging_query, stg_crimes
-from blotter.schemas import LANDING
-from blotter.sources.catalog import Catalog, quoted
+from blotter.schemas import COLUMN_DESCRIPTIONS, LANDING, LANDING_DESCRIPTION
+from blotter.sources.catalog import Catalog, Listing, quoted
 from blotter.sources.scratch import scratch_folder
 from blotter.sources.store import TableStore
 from blotter.sources.tables import source_path
@@ -97,10 +97,17 @@ class Warehouse(TableStore):
         """Point the catalog at the current versions of these tables."""
         if not self.namespaces:
             return
-        tables = {name: self.tables[name] for name in names if name != STAGING}
+        stored = [name for name in names if name != STAGING]
         self._catalog.register_tables(
-            {(self.namespaces.of(name), name): (table.schema, self.paths(table)) for name, table in tables.items()}
+            {(self.namespaces.of(name), name): (self._listing(name), self.paths(self.tables[name])) for name in stored}
         )
         if STAGING in names:
             query = staging_query(self.catalog_name(LANDING_TABLE))
-            self._catalog.register_view(self.namespaces.staging, STAGING, query)
+            self._catalog.register_view(self.namespaces.staging, STAGING, self._listing(STAGING), query)
+
+    def _listing(self, name: str) -> Listing:
+        schema = self.tables[name].schema
+        if name == LANDING_TABLE:
+            return Listing(schema, LANDING_DESCRIPTION, COLUMN_DESCRIPTIONS)
+        description = MODELS[name].description if name in MODELS else ""
+        return Listing(schema, description, COLUMN_DESCRIPTIONS if name == STAGING else {})

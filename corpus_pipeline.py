@@ -52,7 +52,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a data folder's ``documents``. Each one's result is written to the shared folder and reread."""
+    """Apply the stages to a data folder's ``documents``, writing each result to the shared folder and rereading it."""
     docs = spark.read.parquet(source_path(sf_dir, "documents"))
     for _, stage in STAGES:
         docs = spill(stage(spark, docs, sf_dir))

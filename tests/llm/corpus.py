@@ -21,7 +21,7 @@ ODD_TEXTS = [
     "",
     " \t\n\x0b\x0c\r ",
     "one",
-    "ÉCOLE école İ ß \U0001f600 a b c d e\x1cf g\x85h nul\x00nul",
+    "ÉCOLE école İ ß \U0001f600 a\u00a0b c\u2003d e\x1cf g\x85h nul\x00nul",
     "x" * 70_000,
     "ha " * 3_000,
     "\n\n a \r\nb\n",

@@ -43,10 +43,14 @@ def shingles(text: str | None) -> frozenset:
     return frozenset(tuple(own[n : n + 5]) for n in range(max(len(own) - 4, bool(own))))
 
 
+def is_similar(one: frozenset, other: frozenset, percent: int) -> bool:
+    return not one.isdisjoint(other) and 100 * len(one & other) >= percent * len(one | other)
+
+
 def links(sets: list[tuple], percent: int) -> list[tuple]:
     pairs = combinations([(doc_id, own) for doc_id, own in sets if own and doc_id is not None], 2)
     near = ((a, b, x, y) for (a, x), (b, y) in pairs if 100 * min(len(x), len(y)) >= percent * max(len(x), len(y)))
-    return [(min(a, b), max(a, b), len(x & y)) for a, b, x, y in near if x & y and 100 * len(x & y) >= percent * len(x | y)]
+    return [(min(a, b), max(a, b), len(x & y)) for a, b, x, y in near if is_similar(x, y, percent)]
 
 
 def components(rows: list[tuple], percent: int = 80) -> list[tuple]:
@@ -69,7 +73,8 @@ def test_pairs_and_copies_as_brute_force_without_broadcasts(spark, no_broadcasts
     first = {shingles(text): doc_id for doc_id, text in reversed(rows)}
     pairs, copies = similar_pairs(documents(spark, rows), block_entries=5000)
     assert tuples(pairs.drop("similarity")) == sorted(links([(doc_id, own) for own, doc_id in first.items()], 80))
-    assert tuples(copies) == [(n, first[shingles(text)]) for n, text in rows if words(text) and first[shingles(text)] != n]
+    owners = [(n, first[shingles(text)]) for n, text in rows if words(text)]
+    assert tuples(copies) == [(n, owner) for n, owner in owners if owner != n]
 
 
 def test_a_large_group_of_near_copies_is_not_compared_in_all_pairs(spark, monkeypatch):

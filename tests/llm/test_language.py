@@ -55,7 +55,8 @@ def code_length(training: list[str], text: str, order: int) -> float:
 def test_code_lengths_are_those_of_coding_byte_by_byte(model, monkeypatch):
     monkeypatch.setattr(language, "SLICE_BYTES", 37)
     texts = [prose(random.Random(9), 40, "abcdeéxб"), "", "a", ODD_TEXTS[4], TRAINING[0][1]]
-    expected = [[code_length([t for _, t, own in TRAINING if own == lang], text, 3) for lang in ALPHABETS] for text in texts]
+    trainings = [[text for _, text, own in TRAINING if own == lang] for lang in ALPHABETS]
+    expected = [[code_length(training, text, 3) for training in trainings] for text in texts]
     assert model.code_lengths(pa.array(texts)) == pytest.approx(np.array(expected))
 
 
@@ -68,10 +69,11 @@ def test_a_pruned_tree_is_bounded_and_still_a_complete_code(spark):
 
 
 def test_odd_texts(spark, model):
-    rows = [(1, "aba cab"), (1, "aba cab"), (None, "где"), (3, "12 + 3 \U0001f600"), (4, None), (5, ""), (6, "éxß " * 10**6)]
+    rows = [(1, "aba cab"), (1, "aba cab"), (None, "где"), (6, "éxß " * 10**6)]
+    rows += [(3, "12 + 3 \U0001f600"), (4, None), (5, "")]
     found = identify_language(with_clashing_columns(documents(spark, rows), "score"), model).toArrow()
     rounded = [(n, lang, round(score, 2)) for n, lang, score in tuples(found.select(["doc_id", "lang_pred", "score"]))]
-    assert rounded == [(1, "aa", 1), (1, "aa", 1), (3, "und", 0), (4, "und", 0), (5, "und", 0), (6, "bb", 1), (None, "cc", 1)]
+    assert rounded == [*[(1, "aa", 1)] * 2, *[(n, "und", 0) for n in (3, 4, 5)], (6, "bb", 1), (None, "cc", 1)]
     assert_clashing_columns_kept(found)
 
 
@@ -89,7 +91,8 @@ def test_nothing_to_learn_or_to_predict(spark):
 def test_the_query_learns_nothing_from_what_is_held_out(spark, tmp_path):
     rows = [(n, *(("zzz", "hidden") if zlib.crc32(b"%d" % n) % 4 == 2 else ("aaa", "seen"))) for n in range(12)]
     found = language_predictions(spark, data_folder(tmp_path, documents=arrow_documents(rows)))
-    assert tuples(found.select("doc_id", "held_out", "lang_pred")) == [(n, lang == "hidden", "seen") for n, _, lang in rows]
+    expected = [(n, lang == "hidden", "seen") for n, _, lang in rows]
+    assert tuples(found.select("doc_id", "held_out", "lang_pred")) == expected
 
 
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):

@@ -19,7 +19,7 @@ from tests.support.compare import tuples
 
 def corpus() -> list[tuple]:
     rng = random.Random(10)
-    lines = [prose(rng, 3) for _ in range(30)] + ["é" * 9, "é" * 10, "É" * 10, "\U0001f600" * 9, "", " padded line"]
+    lines = [prose(rng, 3) for _ in range(30)] + ["é" * 9, "é" * 10, "É" * 10, "\U0001f600" * 9, "", "\u00a0padded line"]
     texts = ["\n".join(rng.choice(["{}", " {}\r"]).format(line) for line in rng.choices(lines, k=6)) for _ in range(50)]
     rows = list(zip(rng.sample(range(-20, 2**60), 70), [*texts, *ODD_TEXTS, *ODD_TEXTS, "padded line"]))
     return [*rows, rows[0], (rows[1][0], texts[2]), (None, texts[3])]

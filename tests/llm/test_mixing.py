@@ -18,7 +18,7 @@ from tests.support.compare import tuples
 
 def corpus() -> list[tuple]:
     rng = random.Random(2)
-    sources = rng.choices(["a", "B", "", "é", "\U0001f600", "￮", None], [40, 1, 5, 20, 3, 9, 9], k=600)
+    sources = rng.choices(["a", "B", "", "é", "\U0001f600", "\uffee", None], [40, 1, 5, 20, 3, 9, 9], k=600)
     rows = [(n, "w " * int(rng.lognormvariate(3, 1)), "en", source) for n, source in enumerate(sources)]
     rows += [(1000 + n, text, None, "a") for n, text in enumerate(ODD_TEXTS)]
     return [*rows, rows[0], (None, "no id", "en", "a"), (2000, "", "en", "wordless")]
@@ -49,7 +49,8 @@ def assert_meets_targets(planned: list[dict]) -> None:
 
 
 def test_targets_are_met_whatever_the_partitions(spark, no_broadcasts):
-    planned = plan_mix(with_clashing_columns(documents(spark, corpus()), "size", "chance", "whole"), (5, 2, 1)).toArrow()
+    docs = with_clashing_columns(documents(spark, corpus()), "size", "chance", "whole")
+    planned = plan_mix(docs, (5, 2, 1)).toArrow()
     assert_meets_targets(planned.to_pylist())
     assert_clashing_columns_kept(planned)
     again = plan_mix(documents(spark, corpus()[::-1], 7), (5, 2, 1))

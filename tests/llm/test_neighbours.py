@@ -23,12 +23,14 @@ def vectors() -> list[tuple]:
 
 def brute_force(queries: list[tuple], candidates: list[tuple], k: int) -> list[tuple]:
     def usable(rows):
-        sound = [(n, v) for n, v in rows if n is not None and v and None not in v and any(v) and all(map(math.isfinite, v))]
+        filled = [(n, v) for n, v in rows if n is not None and v and None not in v]
+        sound = [(n, v) for n, v in filled if any(v) and all(map(math.isfinite, v))]
         return dict(sorted(sound)).items()
 
     results, offered = [], usable(candidates)
     for query_id, query in usable(queries):
-        costs = [(-np.cumsum(np.multiply(query, v))[-1], n) for n, v in offered if n != query_id and len(v) == len(query)]
+        others = [(n, v) for n, v in offered if n != query_id and len(v) == len(query)]
+        costs = [(-np.cumsum(np.multiply(query, v))[-1], n) for n, v in others]
         results += [(query_id, rank, n, -cost) for rank, (cost, n) in enumerate(sorted(costs)[:k], 1)]
     return results
 

@@ -20,7 +20,7 @@ from tests.support.compare import tuples
 
 PATH = tokenizer_path(TOKENIZER)
 PLAIN, ENCODER = Tokenizer.from_file(PATH), Encoder(Path(PATH).read_text(encoding="utf-8"), 1)
-SPACES = [chr(code) for code in range(0x3001) if chr(code).isspace()] + ["᠎", "​", "﻿"]
+SPACES = [chr(code) for code in range(0x3001) if chr(code).isspace()] + ["\u180e", "\u200b", "\ufeff"]
 FRAGMENTS = [*SPACES, *"  \n.,;:!?'é€1a\x00", "'s", "'re", "the", "<|endoftext|>", "\U0001f600"]
 
 

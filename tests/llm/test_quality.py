@@ -31,12 +31,12 @@ def base_statistics(text: str | None) -> dict:
         "word_chars": sum(map(len, own)),
         "n_symbols": sum(character in "#*$%&|<>" for character in text or ""),
         "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len({n + step for n, window in enumerate(windows) if counts[window] > 1 for step in range(3)}),
+        "n_repeat_words": len({n + k for n, window in enumerate(windows) if counts[window] > 1 for k in range(3)}),
     }
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from(ODD_TEXTS) | st.text("aaé  \n\r#| \U0001f600", max_size=80), max_size=6))
+@given(st.lists(st.sampled_from(ODD_TEXTS) | st.text("aaé  \n\r#|\u00a0\U0001f600", max_size=80), max_size=6))
 def test_statistics_as_brute_force(texts):
     for text, found in zip(texts, text_statistics(pa.array(texts, pa.string())).to_pylist(), strict=True):
         assert base_statistics(text).items() <= found.items()
@@ -68,7 +68,8 @@ def test_an_outlier_is_one_for_its_own_language_and_source(spark, no_broadcasts)
     rows += [(0, rows[0][1], "en", "news")] * 300 + [(0, prose(rng, 20_000), "en", "news")]
     rows += [(0, table_of(rng.randint(60, 200)), None, None) for _ in range(120)]
     rows += [(None, prose(rng, 80), "en", "tiny")]
-    rows += [(1, table_of(90), "en", "news"), (2, prose(rng, 90).upper(), "en", "news"), (3, table_of(90), "en", "tiny")]
+    rows += [(1, table_of(90), "en", "news"), (2, prose(rng, 90).upper(), "en", "news")]
+    rows += [(3, table_of(90), "en", "tiny")]
     rows += [(4, text, "en", "news") for text in ODD_TEXTS]
     judged = judge_quality(with_clashing_columns(documents(spark, rows), "kept", "centre")).toArrow()
     verdicts = Counter((row["doc_id"], row["base_failed"], row["kept"]) for row in judged.to_pylist())
@@ -94,5 +95,6 @@ def test_the_query_on_the_sample(spark, sample_dir):
     for doc in read_table(sample_dir, "documents"):
         assert base_statistics(doc["text"]).items() <= judged[doc["doc_id"]].items()
     labelled = [(label["quality"], judged[label["doc_id"]]) for label in read_table(sample_dir, "labels")]
-    junk, clean = ([row["kept"] for label, row in labelled if label == kind and not row["base_failed"]] for kind in (0, 1))
+    labelled = [(label, row["kept"]) for label, row in labelled if not row["base_failed"]]
+    junk, clean = ([kept for label, kept in labelled if label == kind] for kind in (0, 1))
     assert np.mean(clean) > 0.98 and np.mean(junk) < 0.1

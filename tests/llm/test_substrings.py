@@ -34,7 +34,8 @@ def corpus() -> list[tuple]:
 def kept_words(rows: list[tuple], width: int) -> list[tuple]:
     def windows(doc_id, text):
         own = words(text)
-        return [(tuple(own[n : n + width]), (math.inf if doc_id is None else doc_id, n)) for n in range(len(own) - width + 1)]
+        rank = math.inf if doc_id is None else doc_id
+        return [(tuple(own[n : n + width]), (rank, n)) for n in range(len(own) - width + 1)]
 
     first = {}
     for window, place in (found for row in rows for found in windows(*row)):
@@ -54,7 +55,8 @@ def test_as_brute_force_whatever_the_sketch(spark, width, sketch):
     result = remove_repeated_windows(documents(spark, corpus()), width, **sketch).collect()
     assert all(row.n_words - row.n_removed == len(words(row.text)) for row in result)
     found = [
-        (row.doc_id, [run.start + n for run in row.removed for n in range(run.length)], words(row.text)) for row in result
+        (row.doc_id, [run.start + n for run in row.removed for n in range(run.length)], words(row.text))
+        for row in result
     ]
     assert sorted(found, key=repr) == sorted(kept_words(corpus(), width), key=repr)
 
@@ -81,4 +83,5 @@ def test_the_query_on_the_sample(spark, sample_dir):
 
 @pytest.mark.parametrize("rows", [corpus(), []], ids=["odd", "empty"])
 def test_the_query_on_made_up_tables(spark, tmp_path, rows):
-    assert_query_as_defined(spark, passage_removals, data_folder(tmp_path, documents=arrow_documents(rows)), "documents")
+    data_dir = data_folder(tmp_path, documents=arrow_documents(rows))
+    assert_query_as_defined(spark, passage_removals, data_dir, "documents")

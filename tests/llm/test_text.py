@@ -1,20 +1,16 @@
-import random
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from blotter.llm.arrays import bounds_of, from_varints, to_varints
 from blotter.llm.countmin import CountMin, merge_sketches
-from blotter.llm.frames import totals_before
 from blotter.llm.text import Words, slices
 from tests.llm.corpus import words
-from tests.support.compare import tuples
 
-TEXTS = st.lists(st.none() | st.text("ab\x00 \t\n\x0b\x1cé \U0001f600", max_size=60), max_size=8)
+TEXTS = st.lists(st.none() | st.text("ab\x00 \t\n\x0b\x1cé\u00a0\U0001f600", max_size=60), max_size=8)
 
 
 @settings(deadline=None, database=None)
@@ -50,12 +46,3 @@ def test_merged_sketches_never_underestimate_and_are_exact_when_wide(spark):
         merged = merge_sketches(spark.createDataFrame(parts)).where("block = 2").toArrow()
         excess = sketch.estimates(blocks[2], merged) - [true[key] for key in blocks[2].tolist()]
         assert excess.min() >= 0 and excess.any() != is_exact
-
-
-def test_running_totals_carry_on_from_one_range_to_the_next(spark, configure):
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    rows = [("hot" if n % 10 else "cold", n, random.Random(n).randint(0, 9)) for n in range(200)]
-    table = spark.createDataFrame(rows, "kind string, n int, amount int")
-    found = totals_before(table, ["kind"], ["n"], before=F.col("amount"))
-    expected = [(n, sum(amount for other, m, amount in rows if other == kind and m < n)) for kind, n, _ in rows]
-    assert tuples(found.select("n", "before")) == expected

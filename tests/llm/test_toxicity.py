@@ -82,7 +82,8 @@ def test_nothing_to_learn_or_to_score(spark):
 def test_held_out_labels_change_no_score(spark, tmp_path):
     def scores(flip: bool) -> list[tuple]:
         toxic = [int((n % 5 == 0) != (flip and zlib.crc32(b"%d" % n) % 3 == 1)) for n in range(100)]
-        tables = {"documents": arrow_documents(corpus(INSULTS, 100)), "labels": pa.table({"doc_id": range(100), "toxic": toxic})}
+        labels = pa.table({"doc_id": range(100), "toxic": toxic})
+        tables = {"documents": arrow_documents(corpus(INSULTS, 100)), "labels": labels}
         (folder := tmp_path / str(flip)).mkdir()
         return tuples(toxicity_scores(spark, data_folder(folder, **tables)))
 

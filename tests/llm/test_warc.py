@@ -22,7 +22,8 @@ FOREIGN = [
     (b"WARC-Type: response\r\nContent-Type: application/http", b"HTTP/1.1 200 OK\r\n\r\nbody\r\n\r\nWARC/1.0\r\n"),
     (b"WARC-Type: metadata\r\nWARC-Target-URI: http://example.com/a", b""),
 ]
-RECORDS = [b"WARC/1.0\r\n%s\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (head, len(block), block) for head, block in FOREIGN]
+FRAME = b"WARC/1.0\r\n%s\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n"
+RECORDS = [FRAME % (head, len(block), block) for head, block in FOREIGN]
 FILES = {
     "plain.warc": b"".join(RECORDS),
     "members.warc.gz": b"".join(map(gzip.compress, RECORDS)),
@@ -34,7 +35,8 @@ def pages() -> pa.Table:
     # One payload imitates a record and one address a header; both are made up to confuse the reader.
     payloads = ["é" * 500] * 3 + ["x" * 999] * 2 + [None, "", "\r\n\r\nWARC/1.1\r\n\x00", NOISE.hex(), NOISE.hex()]
     rows = [(n * 7 % 11, f"http://example.com/{n}", html) for n, html in enumerate(payloads)]
-    rows += [rows[0], rows[1], (20, None, "a"), (21, "http://example.com/\r\nWARC-Type: revisit", "b"), (None, "", payloads[0])]
+    rows += [rows[0], rows[1], (20, None, "a"), (None, "", payloads[0])]
+    rows += [(21, "http://example.com/\r\nWARC-Type: revisit", "b")]
     return pa.Table.from_pylist([dict(zip(PAGES.names, row)) for row in rows], PAGES)
 
 
@@ -46,7 +48,8 @@ def scan(path, *filters, **options) -> list[dict]:
 
 def test_every_page_comes_back(spark, tmp_path, no_broadcasts):
     folder = tmp_path / "an archive"
-    archive_pages(with_clashing_columns(spark.createDataFrame(pages()), "payload", "original"), str(folder), fileBytes=900)
+    table = with_clashing_columns(spark.createDataFrame(pages()), "payload", "original")
+    archive_pages(table, str(folder), fileBytes=900)
     found = read_pages(spark, str(folder), partition_bytes=2000).select("page_id", "payload")
     expected = [(row["page_id"], (row["html"] or "").encode()) for row in pages().to_pylist()]
     assert sorted(tuples(found), key=repr) == sorted(expected, key=repr)
@@ -76,7 +79,8 @@ def test_an_unwanted_payload_is_not_even_inflated(tmp_path):
     unwanted, wanted = (gzipped_record([("WARC-Type", kind)], NOISE, 1) for kind in ("resource", "response"))
     # The first record is corrupted on purpose.
     (tmp_path / "a.warc.gz").write_bytes(unwanted[:9000] + bytes(len(unwanted) - 9000) + wanted)
-    assert [zlib.crc32(row["payload"]) for row in scan(tmp_path, EqualTo(("record_type",), "response"))] == [zlib.crc32(NOISE)]
+    (found,) = scan(tmp_path, EqualTo(("record_type",), "response"))
+    assert zlib.crc32(found["payload"]) == zlib.crc32(NOISE)
     with pytest.raises(ValueError, match="damaged"):
         scan(tmp_path)
 
@@ -110,7 +114,8 @@ def test_files_count_only_once_committed_and_small_ones_share_a_partition(tmp_pa
     assert not scan(tmp_path)
     writer.commit([retried])
     assert len(scan(tmp_path)) == 4
-    assert [len(part.value) for part in WarcReader({"path": str(tmp_path), "partitionBytes": "2500"}).partitions()] == [2, 2]
+    partitions = WarcReader({"path": str(tmp_path), "partitionBytes": "2500"}).partitions()
+    assert [len(part.value) for part in partitions] == [2, 2]
 
 
 def test_the_query_on_the_sample(spark, sample_dir):

@@ -7,11 +7,14 @@ from blotter.models.facts import incident_counts, summed_counts
 from blotter.models.graph import AREA, ATOMIC, CUMULATIVE, HOURLY, MARTS, MODELS, MONTHLY, ROLLUPS, select_models
 from blotter.models.star import DerivedStar
 from blotter.plans.build import build, build_gated, is_current, write_models
+from blotter.plans.dictionary import data_dictionary
+from blotter.plans.merge import merge_feed
 from blotter.plans.migrate import BrokenRelationshipsError, compact_keys
+from blotter.quality.declared import DeclarationError, parse_checks
 from blotter.quality.suite import Check
 from blotter.warehouse import Warehouse
-from tests.support.compare import assert_as_defined, assert_same_rows, values
-from tests.support.rows import landing, record
+from tests.support.compare import assert_as_defined, assert_same_rows, tuples, values
+from tests.support.rows import feed, landing, message, record
 
 
 @pytest.mark.parametrize("model", MODELS)
@@ -62,6 +65,69 @@ def test_a_gated_build_makes_nothing_from_a_landing_table_with_a_repeated_id(spa
     assert report.written == ["stg_crimes", "dim_time_of_day", "dim_hour"]
 
 
+def test_a_check_against_a_missing_dimension_is_listed_as_skipped(spark, warehouse):
+    warehouse.overwrite("crimes", landing(spark, record(1)))
+    report = build(warehouse, select_models([f"+{ATOMIC}", "dim_block"]))
+    assert Check(ATOMIC, "relationships", "block_key") in report.passed_checks
+    assert len(report.skipped_checks) == 5 and Check(ATOMIC, "relationships", "date_key") in report.skipped_checks
+
+
+def test_a_check_of_ones_own_gates_the_build(spark, warehouse):
+    declared = """
+        [[check]]
+        model = "dim_date"
+        name = "no_wednesdays"
+        query = "SELECT * FROM {dim_date} WHERE day_name = 'Wednesday'"
+
+        [[check]]
+        model = "dim_block"
+        name = "relationships"
+        column = "block_key"
+        to = "fct_block_location_profile"
+
+        [[check]]
+        model = "fct_crimes"
+        name = "relationships"
+        column = "date_key"
+        to = "dim_month"
+        field = "month_key"
+    """
+    failing, waiting, impossible = own_checks = parse_checks(declared)
+    warehouse.overwrite("crimes", landing(spark, record(1)))
+    report = build_gated(warehouse, own_checks=own_checks)
+    assert (report.failures, report.skipped) == ({failing: 1}, [HOURLY, "dim_month", CUMULATIVE])
+    assert waiting in report.passed_checks and impossible in report.skipped_checks
+
+
+@pytest.mark.parametrize(
+    "entry",
+    [
+        'model = "dim_date", name = "unique"',
+        'model = "dim_nothing", name = "unique", column = "a"',
+        'model = "dim_date", name = "mine", query = "FROM {elsewhere}"',
+        "model =",
+    ],
+)
+def test_a_faulty_declaration_is_refused(entry):
+    with pytest.raises(DeclarationError):
+        parse_checks(f"check = [{{{entry}}}]")
+
+
+def test_descriptions_stay_in_the_catalog_through_merges_and_rebuilds(spark, tmp_path, namespaces):
+    warehouse = Warehouse(spark, str(tmp_path), namespaces)
+    warehouse.overwrite("crimes", landing(spark, record(1), record(2, crime_date=None)))
+    write_models(warehouse)
+    merge_feed(warehouse, feed(spark, message(1, 3, block=None)))
+    write_models(warehouse, select_models([f"+{ATOMIC}"]))
+    entries = {(model, column): rest for model, column, *rest in tuples(data_dictionary(warehouse.reopened()))}
+    assert len(entries) == 18 + 22 + 22 and all(description.strip() for _, description, *_ in entries.values())
+    assert entries["crimes", "*"][2:] == [None, 2, 3] and entries["stg_crimes", "block"][2:] == [None, 0, 1]
+    assert entries["stg_crimes", "crime_id"][2:] == [None, 2, 2] and entries[ATOMIC, "*"][2:] == ["stg_crimes", 13, 2]
+    schema, description, inputs, *_ = entries[CUMULATIVE, "*"]
+    assert (schema, inputs) == (namespaces.marts, f"dim_crime_type,dim_month,{MONTHLY}")
+    assert "never be summed" in description
+
+
 def test_a_stopped_build_is_resumed_without_redoing_or_exposing_anything(odd_dir, warehouse, monkeypatch):
     warehouse.adopt_landing(f"{odd_dir}/crimes.parquet")
     write = warehouse.write

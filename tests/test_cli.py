@@ -75,6 +75,28 @@ def test_a_failed_check_exits_with_1_and_can_show_examples(blotter, odd_dir):
     blotter("check", "--select", "+fct_crimes", "--exclude", "fct_crimes")
 
 
+def test_checks_of_ones_own_and_skipped_checks(blotter, odd_dir, tmp_path):
+    checks = tmp_path / "checks.toml"
+    checks.write_text('check = [{model = "dim_date", name = "mine", query = "FROM {dim_date}, {crime_classes}"}]')
+    blotter("import", "--parquet", f"{odd_dir}/crimes.parquet")
+    blotter("build", "--select", "+dim_date")
+    printed = blotter("check", "--select=dim_date", "--checks", checks, "--data", odd_dir, status=1)
+    assert "FAILED mine on dim_date" in printed
+    assert "needs a table crime_classes" in blotter("check", "--checks", checks, status=2)
+    assert "SKIPPED relationships on fct_crimes.block_key" in blotter("build", "--select", "fct_crimes", status=1)
+    blotter("ask", "last_seen", "--by", "block_key", "--where", "block_key=", "--output", tmp_path / "blockless")
+    assert pq.read_table(tmp_path / "blockless")["block_key"].to_pylist() == [None]
+    assert "One row per incident" in blotter("dictionary")
+
+
+def test_auditing_corrections(blotter, odd_dir, namespaces):
+    crimes = f"{odd_dir}/crimes.parquet"
+    blotter("import", "--parquet", crimes)
+    blotter("history", f"{odd_dir}/crime_updates.parquet")
+    assert "true" in blotter("sql", f"SELECT max(version_no) > 1 FROM {namespaces.landing}.record_history")
+    assert "updated " not in blotter("changes", crimes, crimes)
+
+
 def test_the_archive_and_the_feed(blotter, odd_dir, namespaces):
     assert "REFUSED" in blotter("replay", odd_dir, status=1)
     assert "2 superseded" in blotter("backfill", odd_dir)

@@ -4,13 +4,13 @@ import csv
 import io
 import itertools
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from blotter.functions.csv import header_width, split_record
-from blotter.sources import csv_files
-from blotter.sources.csv_files import assemble_records, export_name, read_lines, stable_splits
+from blotter.sources.csv_files import assemble_records, export_name, read_lines
 from tests.support.compare import tuples, values
 from tests.support.rows import frame
 
@@ -29,9 +29,8 @@ def random_record(rng: random.Random, pieces=PIECES) -> str:
 
 
 def records_of(spark, *exports) -> list[tuple]:
-    with stable_splits(spark):
-        records = assemble_records(read_lines(spark, list(map(str, exports))))
-        return tuples(records.select("is_header", "text", "is_whole"))
+    records = assemble_records(read_lines(spark, list(map(str, exports))))
+    return tuples(records.select("is_header", "text", "is_whole"))
 
 
 def test_fields_are_those_that_python_reads(spark):
@@ -48,6 +47,14 @@ def test_fields_are_those_that_python_reads(spark):
     assert tuples(split.select("n", "text", "fields.*")) == [(n, t, *first_three(t)) for n, t in enumerate(texts)]
 
 
+def test_a_value_does_not_depend_on_the_size_of_its_record(spark):
+    fields = {'"PET"TY': "PETTY", '"PET" ': "PET ", 'P"ET': 'P"ET', "PET": "PET"}
+    rows = [(field, f"1,{field},{'x' * size}") for field in fields for size in (1, 30_000)]
+    split = split_record(F.col("text"), ["a", "b"])["b"]
+    found = frame(spark, rows, "field string, text string").select("field", split)
+    assert tuples(found) == sorted([*fields.items()] * 2)
+
+
 def test_header_width_counts_fields_not_commas(spark):
     headers = {"a,b": 2, 'a,"b,c"': 2, '\ufeff"a,b",c': 2, "a,b,": 3, "": 1, None: 0}
     widths = frame(spark, zip(headers), "header string").withColumn("width", header_width(F.col("header")))
@@ -87,15 +94,42 @@ def test_a_folder_of_parts_is_one_export(spark, tmp_path):
     }
 
 
-def test_a_quote_that_is_never_closed_is_reported_without_gathering_the_file(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "MAX_RECORD_LINES", 3)
-    (tmp_path / "export.csv").write_text('head\n1,"open\n2\n3\n4\n5\n')
-    records = assemble_records(read_lines(spark, [str(tmp_path / "export.csv")]))
-    assert values(records.where(~F.col("is_whole")), "text") == ['1,"open\n2\n3']
+@pytest.mark.parametrize("split_bytes", [6, 2**20])
+def test_a_quote_that_is_never_closed_is_reported_without_gathering_the_file(spark, configure, tmp_path, split_bytes):
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    (tmp_path / "export.csv").write_text('"a\nlong\nhead"\n1,"open\n2\n3\n4\n5\n')
+    assert records_of(spark, tmp_path / "export.csv") == [(False, '1,"open', False), (True, '"a\nlong\nhead"', True)]
+
 
+def test_fields_that_nobody_wants_are_judged_but_not_gathered(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", 1000)
+    spare = b"line\n" * 2000
+    (tmp_path / "export.csv").write_bytes(b'head\n1,"a\nb","%s"\n2,c,"%s\xff"\n' % (spare, spare))
+    records = assemble_records(read_lines(spark, [str(tmp_path / "export.csv")]), fields=2).where("NOT is_header")
+    records = records.withColumn("fields", split_record(F.col("text"), ["a", "b"]))
+    expected = [("1", "a\nb", True, True), ("2", "c", True, False)]
+    assert tuples(records.select("fields.*", "is_whole", "is_utf8")) == expected
+    assert max(map(len, values(records, "text"))) < 2000
 
-def test_stable_splits_leaves_the_session_as_it_was(spark):
-    setting = "spark.sql.files.minPartitionNum"
-    with stable_splits(spark):
-        assert spark.conf.get(setting)
-    assert not spark.conf.get(setting, None)
+
+def test_only_the_mark_before_the_header_is_dropped(spark, tmp_path):
+    (tmp_path / "parts").mkdir()
+    for n, text in enumerate(["﻿head\n﻿1\n", "﻿2\n", "3\n", "﻿4"]):
+        (tmp_path / f"parts/part-{n}").write_text(text, encoding="utf-8")
+    texts = [text for _, text, _ in records_of(spark, tmp_path / "parts")]
+    assert texts == ["3", "﻿1", "﻿2", "﻿4", "head"]
+
+
+def test_only_records_that_cross_a_split_are_shuffled(spark, configure, no_broadcasts, tmp_path, capsys):
+    configure("spark.sql.files.maxPartitionBytes", 997)
+    (tmp_path / "export.csv").write_text("head\n" + '1,"two\nlines"\n2,one\n' * 500)
+    settings = dict(spark.conf.getAll)
+    records = assemble_records(read_lines(spark, [str(tmp_path / "export.csv")]))
+    assert spark.conf.getAll == settings
+    records.explain()
+    whole, _, crossing = capsys.readouterr().out.partition("ExistingRDD")
+    assert "Exchange" not in whole
+    assert re.findall(r"Exchange|Filter isnotnull\(begun_in", crossing) == ["Exchange", "Filter isnotnull(begun_in"]
+
+    configure("spark.sql.files.maxPartitionBytes", 333)
+    assert tuples(records.groupBy("text").count()) == [('1,"two\nlines"', 500), ("2,one", 500), ("head", 1)]

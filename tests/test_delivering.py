@@ -32,6 +32,20 @@ def test_an_extract_has_a_folder_per_year_and_replaces_the_last_one(spark, wareh
     assert tuples(read_extract(warehouse.reopened()).select("crime_id", "year")) == [(1, 2020)]
 
 
+def test_a_bi_tool_finds_only_the_newest_extract_at_one_fixed_path(spark, warehouse):
+    for record_id, year in [(1, 2019), (2, 2020), (3, 2020)]:
+        write_extract(DerivedStar(landing(spark, record(record_id, crime_date=f"{year}-05-05"))), warehouse)
+        found = spark.read.parquet(f"{warehouse.root}/flat_extract")
+        assert tuples(found.select("crime_id", "year")) == [(record_id, year)]
+    assert len(warehouse.unused_folders()) == 2
+
+
+def test_an_extract_does_not_displace_a_folder_of_someone_else(spark, warehouse):
+    warehouse.files.make_folder(f"{warehouse.root}/flat_extract")
+    with pytest.raises(FileExistsError):
+        write_extract(DerivedStar(landing(spark, record(1))), warehouse)
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "odd_dir", "empty_dir"])
 def test_the_sample_covers_every_stratum_and_keeps_the_seasons(spark, request, data):
     data_dir = request.getfixturevalue(data)

@@ -9,9 +9,11 @@ from blotter.ingest import loader
 from blotter.ingest.archive import Archive
 from blotter.ingest.backfill import QUARANTINE, backfill
 from blotter.ingest.loader import Load, Mode, load_exports
+from blotter.ingest.queries import export_fault_report, load_audit
+from blotter.sources import store
 from blotter.warehouse import Warehouse
 from tests.support.compare import assert_same_rows, tuples, values
-from tests.support.rows import HEADER, csv_line, landing, record, write_export
+from tests.support.rows import HEADER, csv_line, landing, record, write_data_folder, write_export
 
 
 def stored_ids(warehouse: Warehouse) -> list[int]:
@@ -88,6 +90,36 @@ def test_an_append_conflicts_only_with_what_the_table_holds_then(
     assert stored_ids(warehouse) == [4]
 
 
+@pytest.mark.parametrize("split_bytes", [150_000, 2**27])
+def test_a_load_is_refused_exactly_if_the_fault_report_lists_a_fault(spark, configure, tmp_path, split_bytes):
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    sound = csv_line(record(1))
+    exports = {
+        1: [sound.replace("(1, 2)", "\n" * 1_000_001)],
+        2: ["\ufeff21", sound],
+        3: [sound, "\ufeff21"],
+        4: [csv_line(record(1), ward="\n" * 200_000 + "7")],
+        5: [csv_line(record(1), block="\n" * 200_000)],
+    }
+    lines = [(export_id, text) for export_id, texts in exports.items() for text in texts]
+    data_dir = write_data_folder(
+        tmp_path,
+        export_files=[{"export_id": export_id, "header_line": f"\ufeff{HEADER}"} for export_id in exports],
+        export_lines=[{"line_id": n, "export_id": line[0], "line_text": line[1]} for n, line in enumerate(lines)],
+    )
+    assert values(export_fault_report(spark, data_dir), "export_id") == [2, 3, 5]
+    statuses = [status for _, status in tuples(load_audit(spark, data_dir).select("export_id", "status"))]
+    assert statuses == ["loaded", "bad_value", "bad_value", "loaded", "bad_value"]
+
+
+def test_many_appends_leave_few_folders(warehouse, tmp_path):
+    count = 2 * store.MAX_LIKE_FOLDERS + 3
+    loads = [Load(write_export(tmp_path / f"{n}.csv", [n]), Mode.APPEND) for n in range(count)]
+    assert [result.table_rows for result in load_exports(warehouse, loads)] == list(range(1, count + 1))
+    assert len(warehouse.reopened().version("crimes").folders) < store.MAX_LIKE_FOLDERS
+    assert stored_ids(warehouse) == list(range(count))
+
+
 def test_an_export_with_a_folder_inside_is_not_loaded_in_part(warehouse, tmp_path):
     (tmp_path / "export/inner").mkdir(parents=True)
     write_export(tmp_path / "export/part-0", [1])

@@ -109,3 +109,12 @@ def test_an_older_period_never_stands_in_for_a_missing_one(spark):
 def test_side_by_side_matches_null_keys(spark):
     left, right = frame(spark, [(None, 1), (1, 2)], "k int, a int"), frame(spark, [(None, 3), (2, 4)], "k int, b int")
     assert tuples(side_by_side([left, right], ["k"])) == [(1, 2, None), (2, None, 4), (None, 1, 3)]
+
+
+def test_running_totals_carry_on_from_one_range_to_the_next(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = [("hot" if n % 10 else "cold", n, random.Random(n).randint(0, 9)) for n in range(200)]
+    table = frame(spark, rows, "kind string, n int, amount int")
+    found = totals_before(table, ["kind"], ["n"], before=F.col("amount"))
+    expected = [(n, sum(amount for other, m, amount in rows if other == kind and m < n)) for kind, n, _ in rows]
+    assert tuples(found.select("n", "before")) == expected

@@ -41,6 +41,7 @@ DAMAGE = {
         {(MONTHLY, "grain"): 2, (MONTHLY, "reconciles"): 1},
     ),
     "an empty rollup": (AREA, lambda rows: rows.limit(0), {(AREA, "reconciles"): 1}),
+    "an hour lost": (HOURLY, lambda rows: rows.where("hour_key > 0"), {(HOURLY, "reconciles"): 1}),
     "a key lost": (
         HOURLY,
         lambda rows: rows.withColumn("hour_key", F.nullif("hour_key", F.lit(12))),

@@ -42,3 +42,15 @@ def test_a_dimension_reads_only_its_columns_and_filters_in_the_scan(spark, odd_d
 
 def test_calendar_attributes_cost_no_join(odd_marts, plan_of):
     assert "Join" not in plan_of(aggregate(StoredStar(odd_marts), ["crime_count"], ["full_date", "day_part"]))
+
+
+def test_a_condition_on_the_date_reads_only_its_folders_and_days(odd_marts, plan_of):
+    answer = aggregate(StoredStar(odd_marts), ["distinct_blocks"], ["arrest"], {"year": 2020, "quarter": [1, 2]})
+    assert {file.split("/")[-2] for file in answer.inputFiles()} == {"period=2020"}
+    assert "GreaterThanOrEqual(date_key,20200101), LessThanOrEqual(date_key,20200630)" in plan_of(answer, "formatted")
+    assert aggregate(StoredStar(odd_marts), ["distinct_blocks"], ["arrest"], {"year": 1900}).isEmpty()
+
+
+@pytest.mark.parametrize("name", ["drill_across_by_month", "area_trend", "area_spike_alerts", "cumulative_at_month"])
+def test_a_monthly_analysis_works_on_the_summary_of_one_scan(spark, odd_dir, plan_of, name):
+    assert "FileScan" not in plan_of(QUERIES[name](spark, odd_dir))

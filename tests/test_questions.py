@@ -4,9 +4,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.analysis.drill import drill_across, summary
-from blotter.analysis.measures import Request, UnanswerableError
+from blotter.analysis.measures import Request, UnanswerableError, aggregate
 from blotter.analysis.queries import ANALYST_REQUESTS, adhoc_measure_query
-from blotter.models.graph import AREA, ATOMIC, BLOCK_PROFILE, CUMULATIVE, FOREIGN_KEYS, HOURLY, MONTHLY
+from blotter.models.graph import (
+    AREA,
+    ATOMIC,
+    BLOCK_PROFILE,
+    CUMULATIVE,
+    DIMENSION_OF_KEY,
+    FOREIGN_KEYS,
+    HOURLY,
+    MONTHLY,
+)
 from blotter.models.star import DerivedStar, StoredStar
 from tests.support.compare import assert_same_rows, run_sql, tuples, values
 
@@ -37,6 +46,12 @@ ANSWERS = [
         ATOMIC,
         "SELECT year, count(DISTINCT block) FROM incidents WHERE ward IS NULL GROUP BY ALL",
     ),
+    (
+        Request(["crime_count"], ["is_unknown_area"], {"year": 2020, "ward": [42, None]}),
+        ATOMIC,
+        "SELECT coalesce(community_area, 0) = 0, count(*) FROM incidents"
+        " WHERE year = 2020 AND coalesce(ward, 42) = 42 GROUP BY ALL",
+    ),
     (
         Request(["block_crime_count"], ["block"]),
         BLOCK_PROFILE,
@@ -67,6 +82,19 @@ def test_a_request_goes_to_the_smallest_fact_with_the_right_answer(spark, odd_ma
     assert_same_rows(question.answer(DerivedStar.of(spark, odd_dir)), expected)
 
 
+@pytest.mark.parametrize("dimension", DIMENSION_OF_KEY.values())
+def test_every_column_of_a_dimension_can_be_asked_for(odd_marts, dimension):
+    renamed = {
+        "dim_community_area": {"is_unknown": "is_unknown_area"},
+        "dim_location_type": {"is_unknown": "is_unknown_location_type"},
+        "dim_hour": {"is_midnight_default": "is_midnight_hour"},
+    }
+    members = odd_marts.read(dimension).withColumnsRenamed(renamed.get(dimension, {}))
+    answer = tuples(aggregate(StoredStar(odd_marts), ["crime_count"], members.columns, coded_only=True))
+    assert {row[:-1] for row in answer if row[0] is not None} <= set(tuples(members))
+    assert sum(row[-1] for row in answer) == odd_marts.read(ATOMIC).dropna(subset="crime_type_key").count()
+
+
 @pytest.mark.parametrize(("question", "reason"), REFUSALS)
 def test_a_request_without_a_right_answer_is_refused(odd_marts, question, reason):
     with pytest.raises(UnanswerableError, match=reason):

@@ -10,6 +10,7 @@ from blotter.plans.build import write_models
 from blotter.plans.merge import merge_feed
 from blotter.plans.refresh import refresh
 from blotter.plans.relabel import relabel
+from blotter.sources import store
 from blotter.sources.store import PERIOD_SETTING
 from blotter.sources.tables import read_source
 from blotter.warehouse import Warehouse
@@ -60,6 +61,24 @@ def test_an_export_can_be_appended_after_a_merge(spark, warehouse, tmp_path):
     assert tuples(warehouse.read("crimes").select("id", "update_id")) == [(1, 10), (2, None)]
 
 
+def test_a_correction_rewrites_one_bounded_file_also_straight_after_a_load(spark, tmp_path, namespaces, monkeypatch):
+    monkeypatch.setattr(store, "MAX_FILE_ROWS", 10)
+    warehouse = Warehouse(spark, str(tmp_path / "a warehouse"), namespaces)
+    load_exports(warehouse, [Load(write_export(tmp_path / "export.csv", range(100)))])
+    write_models(warehouse)
+    for record_id in (42, 77, 43):
+        before = {table: set(warehouse.read(table).inputFiles()) for table in ("crimes", ATOMIC)}
+        refresh(warehouse, feed(spark, message(1, record_id, arrest=True)))
+        warehouse = warehouse.reopened()
+        for table, old_files in before.items():
+            files = set(warehouse.read(table).inputFiles())
+            assert len(old_files - files) == 1
+            assert warehouse.read(table).where(F.input_file_name().isin(*files - old_files)).count() in range(1, 11)
+    assert values(spark.table(warehouse.catalog_name("crimes")), "id") == list(range(100))
+    assert values(spark.table(warehouse.catalog_name(ATOMIC)).where("arrest"), "crime_id") == [42, 43, 77]
+    assert_as_if_rebuilt(warehouse)
+
+
 def test_refreshes_give_the_marts_of_a_full_rebuild(spark, built, odd_dir):
     messages = read_source(spark, odd_dir, "crime_updates")
     refresh(built, messages.where(F.month("sent_at") == 2))

@@ -71,6 +71,16 @@ def test_update_lag_quantiles(spark, data_dir):
             assert min(abs(position - share * crimes) for position in positions) <= 0.002 * crimes + 1
 
 
+def test_update_lag_quantiles_keep_their_bound_over_hundreds_of_partitions(spark):
+    rows = 3_000_000
+    moment = "timestamp_ntz'2020-01-01 00:00:00'"
+    records = spark.range(0, rows, numPartitions=600).selectExpr(
+        f"{moment} AS crime_date", f"{moment} + make_dt_interval(0, 0, 0, id * 7919 % {rows} + 1) AS updated_on"
+    )
+    ((_, crimes, *quantiles),) = tuples(sketches.update_lag_quantiles(records))
+    assert (crimes, quantiles) == (rows, pytest.approx([0.5 * rows, 0.9 * rows, 0.99 * rows], abs=0.002 * rows))
+
+
 def test_heavy_blocks(spark, data_dir):
     sql = """
         SELECT category, block, count(*), sum(count(*)) OVER (PARTITION BY category)::BIGINT

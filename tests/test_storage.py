@@ -5,8 +5,9 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from blotter.schemas import LANDING
+from blotter.schemas import COLUMN_DESCRIPTIONS, LANDING
 from blotter.sources import store
 from blotter.sources.catalog import NameTakenError
 from blotter.sources.scratch import checkpoint, scratch_folder
@@ -69,7 +70,7 @@ def test_a_revision_rewrites_only_the_periods_concerned(spark, warehouse, config
 
 
 def test_many_additions_to_a_period_are_gathered_again(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(store, "MAX_PERIOD_FOLDERS", 2)
+    monkeypatch.setattr(store, "MAX_LIKE_FOLDERS", 2)
     warehouse.create("t", months(spark).schema)
     for month in range(202001, 202006):
         warehouse.append("t", months(spark, month), F.col("month"))
@@ -77,11 +78,23 @@ def test_many_additions_to_a_period_are_gathered_again(spark, warehouse, monkeyp
     assert values(warehouse.read("t"), "month") == list(range(202001, 202006))
 
 
+def test_gathering_small_folders_leaves_a_large_one_alone(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(store, "MAX_LIKE_FOLDERS", 3)
+    monkeypatch.setattr(store, "_SMALL_FOLDER_BYTES", 1000)
+    warehouse.overwrite("t", spark.range(50_000))
+    (large,) = warehouse.version("t").folders
+    for n in range(7):
+        warehouse.commit({"t": warehouse.extended("t", warehouse.write("t", spark.range(n, n + 1, 1, 1)))})
+        assert large in warehouse.version("t").folders and len(warehouse.version("t").folders) <= 3
+    assert warehouse.read("t").count() == 50_007
+
+
 def test_creating_the_landing_table_again_keeps_its_rows(spark, tmp_path, namespaces):
     warehouse = Warehouse(spark, str(tmp_path / "it's here"), namespaces)
     warehouse.create_landing()
     name = f"{namespaces.landing}.crimes"
-    assert spark.table(name).schema == LANDING
+    described = [StructField(c.name, c.dataType, metadata={"comment": COLUMN_DESCRIPTIONS[c.name]}) for c in LANDING]
+    assert spark.table(name).schema.fields == described
     assert spark.table(name).isEmpty()
     rows = landing(spark, record(1), record(2, crime_date="2021-01-01"))
     warehouse.overwrite("crimes", rows, F.year("crime_date") * 100 + 1)

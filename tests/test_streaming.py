@@ -93,12 +93,16 @@ def test_each_arriving_export_is_loaded_or_refused_once(warehouse, inbox):
     write_export(inbox / "narrow.csv", [5], header="id")
     restarted = warehouse.reopened()
     exports.watch_exports(restarted, str(inbox)).awaitTermination()
+    (inbox / "no bytes.csv").touch()
+    for _ in range(2):
+        exports.watch_exports(restarted, str(inbox)).awaitTermination()
 
     def listing(table: str, column: str) -> list[tuple]:
         return tuples(restarted.read(table).selectExpr("url_decode(substring_index(export, '/', -1))", column))
 
     assert listing(exports.HISTORY, "id") == [("a.csv", 1), ("a.csv", 2), ("a.csv", 3), ("years old.csv", 1)]
-    assert listing(exports.REFUSED, "status") == [("narrow.csv", "bad_header"), ("repeats.csv", "bad_key")]
+    refused = [("narrow.csv", "bad_header"), ("no bytes.csv", "bad_header"), ("repeats.csv", "bad_key")]
+    assert listing(exports.REFUSED, "status") == refused
 
 
 def test_a_stream_that_has_lost_its_progress_does_not_start_over(spark, warehouse, inbox):
