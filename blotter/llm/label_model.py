@@ -1,6 +1,6 @@
 """A generative model of noisy voters, which turns their votes into the probability that a label is 1.
 
-Given the hidden label, the voters form a tree in which each depends on one other (Chow and Liu, 1968). The tree
+Given the hidden label, the voters form a tree in which each may depend on one other (Chow and Liu, 1968). The tree
 follows the strongest correlations that the label does not explain, so voters that echo each other count about once.
 Accuracies, tree and correlations are fitted by expectation-maximisation on the counts of the distinct ballots.
 """
@@ -14,6 +14,9 @@ _SETTLED = 1e-5
 # How many documents' worth of belief there is that a voter does not depend on its parent.
 _INDEPENDENCE = 1.0
 _SMOOTHING = 0.5
+# A voter echoes its parent only from this correlation on. Were weaker ties modelled too, label 0 could explain the
+# agreement of two independent voters as an echo, and two votes would count for less than one.
+_ECHO_CORRELATION = 0.5
 
 
 @dataclass(frozen=True)
@@ -71,14 +74,15 @@ def _maximise(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
     seen = np.einsum("yn,nia,njb->yijab", weights, outcomes, outcomes, optimize=True)
     joint = (seen + _INDEPENDENCE * independent) / (sizes + _INDEPENDENCE)[:, None, None, None, None]
 
-    parents = _strongest_tree(np.einsum("y,yijab->ij", priors, joint * np.log(joint / independent)))
-    with_parent = joint[:, np.arange(len(parents)), parents]
-    fires = with_parent[:, :, 1] / with_parent.sum(axis=2)
-    fires[:, 0] = rates[:, [0]]
-
     covariances = np.einsum("y,yij->ij", priors, (joint - independent)[..., 1, 1])
     spreads = np.sqrt(priors @ (rates * (1 - rates)))
     correlations = covariances / np.outer(spreads, spreads)
+
+    voters = np.arange(votes.shape[1])
+    parents = _strongest_tree(np.einsum("y,yijab->ij", priors, joint * np.log(joint / independent)))
+    echoes = (parents != voters) & (correlations[voters, parents] >= _ECHO_CORRELATION)
+    with_parent = joint[:, voters, parents]
+    fires = np.where(echoes[:, None], with_parent[:, :, 1] / with_parent.sum(axis=2), rates[:, :, None])
     return LabelModel(priors[1], parents, np.clip(fires, 1e-12, 1 - 1e-12), rates, correlations)
 
 

@@ -52,6 +52,15 @@ def test_the_label_model_finds_accuracies_and_an_echo_without_any_label():
     assert model.posterior(np.array([[0, 0, 0, 0, 1, 1, 1]])) < 0.05
 
 
+def test_independent_voters_that_agree_are_not_taken_for_an_echo():
+    voters = Voters(LEXICONS, PATTERNS)
+    texts = pa.array([text for _, text in corpus([*INSULTS, "zorblax"])])
+    ballots, counts = np.unique(voters.ballots(texts), return_counts=True)
+    votes = voters.votes(ballots)
+    model = fit_label_model(votes, counts, np.full(len(counts), np.nan))
+    assert model.posterior(votes[votes.sum(axis=1) > 1]).min() > 0.9
+
+
 def test_without_labels_the_classifier_learns_a_word_that_no_voter_knows(spark):
     model = train_toxicity_model(documents(spark, corpus([*INSULTS, "zorblax"])))
     unknown, clean = model.scores(pa.array(["zorblax", "a calm remark"])).to_pylist()
