@@ -74,7 +74,7 @@ def test_the_three_passes_share_one_shuffle_of_the_texts(spark, sample_dir, caps
     result.collect()
     result.explain()
     final = capsys.readouterr().out.partition("Initial Plan")[0]
-    assert len(re.findall(r"ReusedExchange \[doc_id#\d+L, text", final)) == 2
+    assert len(re.findall(r"ReusedExchange \[block#\d+L, doc_id#\d+L, text", final)) == 2
 
 
 def test_the_query_on_the_sample(spark, sample_dir):
