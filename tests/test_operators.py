@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from blotter.operators import lookup
 from blotter.operators.combine import side_by_side
 from blotter.operators.components import lowest_connected
-from blotter.operators.counting import count_ids
+from blotter.operators.counting import count_ids, totals_before
 from blotter.operators.lookup import Lookup, salted_join
 from blotter.operators.medians import lower_median
 from blotter.operators.sampling import stratified_sample
