@@ -1,29 +1,29 @@
 """Packs tokenised documents into training sequences, in the order of a space-filling curve.
 
 Documents are range-sorted by the Hilbert key of their words, so neighbours in a sequence tend to be alike. Their
-tokens form one stream, which is cut every ``capacity`` tokens: only the very last sequence needs padding.
+tokens form one stream, which is cut every ``capacity`` tokens: only the very last sequence needs padding. The texts
+are read once, and the sort carries only each document's key and number of tokens.
 """
 
 import os
 from collections.abc import Iterator
-from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.numeric import whole_quotient
 from blotter.llm.arrays import from_binary
 from blotter.llm.hilbert import curve_keys
-from blotter.llm.text import per_text
+from blotter.llm.text import slices
 from blotter.llm.tokens import TOKEN, Encoder
+from blotter.operators.counting import totals_before
 from blotter.operators.lookup import Lookup
-from blotter.sources.scratch import spill
+from blotter.sources.scratch import spill_observing
 
-_ENCODED = "stretch int, doc_id long, curve_key long, position long, doc_tokens long, ids binary"
+_ENCODED = "doc_id long, digest long, curve_key long, doc_tokens long, ids binary"
 
 
 def tokenizer_path(name: str) -> str:
@@ -45,18 +45,15 @@ def pack_along_curve(
     partitioning and a large group of copies spreads over many ranges. A null or empty text is just ``end_id``. A long
     one runs through many sequences. Repeated rows are each packed. An empty table gives an empty one.
     """
-    definition = Path(tokenizer).read_text(encoding="utf-8")
-    key = per_text(partial(curve_keys, dimensions=dimensions), "long").alias("curve_key")
-    keyed = docs.select(key, F.col("doc_id").cast("long"), F.xxhash64("text").alias("digest"), "text")
-    order = ["curve_key", "doc_id", "digest"]
-    ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
-    encoded = spill(ordered.mapInArrow(lambda batches: _encode(batches, definition, end_id), _ENCODED))
+    encoder = Encoder(Path(tokenizer).read_text(encoding="utf-8"), end_id)
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("digest"), "text")
+    encoded = texts.mapInArrow(lambda batches: _encode(batches, encoder, dimensions), _ENCODED)
+    # The numbers tell repeated rows apart. Once written, they are the same for every reader.
+    encoded, found = spill_observing(encoded.withColumn("row", F.monotonically_increasing_id()), rows=F.count("*"))
 
-    earlier = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    stretches = encoded.groupBy("stretch").agg(F.sum("doc_tokens").alias("tokens"))
-    offsets = Lookup.write(stretches.select("stretch", F.zeroifnull(F.sum("tokens").over(earlier)).alias("before")))
-    placed = offsets.join(encoded, ["stretch"], "inner", skewed=False)
-    return _cut(placed.withColumn("position", F.col("before") + F.col("position")), capacity)
+    order = ["curve_key", "doc_id", "digest", "row"]
+    positions = totals_before(encoded.drop("ids"), [], order, position=F.col("doc_tokens")).select("row", "position")
+    return _cut(Lookup(positions, found["rows"]).join(encoded, ["row"], "inner", skewed=False), capacity)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
@@ -78,24 +75,21 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) ->
     )
 
 
-def _encode(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    """Tokenise one sorted stretch of the curve, and note each document's position in it."""
-    encoder, position = Encoder(definition, end_id), 0
+def _encode(batches: Iterator[pa.RecordBatch], encoder: Encoder, dimensions: int) -> Iterator[pa.RecordBatch]:
+    """Each document's ids and its place on the curve."""
     for batch in batches:
         for ids in encoder.encode(batch["text"]):
             docs, batch = batch[: len(ids)], batch[len(ids) :]
-            _, bounds = from_binary(ids, TOKEN)
+            keys = [curve_keys(docs["text"][part], dimensions) for part in slices(docs["text"])]
             yield pa.record_batch(
                 {
-                    "stretch": np.full(len(ids), TaskContext.get().partitionId(), np.int32),
                     "doc_id": docs["doc_id"],
-                    "curve_key": docs["curve_key"],
-                    "position": position + bounds[:-1],
-                    "doc_tokens": np.diff(bounds),
+                    "digest": docs["digest"],
+                    "curve_key": pa.concat_arrays(keys),
+                    "doc_tokens": np.diff(from_binary(ids, TOKEN)[1]),
                     "ids": ids,
                 }
             )
-            position += bounds[-1]
 
 
 def _cut(docs: DataFrame, capacity: int) -> DataFrame:

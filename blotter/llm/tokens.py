@@ -3,19 +3,25 @@
 import json
 import os
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from functools import cached_property
+from itertools import chain, pairwise, permutations
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
-from blotter.llm.arrays import bounds_of, from_binary, to_binary
+from blotter.llm.arrays import bounds_of, count_true, from_binary, group_bounds, to_binary
 from blotter.llm.text import is_space, slices
 
 TOKEN = np.dtype("<u4")
-_BATCH_BYTES = 24 << 20
-_WORDS_A_CALL = 256
+_BATCH_BYTES = 32 << 20
+_WORDS_A_CALL = 1024
+_LONG_WORD_BYTES = 256
 
+# How a byte-level tokenizer splits a text, and the bytes that stand for themselves in its vocabulary.
+_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # After an ASCII letter, a byte-level tokenizer starts a new piece at any of these marks.
 _MARKS = b".,;:!?"
 # The last byte but one of every white-space character beyond ASCII.
@@ -26,21 +32,32 @@ class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode`` without special tokens added, and then ``end_id``.
 
     A plain byte-level BPE never merges across certain places, such as where white space begins. There the texts are
-    cut, and only the distinct cuttings go to the tokenizer. Any other kind of tokenizer is given the whole texts.
+    cut, and only the distinct cuttings are encoded, mostly by ``tiktoken``, which applies the same merges faster. Any
+    other kind of tokenizer is given the whole texts. An encoder can be sent to tasks.
     """
 
     def __init__(self, definition: str, end_id: int):
+        self._definition, self._end_id = definition, end_id
+        self._merger = self._token_bytes = None
+        if vocabulary := _ranked_vocabulary(definition):
+            ranks, added = vocabulary
+            self._merger = tiktoken.Encoding("corpus", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens=added)
+            self._token_bytes = np.zeros(self._merger.n_vocab, np.int32)
+            self._token_bytes[[*ranks.values(), *added.values()]] = list(map(len, [*ranks, *map(str.encode, added)]))
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
         # Spark already runs one task for each core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer, self._end_id = Tokenizer.from_str(definition), end_id
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._token_bytes = _token_bytes(json.loads(definition))
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
     def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
         """Each text's ids as little-endian 32-bit integers, a few texts at a time. A null text counts as empty."""
         for batch in slices(texts, _BATCH_BYTES):
-            encode = self._whole_texts if self._token_bytes is None else self._by_word
+            encode = self._whole_texts if self._merger is None else self._by_word
             for ids, bounds in encode(texts[batch]):
                 yield to_binary(np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds)))
 
@@ -69,12 +86,20 @@ class Encoder:
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Words go to the tokenizer strung together wherever that is safe; the tokens' lengths part them again."""
         data, bounds = from_binary(words)
+        # tiktoken is quadratic in a piece's length, and its Unicode tables may be of another age from U+0800 on.
+        is_usual = (np.diff(bounds) <= _LONG_WORD_BYTES) & (count_true(data >= 0xE0, bounds) == 0)
         is_break = ~_safe_cuts(data)[bounds]
-        is_break[::_WORDS_A_CALL] = True
-        strings = (str(data[start:stop], "utf-8") for start, stop in pairwise(bounds[is_break]))
-        ids = np.fromiter(chain.from_iterable(map(self._ids, strings)), TOKEN)
+        is_break[::_WORDS_A_CALL] = is_break[group_bounds(is_usual)] = True
+        parts = [np.empty(0, TOKEN)]
+        for first, stop in pairwise(np.flatnonzero(is_break)):
+            encode = self._merged if is_usual[first] else self._ids
+            parts.append(np.asarray(encode(str(data[bounds[first] : bounds[stop]], "utf-8")), TOKEN))
+        ids = np.concatenate(parts)
         return to_binary(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
 
+    def _merged(self, text: str) -> np.ndarray:
+        return self._merger.encode_to_numpy(text, allowed_special="all")
+
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
@@ -91,8 +116,12 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
     return is_cut
 
 
-def _token_bytes(definition: dict) -> np.ndarray | None:
-    """The bytes of text that each id stands for, if this is a tokenizer for which ``_safe_cuts`` holds."""
+def _ranked_vocabulary(source: str) -> tuple[dict[bytes, int], dict[str, int]] | None:
+    """The ids of the merged and of the added tokens, if ``_safe_cuts`` holds and the ids alone determine the merges.
+
+    They do if they rise from merge to merge and every token's own bytes are encoded as that token.
+    """
+    definition = json.loads(source)
     model, splitter, added = definition["model"], definition["pre_tokenizer"] or {}, definition["added_tokens"]
     is_plain = (
         definition["normalizer"] is None
@@ -103,9 +132,15 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and not any(token[option] for token in added for option in ("lstrip", "rstrip", "single_word"))
         and not any(byte in _MARKS or byte <= 0x20 for token in added for byte in token["content"].encode())
+        and not any(one["content"] in other["content"] for one, other in permutations(added, 2))
     )
     if not is_plain:
         return None
-    lengths = {number: len(token) for token, number in model["vocab"].items()}
-    lengths |= {token["id"]: len(token["content"].encode()) for token in added}
-    return np.array([lengths.get(number, 0) for number in range(max(lengths) + 1)])
+    special = {token["content"]: token["id"] for token in added}
+    merged = {token: number for token, number in model["vocab"].items() if token not in special}
+    made = [merged.get("".join(merge).replace(" ", ""), -1) for merge in model["merges"]]
+    split = Tokenizer.from_str(source).model.tokenize
+    if any(one >= other for one, other in pairwise([-1, *made])) or any(len(split(token)) != 1 for token in merged):
+        return None
+    hidden = dict(enumerate(sorted(set(range(256)).difference(_VISIBLE_BYTES)), 256))
+    return {token.translate(hidden).encode("latin-1"): number for token, number in merged.items()}, special

@@ -1,3 +1,4 @@
+import json
 import random
 import zlib
 from collections import Counter
@@ -39,6 +40,19 @@ def test_encoding_by_word_gives_the_ids_of_the_whole_text(texts):
     assert encoded(ENCODER, texts) == [ids_of(text) for text in texts]
 
 
+def test_every_short_character_and_very_long_pieces():
+    texts = [f"a{char}b 1{char}2 .{char}. {char}{char} x" for char in map(chr, range(0x900))]
+    texts += ["ab" * 100_000, "a" + " " * 200_000 + "b", f"short {'x' * 300} short \u4e2d\u6587 short"]
+    assert encoded(ENCODER, texts) == [ids_of(text) for text in texts]
+
+
+def test_a_tokenizer_whose_ids_do_not_follow_its_merges():
+    definition = json.loads(Path(PATH).read_text(encoding="utf-8"))
+    definition["model"]["merges"].reverse()
+    source, text = json.dumps(definition), "Merges in another order give other tokens."
+    assert encoded(Encoder(source, 1), [text]) == [ids_of(text, Tokenizer.from_str(source))] != [ids_of(text)]
+
+
 def test_a_tokenizer_of_another_kind():
     path = tokenizer_path("word_bpe_49k.json")
     texts, other = ["Hello, World's end", None, "a  b\n"], Tokenizer.from_file(path)
