@@ -98,6 +98,14 @@ def test_sequences_are_full_and_give_back_every_document(spark, configure):
     assert tuples(pack_along_curve(documents(spark, rows[::-1], 1), PATH, 1, capacity=100)) == tuples(pieces)
 
 
+def test_positions_too_many_to_broadcast_give_the_same_pieces(spark, configure, monkeypatch):
+    docs = documents(spark, [(1, "one two three"), (1, "one two three"), (None, None), (2, "four five six seven")])
+    expected = tuples(pack_along_curve(docs, PATH, 1, capacity=3))
+    monkeypatch.setattr("blotter.operators.lookup.MAX_BROADCAST_BYTES", 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert tuples(pack_along_curve(docs, PATH, 1, capacity=3)) == expected
+
+
 def test_a_sequence_is_not_padded_at_a_power_of_two(spark):
     (sequence,) = assemble_sequences(pack_along_curve(documents(spark, [(4, "a b c")]), PATH, 1), 0).collect()
     assert (sequence.length, sequence.doc_ids, len(sequence.ids)) == (4, [4], 16)
