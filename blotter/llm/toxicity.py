@@ -53,12 +53,12 @@ def train_toxicity_model(
     patterns: Mapping[str, str] = PATTERNS,
     induced_voters: int = 8,
     max_examples: int = 20_000,
-    max_terms: int = 2048,
 ) -> ToxicityModel:
     """Learn from the ``text`` of ``docs`` and, if given, from ``labels`` with ``doc_id`` and ``toxic`` (0 or 1).
 
     Votes are counted over all documents. The lexicons and the classifier are each fitted on at most ``max_examples``
-    distinct whole texts, chosen by their hashes, and on the ``max_terms`` terms most associated with toxicity there.
+    distinct whole texts, chosen by their hashes. Every term associated with toxicity there is a candidate and the L1
+    penalty chooses among them, since the words of one much-copied text could fill any list of fixed length.
 
     Labels that are null or name no document are ignored; a document with both labels is toxic. Other columns are
     ignored. With nothing to learn from, every text gets the same score, below 0.5.
@@ -68,7 +68,7 @@ def train_toxicity_model(
     else:
         known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("double").alias("label"))
         docs = Lookup.write(known).join(docs.select("doc_id", "text"), ["doc_id"], skewed=False).drop("doc_id")
-        examples = _Examples.of(_sample(docs.where("label IS NOT NULL"), max_examples), max_terms)
+        examples = _Examples.of(_sample(docs.where("label IS NOT NULL"), max_examples))
         lexicons = {**lexicons, **examples.induced_lexicons(induced_voters)}
     voters = Voters(lexicons, patterns)
 
@@ -81,7 +81,7 @@ def train_toxicity_model(
     posterior = per_text(lambda texts: pa.array(label_model.posterior(voters.votes(voters.ballots(texts)))), "double")
     taught = _sample(docs, max_examples).withColumn("voted", posterior)
     taught = taught.select("digest", "text", F.coalesce("label", "voted").alias("label"))
-    return ToxicityModel(voters, label_model, *_Examples.of(taught, max_terms).regression())
+    return ToxicityModel(voters, label_model, *_Examples.of(taught).regression())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
@@ -118,14 +118,15 @@ class _Examples:
     hits: Hits
 
     @classmethod
-    def of(cls, texts: DataFrame, max_terms: int) -> "_Examples":
+    def of(cls, texts: DataFrame) -> "_Examples":
         texts, found = spill_observing(texts, rate=F.coalesce(F.avg("label"), F.lit(0.0)))
         tallies = texts.mapInArrow(_tally_terms, "term string, texts long, weight double")
         terms = tallies.groupBy("term").agg(F.sum("texts").alias("texts"), F.round(F.sum("weight"), 6).alias("toxic"))
         toxic, clean, rate = F.col("toxic"), F.col("texts") - F.col("toxic"), found["rate"]
         telling = terms.where((toxic > 1.5) & (toxic * (1 - rate) > _MIN_ODDS_RATIO * clean * rate))
-        best = telling.orderBy((toxic * toxic / F.col("texts")).desc(), F.length("term").desc(), "term")
-        vocabulary = [row.term for row in best.take(max_terms)]
+        telling = telling.select("term", (toxic * toxic / F.col("texts")).alias("rank"), F.length("term").alias("size"))
+        best_first = [("rank", "descending"), ("size", "descending"), ("term", "ascending")]
+        vocabulary = telling.toArrow().sort_by(best_first)["term"].to_pylist()
 
         schema = "digest long, label double, length long, terms binary, counts binary"
         rows = texts.mapInArrow(lambda batches: _find_terms(batches, vocabulary), schema).toArrow().sort_by("digest")

@@ -15,6 +15,7 @@ from tests.llm.corpus import (
     assert_clashing_columns_kept,
     data_folder,
     documents,
+    edited,
     prose,
     read_table,
     with_clashing_columns,
@@ -82,6 +83,17 @@ def test_labels_reach_stems_of_another_language_and_odd_rows_are_scored(spark, n
     assert_clashing_columns_kept(scored)
 
 
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_other_abuse(spark):
+    # The abuse and the much-copied rant are made up for the test.
+    rng = random.Random(5)
+    rows = corpus(["zorblax", "quenchy", "wyxfug", "jogvath", "fexwhiz", "gwachy", "vuzhox"], 600)
+    rant = f"{prose(rng, 3000)} {' '.join(INSULTS)}"
+    training, held_out = [*rows[:400], *[(1000 + 5 * n, edited(rng, rant, 5)) for n in range(80)]], rows[400:]
+    labels = spark.createDataFrame([(n, int(n % 5 == 0)) for n, _ in training], "doc_id long, toxic int")
+    scored = score_toxicity(documents(spark, held_out), train_toxicity_model(documents(spark, training), labels))
+    assert tuples(scored.select("doc_id", "predicted")) == [(n, int(n % 5 == 0)) for n, _ in held_out]
+
+
 def test_nothing_to_learn_or_to_score(spark):
     model = train_toxicity_model(documents(spark, []), spark.createDataFrame([], "doc_id long, toxic int"))
     assert 0 < model.scores(pa.array(["idiot"]))[0].as_py() < 0.5
