@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.arrays import from_binary, group_bounds
@@ -42,17 +42,21 @@ class ContextTree:
     escape_bits: np.ndarray
 
     @classmethod
-    def of(cls, nodes: np.ndarray, counts: np.ndarray, order: int) -> "ContextTree":
-        """From sorted nodes and their counts. With every node, the one with the next shorter context must be there."""
+    def of(cls, nodes: np.ndarray, counts: np.ndarray, totals: np.ndarray, order: int) -> "ContextTree":
+        """From sorted nodes, their counts and the totals of their contexts, escapes included.
+
+        With every node, the one with the next shorter context must be there. What a context's nodes leave of its
+        total goes to the escape, so the code is complete even if some followers were pruned.
+        """
         contexts, parent, followers = np.unique(nodes >> 8, return_inverse=True, return_counts=True)
-        totals = np.bincount(parent, counts) + followers
-        shares = counts / totals[parent]
+        shares, totals = counts / totals, totals[group_bounds(parent)[:-1]]
+        escapes = totals - np.bincount(parent, counts)
         shorter_shares = np.full(len(nodes), 1 / 256)
         for length in range(1, order + 1):
             here = nodes >> 8 * (length + 1) == _EMPTY
             shorter_shares[here] = shares[np.searchsorted(nodes, _tail(nodes[here], length))]
         not_excluded = np.where(followers < 256, 1 - np.bincount(parent, shorter_shares), 1)
-        return cls(nodes, -np.log2(shares), contexts, np.log2(not_excluded * totals / followers))
+        return cls(nodes, -np.log2(shares), contexts, np.log2(not_excluded * totals / escapes))
 
     def bits(self, grams: np.ndarray, order: int) -> np.ndarray:
         """The code length of each gram's last byte after its other ``order`` bytes."""
@@ -100,12 +104,13 @@ class LanguageModel:
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "bits"])
 
 
-def train_language_model(docs: DataFrame, order: int = 4, max_nodes: int = 1_000_000) -> LanguageModel:
+def train_language_model(docs: DataFrame, order: int = 4, max_nodes: int | None = None) -> LanguageModel:
     """Count contexts of up to ``order`` bytes in every whole ``text`` with a ``lang``.
 
-    A text is taken to follow spaces. The trees together keep at most ``max_nodes``, those with the largest share of
-    their language, which bounds the model at 32 bytes a node: they are deep only where contexts are common. Rows with
-    a null language or a null or empty text teach nothing, repeated rows count again, and other columns are ignored.
+    A text is taken to follow spaces. The trees keep every node, at up to 32 bytes each, so code lengths are exact.
+    A caller who prefers a smaller, approximate model can ask for the ``max_nodes`` with the largest share of their
+    language; those keep the probabilities that they have in the whole corpus. Rows with a null language or a null or
+    empty text teach nothing, repeated rows count again, and other columns are ignored.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 0 to {MAX_ORDER}")
@@ -115,14 +120,18 @@ def train_language_model(docs: DataFrame, order: int = 4, max_nodes: int = 1_000
     tails = [F.col("gram") % 256**length + _EMPTY * 256**length for length in range(1, order + 2)]
     nodes = grams.withColumn("node", F.explode(F.array(*tails)))
     nodes = nodes.groupBy("lang", "node").agg(F.sum("count").alias("count"))
-    sizes = Lookup.write(grams.groupBy("lang").agg(F.sum("count").alias("bytes")))
-    # A shorter context is never rarer and has the lower number, so it is kept whenever a longer one is.
-    ranked = sizes.join(nodes, ["lang"], "inner").orderBy((F.col("count") / F.col("bytes")).desc(), "node", "lang")
-    kept = spill(ranked.limit(max_nodes)).select("lang", "node", "count").toArrow().sort_by("node")
+    context = Window.partitionBy("lang", F.shiftright("node", 8))
+    nodes = nodes.withColumn("total", F.sum(F.col("count") + 1).over(context))
+    if max_nodes is not None:
+        sizes = Lookup.write(grams.groupBy("lang").agg(F.sum("count").alias("bytes")))
+        # A shorter context is never rarer and has the lower number, so it is kept whenever a longer one is.
+        ranked = sizes.join(nodes, ["lang"], "inner").orderBy((F.col("count") / F.col("bytes")).desc(), "node", "lang")
+        nodes = ranked.limit(max_nodes)
+    kept = spill(nodes).select("lang", "node", "count", "total").toArrow()
     trees = {}
     for language in sorted(kept["lang"].unique().to_pylist()):
-        own = kept.filter(pc.equal(kept["lang"], language))
-        trees[language] = ContextTree.of(own["node"].to_numpy(), own["count"].to_numpy(), order)
+        own = kept.filter(pc.equal(kept["lang"], language)).sort_by("node")
+        trees[language] = ContextTree.of(*(own[name].to_numpy() for name in ("node", "count", "total")), order)
     return LanguageModel(order, trees)
 
 

@@ -1,5 +1,6 @@
 import math
 import random
+import string
 import zlib
 from collections import Counter, defaultdict
 
@@ -68,6 +69,21 @@ def test_a_pruned_tree_is_bounded_and_still_a_complete_code(spark):
             assert np.exp2(-tree.bits(int.from_bytes(context) * 256 + np.arange(256), 3)).sum() == pytest.approx(1)
 
 
+def test_pruning_leaves_the_kept_nodes_their_probabilities(spark, model):
+    for lang, tree in train_language_model(documents(spark, TRAINING), 3, max_nodes=400).trees.items():
+        whole = model.trees[lang]
+        assert tree.node_bits == pytest.approx(whole.node_bits[np.searchsorted(whole.nodes, tree.nodes)])
+
+
+def test_code_lengths_stay_exact_with_over_a_million_nodes(spark):
+    # Random characters, made up for the test, so that nearly every long context is new.
+    noise = "".join(random.Random(1).choices(string.ascii_letters + string.digits, k=480_000))
+    large = train_language_model(documents(spark, [(1, noise, "aa")]))
+    text = f"{noise[:300]} unseen"
+    assert large.code_lengths(pa.array([text]))[0, 0] == pytest.approx(code_length([noise], text, 4))
+    assert len(large.trees["aa"].nodes) > 1_000_000
+
+
 def test_odd_texts(spark, model):
     rows = [(1, "aba cab"), (1, "aba cab"), (None, "где"), (6, "éxß " * 10**6)]
     rows += [(3, "12 + 3 \U0001f600"), (4, None), (5, "")]
