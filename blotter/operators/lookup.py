@@ -2,13 +2,14 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StructType, TimestampNTZType
 
 from blotter.functions.numeric import total
+from blotter.operators.sieve import Sieve
 from blotter.sources.scratch import checkpoint_observing, spill_observing
 from blotter.sources.tables import literal_table
 
@@ -27,6 +28,7 @@ class Lookup:
     table: DataFrame
     rows: int
     text_bytes: int = 0
+    _sieves: dict[tuple[str, ...], Sieve] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def measure(cls, table: DataFrame) -> "Lookup":
@@ -59,8 +61,27 @@ class Lookup:
         return rows.join(self.table, list(on), how)
 
     def narrow(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-        """Drop the rows without a match if that takes no shuffle, and keep all rows otherwise."""
-        return self.join(rows, on, "left_semi") if self.is_small else rows
+        """Drop rows without a match, with no shuffle: all of them if the table is small, and else nearly all."""
+        return self.join(rows, on, "left_semi") if self.is_small else self._sift(rows, on)[0]
+
+    def matched(self, rows: DataFrame, on: Sequence[str], skewed: bool = True) -> DataFrame:
+        """A semi join for a table that concerns few of the rows: hardly any others are shuffled."""
+        return self.join(rows if self.is_small else self.narrow(rows, on), on, "left_semi", skewed)
+
+    def unmatched(self, rows: DataFrame, on: Sequence[str], skewed: bool = True) -> DataFrame:
+        """The anti join of the same kind: rows that surely have no match pass by the shuffle."""
+        if self.is_small:
+            return self.join(rows, on, "left_anti")
+        doubtful, clear = self._sift(rows, on)
+        return self.join(doubtful, on, "left_anti", skewed).unionByName(clear)
+
+    def _sift(self, rows: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        # Equal values of different types hash differently.
+        if rows.select(*on).dtypes != self.table.select(*on).dtypes:
+            return rows, rows.limit(0)
+        if (key := tuple(on)) not in self._sieves:
+            self._sieves[key] = Sieve.of(self.table, on, self.rows)
+        return self._sieves[key].split(rows, on)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

@@ -1,7 +1,8 @@
 """Keeping the newest version of each record."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,25 +39,31 @@ class Changes:
 
     def remove_from(self, table: DataFrame, key: str) -> DataFrame:
         """The table without the rows whose ``key`` belongs to a changed record."""
-        return self._join(table, key, "left_anti")
+        return self._join(table, key, self._keys.unmatched)
 
     def find_in(self, table: DataFrame, key: str) -> DataFrame:
         """Just those rows."""
-        return self._join(table, key, "left_semi")
+        return self._join(table, key, self._keys.matched)
 
     def apply_to(self, stored: DataFrame) -> DataFrame:
         """The stored records with the changes merged in."""
         return self.remove_from(stored, self.key).unionByName(self.rows)
 
-    def _join(self, table: DataFrame, key: str, how: str) -> DataFrame:
-        return Lookup(self.rows.select(F.col(self.key).alias(key)), self.count).join(table, [key], how, skewed=False)
+    @cached_property
+    def _keys(self) -> Lookup:
+        return Lookup(self.rows.select(F.col(self.key).alias("_record")), self.count)
+
+    @staticmethod
+    def _join(table: DataFrame, key: str, join: Callable[..., DataFrame]) -> DataFrame:
+        joined = join(table.withColumnRenamed(key, "_record"), ["_record"], skewed=False)
+        return joined.withColumnRenamed("_record", key)
 
 
 def find_changes(stored: DataFrame, offered: DataFrame, key: str, order: Sequence[str], month: Column) -> Changes:
     """Compare offered versions with stored records, which are unique by the integer ``key``.
 
-    Only the key, the order columns and what ``month`` needs are read from ``stored``, and while the offer
-    is small only the records that it concerns are shuffled. A version that merely ties changes nothing,
+    Only the key, the order columns and what ``month`` needs are read from ``stored``, and hardly any
+    records but those that the offer concerns are shuffled. A version that merely ties changes nothing,
     so offering it again is harmless.
     """
     offered = offered.select(*stored.columns)

@@ -54,7 +54,7 @@ def read_history(store: TableStore) -> DataFrame:
 def snapshot_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The records that differ between two snapshots of the landing table: the new row, or the old one if it is gone.
 
-    The snapshots are first compared by a hash of each row, so while changes are few only they are shuffled whole.
+    Snapshots are first compared by a hash of each row, so hardly any but the changed ones are shuffled whole.
     """
     digest = F.xxhash64(*[part for name in _VALUES for part in (F.isnull(name), F.col(name))])
     hashed = old.select("id", digest.alias("old")).join(new.select("id", digest.alias("new")), "id", "full")
