@@ -1,10 +1,16 @@
 """Repeat and near-repeat offences, counted exactly without ever pairing incidents.
 
-The disc around each spot is covered with square cells. A cell whose occupied part lies wholly inside the disc is
-taken whole, one wholly outside is dropped, and only the others are cut finer. The incidents of a taken cell are then
-counted from its running total in time, so a hot spot costs in proportion to its incidents, not to their pairs.
+Each category's map and calendar are cut into tiles. Inside a tile an incident meets the spots around it, and finds
+its forerunners by bisecting runs of each spot's sorted times. Only the incidents are shuffled, never these meetings.
+
+Around a tile with too many spots or incidents for that, the disc around each spot is covered with square cells. A cell
+whose occupied part lies wholly inside the disc is taken whole, one wholly outside is dropped, and only the others are
+cut finer. The incidents of a taken cell are then counted from its running total in time. So the work per incident
+stays bounded, however many of them a hot spot holds.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,11 +20,21 @@ from blotter.operators.combine import union_all
 from blotter.operators.lookup import Lookup, lookup
 from blotter.sources.scratch import spill
 
+# A tile with more than either of these is crowded.
+MAX_TILE_SPOTS = 1000
+MAX_TILE_INCIDENTS = 100_000
+# Along each axis, a tile is this many times as long as the distance to the farthest forerunner.
+_REACHES_PER_TILE = 4
+# A spot's times are cut into runs that this many steps can bisect. Many more would be too much code to run fast.
+_STEPS = 8
+_RUN = 2**_STEPS - 1
+_TILE = ("primary_type", "tile_x", "tile_y", "tile_time")
 # A cell of each level is two to the power of this many feet wide.
 _LEVELS = (9, 6, 3, 0)
 _SPOT = ("primary_type", "period", "x", "y")
 _CELL = ("primary_type", "period", "level", "cell_x", "cell_y")
 _MICROSECONDS = "timestampdiff(MICROSECOND, timestamp_ntz'1970-01-01 00:00:00', crime_date)"
+_RESULT = ("crime_id", "primary_type", "forerunners", "same_spot", "last_forerunner_at")
 
 
 def near_repeats(staged: DataFrame, feet: int = 660, hours: int = 168) -> DataFrame:
@@ -27,13 +43,96 @@ def near_repeats(staged: DataFrame, feet: int = 660, hours: int = 168) -> DataFr
     It gives their number, how many lie on the very same spot, and the latest one's time. Incidents without a
     category or a position, or at 0, 0, take no part.
     """
-    span, time = hours * 3_600_000_000, F.col("time")
+    span = hours * 3_600_000_000
     categories = dim_crime_type(staged).select("iucr", "primary_type").dropna()
     placed = staged.selectExpr("crime_id", "iucr", "crime_date", "bigint(x_coordinate) x", "bigint(y_coordinate) y")
     incidents = lookup(placed.dropna(subset=["x", "y"]).where("x <> 0 OR y <> 0"), categories, ["iucr"], "inner")
-    incidents = incidents.withColumn("time", F.expr(_MICROSECONDS))
-    incidents = incidents.withColumn("period", whole_quotient(time - F.pmod(time, F.lit(span)), span))
+    incidents = incidents.withColumn("time", F.expr(_MICROSECONDS)).withColumns(
+        {f"tile_{axis}": _tile(F.col(axis), reach) for axis, reach in {"x": feet, "y": feet, "time": span}.items()}
+    )
+
+    crowded = _bordering(_crowded_tiles(incidents), later=[0, 1])
+    if not crowded.rows:
+        return _count_by_spots(incidents, incidents, feet, span)
+    needed = _bordering(crowded.table, later=[-1, 0]).matched(incidents, _TILE)
+    in_crowds = crowded.matched(_count_by_cells(needed, feet, span), _TILE).select(*_RESULT)
+    return _count_by_spots(crowded.unmatched(incidents, _TILE), incidents, feet, span, crowded).unionByName(in_crowds)
+
+
+def _floor_quotient(value: Column, divisor: int) -> Column:
+    return whole_quotient(value - F.pmod(value, F.lit(divisor)), divisor)
+
+
+def _tile(position: Column, reach: int) -> Column:
+    return _floor_quotient(position, max(reach, 1) * _REACHES_PER_TILE)
+
+
+def _crowded_tiles(incidents: DataFrame) -> DataFrame:
+    """Spots are told apart only in the tiles that have enough incidents to pass a limit."""
+    sizes = incidents.groupBy(*_TILE).count()
+    busy = Lookup.write(sizes.where(F.col("count") > min(MAX_TILE_SPOTS, MAX_TILE_INCIDENTS)).select(*_TILE))
+    if not busy.rows:
+        return busy.table
+    is_crowded = (F.count_distinct("x", "y") > MAX_TILE_SPOTS) | (F.count("*") > MAX_TILE_INCIDENTS)
+    return busy.matched(incidents, _TILE).groupBy(*_TILE).agg(is_crowded.alias("is_crowded")).where("is_crowded")
+
+
+def _bordering(tiles: DataFrame, later: Sequence[int]) -> Lookup:
+    """These tiles and the eight around each on the map, so many tiles ``later`` in time."""
+    for name, steps in {"tile_x": [-1, 0, 1], "tile_y": [-1, 0, 1], "tile_time": later}.items():
+        tiles = tiles.withColumn(name, F.explode(F.array(*[F.col(name) + step for step in steps])))
+    return Lookup.write(tiles.select(*_TILE).distinct())
+
+
+def _count_by_spots(
+    asking: DataFrame, offered: DataFrame, feet: int, span: int, crowded: Lookup | None = None
+) -> DataFrame:
+    """The result for the ``asking`` incidents, none of which may lie in a ``crowded`` tile."""
+    for axis, (back, reach) in {"x": (feet, feet), "y": (feet, feet), "time": (0, span)}.items():
+        reached = F.sequence(_tile(F.col(axis) - back, reach), _tile(F.col(axis) + reach, reach))
+        offered = offered.withColumn(f"tile_{axis}", F.explode(reached))
+    offered = offered.select(*_TILE, "x", "y", "crime_date")
+    if crowded:
+        offered = crowded.unmatched(offered, _TILE)
+
+    # Every step below has the tile among its keys, so these two shuffles are the only ones.
+    spots = offered.repartition(*_TILE).groupBy(*_TILE, "x", "y").agg(F.sort_array(F.collect_list("crime_date")))
+    spots = spots.toDF(*[f"spot_{name}" for name in (*_TILE, "x", "y")], "times")
+    runs = f"transform(sequence(1, size(times), {_RUN}), start -> slice(times, start, {_RUN}))"
+    spots = spots.withColumn("times", F.explode(F.expr(runs)))
+    asking = asking.select(*_TILE, "crime_id", "x", "y", "crime_date").repartition(*_TILE)
+    since = F.col("crime_date") - F.expr(f"INTERVAL {span} MICROSECONDS")
+    asking = asking.withColumns({"row": F.monotonically_increasing_id(), "since": since})
+
+    east, north, times = F.col("x") - F.col("spot_x"), F.col("y") - F.col("spot_y"), F.col("times")
+    is_near = [
+        *[F.col(name) == F.col(f"spot_{name}") for name in _TILE],
+        east * east + north * north <= feet**2,
+        F.get(times, 0) < F.col("crime_date"),
+        F.get(times, F.size(times) - 1) >= F.col("since"),
+    ]
+    met = _bisect(asking.join(spots.hint("merge"), is_near, "left"), earlier="crime_date", expired="since")
+    recent = F.col("earlier") - F.col("expired")
+    counted = met.groupBy(*_TILE, "row", "crime_id").agg(
+        total(recent).alias("forerunners"),
+        total(F.when((east == 0) & (north == 0), recent)).alias("same_spot"),
+        F.max(F.when(recent > 0, F.get(times, F.col("earlier") - 1))).alias("last_forerunner_at"),
+    )
+    return counted.select(*_RESULT)
+
+
+def _bisect(rows: DataFrame, **bounds: str) -> DataFrame:
+    """Add how many of a run's sorted ``times`` lie before each bound."""
+    rows = rows.withColumns(dict.fromkeys(bounds, F.lit(0)))
+    for power in reversed(range(_STEPS)):
+        step = f"{{0}} + if(get(times, {{0}} + {2**power - 1}) < {{1}}, {2**power}, 0)"
+        rows = rows.withColumns({name: F.expr(step.format(name, bound)) for name, bound in bounds.items()})
+    return rows
+
 
+def _count_by_cells(incidents: DataFrame, feet: int, span: int) -> DataFrame:
+    """The incidents with their forerunners among themselves, however densely they lie."""
+    incidents = incidents.withColumn("period", _floor_quotient(F.col("time"), span))
     moments = spill(incidents.groupBy(*_SPOT, "time", "crime_date").count())
     # Forerunners lie in an incident's own period or the one before, so every moment is offered to two periods.
     offered = moments.withColumn("period", F.explode(F.array("period", F.col("period") + 1)))
@@ -59,8 +158,7 @@ def near_repeats(staged: DataFrame, feet: int = 660, hours: int = 168) -> DataFr
             F.max("latest").alias("last_forerunner_at"),
         )
     )
-    repeats = Lookup.write(found).join(incidents, [*_SPOT, "time"]).fillna(0, ["forerunners", "same_spot"])
-    return repeats.select("crime_id", "primary_type", "forerunners", "same_spot", "last_forerunner_at")
+    return Lookup.write(found).join(incidents, [*_SPOT, "time"]).fillna(0, ["forerunners", "same_spot"])
 
 
 def _covering_cells(moments: DataFrame, offered: DataFrame, feet: int) -> DataFrame:
