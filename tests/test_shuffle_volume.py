@@ -40,3 +40,7 @@ def test_comparing_a_snapshot_with_its_merged_successor(spark, wide_dir, no_broa
         changes = tuples(snapshot_changes(old, merged(old, updates)).select("id", "change_kind"))
     assert changes == [(7, "updated"), (8, "updated"), (RECORDS, "inserted")]
     assert 0 < shuffled.bytes < A_TENTH_OF_THE_TABLE
+
+
+def test_streaming_into_the_fact(bytes_shuffled_by):
+    assert 0 < bytes_shuffled_by("stream_fct_crimes") < A_TENTH_OF_THE_TABLE
