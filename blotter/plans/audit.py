@@ -1,6 +1,6 @@
 """Auditing corrections: every version that a record has had, and what a full reload changes."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.models.graph import LANDING_TABLE
@@ -13,9 +13,12 @@ from blotter.sources.store import TableStore
 
 RECORD_HISTORY = "record_history"
 RELOAD_CHANGES = "reload_changes"
+# A record with more versions than this is numbered by several tasks instead of in one window.
+MAX_WINDOW_VERSIONS = 10_000
 
 _VERSION = with_message_column(LANDING)
 _VALUES = [name for name in LANDING.names if name != "id"]
+_CONTENT = [name for name in _VALUES if name != "updated_on"]
 
 
 def fold_into_history(store: TableStore, feed: DataFrame) -> None:
@@ -29,18 +32,18 @@ def fold_into_history(store: TableStore, feed: DataFrame) -> None:
             first = {"version_no": F.lit(1), "valid_to": F.lit(None).cast("timestamp_ntz"), "is_current": F.lit(True)}
             store.overwrite(RECORD_HISTORY, store.read(LANDING_TABLE).to(_VERSION).withColumns(first), landing_month())
         history = store.read(RECORD_HISTORY)
-        messages = feed.to(_VERSION).distinct()
-        added = spill(messages.join(history.select("update_id").dropna(), "update_id", "left_anti"))
+        known = Lookup.write(history.select("update_id").dropna())
+        added = spill(known.unmatched(feed.to(_VERSION), ["update_id"]).distinct())
         touched = Lookup.write(added.select("id").distinct())
         if not touched.rows:
             return
 
-        def with_touched(rows: DataFrame, how: str = "left_semi") -> DataFrame:
-            return touched.join(rows, ["id"], how)
+        def with_touched(rows: DataFrame) -> DataFrame:
+            return touched.matched(rows, ["id"])
 
         def edit(rows: DataFrame) -> DataFrame:
             versions = with_touched(history).select(*_VERSION.names).unionByName(added)
-            return with_touched(rows, "left_anti").unionByName(_numbered(versions))
+            return touched.unmatched(rows, ["id"]).unionByName(_numbered(spill(versions)))
 
         stale = store.files_with(store.version(RECORD_HISTORY), with_touched)
         store.commit({RECORD_HISTORY: store.revise(RECORD_HISTORY, stale, edit, landing_month())})
@@ -81,6 +84,28 @@ def store_snapshot_changes(store: TableStore, old: DataFrame, new: DataFrame) ->
 
 
 def _numbered(versions: DataFrame) -> DataFrame:
+    """All versions of some records, with a number and a period for those that change something."""
+    busy = Lookup.write(versions.groupBy("id").count().where(F.col("count") > MAX_WINDOW_VERSIONS).select("id"))
+    ordinary = _numbered_in_windows(busy.unmatched(versions.dropna(subset=["id"]), ["id"]))
+    return ordinary.unionByName(_numbered_in_ranges(busy.matched(versions, ["id"]))) if busy.rows else ordinary
+
+
+def _numbered_in_windows(versions: DataFrame) -> DataFrame:
+    """One shuffle and one sort serve every step."""
+    in_order = Window.partitionBy("id").orderBy(*VERSION_ORDER)
+    content, changes = F.struct(*_CONTENT), F.col("changes")
+    compared = versions.withColumn("changes", ~content.eqNullSafe(F.lag(content).over(in_order)))
+    number = F.count_if(changes).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    following = F.expr("lead(if(changes, struct(updated_on), NULL)) IGNORE NULLS").over(in_order)
+    return compared.withColumns({"number": number, "following": following}).select(
+        *_VERSION.names,
+        F.when(changes, F.col("number").cast("int")).alias("version_no"),
+        F.when(changes, F.col("following.updated_on")).alias("valid_to"),
+        (changes & F.isnull("following")).alias("is_current"),
+    )
+
+
+def _numbered_in_ranges(versions: DataFrame) -> DataFrame:
     """Neighbours meet in joins on their places instead of in a window, so a record may have any number of versions."""
 
     def placed(rows: DataFrame) -> DataFrame:
@@ -90,8 +115,8 @@ def _numbered(versions: DataFrame) -> DataFrame:
         moved = rows.select("id", (F.col("place") - step).alias("place"), value.alias("neighbour"))
         return rows.join(moved, ["id", "place"], "left")
 
-    content = F.struct(*[name for name in _VALUES if name != "updated_on"])
-    compared = neighbour(placed(spill(versions)), -1, content)
+    content = F.struct(*_CONTENT)
+    compared = neighbour(placed(versions), -1, content)
     compared = spill(compared.select(*_VERSION.names, content.eqNullSafe(F.col("neighbour")).alias("is_repeat")))
     changing = neighbour(placed(compared.where("NOT is_repeat")), 1, F.struct("updated_on")).select(
         *_VERSION.names,

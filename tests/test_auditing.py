@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from blotter.plans import audit
 from blotter.plans.audit import RECORD_HISTORY, fold_into_history, read_history, snapshot_changes
 from blotter.sources.tables import read_source
 from tests.support.compare import assert_as_defined, tuples
@@ -30,6 +31,14 @@ def test_batches_and_reruns_give_the_same_history(spark, warehouse, odd_dir, no_
     assert_as_defined(read_history(warehouse.reopened()), odd_dir, "record_history")
 
 
+def test_records_with_too_many_versions_for_a_window_get_the_same_history(spark, warehouse, odd_dir, monkeypatch):
+    monkeypatch.setattr(audit, "MAX_WINDOW_VERSIONS", 2)
+    warehouse.adopt_landing(f"{odd_dir}/crimes.parquet")
+    fold_into_history(warehouse, read_source(spark, odd_dir, "crime_updates"))
+    assert not read_history(warehouse).where("version_no > 2").isEmpty()
+    assert_as_defined(read_history(warehouse), odd_dir, "record_history")
+
+
 def test_a_reload_inserts_updates_and_deletes(spark):
     old = landing(spark, record(1), record(2, beat=None, district="x"), record(3, block=None), record(4))
     new = landing(spark, record(1), record(2, beat="x", district=None), record(3, block=""), record(5))

@@ -44,3 +44,7 @@ def test_comparing_a_snapshot_with_its_merged_successor(spark, wide_dir, no_broa
 
 def test_streaming_into_the_fact(bytes_shuffled_by):
     assert 0 < bytes_shuffled_by("stream_fct_crimes") < A_TENTH_OF_THE_TABLE
+
+
+def test_folding_into_the_history(bytes_shuffled_by):
+    assert 0 < bytes_shuffled_by("record_history") < A_TENTH_OF_THE_TABLE
