@@ -48,3 +48,7 @@ def test_streaming_into_the_fact(bytes_shuffled_by):
 
 def test_folding_into_the_history(bytes_shuffled_by):
     assert 0 < bytes_shuffled_by("record_history") < A_TENTH_OF_THE_TABLE
+
+
+def test_refreshing_at_month_end(bytes_shuffled_by):
+    assert 0 < bytes_shuffled_by("month_end_refresh") < A_TENTH_OF_THE_TABLE
