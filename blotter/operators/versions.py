@@ -16,9 +16,10 @@ def newest(versions: DataFrame, key: Sequence[str], order: Sequence[str]) -> Dat
     """The row of each key that is greatest by ``order``, with null lowest.
 
     It is an aggregate and not a window, so every task keeps one row of a hot key before the shuffle.
+    A join on the key that follows needs no second shuffle of these rows.
     """
     winners = versions.groupBy(*key).agg(_greatest(versions.columns, order).alias("winner"))
-    return winners.select("winner.*")
+    return winners.select(*[name if name in key else F.col("winner")[name].alias(name) for name in versions.columns])
 
 
 @dataclass(frozen=True)

@@ -56,10 +56,11 @@ def midnight_excess(star: Star) -> DataFrame:
 def corrected_columns(landing: DataFrame, feed: DataFrame) -> DataFrame:
     """For each column, how many stored values merging the feed would fill in, clear or change."""
     columns = [name for name in LANDING.names if name not in ("id", *VERSION_ORDER)]
-    offered = Lookup.measure(newest(feed, ["id"], VERSION_ORDER).select("id", F.struct(*LANDING.names).alias("new")))
+    offered = newest(feed, ["id"], VERSION_ORDER).select("id", F.struct(*LANDING.names).alias("new"))
+    concerned = Lookup(feed.select("id"), feed.count()).narrow(landing, ["id"])
     # Compared as structs, a null is the oldest time of all.
     replaces = F.struct("new.updated_on") >= F.struct("updated_on")
-    replaced = offered.join(landing, ["id"], "inner", skewed=False).where(replaces)
+    replaced = concerned.join(offered.hint("merge"), "id").where(replaces)
 
     def correction(column: str) -> Column:
         old, new = F.col(column), F.col("new")[column]

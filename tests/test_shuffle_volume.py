@@ -56,3 +56,7 @@ def test_refreshing_at_month_end(bytes_shuffled_by):
 
 def test_rebuilding_some_models_after_a_merge(bytes_shuffled_by):
     assert 0 < bytes_shuffled_by("build_selected_models") < A_TENTH_OF_THE_TABLE
+
+
+def test_profiling_corrections(bytes_shuffled_by):
+    assert 0 < bytes_shuffled_by("correction_profile") < A_TENTH_OF_THE_TABLE
