@@ -79,7 +79,8 @@ def assemble_records(lines: DataFrame, fields: int | None = None) -> DataFrame:
     records = records.select("export", "is_header", "text", is_whole.alias("is_whole"), _is_utf8())
     if crossed := unclosed.union(*({key, own.inherited} for key, own in splits.items() if own.inherited is not None)):
         crossed = Lookup(literal_table(lines.sparkSession, zip(crossed), "split bigint"), len(crossed))
-        fragments = joined(crossed.narrow(lines, ["split"])).where("begun_in IS NOT NULL")
+        concerned = crossed.matched(lines, ["split"]) if crossed.is_small else lines
+        fragments = joined(concerned).where("begun_in IS NOT NULL")
         records = records.union(_gather(fragments, unclosed, fields))
     return records.withColumn("text", F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text))
 
