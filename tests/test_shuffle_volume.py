@@ -60,3 +60,7 @@ def test_rebuilding_some_models_after_a_merge(bytes_shuffled_by):
 
 def test_profiling_corrections(bytes_shuffled_by):
     assert 0 < bytes_shuffled_by("correction_profile") < A_TENTH_OF_THE_TABLE
+
+
+def test_merging_into_the_landing_table(bytes_shuffled_by):
+    assert 0 < bytes_shuffled_by("landing_upsert") < A_TENTH_OF_THE_TABLE
