@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from blotter.session import with_defaults
 from blotter.sources.files import Files
 
 # Whether dated tables get a folder per "year" or per "month". Years are written without a shuffle. Months
@@ -30,6 +31,9 @@ from blotter.sources.files import Files
 PERIOD_SETTING = "spark.blotter.folderPeriod"
 # A correction rewrites the file that holds the old row, so this bounds what it costs.
 MAX_FILE_ROWS = 500_000
+# A task keeps a file open for each period that it meets. Otherwise Spark would first sort the task's rows by period,
+# and on a large table spill more than twice what it writes. Past this many periods it does sort the rows that are left.
+MAX_OPEN_FILES = 40
 # Once a period has this many folders of about the same size, they are gathered into one. So the number of
 # folders, and how often a row is rewritten for it, grow only with the logarithm of the table's size.
 MAX_LIKE_FOLDERS = 16
@@ -163,7 +167,8 @@ class TableStore:
             rows = rows.withColumn("period", month).hint("rebalance", "period")
         else:
             raise ValueError(f"{PERIOD_SETTING} must be year or month, not {unit}")
-        in_bounded_files(rows).partitionBy("period").parquet(folder)
+        with with_defaults(rows, {"spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_FILES)}) as unsorted:
+            in_bounded_files(unsorted).partitionBy("period").parquet(folder)
 
         def period(path: str) -> Period:
             key = int(path.rpartition("=")[2])

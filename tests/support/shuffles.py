@@ -11,10 +11,11 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Shuffled:
-    """What all tasks together wrote to shuffles."""
+    """What all tasks together wrote to shuffles, and the bytes that they spilled to disk."""
 
     rows: int = 0
     bytes: int = 0
+    spilled: int = 0
 
 
 @contextmanager
@@ -38,3 +39,4 @@ def measured_shuffles(spark: SparkSession, folder: Path) -> Iterator[Shuffled]:
         if metrics := json.loads(line).get("Task Metrics"):
             shuffled.rows += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             shuffled.bytes += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+            shuffled.spilled += metrics["Disk Bytes Spilled"]

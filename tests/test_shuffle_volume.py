@@ -34,6 +34,21 @@ def bytes_shuffled_by(spark, wide_dir, no_broadcasts, tmp_path):
     return run
 
 
+@pytest.fixture
+def bytes_spilled_by(spark, wide_dir, tmp_path):
+    """Runs a query in tasks that can sort only a hundred rows in memory, as if the table were large."""
+
+    def run(name: str) -> int:
+        with measured_shuffles(spark, tmp_path) as shuffled:
+            assert_as_defined(all_queries()[name](spark, wide_dir), wide_dir, name)
+        return shuffled.spilled
+
+    settings, limit = spark._jsc.sc().conf(), "spark.shuffle.spill.numElementsForceSpillThreshold"
+    settings.set(limit, "100")
+    yield run
+    settings.remove(limit)
+
+
 def test_comparing_a_snapshot_with_its_merged_successor(spark, wide_dir, no_broadcasts, tmp_path):
     old, updates = (read_source(spark, wide_dir, name) for name in ("crimes", "crime_updates"))
     with measured_shuffles(spark, tmp_path) as shuffled:
@@ -64,3 +79,7 @@ def test_profiling_corrections(bytes_shuffled_by):
 
 def test_merging_into_the_landing_table(bytes_shuffled_by):
     assert 0 < bytes_shuffled_by("landing_upsert") < A_TENTH_OF_THE_TABLE
+
+
+def test_streaming_into_the_fact_spills_no_table(bytes_spilled_by):
+    assert bytes_spilled_by("stream_fct_crimes") < A_TENTH_OF_THE_TABLE

@@ -69,6 +69,26 @@ def test_a_revision_rewrites_only_the_periods_concerned(spark, warehouse, config
     assert warehouse.unused_folders() == list(old.during([202012]).folders)
 
 
+@pytest.mark.parametrize("years", [3, store.MAX_OPEN_FILES + 5])
+def test_rows_of_interleaved_years_land_in_bounded_files_of_their_year(spark, warehouse, monkeypatch, years):
+    monkeypatch.setattr(store, "MAX_FILE_ROWS", 2)
+    year = 1980 + F.col("id") % years
+    warehouse.overwrite("t", spark.range(0, 3 * years, numPartitions=1), year * 100 + 1)
+    stored = warehouse.read("t").withColumn("file", F.col("_metadata.file_path"))
+    assert values(stored, "id") == list(range(3 * years))
+    assert stored.where(~F.contains("file", F.format_string("/period=%d/", year))).isEmpty()
+    assert max(values(stored.groupBy("file").count(), "count")) == 2
+
+
+def test_filing_by_period_follows_the_settings_of_the_session_and_changes_none(spark, warehouse, configure):
+    configure("spark.sql.parquet.compression.codec", "gzip")
+    before = spark.conf.getAll
+    warehouse.overwrite("t", months(spark, 201912, 202001), F.col("month"))
+    assert {file.split(".")[-2] for file in warehouse.read("t").inputFiles()} == {"gz"}
+    assert spark.conf.getAll == before
+    assert spark.sql("SHOW VIEWS IN global_temp").where("namespace = 'global_temp'").isEmpty()
+
+
 def test_many_additions_to_a_period_are_gathered_again(spark, warehouse, monkeypatch):
     monkeypatch.setattr(store, "MAX_LIKE_FOLDERS", 2)
     warehouse.create("t", months(spark).schema)
