@@ -89,5 +89,9 @@ def test_refreshing_at_month_end_spills_no_table(bytes_spilled_by):
     assert bytes_spilled_by("month_end_refresh") < A_TENTH_OF_THE_TABLE
 
 
+def test_rebuilding_some_models_spills_no_table(bytes_spilled_by):
+    assert bytes_spilled_by("build_selected_models") < A_TENTH_OF_THE_TABLE
+
+
 def test_merging_into_the_landing_table_spills_no_table(bytes_spilled_by):
     assert bytes_spilled_by("landing_upsert") < A_TENTH_OF_THE_TABLE
