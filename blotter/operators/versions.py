@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +31,8 @@ class Changes:
     # The months that lose a row, and those that gain one.
     vacated: frozenset[int]
     entered: frozenset[int]
+    # The keys, as ``_record``, of the stored records that give way. New records have no row to look for.
+    replaced: Lookup
 
     @property
     def touched(self) -> frozenset[int]:
@@ -39,21 +40,17 @@ class Changes:
         return self.vacated | self.entered
 
     def remove_from(self, table: DataFrame, key: str) -> DataFrame:
-        """The table without the rows whose ``key`` belongs to a changed record."""
-        return self._join(table, key, self._keys.unmatched)
+        """The table without the rows whose ``key`` belongs to a replaced record."""
+        return self._join(table, key, self.replaced.unmatched)
 
     def find_in(self, table: DataFrame, key: str) -> DataFrame:
         """Just those rows."""
-        return self._join(table, key, self._keys.matched)
+        return self._join(table, key, self.replaced.matched)
 
     def apply_to(self, stored: DataFrame) -> DataFrame:
         """The stored records with the changes merged in."""
         return self.remove_from(stored, self.key).unionByName(self.rows)
 
-    @cached_property
-    def _keys(self) -> Lookup:
-        return Lookup(self.rows.select(F.col(self.key).alias("_record")), self.count)
-
     @staticmethod
     def _join(table: DataFrame, key: str, join: Callable[..., DataFrame]) -> DataFrame:
         joined = join(table.withColumnRenamed(key, "_record"), ["_record"], skewed=False)
@@ -77,11 +74,13 @@ def find_changes(stored: DataFrame, offered: DataFrame, key: str, order: Sequenc
     newer, found = checkpoint_observing(
         winners.select("winner.*", "_vacated").where(F.isnull("_stored_in")),
         rows=F.count("*"),
+        replaced=F.count("_vacated"),
         vacated=F.collect_set("_vacated"),
         entered=F.collect_set(month),
     )
     vacated, entered = frozenset(found["vacated"]), frozenset(found["entered"])
-    return Changes(newer.select(*stored.columns), found["rows"], key, vacated, entered)
+    replaced = Lookup(newer.where(F.isnotnull("_vacated")).select(F.col(key).alias("_record")), found["replaced"])
+    return Changes(newer.select(*stored.columns), found["rows"], key, vacated, entered, replaced)
 
 
 def _greatest(columns: Sequence[str], order: Sequence[str]) -> Column:

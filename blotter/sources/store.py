@@ -31,6 +31,8 @@ from blotter.sources.files import Files
 PERIOD_SETTING = "spark.blotter.folderPeriod"
 # A correction rewrites the file that holds the old row, so this bounds what it costs.
 MAX_FILE_ROWS = 500_000
+# Unless the session names a codec. Snappy, Spark's own choice, can hardly shrink hexadecimal keys or timestamps.
+COMPRESSION = "zstd"
 # A task keeps a file open for each period that it meets. Otherwise Spark would first sort the task's rows by period,
 # and on a large table spill more than twice what it writes. Past this many periods it does sort the rows that are left.
 MAX_OPEN_FILES = 40
@@ -53,7 +55,8 @@ def _new_id() -> str:
 
 def in_bounded_files(rows: DataFrame) -> DataFrameWriter:
     """A writer for the folders of a table."""
-    return rows.write.option("maxRecordsPerFile", MAX_FILE_ROWS)
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", COMPRESSION)
+    return rows.write.options(maxRecordsPerFile=MAX_FILE_ROWS, compression=codec)
 
 
 @dataclass(frozen=True)

@@ -4,11 +4,12 @@ import random
 
 import pytest
 
+from blotter.operators import lookup
 from blotter.plans.audit import snapshot_changes
-from blotter.plans.merge import merged
+from blotter.plans.merge import merge_feed, merged
 from blotter.sources.tables import read_source
 from tests.support.compare import all_queries, assert_as_defined, tuples
-from tests.support.rows import message, record, write_data_folder
+from tests.support.rows import feed, message, record, write_data_folder
 from tests.support.shuffles import measured_shuffles
 
 RECORDS, RECORD_BYTES = 2000, 2000
@@ -95,3 +96,23 @@ def test_rebuilding_some_models_spills_no_table(bytes_spilled_by):
 
 def test_merging_into_the_landing_table_spills_no_table(bytes_spilled_by):
     assert bytes_spilled_by("landing_upsert") < A_TENTH_OF_THE_TABLE
+
+
+def test_new_records_do_not_push_the_replaced_ones_into_a_shuffle(
+    spark, warehouse, wide_dir, no_broadcasts, monkeypatch, tmp_path
+):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 1000 * (lookup.ROW_BYTES + lookup.FIELD_BYTES))
+    warehouse.adopt_landing(f"{wide_dir}/crimes.parquet")
+    offered = range(RECORDS - 500, RECORDS + 1000)
+    with measured_shuffles(spark, tmp_path) as shuffled:
+        merge_feed(warehouse, feed(spark, *[message(n, n) for n in offered]))
+    stored = tuples(warehouse.read("crimes").select("id", "update_id"))
+    assert sorted(stored) == [(n, n if n in offered else None) for n in range(offered.stop)]
+    assert 0 < shuffled.bytes < A_TENTH_OF_THE_TABLE
+
+
+def test_a_merge_stores_hexadecimal_text_in_little_over_half_its_length(spark, warehouse, wide_dir):
+    warehouse.adopt_landing(f"{wide_dir}/crimes.parquet")
+    merge_feed(warehouse, read_source(spark, wide_dir, "crime_updates"))
+    assert_as_defined(warehouse.read("crimes"), wide_dir, "landing_upsert")
+    assert sum(map(warehouse.files.size, warehouse.version("crimes").folders)) < 0.7 * RECORDS * RECORD_BYTES
