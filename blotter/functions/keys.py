@@ -20,11 +20,18 @@ UNASSIGNED_AREA = 0
 HASH_KEY_COLUMNS = ("crime_type_key", "crime_category_key", "location_key", "location_type_key", "block_key")
 
 
+def _unchanged(key: Column) -> Column:
+    return key
+
+
 @dataclass(frozen=True)
 class KeyScheme:
     """How the text that identifies a member becomes its key."""
 
     digest: Callable[[Column], Column]
+    # To the shortest exact form of a key, in which rollups group and shuffle it, and back again.
+    pack: Callable[[Column], Column] = _unchanged
+    unpack: Callable[[Column], Column] = _unchanged
 
     def natural(self, column: str) -> Column:
         """The key of one value; null stays null."""
@@ -40,10 +47,10 @@ class KeyScheme:
         return self.digest(F.concat_ws(PART_SEPARATOR, *parts))
 
 
-HEX_KEYS = KeyScheme(F.md5)
+HEX_KEYS = KeyScheme(F.md5, F.unhex, lambda key: F.lower(F.hex(key)))
 COMPACT_KEYS = KeyScheme(lambda text: F.unhex(F.md5(text)))
 # Groups and joins exactly like the other two, so hashing can wait until the rows have been aggregated.
-PLAIN_KEYS = KeyScheme(lambda text: text)
+PLAIN_KEYS = KeyScheme(_unchanged)
 
 
 def rekey(table: DataFrame, convert: Callable[[Column], Column]) -> DataFrame:

@@ -1,7 +1,8 @@
 """The atomic fact and the five rollups that are derived from it.
 
 Every rollup aggregates before it shuffles and uses windows only on the aggregated rows, so a hot block
-or code costs one row per task.
+or code costs one row per task. Grouping by block leaves nearly a row per incident, so the rollups that do
+so shuffle their keys packed if they are told the fact's ``keys``.
 """
 
 from collections.abc import Collection
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import calendar
-from blotter.functions.keys import HEX_KEYS, KeyScheme, area_key
+from blotter.functions.keys import HEX_KEYS, PLAIN_KEYS, KeyScheme, area_key, rekey
 from blotter.functions.numeric import exact_share
 from blotter.models.dimensions import ZONES
 from blotter.operators.lookup import lookup
@@ -19,6 +20,7 @@ from blotter.operators.series import densify, running_total
 
 # The measures that may be summed along any dimension.
 COUNTS = ("crime_count", "arrest_count", "domestic_count")
+_BLOCK_CELL = ("block_key", "location_type_key")
 
 
 def incident_counts() -> list[Column]:
@@ -71,11 +73,10 @@ def _atomic_columns(keys: KeyScheme) -> tuple[Column | str, ...]:
     )
 
 
-def fct_monthly_crime_types(fact: DataFrame) -> DataFrame:
+def fct_monthly_crime_types(fact: DataFrame, keys: KeyScheme = PLAIN_KEYS) -> DataFrame:
     """One row per month and code with incidents, with the three counts. ``distinct_blocks`` must never be summed."""
-    return fact.groupBy(fact_month().alias("month_key"), "crime_type_key").agg(
-        *incident_counts(), F.count_distinct("block_key").alias("distinct_blocks")
-    )
+    cells = rekey(fact, keys.pack).groupBy(fact_month().alias("month_key"), "crime_type_key")
+    return rekey(cells.agg(*incident_counts(), F.count_distinct("block_key").alias("distinct_blocks")), keys.unpack)
 
 
 def fct_crime_types_cumulative(monthly: DataFrame, months: DataFrame, crime_types: DataFrame) -> DataFrame:
@@ -132,13 +133,14 @@ def fct_hourly_crime_profile(fact: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
-def fct_block_location_profile(fact: DataFrame) -> DataFrame:
+def fct_block_location_profile(fact: DataFrame, keys: KeyScheme = PLAIN_KEYS) -> DataFrame:
     """One row per block and place type, with its incidents. ``block_crime_count`` repeats on each row of a block and
     must not be summed; ``share_of_block`` must not be summed across blocks.
     """
-    return (
-        fact.groupBy("block_key", "location_type_key")
-        .agg(F.count("*").alias("crime_count"))
-        .withColumn("block_crime_count", F.sum("crime_count").over(Window.partitionBy("block_key")))
-        .withColumn("share_of_block", exact_share(F.col("crime_count"), F.col("block_crime_count")))
-    )
+    cells = rekey(fact, keys.pack).groupBy(*_BLOCK_CELL).agg(F.count("*").alias("crime_count"))
+    return rekey(_with_block_shares(cells), keys.unpack)
+
+
+def _with_block_shares(cells: DataFrame) -> DataFrame:
+    totalled = cells.withColumn("block_crime_count", F.sum("crime_count").over(Window.partitionBy("block_key")))
+    return totalled.withColumn("share_of_block", exact_share(F.col("crime_count"), F.col("block_crime_count")))

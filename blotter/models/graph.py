@@ -63,9 +63,9 @@ _LAYERS = (
     ),
     (
         Model(facts.fct_monthly_area_crimes, (ATOMIC, "dim_location", "dim_crime_type"), makes_keys=True),
-        Model(facts.fct_monthly_crime_types, (ATOMIC,)),
+        Model(facts.fct_monthly_crime_types, (ATOMIC,), makes_keys=True),
         Model(facts.fct_hourly_crime_profile, (ATOMIC, "dim_date")),
-        Model(facts.fct_block_location_profile, (ATOMIC,)),
+        Model(facts.fct_block_location_profile, (ATOMIC,), makes_keys=True),
         Model(dimensions.dim_month, ("dim_date",)),
         Model(dimensions.dim_crime_category, ("dim_crime_type",), makes_keys=True),
     ),

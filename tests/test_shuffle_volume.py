@@ -4,8 +4,10 @@ import random
 
 import pytest
 
+from blotter.models.graph import ATOMIC, BLOCK_PROFILE, MONTHLY
 from blotter.operators import lookup
 from blotter.plans.audit import snapshot_changes
+from blotter.plans.build import scratch_build, write_models
 from blotter.plans.merge import merge_feed, merged
 from blotter.sources.tables import read_source
 from tests.support.compare import all_queries, assert_as_defined, tuples
@@ -116,3 +118,13 @@ def test_a_merge_stores_hexadecimal_text_in_little_over_half_its_length(spark, w
     merge_feed(warehouse, read_source(spark, wide_dir, "crime_updates"))
     assert_as_defined(warehouse.read("crimes"), wide_dir, "landing_upsert")
     assert sum(map(warehouse.files.size, warehouse.version("crimes").folders)) < 0.7 * RECORDS * RECORD_BYTES
+
+
+@pytest.mark.parametrize("rollup", [MONTHLY, BLOCK_PROFILE])
+def test_a_rollup_by_block_shuffles_less_than_the_text_of_its_block_keys(spark, tmp_path, rollup):
+    data_dir = write_data_folder(tmp_path / "data", crimes=[record(n, block=f"BLOCK {n}") for n in range(RECORDS)])
+    warehouse = scratch_build(spark, data_dir, ATOMIC)
+    with measured_shuffles(spark, tmp_path) as shuffled:
+        write_models(warehouse, [rollup])
+    assert_as_defined(warehouse.read(rollup), data_dir, rollup)
+    assert 0 < shuffled.bytes < 32 * shuffled.rows
