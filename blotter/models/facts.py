@@ -15,6 +15,7 @@ from blotter.functions import calendar
 from blotter.functions.keys import HEX_KEYS, PLAIN_KEYS, KeyScheme, area_key, rekey
 from blotter.functions.numeric import exact_share
 from blotter.models.dimensions import ZONES
+from blotter.operators.combine import union_all
 from blotter.operators.lookup import lookup
 from blotter.operators.series import densify, running_total
 
@@ -141,6 +142,20 @@ def fct_block_location_profile(fact: DataFrame, keys: KeyScheme = PLAIN_KEYS) ->
     return rekey(_with_block_shares(cells), keys.unpack)
 
 
+def adjust_block_profile(profile: DataFrame, gone: DataFrame, added: DataFrame, keys: KeyScheme) -> DataFrame:
+    """``fct_block_location_profile`` once its fact has lost some rows and gained others.
+
+    Their balance is taken first. A block then has at most two rows per place type, so one shuffle by block is safe,
+    and serves both the counts and the shares.
+    """
+    count = F.sum("crime_count").alias("crime_count")
+    signed = [rows.select(*_BLOCK_CELL, F.lit(sign).alias("crime_count")) for rows, sign in ((gone, -1), (added, 1))]
+    balance = rekey(union_all(signed), keys.pack).groupBy(*_BLOCK_CELL).agg(count)
+    both = union_all([rekey(profile, keys.pack).select(*balance.columns), balance]).repartition("block_key")
+    cells = both.groupBy(*_BLOCK_CELL).agg(count).where(F.col("crime_count") != 0)
+    return rekey(_with_block_shares(cells), keys.unpack)
+
+
 def _with_block_shares(cells: DataFrame) -> DataFrame:
     totalled = cells.withColumn("block_crime_count", F.sum("crime_count").over(Window.partitionBy("block_key")))
     return totalled.withColumn("share_of_block", exact_share(F.col("crime_count"), F.col("block_crime_count")))

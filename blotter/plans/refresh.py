@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.models.facts import fact_month, fct_crimes, in_months
-from blotter.models.graph import AREA, ATOMIC, MODELS, MONTHLY, ROLLUPS
+from blotter.models.facts import adjust_block_profile, fact_month, fct_crimes, in_months
+from blotter.models.graph import AREA, ATOMIC, BLOCK_PROFILE, MODELS, MONTHLY, ROLLUPS
 from blotter.models.staging import stg_crimes
 from blotter.operators.versions import Changes
 from blotter.plans.build import write_models
@@ -34,11 +34,12 @@ def refresh(warehouse: Warehouse, feed: DataFrame) -> RefreshReport:
     """Merge the feed and bring every mart up to date with it, all in one commit.
 
     The landing table and the atomic fact are rewritten only in the files that lose a row, and the two
-    monthly snapshots are recomputed only for touched months. Dimensions and all-time rollups are rebuilt
-    from narrow scans, because a correction can take away a member's last incident.
+    monthly snapshots are recomputed only for touched months. The block profile is adjusted by the changed
+    incidents. Dimensions and the hourly profile are rebuilt from narrow scans, because a correction can take
+    away a member's last incident.
     """
     write_models(warehouse, resume=True)
-    old_types = warehouse.read("dim_crime_type")
+    old_types, old_fact = warehouse.read("dim_crime_type"), warehouse.version(ATOMIC)
     with warehouse.transaction():
         changes = merge_feed(warehouse, feed)
         months = changes.touched - {UNDATED}
@@ -46,6 +47,7 @@ def refresh(warehouse: Warehouse, feed: DataFrame) -> RefreshReport:
             ATOMIC: lambda: revise_fact(warehouse, changes),
             MONTHLY: lambda: _recompute_months(warehouse, MONTHLY, months),
             AREA: lambda: _recompute_months(warehouse, AREA, months | _recategorised_months(warehouse, old_types)),
+            BLOCK_PROFILE: lambda: _adjust_blocks(warehouse, old_fact, changes),
         }
         write_models(warehouse, resume=True, shortcuts=shortcuts)
     return RefreshReport(changes.count, months, _differences(warehouse))
@@ -53,7 +55,7 @@ def refresh(warehouse: Warehouse, feed: DataFrame) -> RefreshReport:
 
 def revise_fact(warehouse: Warehouse, changes: Changes) -> Version:
     """The atomic fact with changed incidents replaced, new ones added and those that lost their date gone."""
-    new_rows = fct_crimes(stg_crimes(changes.rows), keys=warehouse.keys)
+    new_rows = _new_incidents(warehouse, changes)
 
     def edit(old_rows: DataFrame) -> DataFrame:
         return changes.remove_from(old_rows, "crime_id").unionByName(new_rows)
@@ -68,6 +70,16 @@ def replace_months(snapshot: DataFrame, months: Collection[int], recomputed: Dat
     return snapshot.where(~F.col("month_key").isin(*months)).unionByName(recomputed)
 
 
+def _new_incidents(warehouse: Warehouse, changes: Changes) -> DataFrame:
+    return fct_crimes(stg_crimes(changes.rows), keys=warehouse.keys)
+
+
+def _adjust_blocks(warehouse: Warehouse, old_fact: Version, changes: Changes) -> Version:
+    gone = changes.find_in(warehouse.scan(old_fact.during(changes.vacated)), "crime_id")
+    profile, added = warehouse.read(BLOCK_PROFILE), _new_incidents(warehouse, changes)
+    return warehouse.write(BLOCK_PROFILE, adjust_block_profile(profile, gone, added, warehouse.keys))
+
+
 def _recompute_months(warehouse: Warehouse, snapshot: str, months: Collection[int]) -> Version:
     incidents = warehouse.scan(warehouse.version(ATOMIC).during(months)).where(in_months(months))
 

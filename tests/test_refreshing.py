@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.ingest.loader import Load, Mode, load_exports
-from blotter.models.graph import AREA, ATOMIC, CUMULATIVE, MARTS
+from blotter.models.graph import AREA, ATOMIC, BLOCK_PROFILE, CUMULATIVE, MARTS
 from blotter.models.staging import stg_crimes
 from blotter.plans.build import write_models
 from blotter.plans.merge import merge_feed
@@ -104,6 +104,40 @@ def test_a_renamed_category_moves_history_although_old_months_are_not_rewritten(
     assert_as_if_rebuilt(warehouse)
 
 
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_a_refresh_adjusts_the_block_profile_without_untouched_years(
+    spark, warehouse, monkeypatch, request, broadcasts
+):
+    if not broadcasts:
+        request.getfixturevalue("no_broadcasts")
+    rows = [record(1, crime_date="2018-01-05"), record(2, block="LAST OF ITS BLOCK"), record(3), record(4, block=None)]
+    warehouse.overwrite("crimes", landing(spark, *rows, record(5, crime_date=None), record(6)))
+    write_models(warehouse)
+    untouched = set(warehouse.scan(warehouse.version(ATOMIC).during([201801])).inputFiles())
+    inputs, write = {}, warehouse.write
+
+    def note_inputs(name, rows, month=None):
+        inputs[name] = set(rows.inputFiles())
+        return write(name, rows, month)
+
+    monkeypatch.setattr(warehouse, "write", note_inputs)
+    messages = [
+        message(10, 2, crime_date=None),
+        message(11, 3, location_description=None),
+        message(12, 4, block=None, arrest=True),
+        message(13, 5, block=None),
+        message(14, 6, block="STALE", updated_on=None),
+        message(15, 7, block="NEW"),
+    ]
+    refresh(warehouse, feed(spark, *messages, *messages))
+    assert untouched and not untouched & inputs[BLOCK_PROFILE]
+    counts = tuples(warehouse.read(BLOCK_PROFILE).select("crime_count", "block_crime_count"))
+    assert counts == [(1, 1), (1, 3), (2, 2), (2, 3)]
+    adjusted = warehouse.read(BLOCK_PROFILE)
+    write_models(warehouse, [BLOCK_PROFILE])
+    assert_same_rows(adjusted, warehouse.read(BLOCK_PROFILE))
+
+
 def test_a_refresh_that_stops_halfway_changes_nothing(spark, built, monkeypatch):
     before, write = dict(built.tables), built.write
 
