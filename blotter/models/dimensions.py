@@ -4,7 +4,7 @@ Members are made distinct before they are hashed or described. A coarser dimensi
 base dimension, never from the incidents, so that the two cannot disagree.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,11 +12,32 @@ from pyspark.sql.window import WindowSpec
 
 from blotter.functions import calendar
 from blotter.functions.keys import HEX_KEYS, UNASSIGNED_AREA, KeyScheme, area_key
+from blotter.operators.combine import distinct_sets
+from blotter.sources.scratch import spill
 
 LABELS = ("primary_type", "description", "fbi_code")
 ZONES = ("beat", "district", "ward", "community_area")
 MINUTES_PER_DAY = 24 * 60
 
+# These dimensions need no more of the staging view than the distinct values of some columns.
+_MEMBER_COLUMNS = {
+    "dim_date": ("crime_date",),
+    "dim_location": ZONES,
+    "dim_community_area": ZONES,
+    "dim_location_type": ("location_description",),
+    "dim_block": ("block",),
+}
+
+
+def staged_members(staged: DataFrame, models: Collection[str]) -> dict[str, DataFrame]:
+    """For those of the models that can share one scan of ``staged``, the few rows that each may read in its place."""
+    needs = {model: columns for model, columns in _MEMBER_COLUMNS.items() if model in models}
+    if len(needs) < 2:
+        return {}
+    sets = list(dict.fromkeys(needs.values()))
+    members = spill(distinct_sets(staged.withColumn("crime_date", F.col("crime_date").cast("date")), sets, "_set"))
+    return {model: members.where(F.col("_set") == sets.index(names)).select(*names) for model, names in needs.items()}
+
 
 def dim_date(staged: DataFrame) -> DataFrame:
     """One row for each day that has an incident."""

@@ -27,6 +27,18 @@ def melt(rows: DataFrame, kept: Sequence[str], values: Mapping[str, Column], nam
     return rows.select(*kept, *labelled).unpivot(list(kept), list(values), name, value)
 
 
+def distinct_sets(rows: DataFrame, column_sets: Sequence[Sequence[str]], number: str) -> DataFrame:
+    """The distinct values of several different sets of columns, from one scan and one shuffle.
+
+    ``number`` tells which of the sets, counted from 0, a row belongs to. Its other columns are null.
+    """
+    columns = list(dict.fromkeys(name for names in column_sets for name in names))
+    # A grouping id has one bit per column, which is set if the row's set leaves that column out.
+    ids = [int("".join("0" if name in names else "1" for name in columns), 2) for names in column_sets]
+    place = F.array_position(F.lit(ids), F.grouping_id()) - 1
+    return rows.groupingSets([list(names) for names in column_sets], *columns).agg(place.alias(number))
+
+
 def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
     """The number of rows of each table, all in one job."""
     if not tables:

@@ -9,8 +9,9 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from blotter.models.dimensions import staged_members
 from blotter.models.facts import fact_month
 from blotter.models.graph import ATOMIC, LANDING_TABLE, MODELS, STAGING, in_layers, select_models, upstream
 from blotter.quality.declared import OwnCheck
@@ -137,18 +138,24 @@ def _write_layer(
     warehouse: Warehouse, layer: Sequence[str], run: int, resume: bool, shortcuts: Shortcuts
 ) -> list[str]:
     def write(model: str) -> None:
-        version = shortcuts[model]() if model in shortcuts else _full_version(warehouse, model)
+        version = shortcuts[model]() if model in shortcuts else _full_version(warehouse, model, members.get(model))
         warehouse.commit({model: replace(version, notes={"run": run, "inputs": _input_ids(warehouse, model)})})
         log.info("wrote %s", model)
 
     due = [model for model in layer if not (resume and is_current(warehouse, model))]
+    from_staging = [model for model in due if STAGING in MODELS[model].reads and model not in shortcuts]
+    members = staged_members(warehouse.read(STAGING), from_staging) if from_staging else {}
     concurrently(warehouse.spark, [partial(write, model) for model in due])
     return due
 
 
-def _full_version(warehouse: Warehouse, model: str) -> Version:
-    """Compute a model from its stored inputs: staging as a view, the atomic fact by period, the rest whole."""
-    rows = MODELS[model].rows(warehouse.spark, warehouse.read, warehouse.keys)
+def _full_version(warehouse: Warehouse, model: str, members: DataFrame | None) -> Version:
+    """Compute a model from its stored inputs: staging as a view, the atomic fact by period, the rest whole.
+
+    A dimension whose ``members`` have been found already reads those instead of the staging view.
+    """
+    read = warehouse.read if members is None else lambda _: members
+    rows = MODELS[model].rows(warehouse.spark, read, warehouse.keys)
     if model == STAGING:
         return Version(rows.schema)
     return warehouse.write(model, rows, fact_month() if model == ATOMIC else None)

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.numeric import total
@@ -58,7 +58,7 @@ def reconciliation(rollups: Mapping[str, DataFrame], fact: DataFrame) -> DataFra
         rollup.agg(F.lit(name).alias("model"), total("crime_count").alias("rollup_crimes"))
         for name, rollup in rollups.items()
     )
-    compared = totals.withColumn("atomic_crimes", fact.agg(F.count("*")).scalar())
+    compared = totals.withColumn("atomic_crimes", fact.agg(_incidents(fact)).scalar())
     return compared.withColumn("reconciles", F.col("rollup_crimes") == F.col("atomic_crimes"))
 
 
@@ -93,6 +93,11 @@ def unbalanced_shares(profile: DataFrame) -> DataFrame:
 def cumulative_mismatches(cumulative: DataFrame, fact: DataFrame) -> DataFrame:
     """The codes whose running total in the snapshot's last month is not their count in the atomic fact."""
     last_month = cumulative.where(F.col("month_key") == cumulative.agg(F.max("month_key")).scalar())
-    counts = fact.groupBy("crime_type_key").agg(F.count("*").alias("crime_count"))
+    counts = fact.groupBy("crime_type_key").agg(_incidents(fact).alias("crime_count"))
     both = side_by_side([last_month.select("crime_type_key", "cumulative_crime_count"), counts], ["crime_type_key"])
     return both.where(F.zeroifnull("cumulative_crime_count") != F.zeroifnull("crime_count"))
+
+
+def _incidents(fact: DataFrame) -> Column:
+    """Counts the rows of the atomic fact, or adds up their ``crime_count`` if they have been counted already."""
+    return total("crime_count") if "crime_count" in fact.columns else F.count("*")

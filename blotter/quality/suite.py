@@ -1,6 +1,6 @@
 """The 74 checks of the warehouse. They share their scans instead of running as one query each."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -27,6 +27,7 @@ from blotter.operators.lookup import lookup
 from blotter.quality import checks
 from blotter.quality.declared import OwnCheck
 from blotter.session import concurrently
+from blotter.sources.scratch import spill
 from blotter.sources.store import TableStore
 from blotter.sources.tables import literal_table
 
@@ -52,6 +53,7 @@ class Check(NamedTuple):
 AnyCheck = Check | OwnCheck
 
 _ROW_IDS = [(LANDING_TABLE, "id"), (STAGING, "crime_id"), (ATOMIC, "crime_id")]
+_ROW_DATES = [(STAGING, "crime_date"), (STAGING, "date_key")]
 _MEMBER_IDS = [
     *((dimension, key) for key, dimension in DIMENSION_OF_KEY.items()),
     ("dim_crime_type", "iucr"),
@@ -64,7 +66,7 @@ _OPTIONAL = (ATOMIC, "crime_type_key")
 
 CHECKS = (
     *(Check(model, name, column) for model, column in _ROW_IDS + _MEMBER_IDS for name in ("unique", "not_null")),
-    *(Check(STAGING, "not_null", column) for column in ("crime_date", "date_key")),
+    *(Check(model, "not_null", column) for model, column in _ROW_DATES),
     *(Check(fact, "not_null", key) for fact, key in _FACT_KEYS if (fact, key) != _OPTIONAL),
     *(Check(fact, "relationships", key) for fact, key in _FACT_KEYS),
     *(Check(rollup, "reconciles") for rollup in (MONTHLY, AREA, HOURLY, BLOCK_PROFILE)),
@@ -125,11 +127,11 @@ def quality_report(store: TableStore, selected: Sequence[Check] = CHECKS) -> Dat
 
 def _shared_pass(check: Check) -> Callable[[TableStore, Sequence[Check]], dict[Check, int]] | None:
     column = (check.model, check.column_name)
-    if column in _ROW_IDS:
+    if column in _ROW_IDS or column in _ROW_DATES:
         return _check_row_ids
-    if column in _MEMBER_IDS or column in _FACT_KEYS:
-        return _check_keys
-    return _check_totals if check.check_name == "reconciles" else None
+    if column in _MEMBER_IDS or column in _FACT_KEYS or check.check_name in ("reconciles", "grand_total"):
+        return _check_keys_and_totals
+    return None
 
 
 def _check_alone(store: TableStore, check: AnyCheck) -> dict[AnyCheck, int]:
@@ -137,21 +139,53 @@ def _check_alone(store: TableStore, check: AnyCheck) -> dict[AnyCheck, int]:
 
 
 def _check_row_ids(store: TableStore, selected: Sequence[Check]) -> dict[Check, int]:
-    """Count each table's distinct ids, which is cheap; only a table with too few is searched for repeats."""
-    columns = {check.model: check.column_name for check in selected}
-    ids = union_all(
-        store.read(model).select(F.lit(model).alias("model"), F.col(column).alias("id"))
-        for model, column in columns.items()
-    )
-    failures = {}
-    for found in count_ids(ids, "id", ["model"]).collect():
-        failures[Check(found.model, "not_null", columns[found.model])] = found.rows - found.ids
-        if found.distinct_ids < found.ids:
-            failures |= _check_alone(store, Check(found.model, "unique", columns[found.model]))
+    """Count each table's distinct ids, which is cheap, and notice on the way whether a row lacks a date.
+
+    Only a table with too few ids, or with such a row, is searched any further.
+    """
+    columns = {check.model: dict(_ROW_IDS)[check.model] for check in selected}
+    date_checks = [check for check in selected if (check.model, check.column_name) in _ROW_DATES]
+
+    def ids(model: str) -> DataFrame:
+        lacks_date = " OR ".join(f"{check.column_name} IS NULL" for check in date_checks if check.model == model)
+        values = F.lit(model), F.expr(lacks_date or "false"), columns[model]
+        return store.read(model).select(*values).toDF("model", "lacks_date", "id")
+
+    missing_ids, doubtful = Counter(), set()
+    for found in count_ids(union_all(map(ids, columns)), "id", ["model", "lacks_date"]).collect():
+        missing_ids[Check(found.model, "not_null", columns[found.model])] += found.rows - found.ids
+        if found.lacks_date:
+            doubtful.update(date_checks)
+        # Rows without a date are counted apart, and may repeat the id of one that has a date.
+        if found.lacks_date or found.distinct_ids < found.ids:
+            doubtful.add(Check(found.model, "unique", columns[found.model]))
+    failures = dict(missing_ids)
+    for check in doubtful:
+        failures |= _check_alone(store, check)
     return failures
 
 
-def _check_keys(store: TableStore, selected: Sequence[Check]) -> dict[Check, int]:
+def _check_keys_and_totals(store: TableStore, selected: Sequence[Check]) -> dict[Check, int]:
+    """Count the atomic fact's rows per key once; its counts per code are also what the rollups must add up to."""
+    code = "crime_type_key"
+    key_checks = [check for check in selected if check.column_name != "*"]
+    total_checks = [check for check in selected if check.column_name == "*"]
+    columns = {check.column_name for check in key_checks if check.model == ATOMIC} | ({code} if total_checks else set())
+    if not columns:
+        return _check_keys(store, key_checks, None)
+    fact = store.read(ATOMIC)
+    counts = checks.column_values(fact, sorted(columns), "value").groupBy("column_name", "value").count()
+    if not total_checks:
+        return _check_keys(store, key_checks, counts)
+
+    counts = spill(counts)
+    per_code = counts.where(F.col("column_name") == code).select(
+        F.col("value").cast(fact.schema[code].dataType).alias(code), F.col("count").alias("crime_count")
+    )
+    return _check_totals(store, total_checks, per_code) | (_check_keys(store, key_checks, counts) if key_checks else {})
+
+
+def _check_keys(store: TableStore, selected: Sequence[Check], atomic_counts: DataFrame | None) -> dict[Check, int]:
     """Count every key's rows in its dimension and in each fact; nulls, repeats and orphans all show in that."""
     columns = defaultdict(set)
     for model, check_name, column in selected:
@@ -163,14 +197,14 @@ def _check_keys(store: TableStore, selected: Sequence[Check]) -> dict[Check, int
     roles = sorted({"dimension", *role.values()})
 
     def counted(model: str) -> DataFrame:
-        values = checks.column_values(store.read(model), sorted(columns[model]), "value")
         # Only the atomic fact is large enough to repay a shuffle of its own.
-        counts = values.groupBy(*values.columns).count() if model == ATOMIC else values.withColumn("count", F.lit(1))
-        return counts.withColumn("role", F.lit(role[model]))
+        if model == ATOMIC:
+            return atomic_counts
+        return checks.column_values(store.read(model), sorted(columns[model]), "value").withColumn("count", F.lit(1))
 
     is_null, rows = F.isnull("value"), F.col("rows")
     summary = (
-        union_all(map(counted, columns))
+        union_all(counted(model).withColumn("role", F.lit(role[model])) for model in columns)
         .groupBy("column_name", "value")
         .agg(*[total(F.when(F.col("role") == name, F.col("count"))).alias(name) for name in roles])
         .where(is_null | (F.col("dimension") != 1))
@@ -187,6 +221,11 @@ def _check_keys(store: TableStore, selected: Sequence[Check]) -> dict[Check, int
     return {check: found.get((role[check.model], check.column_name), {}).get(check.check_name, 0) for check in selected}
 
 
-def _check_totals(store: TableStore, selected: Sequence[Check]) -> dict[Check, int]:
-    differing = checks.unreconciled({check.model: store.read(check.model) for check in selected}, store.read(ATOMIC))
-    return {Check(rollup.model, "reconciles"): 1 for rollup in differing.collect()}
+def _check_totals(store: TableStore, selected: Sequence[Check], per_code: DataFrame) -> dict[Check, int]:
+    rollups = {check.model: store.read(check.model) for check in selected if check.check_name == "reconciles"}
+    differing = checks.unreconciled(rollups, per_code).collect() if rollups else []
+    failures = {Check(rollup.model, "reconciles"): 1 for rollup in differing}
+    for check in selected:
+        if check.check_name == "grand_total":
+            failures[check] = checks.cumulative_mismatches(store.read(check.model), per_code).count()
+    return failures

@@ -1,4 +1,4 @@
-"""Measuring what jobs shuffle, from an event log of their own."""
+"""Measuring what jobs shuffle and read, from an event log of their own."""
 
 import json
 from collections.abc import Iterator
@@ -11,11 +11,12 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Shuffled:
-    """What all tasks together wrote to shuffles, and the bytes that they spilled to disk."""
+    """What all tasks together wrote to shuffles, the bytes that they spilled to disk, and the rows they scanned."""
 
     rows: int = 0
     bytes: int = 0
     spilled: int = 0
+    scanned: int = 0
 
 
 @contextmanager
@@ -40,3 +41,4 @@ def measured_shuffles(spark: SparkSession, folder: Path) -> Iterator[Shuffled]:
             shuffled.rows += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             shuffled.bytes += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
             shuffled.spilled += metrics["Disk Bytes Spilled"]
+            shuffled.scanned += metrics["Input Metrics"]["Records Read"]

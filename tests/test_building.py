@@ -11,10 +11,14 @@ from blotter.plans.dictionary import data_dictionary
 from blotter.plans.merge import merge_feed
 from blotter.plans.migrate import BrokenRelationshipsError, compact_keys
 from blotter.quality.declared import DeclarationError, parse_checks
-from blotter.quality.suite import Check
+from blotter.quality.suite import Check, checks_of, run_checks
 from blotter.warehouse import Warehouse
 from tests.support.compare import assert_as_defined, assert_same_rows, tuples, values
 from tests.support.rows import feed, landing, message, record
+from tests.support.shuffles import measured_shuffles
+
+RECORDS = 2000
+LISTING_DIMENSIONS = ["dim_date", "dim_location", "dim_community_area", "dim_location_type", "dim_block"]
 
 
 @pytest.mark.parametrize("model", MODELS)
@@ -165,3 +169,54 @@ def test_a_migration_that_would_leave_orphans_changes_nothing(built):
     with pytest.raises(BrokenRelationshipsError, match="block_key"):
         compact_keys(built)
     assert built.reopened().tables == built.tables == before
+
+
+def test_dimensions_share_one_scan_of_the_landing_table(spark, warehouse, tmp_path):
+    warehouse.overwrite("crimes", landing(spark, *map(record, range(RECORDS))))
+    with measured_shuffles(spark, tmp_path) as measured:
+        write_models(warehouse, ["stg_crimes", *LISTING_DIMENSIONS])
+    assert RECORDS <= measured.scanned < 2 * RECORDS
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_a_shared_scan_tells_missing_values_from_the_columns_of_other_dimensions(spark, warehouse, copies):
+    rows = [
+        record(1, block=None, location_description=" "),
+        record(2, beat=None, community_area=None, crime_date="2020-03-04 23:59"),
+        record(3, crime_date=None, block="UNDATED", beat=None, district=None, ward=None, community_area=None),
+    ]
+    warehouse.overwrite("crimes", landing(spark, *rows * copies))
+    write_models(warehouse, ["stg_crimes", *LISTING_DIMENSIONS])
+    for name in LISTING_DIMENSIONS:
+        alone = MODELS[name].rows(spark, warehouse.read, warehouse.keys)
+        assert warehouse.read(name).dtypes == alone.dtypes
+        assert_same_rows(warehouse.read(name), alone)
+
+
+def test_the_checks_of_staging_share_a_scan_and_so_do_those_of_keys_and_totals(spark, warehouse, tmp_path):
+    warehouse.overwrite("crimes", landing(spark, *map(record, range(RECORDS))))
+    write_models(warehouse, select_models([f"+{CUMULATIVE}"]))
+    selected = [*checks_of(["stg_crimes", MONTHLY, CUMULATIVE]), Check(ATOMIC, "relationships", "date_key")]
+    with measured_shuffles(spark, tmp_path) as measured:
+        assert run_checks(warehouse, selected) == {}
+    assert 2 * RECORDS <= measured.scanned < 3 * RECORDS
+
+
+def test_missing_dates_hide_no_missing_or_repeated_id(spark, warehouse, monkeypatch):
+    staged = spark.sql("""
+        VALUES (1L, DATE'2020-03-04', 20200304), (1L, NULL, NULL), (NULL, DATE'2020-03-04', NULL),
+            (NULL, DATE'2020-03-04', 20200304) AS staged(crime_id, crime_date, date_key)
+    """)
+    monkeypatch.setattr(warehouse, "read", lambda name: staged)
+    assert run_checks(warehouse, checks_of(["stg_crimes"])) == {
+        Check("stg_crimes", "unique", "crime_id"): 1,
+        Check("stg_crimes", "not_null", "crime_id"): 2,
+        Check("stg_crimes", "not_null", "crime_date"): 1,
+        Check("stg_crimes", "not_null", "date_key"): 2,
+    }
+
+
+def test_totals_are_checked_alike_with_compact_keys(built):
+    totals = [check for check in checks_of(ROLLUPS) if check.check_name in ("reconciles", "grand_total")]
+    compact_keys(built)
+    assert run_checks(built, totals) == {Check(AREA, "reconciles"): 1, Check(CUMULATIVE, "grand_total"): 1}
