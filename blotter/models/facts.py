@@ -22,6 +22,8 @@ from blotter.operators.series import densify, running_total
 # The measures that may be summed along any dimension.
 COUNTS = ("crime_count", "arrest_count", "domestic_count")
 _BLOCK_CELL = ("block_key", "location_type_key")
+# All that adjusting the hourly and the block profile needs to know of an incident.
+PROFILED_COLUMNS = ("crime_date", "time_key", "crime_type_key", "arrest", "domestic", *_BLOCK_CELL)
 
 
 def incident_counts() -> list[Column]:
@@ -134,6 +136,29 @@ def fct_hourly_crime_profile(fact: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
+def adjust_hourly_profile(profile: DataFrame, gone: DataFrame, added: DataFrame) -> DataFrame:
+    """``fct_hourly_crime_profile`` once its fact has lost some rows and gained others."""
+
+    def signed(incidents: DataFrame, sign: int) -> DataFrame:
+        return incidents.select(
+            calendar.coarser_key("time_key").alias("hour_key"),
+            "crime_type_key",
+            calendar.iso_weekday("crime_date").alias("day_of_week"),
+            F.lit(sign).alias("crime_count"),
+            F.when(F.col("arrest"), sign).otherwise(0).alias("arrest_count"),
+            F.when(F.col("domestic"), sign).otherwise(0).alias("domestic_count"),
+        )
+
+    cell = ["hour_key", "crime_type_key", "day_of_week"]
+    return (
+        union_all([profile.select(*cell, *COUNTS), signed(gone, -1), signed(added, 1)])
+        .groupBy(*cell)
+        .agg(*summed_counts())
+        .where(F.col("crime_count") != 0)
+        .select(*cell, calendar.day_name(F.col("day_of_week")).alias("day_name"), *COUNTS)
+    )
+
+
 def fct_block_location_profile(fact: DataFrame, keys: KeyScheme = PLAIN_KEYS) -> DataFrame:
     """One row per block and place type, with its incidents. ``block_crime_count`` repeats on each row of a block and
     must not be summed; ``share_of_block`` must not be summed across blocks.

@@ -7,15 +7,23 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.models.facts import adjust_block_profile, fact_month, fct_crimes, in_months
-from blotter.models.graph import AREA, ATOMIC, BLOCK_PROFILE, MODELS, MONTHLY, ROLLUPS
+from blotter.models.facts import (
+    PROFILED_COLUMNS,
+    adjust_block_profile,
+    adjust_hourly_profile,
+    fact_month,
+    fct_crimes,
+    in_months,
+)
+from blotter.models.graph import AREA, ATOMIC, BLOCK_PROFILE, HOURLY, MODELS, MONTHLY, ROLLUPS
 from blotter.models.staging import stg_crimes
 from blotter.operators.versions import Changes
 from blotter.plans.build import write_models
 from blotter.plans.merge import UNDATED, merge_feed
 from blotter.plans.relabel import label_changes
 from blotter.quality.checks import unreconciled
-from blotter.sources.store import Version
+from blotter.sources.scratch import spill
+from blotter.sources.store import FILE, Version
 from blotter.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,34 +42,42 @@ def refresh(warehouse: Warehouse, feed: DataFrame) -> RefreshReport:
     """Merge the feed and bring every mart up to date with it, all in one commit.
 
     The landing table and the atomic fact are rewritten only in the files that lose a row, and the two
-    monthly snapshots are recomputed only for touched months. The block profile is adjusted by the changed
-    incidents. Dimensions and the hourly profile are rebuilt from narrow scans, because a correction can take
-    away a member's last incident.
+    monthly snapshots are recomputed only for touched months. The hourly and the block profile are adjusted by
+    the changed incidents, which are looked up once. Dimensions are rebuilt from narrow scans, because a
+    correction can take away a member's last incident.
     """
     write_models(warehouse, resume=True)
-    old_types, old_fact = warehouse.read("dim_crime_type"), warehouse.version(ATOMIC)
+    old_types = warehouse.read("dim_crime_type")
     with warehouse.transaction():
         changes = merge_feed(warehouse, feed)
         months = changes.touched - {UNDATED}
+        gone = _replaced_incidents(warehouse, changes)
         shortcuts = {
-            ATOMIC: lambda: revise_fact(warehouse, changes),
+            ATOMIC: lambda: revise_fact(warehouse, changes, gone),
             MONTHLY: lambda: _recompute_months(warehouse, MONTHLY, months),
             AREA: lambda: _recompute_months(warehouse, AREA, months | _recategorised_months(warehouse, old_types)),
-            BLOCK_PROFILE: lambda: _adjust_blocks(warehouse, old_fact, changes),
+            HOURLY: lambda: _adjust_hours(warehouse, gone, changes),
+            BLOCK_PROFILE: lambda: _adjust_blocks(warehouse, gone, changes),
         }
         write_models(warehouse, resume=True, shortcuts=shortcuts)
     return RefreshReport(changes.count, months, _differences(warehouse))
 
 
-def revise_fact(warehouse: Warehouse, changes: Changes) -> Version:
-    """The atomic fact with changed incidents replaced, new ones added and those that lost their date gone."""
+def revise_fact(warehouse: Warehouse, changes: Changes, gone: DataFrame | None = None) -> Version:
+    """The atomic fact with changed incidents replaced, new ones added and those that lost their date gone.
+
+    If the replaced incidents are given as ``gone``, with their files, the fact is not searched for them again.
+    """
     new_rows = _new_incidents(warehouse, changes)
 
     def edit(old_rows: DataFrame) -> DataFrame:
         return changes.remove_from(old_rows, "crime_id").unionByName(new_rows)
 
     vacated = warehouse.version(ATOMIC).during(changes.vacated)
-    stale = warehouse.files_with(vacated, lambda rows: changes.find_in(rows, "crime_id"))
+    if gone is None:
+        stale = warehouse.files_with(vacated, lambda rows: changes.find_in(rows, "crime_id"))
+    else:
+        stale = warehouse.files_of(vacated, gone)
     return warehouse.revise(ATOMIC, stale, edit, fact_month())
 
 
@@ -74,8 +90,19 @@ def _new_incidents(warehouse: Warehouse, changes: Changes) -> DataFrame:
     return fct_crimes(stg_crimes(changes.rows), keys=warehouse.keys)
 
 
-def _adjust_blocks(warehouse: Warehouse, old_fact: Version, changes: Changes) -> Version:
-    gone = changes.find_in(warehouse.scan(old_fact.during(changes.vacated)), "crime_id")
+def _replaced_incidents(warehouse: Warehouse, changes: Changes) -> DataFrame:
+    """The stored incidents that give way, with their files."""
+    vacated = warehouse.scan_with_files(warehouse.version(ATOMIC).during(changes.vacated))
+    gone = changes.find_in(vacated, "crime_id").select(*PROFILED_COLUMNS, FILE)
+    return spill(gone) if changes.vacated else gone.limit(0)
+
+
+def _adjust_hours(warehouse: Warehouse, gone: DataFrame, changes: Changes) -> Version:
+    profile, added = warehouse.read(HOURLY), _new_incidents(warehouse, changes)
+    return warehouse.write(HOURLY, adjust_hourly_profile(profile, gone, added))
+
+
+def _adjust_blocks(warehouse: Warehouse, gone: DataFrame, changes: Changes) -> Version:
     profile, added = warehouse.read(BLOCK_PROFILE), _new_incidents(warehouse, changes)
     return warehouse.write(BLOCK_PROFILE, adjust_block_profile(profile, gone, added, warehouse.keys))
 

@@ -40,6 +40,8 @@ MAX_OPEN_FILES = 40
 # folders, and how often a row is rewritten for it, grow only with the logarithm of the table's size.
 MAX_LIKE_FOLDERS = 16
 _SMALL_FOLDER_BYTES = 4 << 20
+# The column in which a scan says which file each row lies in.
+FILE = "_file"
 
 # The first and the last month (YYYYMM) that a folder's rows can lie in, or None if they can lie in any.
 Period = tuple[int, int] | None
@@ -188,13 +190,18 @@ class TableStore:
             return self.write(name, self.spark.read.schema(schema).parquet(path))
         return Version(schema, {files.qualified(path): None})
 
+    def scan_with_files(self, version: Version) -> DataFrame:
+        """The rows of a version, each with its ``FILE``."""
+        return self.scan(version).withColumn(FILE, F.col("_metadata.file_path"))
+
     def files_with(self, version: Version, select: Callable[[DataFrame], DataFrame]) -> Version:
         """The files of a version that hold any of the rows that ``select`` picks from it."""
-        if not version.folders:
-            return version
-        rows = select(self.scan(version).withColumn("_file", F.col("_metadata.file_path")))
+        return self.files_of(version, select(self.scan_with_files(version))) if version.folders else version
+
+    def files_of(self, version: Version, rows: DataFrame) -> Version:
+        """The same for rows that have been picked from ``scan_with_files`` already."""
         found = {}
-        for (uri,) in rows.select("_file").distinct().collect():
+        for (uri,) in rows.select(FILE).distinct().collect():
             file = self.files.from_uri(uri)
             folder = next(folder for folder in version.folders if f"{file}/".startswith(f"{folder}/"))
             # An adopted folder with further folders inside can only be replaced whole.

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.ingest.loader import Load, Mode, load_exports
-from blotter.models.graph import AREA, ATOMIC, BLOCK_PROFILE, CUMULATIVE, MARTS
+from blotter.models.graph import AREA, ATOMIC, BLOCK_PROFILE, CUMULATIVE, HOURLY, MARTS
 from blotter.models.staging import stg_crimes
 from blotter.plans.build import write_models
 from blotter.plans.merge import merge_feed
@@ -138,6 +138,47 @@ def test_a_refresh_adjusts_the_block_profile_without_untouched_years(
     assert_same_rows(adjusted, warehouse.read(BLOCK_PROFILE))
 
 
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_a_refresh_adjusts_both_profiles_without_scanning_the_fact_for_them(
+    spark, warehouse, monkeypatch, request, broadcasts
+):
+    if not broadcasts:
+        request.getfixturevalue("no_broadcasts")
+    only_friday = record(1, crime_date="2018-01-05", domestic=True)
+    repeated = record(2, arrest=True)
+    odd = [record(3, iucr=None, arrest=None), record(4, iucr=None), record(5, crime_date=None)]
+    warehouse.overwrite("crimes", landing(spark, only_friday, repeated, repeated, *odd, record(6)))
+    write_models(warehouse)
+    inputs, write = {}, warehouse.write
+
+    def note_inputs(name, rows, month=None):
+        inputs[name] = rows.inputFiles()
+        return write(name, rows, month)
+
+    monkeypatch.setattr(warehouse, "write", note_inputs)
+    messages = [
+        message(10, 1, crime_date=None),
+        message(11, 2, arrest=None, domestic=True),
+        message(12, 3, iucr=None, arrest=True),
+        message(13, 5, crime_date="2020-03-08 02:30"),
+        message(14, 7, iucr="NEW", domestic=None),
+    ]
+    refresh(warehouse, feed(spark, *messages, *messages))
+    adjusted = {profile: warehouse.read(profile) for profile in (HOURLY, BLOCK_PROFILE)}
+    assert not [file for profile in adjusted for file in inputs[profile] if f"/{ATOMIC}/" in file]
+    write_models(warehouse, list(adjusted))
+    for profile, rows in adjusted.items():
+        assert rows.dtypes == warehouse.read(profile).dtypes
+        assert_same_rows(rows, warehouse.read(profile))
+
+
+def test_a_refresh_fills_the_hourly_profile_of_an_empty_warehouse(spark, warehouse):
+    warehouse.create_landing()
+    assert refresh(warehouse, feed(spark)).changed_records == 0
+    refresh(warehouse, feed(spark, message(10, 1, arrest=True)))
+    assert tuples(warehouse.read(HOURLY).drop("crime_type_key")) == [(12, 3, "Wednesday", 1, 1, 0)]
+
+
 def test_a_refresh_that_stops_halfway_changes_nothing(spark, built, monkeypatch):
     before, write = dict(built.tables), built.write
 
