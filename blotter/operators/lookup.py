record_history: read and write untouched records only once

Symptom: Straight after starting the history from the landing table, a fold scanned all of it three more times and rewrote every file with a corrected record.
Evidence: On 2,000,000 records the job read 13,270,532 rows, and rewrote 876,852 stored rows for 47,334 that gained a version.
Fix: A new history files the records that the feed names apart, so the fold reads and rewrites only those files. Later folds take old versions from the stale files alone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1400 -> 1159 s, shuffle 1.44 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 1.77 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 5509 -> 4495 s, shuffle 8.84 -> 8.92 GB, spill 0.00 -> 0.00 GB, read 18.56 -> 10.79 GB, longest task 44 -> 42 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1351 -> 1153 s, shuffle 1.42 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 1.76 GB, longest task 31 -> 29 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -75,6 +75,14 @@ class Lookup:
         doubtful, clear = self._sift(rows, on)
         return self.join(doubtful, on, "left_anti", skewed).unionByName(clear)
 
+    def may_match(self, key: str) -> Column:
+        """A condition that holds for the rows that ``narrow`` keeps. Their key must have the table's type."""
+        if self.is_small:
+            return F.col(key).isin(F.broadcast(self.table.select(key)))
+        if (key,) not in self._sieves:
+            self._sieves[(key,)] = Sieve.of(self.table, [key], self.rows)
+        return self._sieves[(key,)].passes(key)
+
     def _sift(self, rows: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         # Equal values of different types hash differently.
         if rows.select(*on).dtypes != self.table.select(*on).dtypes:

@@ -37,8 +37,14 @@ class Sieve:
         passes = F.least(*[F.zeroifnull(word).bitwiseAND(bit) != 0 for word, bit in bits.items()])
         return probed.where(passes).drop("_block", *_WORDS), probed.where(~passes).drop("_block", *_WORDS)
 
+    def passes(self, key: str) -> Column:
+        """Whether a row may have a match, as a condition, for when both kinds of row stay together."""
+        block, bits = _position([F.col(key).outer()], self.size)
+        all_set = F.least(*[F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items()])
+        return F.broadcast(self.blocks).where((block == F.col("_block")) & all_set).exists()
 
-def _position(on: Sequence[str], size: int) -> tuple[Column, dict[str, Column]]:
+
+def _position(on: Sequence[Column | str], size: int) -> tuple[Column, dict[str, Column]]:
     """A key's block and its bit in each word, all from separate parts of one hash."""
     hashed, one = F.xxhash64(*on), F.lit(1).cast("long")
     places = {word: F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n, word in enumerate(_WORDS)}

@@ -15,6 +15,8 @@ RECORD_HISTORY = "record_history"
 RELOAD_CHANGES = "reload_changes"
 # A record with more versions than this is numbered by several tasks instead of in one window.
 MAX_WINDOW_VERSIONS = 10_000
+# The period under which a new history files the records that are about to gain a version.
+_PENDING = -100
 
 _VERSION = with_message_column(LANDING)
 _VALUES = [name for name in LANDING.names if name != "id"]
@@ -24,17 +26,19 @@ _CONTENT = [name for name in _VALUES if name != "updated_on"]
 def fold_into_history(store: TableStore, feed: DataFrame) -> None:
     """Add the feed's versions to the stored history, which starts from the landing table, in one commit.
 
-    Only the files with a record that gains a version are rewritten. A version that changes nothing is stored without
+    Only the files with a record that gains a version are rewritten. A new history keeps those records in files of
+    their own, so that the others are read and written just once. A version that changes nothing is stored without
     a number, because one that arrives late may yet come before it. So neither batches nor reruns alter the result.
     """
     with store.transaction():
-        if RECORD_HISTORY not in store.tables:
-            first = {"version_no": F.lit(1), "valid_to": F.lit(None).cast("timestamp_ntz"), "is_current": F.lit(True)}
-            store.overwrite(RECORD_HISTORY, store.read(LANDING_TABLE).to(_VERSION).withColumns(first), landing_month())
-        history = store.read(RECORD_HISTORY)
-        known = Lookup.write(history.select("update_id").dropna())
+        is_new = RECORD_HISTORY not in store.tables
+        history = _first_versions(store.read(LANDING_TABLE)) if is_new else store.read(RECORD_HISTORY)
+        known = Lookup.write(history.select("update_id").where(F.isnotnull("update_id")))
         added = spill(known.unmatched(feed.to(_VERSION), ["update_id"]).distinct())
         touched = Lookup.write(added.select("id").distinct())
+        if is_new:
+            period = F.when(touched.may_match("id"), _PENDING).otherwise(landing_month())
+            store.overwrite(RECORD_HISTORY, history, period)
         if not touched.rows:
             return
 
@@ -42,10 +46,11 @@ def fold_into_history(store: TableStore, feed: DataFrame) -> None:
             return touched.matched(rows, ["id"])
 
         def edit(rows: DataFrame) -> DataFrame:
-            versions = with_touched(history).select(*_VERSION.names).unionByName(added)
-            return touched.unmatched(rows, ["id"]).unionByName(_numbered(spill(versions)))
+            versions = spill(with_touched(rows).select(*_VERSION.names)).unionByName(added)
+            return touched.unmatched(rows, ["id"]).unionByName(_numbered(versions))
 
-        stale = store.files_with(store.version(RECORD_HISTORY), with_touched)
+        stored = store.version(RECORD_HISTORY)
+        stale = store.files_with(stored.during([_PENDING]) if is_new else stored, with_touched)
         store.commit({RECORD_HISTORY: store.revise(RECORD_HISTORY, stale, edit, landing_month())})
 
 
@@ -83,6 +88,11 @@ def store_snapshot_changes(store: TableStore, old: DataFrame, new: DataFrame) ->
     return store.read(RELOAD_CHANGES)
 
 
+def _first_versions(landing: DataFrame) -> DataFrame:
+    first = {"version_no": F.lit(1), "valid_to": F.lit(None).cast("timestamp_ntz"), "is_current": F.lit(True)}
+    return landing.to(_VERSION).withColumns(first)
+
+
 def _numbered(versions: DataFrame) -> DataFrame:
     """All versions of some records, with a number and a period for those that change something."""
     busy = Lookup.write(versions.groupBy("id").count().where(F.col("count") > MAX_WINDOW_VERSIONS).select("id"))

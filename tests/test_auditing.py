@@ -1,12 +1,17 @@
 """The history of each record, and the differences between two snapshots."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from blotter.plans import audit
 from blotter.plans.audit import RECORD_HISTORY, fold_into_history, read_history, snapshot_changes
+from blotter.plans.merge import merge_feed
 from blotter.sources.tables import read_source
 from tests.support.compare import assert_as_defined, tuples
 from tests.support.rows import feed, landing, message, record
+from tests.support.shuffles import measured_shuffles
+
+RECORDS = 2000
 
 
 def test_a_late_version_brings_back_one_that_had_changed_nothing(spark, warehouse):
@@ -39,6 +44,46 @@ def test_records_with_too_many_versions_for_a_window_get_the_same_history(spark,
     assert_as_defined(read_history(warehouse), odd_dir, "record_history")
 
 
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_a_new_history_reads_untouched_records_once(spark, warehouse, tmp_path, request, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("no_broadcasts")
+    warehouse.overwrite("crimes", landing(spark, *map(record, range(RECORDS))))
+    with measured_shuffles(spark, tmp_path) as measured:
+        fold_into_history(warehouse, feed(spark, message(1, 7, arrest=True), message(2, RECORDS)))
+    assert read_history(warehouse).count() == RECORDS + 2
+    assert RECORDS <= measured.scanned < 1.1 * RECORDS
+
+
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_a_new_history_keeps_repeated_undated_and_unidentified_records(spark, warehouse, request, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("no_broadcasts")
+    rows = [record(None), record(1), record(1), record(2), record(2), record(3, crime_date=None)]
+    warehouse.overwrite("crimes", landing(spark, *rows))
+    messages = [message(10, 1, arrest=True), message(11, 3), message(12, None)]
+    fold_into_history(warehouse, feed(spark, *messages, *messages))
+    history = read_history(warehouse).select(F.zeroifnull("id"), "version_no", "update_id", "is_current")
+    assert tuples(history) == [
+        (0, 1, None, True),
+        (1, 1, None, False),
+        (1, 2, 10, True),
+        (2, 1, None, True),
+        (2, 1, None, True),
+        (3, 1, None, False),
+        (3, 2, 11, True),
+    ]
+
+
+def test_a_history_starts_even_if_the_landing_table_holds_the_whole_feed(spark, warehouse):
+    warehouse.overwrite("crimes", landing(spark, record(1), record(2)))
+    messages = feed(spark, message(10, 1, arrest=True))
+    merge_feed(warehouse, messages)
+    fold_into_history(warehouse, messages)
+    stored = warehouse.reopened().read(RECORD_HISTORY)
+    assert tuples(stored.select("id", "update_id", "version_no")) == [(1, 10, 1), (2, None, 1)]
+
+
 def test_a_reload_inserts_updates_and_deletes(spark):
     old = landing(spark, record(1), record(2, beat=None, district="x"), record(3, block=None), record(4))
     new = landing(spark, record(1), record(2, beat="x", district=None), record(3, block=""), record(5))
